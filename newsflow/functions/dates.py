@@ -50,4 +50,4 @@ def run_date_of_text(c: Column | str) -> Column:
     """A text run date as a date when it is ``yyyy-MM-dd`` and real, else null."""
     col = F.col(c) if isinstance(c, str) else c
     return F.when(col.rlike(RUN_DATE_PATTERN),
-                  F.try_to_date(col, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(col, "yyyy-MM-dd"))
