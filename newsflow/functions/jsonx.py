@@ -7,7 +7,7 @@ coerces ``5`` to ``"5"``).  Everything here is a built-in expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,15 +15,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_value(text: Column | str) -> Column:
-    """The body as one JSON value, or null when it is not exactly one.
+def with_json(df: DataFrame, text: str, out: str) -> DataFrame:
+    """``df`` plus ``out``: ``text`` parsed as exactly one JSON value, else null.
 
-    ``try_parse_json`` stops after the first complete value, so text that
-    follows an object or array is caught by requiring the trimmed body to end
-    with that value's closing bracket.
+    Parsing happens once in its own projection, so later expressions refer to
+    the parsed column instead of repeating the parse.
     """
-    t = _col(text)
-    v = F.try_parse_json(t)
+    raw = "_raw_" + out
+    return (df.withColumn(raw, F.try_parse_json(F.col(text)))
+              .withColumn(out, _checked(F.col(raw), F.col(text)))
+              .drop(raw))
+
+
+def _checked(v: Column, t: Column) -> Column:
     kind = F.schema_of_variant(v)
     tail = F.substring(F.rtrim(t), -1, 1)
     ok = (F.when(kind.startswith("OBJECT"), tail == "}")
@@ -32,6 +36,11 @@ def parse_json_value(text: Column | str) -> Column:
     return F.when(v.isNotNull() & ok, v)
 
 
+def with_kind(df: DataFrame, v: str, out: str) -> DataFrame:
+    """``df`` plus ``out``, the JSON kind of variant column ``v``."""
+    return df.withColumn(out, json_kind(F.col(v)))
+
+
 def json_kind(v: Column) -> Column:
     """'object', 'array', 'string', 'null', 'number', 'boolean' or null."""
     kind = F.schema_of_variant(v)

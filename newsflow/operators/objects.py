@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.jsonx import field, json_kind, parse_json_value, string_field
+from newsflow.functions.jsonx import field, string_field, with_json, with_kind
 from newsflow.functions.keys import original_metadata_key, original_text_key
 from newsflow.operators.common import latest_per_key
 
@@ -38,18 +38,22 @@ def taken_by(zone: str, prefix: str = "", key: str = "object_key") -> F.Column:
 
 
 def with_body_fields(objects: DataFrame) -> DataFrame:
-    """Add ``is_utf8``, ``body_text``, the parsed ``_v`` and content fields."""
-    text = F.when(F.is_valid_utf8("body"), F.col("body").cast("string"))
-    v = F.col("_v")
-    content = field(v, "content")
-    return (objects.withColumn("is_utf8", F.is_valid_utf8("body"))
-            .withColumn("body_text", text)
-            .withColumn("_v", parse_json_value(F.col("body_text")))
-            .withColumn("_kind", json_kind(v))
-            .withColumn("_content_kind", json_kind(content))
-            .withColumn("content", string_field(v, "content"))
-            .withColumn("published_at", string_field(v, "publishedAt"))
-            .withColumn("topic", string_field(v, "topic")))
+    """Add ``is_utf8``, ``body_text``, the parsed ``_v`` and content fields.
+
+    Each step is its own projection over the previous columns, so the body is
+    decoded and parsed once and the generated code stays small.
+    """
+    decoded = (objects.withColumn("is_utf8", F.is_valid_utf8("body"))
+               .withColumn("body_text", F.when(F.col("is_utf8"), F.col("body").cast("string"))))
+    parsed = with_kind(with_json(decoded, "body_text", "_v"), "_v", "_kind")
+    with_content = with_kind(parsed.withColumn("_cv", field(F.col("_v"), "content")),
+                             "_cv", "_content_kind")
+    return (with_content
+            .withColumn("content", F.when(F.col("_content_kind") == "string",
+                                          F.try_variant_get(F.col("_cv"), "$", "string")))
+            .withColumn("published_at", string_field(F.col("_v"), "publishedAt"))
+            .withColumn("topic", string_field(F.col("_v"), "topic"))
+            .drop("_cv"))
 
 
 def status_in(zone: str) -> F.Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.jsonx import json_kind, parse_json_value, string_field
+from newsflow.functions.jsonx import string_field, with_json, with_kind
 from newsflow.functions.keys import key_date, key_rest, summarized_keys
 from newsflow.functions.text import chunk_count, whitespace_token_count
 from newsflow.operators.common import broadcast_if_bounded
@@ -23,19 +23,17 @@ REPLY_KEY = ["source_key", "chunk_no", "model"]
 def classify_replies(replies: DataFrame) -> DataFrame:
     """Add ``status`` (model_error, not_json, bad_reply or ok), ``summary`` and
     ``error_code`` (the body's ``ErrorCode`` for model errors)."""
-    v = parse_json_value(F.col("body"))
-    summary = string_field(F.col("_v"), "summary_text")
+    parsed = with_kind(with_json(replies, "body", "_v"), "_v", "_kind")
     status = (F.when(F.col("http_status") != 200, F.lit("model_error"))
               .when(F.col("_v").isNull(), F.lit("not_json"))
-              .when((json_kind(F.col("_v")) != "object") | F.col("_s").isNull(),
-                    F.lit("bad_reply"))
+              .when((F.col("_kind") != "object") | F.col("_s").isNull(), F.lit("bad_reply"))
               .otherwise(F.lit("ok")))
     error_code = F.when(F.col("http_status") != 200, string_field(F.col("_v"), "ErrorCode"))
-    return (replies.withColumn("_v", v).withColumn("_s", summary)
+    return (parsed.withColumn("_s", string_field(F.col("_v"), "summary_text"))
             .withColumn("status", status)
             .withColumn("summary", F.when(F.col("status") == "ok", F.col("_s")))
             .withColumn("error_code", error_code)
-            .drop("_v", "_s"))
+            .drop("_v", "_s", "_kind"))
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

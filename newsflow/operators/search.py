@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.dates import run_date_of_text
-from newsflow.functions.jsonx import array_field, field, json_kind, parse_json_value, string_field
+from newsflow.functions.jsonx import (array_field, field, json_kind, string_field, with_json,
+                                      with_kind)
 from newsflow.functions.keys import title_stem
 from newsflow.operators.common import broadcast_if_bounded
 
@@ -22,14 +23,14 @@ MAX_BROADCAST_TOPICS = 10_000
 
 
 def with_outcome(responses: DataFrame) -> DataFrame:
-    """Add the parsed body ``_v``, its ``articles`` array and an ``outcome``:
-    'error' (status not 200), 'unparseable' (not a JSON object), 'empty' (no
-    non-empty articles array) or 'ok'."""
-    v = parse_json_value(F.col("body"))
-    out = (responses.withColumn("_v", v)
-           .withColumn("articles", array_field(F.col("_v"), "articles")))
+    """Add the parsed body ``_v``, its ``_kind``, its ``articles`` array and an
+    ``outcome``: 'error' (status not 200), 'unparseable' (not a JSON object),
+    'empty' (no non-empty articles array) or 'ok'."""
+    parsed = with_kind(with_json(responses, "body", "_v"), "_v", "_kind")
+    out = parsed.withColumn("articles", F.when(F.col("_kind") == "object",
+                                               array_field(F.col("_v"), "articles")))
     outcome = (F.when(F.col("status") != 200, F.lit("error"))
-               .when(json_kind(F.col("_v")).isNull() | (json_kind(F.col("_v")) != "object"),
+               .when(F.col("_kind").isNull() | (F.col("_kind") != "object"),
                      F.lit("unparseable"))
                .when(F.col("articles").isNull() | (F.size("articles") == 0), F.lit("empty"))
                .otherwise(F.lit("ok")))
@@ -38,7 +39,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
 
 def usable(df: DataFrame) -> F.Column:
     """A status-200 JSON object body with an ``articles`` array (maybe empty)."""
-    return ((F.col("status") == 200) & (json_kind(F.col("_v")) == "object")
+    return ((F.col("status") == 200) & (F.col("_kind") == "object")
             & F.col("articles").isNotNull())
 
 
@@ -52,7 +53,8 @@ def flatten_articles(responses: DataFrame) -> DataFrame:
     exploded = (parsed.filter(usable(parsed))
                 .select("response_id", "run_date", "topic", "requested_at",
                         F.posexplode("articles").alias("_pos", "_a"))
-                .filter(json_kind(F.col("_a")) == "object"))
+                .withColumn("_a_kind", json_kind(F.col("_a")))
+                .filter(F.col("_a_kind") == "object"))
     fields = [string_field(F.col("_a"), src).alias(dst) for dst, src in ARTICLE_FIELDS]
     source_name = string_field(field(F.col("_a"), "source"), "name").alias("source_name")
     return exploded.select("response_id", (F.col("_pos") + 1).cast("int").alias("article_no"),
