@@ -18,47 +18,71 @@ def _col(c: Column | str) -> Column:
 def with_json(df: DataFrame, text: str, out: str) -> DataFrame:
     """``df`` plus ``out``: ``text`` parsed as exactly one JSON value, else null.
 
-    Parsing happens once in its own projection, so later expressions refer to
-    the parsed column instead of repeating the parse.
+    Each step is its own column, so the parse and the schema walk run once and
+    later expressions refer to their results; this also keeps the generated
+    code of a long projection chain small.
     """
-    raw = "_raw_" + out
-    return (df.withColumn(raw, F.try_parse_json(F.col(text)))
-              .withColumn(out, _checked(F.col(raw), F.col(text)))
-              .drop(raw))
-
-
-def _checked(v: Column, t: Column) -> Column:
-    kind = F.schema_of_variant(v)
-    tail = F.substring(F.rtrim(t), -1, 1)
-    ok = (F.when(kind.startswith("OBJECT"), tail == "}")
-          .when(kind.startswith("ARRAY"), tail == "]")
+    raw, schema = "_raw_" + out, "_rawschema_" + out
+    tail = F.substring(F.rtrim(F.col(text)), -1, 1)
+    ok = (F.when(F.col(schema).startswith("OBJECT"), tail == "}")
+          .when(F.col(schema).startswith("ARRAY"), tail == "]")
           .otherwise(F.lit(True)))
-    return F.when(v.isNotNull() & ok, v)
+    return (df.withColumn(raw, F.try_parse_json(F.col(text)))
+              .withColumn(schema, F.schema_of_variant(F.col(raw)))
+              .withColumn(out, F.when(F.col(raw).isNotNull() & ok, F.col(raw)))
+              .drop(raw, schema))
 
 
 def with_kind(df: DataFrame, v: str, out: str) -> DataFrame:
     """``df`` plus ``out``, the JSON kind of variant column ``v``."""
-    return df.withColumn(out, json_kind(F.col(v)))
+    schema = "_schema_" + out
+    return (df.withColumn(schema, F.schema_of_variant(F.col(v)))
+              .withColumn(out, kind_of_schema(F.col(v), F.col(schema)))
+              .drop(schema))
 
 
-def json_kind(v: Column) -> Column:
+def kind_of_schema(v: Column, schema: Column) -> Column:
     """'object', 'array', 'string', 'null', 'number', 'boolean' or null."""
-    kind = F.schema_of_variant(v)
     return (F.when(v.isNull(), F.lit(None))
-            .when(kind.startswith("OBJECT"), F.lit("object"))
-            .when(kind.startswith("ARRAY"), F.lit("array"))
-            .when(kind == "STRING", F.lit("string"))
-            .when(kind == "VOID", F.lit("null"))
-            .when(kind == "BOOLEAN", F.lit("boolean"))
+            .when(schema.startswith("OBJECT"), F.lit("object"))
+            .when(schema.startswith("ARRAY"), F.lit("array"))
+            .when(schema == "STRING", F.lit("string"))
+            .when(schema == "VOID", F.lit("null"))
+            .when(schema == "BOOLEAN", F.lit("boolean"))
             .otherwise(F.lit("number")))
 
 
+def json_kind(v: Column) -> Column:
+    """The JSON kind of a variant expression (see ``kind_of_schema``)."""
+    return kind_of_schema(v, F.schema_of_variant(v))
+
+
 def field(v: Column, name: str) -> Column:
     """A field of a JSON object as a variant (SQL null when absent)."""
     path = "$." + name if name.isidentifier() else "$['" + name + "']"
     return F.try_variant_get(v, path, "variant")
 
 
+def with_string_fields(df: DataFrame, v: str, fields: dict[str, str]) -> DataFrame:
+    """Add one column per ``{out: json_name}``: the field's text when it is a
+    JSON string; null when absent, JSON null or another type.
+
+    The field is extracted once into a temporary column and typed from it.
+    """
+    out = df
+    temps = []
+    for name, json_name in fields.items():
+        f, fs = "_field_" + name, "_fieldschema_" + name
+        temps += [f, fs]
+        out = (out.withColumn(f, field(F.col(v), json_name))
+                  .withColumn(fs, F.schema_of_variant(F.col(f))))
+    for name in fields:
+        f, fs = "_field_" + name, "_fieldschema_" + name
+        out = out.withColumn(name, F.when(F.col(fs) == "STRING",
+                                          F.try_variant_get(F.col(f), "$", "string")))
+    return out.drop(*temps)
+
+
 def string_field(v: Column, name: str) -> Column:
     """A field's text when it is a JSON string; null when absent, null or not a string."""
     f = field(v, name)

@@ -40,3 +40,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """``broadcast(df)`` within the row bound, else ``df`` for a shuffled join."""
     small = bounded_broadcast(df, max_rows)
     return df if small is None else small
+
+
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Pass ``df`` through a one-element ``inline`` so its derived columns are
+    computed once, where they are defined.
+
+    Without it, the optimizer substitutes the definitions of derived columns
+    into later filters; with a JSON parse referenced by many derived columns,
+    the substituted predicate repeats the parse many times and outgrows code
+    generation.  A filter on a generator's output stays above the generator.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

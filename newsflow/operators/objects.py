@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.jsonx import field, string_field, with_json, with_kind
+from newsflow.functions.jsonx import field, with_json, with_kind, with_string_fields
 from newsflow.functions.keys import original_metadata_key, original_text_key
-from newsflow.operators.common import latest_per_key
+from newsflow.operators.common import evaluate_once, latest_per_key
 
 ZONES = ("original", "summarized")
 STATUSES = ("invalid_utf8", "invalid_json", "not_object", "missing_content",
@@ -48,12 +48,11 @@ def with_body_fields(objects: DataFrame) -> DataFrame:
     parsed = with_kind(with_json(decoded, "body_text", "_v"), "_v", "_kind")
     with_content = with_kind(parsed.withColumn("_cv", field(F.col("_v"), "content")),
                              "_cv", "_content_kind")
-    return (with_content
-            .withColumn("content", F.when(F.col("_content_kind") == "string",
-                                          F.try_variant_get(F.col("_cv"), "$", "string")))
-            .withColumn("published_at", string_field(F.col("_v"), "publishedAt"))
-            .withColumn("topic", string_field(F.col("_v"), "topic"))
-            .drop("_cv"))
+    typed = with_content.withColumn(
+        "content", F.when(F.col("_content_kind") == "string",
+                          F.try_variant_get(F.col("_cv"), "$", "string")))
+    return evaluate_once(with_string_fields(typed, "_v", {"published_at": "publishedAt",
+                                                          "topic": "topic"}).drop("_cv"))
 
 
 def status_in(zone: str) -> F.Column:

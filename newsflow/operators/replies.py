@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.jsonx import string_field, with_json, with_kind
+from newsflow.functions.jsonx import with_json, with_kind, with_string_fields
 from newsflow.functions.keys import key_date, key_rest, summarized_keys
 from newsflow.functions.text import chunk_count, whitespace_token_count
-from newsflow.operators.common import broadcast_if_bounded
+from newsflow.operators.common import broadcast_if_bounded, evaluate_once
 from newsflow.operators.objects import classify
 
 REPLY_KEY = ["source_key", "chunk_no", "model"]
@@ -28,12 +28,12 @@ def classify_replies(replies: DataFrame) -> DataFrame:
               .when(F.col("_v").isNull(), F.lit("not_json"))
               .when((F.col("_kind") != "object") | F.col("_s").isNull(), F.lit("bad_reply"))
               .otherwise(F.lit("ok")))
-    error_code = F.when(F.col("http_status") != 200, string_field(F.col("_v"), "ErrorCode"))
-    return (parsed.withColumn("_s", string_field(F.col("_v"), "summary_text"))
-            .withColumn("status", status)
-            .withColumn("summary", F.when(F.col("status") == "ok", F.col("_s")))
-            .withColumn("error_code", error_code)
-            .drop("_v", "_s", "_kind"))
+    error_code = F.when(F.col("http_status") != 200, F.col("_code"))
+    fields = with_string_fields(parsed, "_v", {"_s": "summary_text", "_code": "ErrorCode"})
+    return evaluate_once(fields.withColumn("status", status)
+                         .withColumn("summary", F.when(F.col("status") == "ok", F.col("_s")))
+                         .withColumn("error_code", error_code)
+                         .drop("_v", "_s", "_kind", "_code"))
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

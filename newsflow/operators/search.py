@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.dates import run_date_of_text
-from newsflow.functions.jsonx import (array_field, field, json_kind, string_field, with_json,
-                                      with_kind)
+from newsflow.functions.jsonx import (array_field, field, json_kind, with_json, with_kind,
+                                      with_string_fields)
 from newsflow.functions.keys import title_stem
-from newsflow.operators.common import broadcast_if_bounded
+from newsflow.operators.common import broadcast_if_bounded, evaluate_once
 
 ARTICLE_FIELDS = [("title", "title"), ("description", "description"), ("content", "content"),
                   ("url", "url"), ("image", "image"), ("published_at", "publishedAt")]
@@ -34,7 +34,7 @@ def with_outcome(responses: DataFrame) -> DataFrame:
                      F.lit("unparseable"))
                .when(F.col("articles").isNull() | (F.size("articles") == 0), F.lit("empty"))
                .otherwise(F.lit("ok")))
-    return out.withColumn("outcome", outcome)
+    return evaluate_once(out.withColumn("outcome", outcome))
 
 
 def usable(df: DataFrame) -> F.Column:
@@ -55,10 +55,12 @@ def flatten_articles(responses: DataFrame) -> DataFrame:
                         F.posexplode("articles").alias("_pos", "_a"))
                 .withColumn("_a_kind", json_kind(F.col("_a")))
                 .filter(F.col("_a_kind") == "object"))
-    fields = [string_field(F.col("_a"), src).alias(dst) for dst, src in ARTICLE_FIELDS]
-    source_name = string_field(field(F.col("_a"), "source"), "name").alias("source_name")
-    return exploded.select("response_id", (F.col("_pos") + 1).cast("int").alias("article_no"),
-                           "run_date", "topic", "requested_at", "_a", *fields, source_name)
+    named = with_string_fields(exploded.withColumn("_src", field(F.col("_a"), "source")),
+                               "_a", dict(ARTICLE_FIELDS))
+    named = with_string_fields(named, "_src", {"source_name": "name"})
+    return named.select("response_id", (F.col("_pos") + 1).cast("int").alias("article_no"),
+                        "run_date", "topic", "requested_at", "_a",
+                        *[dst for dst, _ in ARTICLE_FIELDS], "source_name")
 
 
 def response_quarantine(responses: DataFrame) -> DataFrame:
