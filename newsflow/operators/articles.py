@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from newsflow.functions.dates import published_ts
 from newsflow.functions.text import search_words
+from newsflow.operators.common import distinct_copies
 
 REQUIRED_FIELDS = ("title", "description", "content", "published_at")
 
@@ -29,11 +30,13 @@ def locale_condition(lang: str = "en", country: str = "us",
 
 
 def locale_required_filter(articles: DataFrame, lang: str = "en", country: str = "us",
-                           nullable: tuple[str, ...] = ("image",)) -> DataFrame:
-    """Distinct articles of one locale whose non-optional fields are present."""
+                           nullable: tuple[str, ...] = ("image",),
+                           columns: tuple[str, ...] = ("article_id", "source_name")) -> DataFrame:
+    """Distinct articles of one locale whose non-optional fields are present,
+    projected to ``columns`` before the copies are removed."""
     required = tuple(f for f in REQUIRED_FIELDS if f not in nullable)
-    return (articles.filter(locale_condition(lang, country, required))
-            .dropDuplicates(["article_id"]))
+    return distinct_copies(articles.filter(locale_condition(lang, country, required))
+                           .select(*columns))
 
 
 def with_publication(articles: DataFrame) -> DataFrame:
@@ -54,20 +57,25 @@ def day_window_filter(articles: DataFrame, start: dt.date, end: dt.date) -> Data
     return ts.filter((F.col("published_ts") >= F.lit(lo)) & (F.col("published_ts") < F.lit(hi)))
 
 
+BASE_COLUMNS = ("article_id", "title", "description", "published_at", "source_name",
+                "ingested_at")
+
+
 def eligible_articles(articles: DataFrame, lang: str = "en", country: str = "us",
-                      columns: tuple[str, ...] | None = None) -> DataFrame:
+                      with_content: bool = False) -> DataFrame:
     """Distinct articles that the collection job may stage, with their words.
 
     Eligible: the locale, title/description/content present and a well-formed
     publication time.  Adds ``published_ts``, ``run_date``, ``words`` (the
     lower-cased letter-or-digit runs of title and description) and ``dl``.
+    ``content`` is carried only when asked for, since the copies are removed
+    by hashing whole rows.
     """
-    keep = columns or ("article_id", "title", "description", "content", "published_at",
-                       "source_name", "ingested_at")
+    keep = BASE_COLUMNS + (("content",) if with_content else ())
     base = (articles.filter(locale_condition(lang, country, ("title", "description",
                                                               "content", "published_at")))
             .select(*keep))
     dated = with_publication(base).filter(F.col("published_ts").isNotNull())
-    return (dated.dropDuplicates(["article_id"])
+    return (distinct_copies(dated)
             .withColumn("words", search_words("title", "description"))
             .withColumn("dl", F.size("words")))

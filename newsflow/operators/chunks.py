@@ -60,7 +60,9 @@ def token_chunks(df: DataFrame, text: str, window: int = WINDOW, overlap: int =
     out = (df.withColumn("_tokens", whitespace_tokens(text))
            .withColumn("_chunks", F.transform(starts, make))
            .withColumn("n_chunks", F.size("_chunks").cast("int")))
-    return out.select(*keep, "n_chunks", F.explode("_chunks").alias("_c")).select(
+    # explode_outer: the array is never empty, and unlike explode it adds no
+    # inferred non-empty filter that would repeat the tokenization below it.
+    return out.select(*keep, "n_chunks", F.explode_outer("_chunks").alias("_c")).select(
         *keep, "_c.chunk_no", "n_chunks", "_c.token_start", "_c.n_tokens", "_c.chunk_text")
 
 

@@ -52,3 +52,15 @@ def evaluate_once(df: DataFrame) -> DataFrame:
     generation.  A filter on a generator's output stays above the generator.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
+def distinct_copies(df: DataFrame) -> DataFrame:
+    """One row per entity for tables whose repeated rows are exact copies.
+
+    Where the source promises that rows sharing a key are identical, removing
+    whole-row duplicates equals keeping one row per key.  ``distinct`` plans as
+    a hash aggregate with a map-side partial step; keeping "any row per key"
+    over wide text columns would plan as a sort-based aggregate instead.
+    Select only the needed columns first.
+    """
+    return df.distinct()

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import whitespace_token_count
+from newsflow.operators.common import distinct_copies
 
 MAX_TOKENS = 1024
 
 
 def distinct_corpus(corpus: DataFrame, columns: tuple[str, ...] = ("pair_id", "article",
                                                                      "highlights")) -> DataFrame:
-    """One row per ``pair_id`` (repeated rows are identical copies)."""
-    return corpus.select(*columns).dropDuplicates(["pair_id"])
+    """One row per ``pair_id``; repeated rows are identical copies."""
+    return distinct_copies(corpus.select(*columns))
 
 
 def latest_summaries(summaries: DataFrame) -> DataFrame:

@@ -34,20 +34,22 @@ TOP_K = 10
 
 # ---------------------------------------------------------------- building blocks
 
-def matched_eligible(articles: DataFrame, rules: DataFrame) -> DataFrame:
+def matched_eligible(articles: DataFrame, rules: DataFrame,
+                     with_content: bool = False) -> DataFrame:
     """Every (eligible article, topic) match, with words and the topic's terms."""
-    return _match(eligible_articles(articles), rules)
+    return _match(eligible_articles(articles, with_content=with_content), rules)
 
 
-def scored_matches(articles: DataFrame, rules: DataFrame) -> DataFrame:
+def scored_matches(articles: DataFrame, rules: DataFrame,
+                   with_content: bool = False) -> DataFrame:
     """Matched eligible articles with their BM25 score per topic."""
-    eligible = eligible_articles(articles)
+    eligible = eligible_articles(articles, with_content=with_content)
     return _relevance(_match(eligible, rules), eligible, rules)
 
 
 def collect_news_frame(articles: DataFrame, rules: DataFrame, k: int = TOP_K) -> DataFrame:
     """The staged rows: top k per (run_date, topic), one row per object key."""
-    top = top_k_per_topic_day(scored_matches(articles, rules), k)
+    top = top_k_per_topic_day(scored_matches(articles, rules, with_content=True), k)
     return keep_last_rank_per_key(stage_articles(top)).select(*STAGED_COLUMNS)
 
 
@@ -80,7 +82,7 @@ def topic_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct article with every topic whose rule holds on title and description."""
     articles = (read_table(spark, tables_dir, "news_articles")
                 .select("article_id", "title", "description")
-                .dropDuplicates(["article_id"])
+                .distinct()
                 .withColumn("words", search_words("title", "description")))
     rules = read_table(spark, tables_dir, "topic_rules")
     return _match(articles, rules).select("article_id", "topic", "n_clauses")
@@ -106,7 +108,7 @@ def staged_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All matched eligible articles projected to the staged fields and key."""
     articles = read_table(spark, tables_dir, "news_articles")
     rules = read_table(spark, tables_dir, "topic_rules")
-    return (stage_articles(matched_eligible(articles, rules))
+    return (stage_articles(matched_eligible(articles, rules, with_content=True))
             .select("article_id", "topic", "run_date", "object_key", "title", "description",
                     "published_at", "content"))
 
@@ -208,16 +210,19 @@ def run_accounting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accounting_frame(articles: DataFrame, rules: DataFrame, staged: DataFrame) -> DataFrame:
     """Read / eligible / matched counts per day joined with staged row counts."""
-    dated = (with_publication(articles.select("article_id", "title", "description",
-                                              "content", "published_at", "lang", "country"))
-             .filter(F.col("published_ts").isNotNull())
-             .dropDuplicates(["article_id"]))
     eligible = ((F.col("lang") == "en") & (F.col("country") == "us")
                 & F.col("title").isNotNull() & F.col("description").isNotNull()
                 & F.col("content").isNotNull())
+    # The eligibility flag is taken before copies are removed, so the wide
+    # content column never enters the de-duplicating aggregate.
+    dated = (with_publication(articles.select("article_id", "title", "description",
+                                              "content", "published_at", "lang", "country"))
+             .filter(F.col("published_ts").isNotNull())
+             .select("article_id", "title", "description", "run_date",
+                     eligible.alias("eligible"))
+             .distinct())
     flagged = matches_any_topic(
-        dated.withColumn("eligible", eligible)
-        .withColumn("words", search_words("title", "description")), rules)
+        dated.withColumn("words", search_words("title", "description")), rules)
     per_day = (flagged.groupBy("run_date")
                .agg(F.count(F.lit(1)).alias("n_articles"),
                     F.count_if("eligible").alias("n_eligible"),
@@ -251,7 +256,7 @@ def collect_news_backfill(spark: SparkSession, tables_dir: str, start: str = SPA
 
 def backfill_frame(articles: DataFrame, rules: DataFrame, first: dt.date,
                    last: dt.date) -> DataFrame:
-    eligible = eligible_articles(articles).filter(
+    eligible = eligible_articles(articles, with_content=True).filter(
         F.col("run_date").between(F.lit(first), F.lit(last)))
     scored = _relevance(_match(eligible, rules), eligible, rules)
     top = top_k_per_topic_day(scored, TOP_K)

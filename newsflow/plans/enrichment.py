@@ -40,7 +40,7 @@ def _articles_with_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (read_table(spark, tables_dir, "news_articles")
             .select("article_id", "content", "lang")
             .filter(F.col("content").isNotNull())
-            .dropDuplicates(["article_id"]))
+            .distinct())
 
 
 # ---------------------------------------------------------------- staged objects
@@ -107,7 +107,7 @@ def text_sidecar_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace-token and character length of every evaluation article."""
-    corpus = read_table(spark, tables_dir, "eval_corpus").dropDuplicates(["pair_id"])
+    corpus = read_table(spark, tables_dir, "eval_corpus").select("pair_id", "article").distinct()
     return corpus.select("pair_id", whitespace_token_count("article").alias("n_tokens"),
                          F.char_length("article").cast("int").alias("n_chars"))
 
@@ -132,7 +132,7 @@ def redundant_tail_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, tables_dir: str, width: int = 256) -> DataFrame:
     """Articles, tokens and windows per 256-token content-length bucket."""
     arts = (read_table(spark, tables_dir, "news_articles").select("article_id", "content")
-            .dropDuplicates(["article_id"]))
+            .distinct())
     return K.token_length_histogram(arts, "content", width)
 
 
@@ -144,7 +144,7 @@ def approx_token_length_quantiles(spark: SparkSession, tables_dir: str) -> DataF
 def bpe_token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subword length, boundary tokens included, of evaluation and news articles."""
     tok = BpeTokenizer()
-    corpus = (read_table(spark, tables_dir, "eval_corpus").dropDuplicates(["pair_id"])
+    corpus = (read_table(spark, tables_dir, "eval_corpus").select("pair_id", "article").distinct()
               .select(F.lit("eval_corpus").alias("source"), F.col("pair_id").alias("doc_id"),
                       F.col("article").alias("text")))
     news = (_articles_with_content(spark, tables_dir)

@@ -159,8 +159,12 @@ def test_bootstrap_interval_is_within_allowed_error(spark, sf_small):
         assert abs(r.mid - mean) <= 0.01
         assert abs(r.low - (mean - 1.96 * sd / math.sqrt(n))) <= 0.02
         assert abs(r.high - (mean + 1.96 * sd / math.sqrt(n))) <= 0.02
+    # A fixed seed repeats the draws; sums may differ only in the last bits.
     again = {(r.model, r.metric): r.low for r in P.rouge_bootstrap(spark, sf_small).collect()}
-    assert again == {(r.model, r.metric): r.low for r in rows}
+    first = {(r.model, r.metric): r.low for r in rows}
+    assert again.keys() == first.keys()
+    for k, v in first.items():
+        assert again[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
 
 
 def test_model_comparison_counts(spark, sf_small):
