@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import chunk_count, whitespace_token_count, whitespace_tokens
+from newsflow.session import ship_package
 
 WINDOW = 1024
 OVERLAP = 100
@@ -123,6 +124,7 @@ def bpe_token_count(df: DataFrame, text: str, tokenizer, out: str = "n_tokens")
             ids = tokenizer.encode_batch(["" if t is None else t for t in s.tolist()])
             yield pd.Series([len(x) + tokenizer.n_special for x in ids], dtype="int32")
 
+    ship_package(df.sparkSession)
     return df.withColumn(out, F.when(F.col(text).isNotNull(), count(F.col(text))))
 
 
@@ -164,4 +166,5 @@ def bpe_token_chunks(df: DataFrame, text: str, tokenizer, key_cols: list[str],
                                        tokenizer.decode(real)])
             yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
+    ship_package(df.sparkSession)
     return df.select(*key_cols, text).mapInPandas(run, schema)

@@ -1,11 +1,11 @@
 """Pair-level summary metrics: ROUGE-N, ROUGE-L, ROUGE-Lsum, METEOR, BERTScore.
 
 Tokenization is a built-in regular expression.  ROUGE-N's clipped n-gram
-overlap and BERTScore's greedy cosine matching are built-in array
-expressions evaluated inside each pair's row, so they need no shuffle and no
-Python.  The longest-common-subsequence metrics and METEOR's alignment are
-sequential dynamic programs; they run as Arrow-batched pandas UDFs over the
-token arrays Spark already produced.
+overlap is a built-in array expression evaluated inside each pair's row, so
+it needs no shuffle and no Python.  The longest-common-subsequence metrics and
+METEOR's alignment are sequential dynamic programs, and BERTScore's cosine
+matrix is dense linear algebra; they run as Arrow-batched pandas UDFs over
+the token arrays and vectors Spark already produced.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from newsflow.functions import kernels
 from newsflow.functions.stemmer import porter_stem
 from newsflow.functions.text import SCORE_TOKEN_PATTERN, meteor_tokens, score_tokens
 from newsflow.operators.common import broadcast_if_bounded
+from newsflow.session import ship_package
 
 PRF_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("p", "r", "f")])
 METEOR_TYPE = T.StructType([T.StructField("meteor", T.DoubleType()),
@@ -88,6 +89,7 @@ def _rouge_l_udf(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
 
 def rouge_l(pairs: DataFrame) -> DataFrame:
     """ROUGE-L P/R/F per pair from the longest common token subsequence."""
+    ship_package(pairs.sparkSession)
     out = with_score_tokens(pairs).withColumn(
         "_l", _rouge_l_udf(F.col("pred_tokens"), F.col("ref_tokens")))
     return out.select("pair_id", "model", F.col("_l.p").alias("rougeL_p"),
@@ -112,6 +114,7 @@ def _rouge_lsum_udf(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
 def rouge_lsum(pairs: DataFrame, pred: str = "model_summary",
                ref: str = "highlights") -> DataFrame:
     """Summary-level ROUGE-L over newline-separated sentences."""
+    ship_package(pairs.sparkSession)
     out = pairs.withColumn("_ls", _rouge_lsum_udf(sentence_tokens(pred), sentence_tokens(ref)))
     return out.select("pair_id", "model", F.col("_ls.p").alias("rougeLsum_p"),
                       F.col("_ls.r").alias("rougeLsum_r"), F.col("_ls.f").alias("rougeLsum_f"))
@@ -132,6 +135,7 @@ def meteor(pairs: DataFrame, stems: bool = False,
            ref: str = "highlights") -> DataFrame:
     """METEOR per pair: exact matches, then (optionally) Porter stems and a
     caller-supplied synonym table, with the fragmentation penalty."""
+    ship_package(pairs.sparkSession)
     udf = _meteor_udf(stems, synonyms)
     out = pairs.withColumn("_m", udf(meteor_tokens(pred), meteor_tokens(ref)))
     return out.select("pair_id", "model", F.col("_m.meteor").alias("meteor"),
@@ -147,13 +151,20 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("token", unit.alias("unit"))
 
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, z: acc + z)
-
-
-def _greedy_mean(side: Column, other: Column) -> Column:
-    best = F.transform(side, lambda p: F.array_max(F.transform(other, lambda r: _dot(p, r))))
-    return F.aggregate(best, F.lit(0.0), lambda acc, x: acc + x) / F.size(side)
+@F.pandas_udf(T.StructType([T.StructField("p", T.DoubleType()),
+                             T.StructField("r", T.DoubleType())]))
+def _greedy_match(pred_vecs: pd.Series, ref_vecs: pd.Series) -> pd.DataFrame:
+    """Per pair: mean best cosine of prediction tokens (P) and of reference
+    tokens (R), from one matrix product of unit vectors."""
+    import numpy as np
+    rows = []
+    for pv, rv in zip(pred_vecs, ref_vecs):
+        if pv is None or rv is None or len(pv) == 0 or len(rv) == 0:
+            rows.append((0.0, 0.0))
+            continue
+        sim = np.stack(list(pv)) @ np.stack(list(rv)).T
+        rows.append((float(sim.max(axis=1).mean()), float(sim.max(axis=0).mean())))
+    return pd.DataFrame(rows, columns=["p", "r"])
 
 
 def bertscore(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -161,9 +172,10 @@ def bertscore(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
     Both sides' tokens are exploded once with a side tag and joined to the
     vector table (broadcast when its row count is within bound), then gathered
-    back per pair in one aggregation; the cosine matrix of a pair is reduced
-    inside its row.
+    back per pair in one aggregation.  Each pair's cosine matrix is one numpy
+    matrix product in an Arrow-batched worker, reduced to P and R there.
     """
+    ship_package(pairs.sparkSession)
     toks = with_score_tokens(pairs).select(
         "pair_id", "model",
         F.explode_outer(F.concat(
@@ -177,10 +189,9 @@ def bertscore(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     gathered = with_vec.groupBy("pair_id", "model").agg(
         F.collect_list(F.when(F.col("side") == "p", F.col("unit"))).alias("pv"),
         F.collect_list(F.when(F.col("side") == "r", F.col("unit"))).alias("rv"))
-    both = (F.size("pv") > 0) & (F.size("rv") > 0)
-    p = F.when(both, _greedy_mean(F.col("pv"), F.col("rv"))).otherwise(F.lit(0.0))
-    r = F.when(both, _greedy_mean(F.col("rv"), F.col("pv"))).otherwise(F.lit(0.0))
-    scored = gathered.select("pair_id", "model", p.alias("bert_p"), r.alias("bert_r"))
+    matched = gathered.select("pair_id", "model", _greedy_match("pv", "rv").alias("_g"))
+    scored = matched.select("pair_id", "model", F.col("_g.p").alias("bert_p"),
+                            F.col("_g.r").alias("bert_r"))
     f1 = F.when(F.col("bert_p") + F.col("bert_r") > 0,
                 2 * F.col("bert_p") * F.col("bert_r") / (F.col("bert_p") + F.col("bert_r"))
                 ).otherwise(F.lit(0.0))
@@ -199,6 +210,7 @@ def pair_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     The token-based scores are computed in one projection over the pair rows;
     BERTScore, which gathers vectors per pair, is joined on the pair key.
     """
+    ship_package(pairs.sparkSession)
     tok = with_score_tokens(pairs)
     tok = (tok.withColumn("_pg2", _safe_ngrams(F.col("pred_tokens"), 2))
            .withColumn("_rg2", _safe_ngrams(F.col("ref_tokens"), 2)))

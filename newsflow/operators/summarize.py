@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions.summarizers import reply_outcome
+from newsflow.session import ship_package
 
 
 class SummaryError(RuntimeError):
@@ -69,6 +70,7 @@ def summarize(df: DataFrame, text_col: str, summarizer, partitions: int | None =
             out["error"] = [r[2] for r in results]
             yield out
 
+    ship_package(df.sparkSession)
     source = df.repartition(partitions) if partitions else df
     return source.mapInPandas(run, schema)
 

@@ -20,7 +20,7 @@ from newsflow.operators import objects as O
 from newsflow.operators.replies import summary_parents
 from newsflow.operators.summarize import materialize, summarize
 from newsflow.plans.collection import collect_news_frame
-from newsflow.session import work_path
+from newsflow.session import ship_package, work_path
 from newsflow.sources.export import json_value_text, staged_json_body, write_files
 from newsflow.sources.tables import read_table
 
@@ -215,6 +215,7 @@ def enrich_summarized_zone(spark: SparkSession, tables_dir: str, summarizer=None
 
 def export_staged_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The collection job's staged rows rendered as the bucket's JSON bytes."""
+    ship_package(spark)
     staged = collect_news_frame(read_table(spark, tables_dir, "news_articles"),
                                 read_table(spark, tables_dir, "topic_rules"))
     return staged.select("object_key", staged_json_body(
@@ -229,6 +230,7 @@ def run_export_staged_json(staged: DataFrame, root: str) -> DataFrame:
 
     Returns a status per key (written, unsafe_key or failed).
     """
+    ship_package(staged.sparkSession)
     bodies = staged.select(F.col("object_key").alias("file_key"), staged_json_body(
         F.col("title"), F.col("description"), F.col("published_at"), F.col("topic"),
         F.col("content")).alias("body"))

@@ -69,3 +69,44 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         segments.append(uuid.uuid4().hex)
     return "/".join(segments)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Pandas UDFs and ``mapInPandas`` functions refer to code in this package,
+    which Python workers import by name.  The package is zipped into the
+    shared work folder and added with ``addPyFile``, so executors that do not
+    have it installed receive it with their next task.
+    """
+    import io
+    import os
+    import zipfile
+
+    from pyarrow import fs as pafs
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, dirs, files in os.walk(pkg_dir):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = work_path(spark, "code") + "/newsflow.zip"
+    if "://" in target:
+        filesystem, path = pafs.FileSystem.from_uri(target)
+    else:
+        filesystem, path = pafs.LocalFileSystem(), os.path.abspath(target)
+    filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+    with filesystem.open_output_stream(path) as out:
+        out.write(buf.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions.keys import has_unsafe_segment
+from newsflow.session import ship_package
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("file_key", T.StringType()),
@@ -69,6 +70,7 @@ def write_files(df: DataFrame, root: str, key_col: str = "file_key",
                     out.append((key, "failed", f"{type(exc).__name__}: {exc}"[:2000], 0))
             yield pd.DataFrame(out, columns=["file_key", "status", "error", "n_bytes"])
 
+    ship_package(df.sparkSession)
     return checked.mapInPandas(run, RESULT_SCHEMA)
 
 
