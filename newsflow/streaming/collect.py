@@ -5,8 +5,8 @@ Every micro-batch is appended to a table of all articles seen so far
 overwrite themselves).  Each publication day the batch touches is then
 recomputed from all of that day's articles, because BM25 statistics and the
 top ten of a day change when a late article arrives, and the day's staged
-partitions are replaced as a whole.  Days never depend on each other, so
-only touched days are read (partition pruning) and rewritten.
+partition (one file per day) is replaced as a whole.  Days never depend on
+each other, so only touched days are read (partition pruning) and rewritten.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions.dates import published_ts
-from newsflow.operators.topics import topic_catalog
 from newsflow.plans.collection import collect_news_frame
 from newsflow.session import work_path
 from newsflow.sources.tables import SCHEMAS, read_table
@@ -28,7 +27,8 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("score", T.DoubleType()), T.StructField("article_id", T.LongType()),
     T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
     T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
-    T.StructField("run_date", T.DateType()), T.StructField("topic", T.StringType())])
+    T.StructField("topic", T.StringType()), T.StructField("run_date", T.DateType())])
+SEEN_FILES_PER_DAY = 4
 OUTPUT_COLUMNS = ["object_key", "run_date", "topic", "rank", "score", "article_id", "title",
                   "description", "published_at", "content"]
 
@@ -38,7 +38,10 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
     spark = batch.sparkSession
     seen_path, staged_path = f"{dest}/seen", f"{dest}/staged"
     dated = batch.withColumn("run_date", F.to_date(published_ts("published_at")))
-    (dated.write.mode("overwrite").partitionBy("run_date")
+    # Rows of a day are spread over a few files by article id, so a day that
+    # holds a large share of a batch is still written by several tasks.
+    spread = F.pmod(F.xxhash64("article_id"), F.lit(SEEN_FILES_PER_DAY))
+    (dated.repartition("run_date", spread).write.mode("overwrite").partitionBy("run_date")
      .parquet(f"{seen_path}/batch_id={batch_id}"))
     touched = (spark.read.parquet(f"{seen_path}/batch_id={batch_id}")
                .select("run_date").filter(F.col("run_date").isNotNull()).distinct())
@@ -47,12 +50,13 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
     day_articles = seen.join(F.broadcast(touched), "run_date", "left_semi").drop(
         "run_date", "batch_id")
     staged = collect_news_frame(day_articles, rules).select(*[f.name for f in STAGED_SCHEMA])
-    # Every (touched day, topic) partition is rewritten, emptied ones by a tombstone.
-    cells = touched.crossJoin(F.broadcast(topic_catalog(rules).select("topic")))
+    # Every touched day's partition is rewritten; a day left without rows
+    # gets a tombstone so that its old rows are replaced too.
     merged = staged.unionByName(
-        tombstones(spark, STAGED_SCHEMA, cells.join(staged.select("run_date", "topic"),
-                                                    ["run_date", "topic"], "left_anti")))
-    overwrite_partitions(merged, staged_path, ["run_date", "topic"], "collect_stream_merge")
+        tombstones(spark, STAGED_SCHEMA, touched.join(staged.select("run_date"), "run_date",
+                                                      "left_anti").distinct()))
+    overwrite_partitions(merged, staged_path, ["run_date"], "collect_stream_merge",
+                         reads_destination=False)
 
 
 def start_collect_stream(articles: DataFrame, rules: DataFrame, dest: str, checkpoint: str,

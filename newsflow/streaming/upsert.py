@@ -39,15 +39,19 @@ def tombstones(spark: SparkSession, schema: T.StructType, partitions: DataFrame)
 
 
 def overwrite_partitions(merged: DataFrame, path: str, partition_by: list[str],
-                         stage_name: str) -> None:
-    """Materialize ``merged`` once, then replace its partitions under ``path``.
+                         stage_name: str, reads_destination: bool = True) -> None:
+    """Replace the partitions of ``path`` that ``merged`` holds rows for.
 
-    The staging copy cuts the lineage that reads ``path`` itself, so the
-    overwrite never reads files it is replacing.
+    When ``merged`` was computed from ``path`` itself it is first written to
+    a staging folder, which cuts that lineage so the overwrite never reads
+    files it is replacing.  Rows are clustered by the partition columns, so
+    each partition is one file rather than one per task.
     """
     spark = merged.sparkSession
-    staging = work_path(spark, stage_name)
-    merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    (spark.read.parquet(staging).select(*merged.columns)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    source = merged.repartition(*partition_by)
+    if reads_destination:
+        staging = work_path(spark, stage_name)
+        source.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
+        source = spark.read.parquet(staging).select(*merged.columns)
+    (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
