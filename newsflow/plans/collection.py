@@ -23,6 +23,7 @@ from newsflow.operators.staging import (STAGED_COLUMNS, keep_last_rank_per_key,
                                         last_write_wins as _last_write_wins, stage_articles)
 from newsflow.operators.topics import matches_any_topic, topic_catalog, topic_match as _match
 from newsflow.operators.topics import topic_day_grid as _grid
+from newsflow.session import checkpoint_root
 from newsflow.sources.tables import read_table
 from newsflow.functions.text import search_words
 
@@ -48,9 +49,31 @@ def scored_matches(articles: DataFrame, rules: DataFrame,
 
 
 def collect_news_frame(articles: DataFrame, rules: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The staged rows: top k per (run_date, topic), one row per object key."""
-    top = top_k_per_topic_day(scored_matches(articles, rules, with_content=True), k)
-    return keep_last_rank_per_key(stage_articles(top)).select(*STAGED_COLUMNS)
+    """The staged rows: top k per (run_date, topic), one row per object key.
+
+    Ranking runs on slim rows; ``content`` (most of an article's bytes) is
+    joined back only for the winners, so it is never shuffled for the rest.
+    The winners (at most k per day and topic) are checkpointed to the shared
+    checkpoint folder, so the ranking runs once although the content join
+    uses them twice.
+    """
+    checkpoint_root(articles.sparkSession)
+    top = top_k_per_topic_day(scored_matches(articles, rules), k)
+    winners = keep_last_rank_per_key(stage_articles(top)).drop("words", "terms").checkpoint()
+    return with_content(winners, articles).select(*STAGED_COLUMNS)
+
+
+def with_content(rows: DataFrame, articles: DataFrame) -> DataFrame:
+    """``rows`` plus each article's ``content``.
+
+    The articles are first reduced to the ids in ``rows`` by a semi-join, so
+    only those articles' text reaches the shuffles that follow.
+    """
+    ids = rows.select("article_id").distinct()
+    content = (articles.select("article_id", "content")
+               .join(ids, "article_id", "left_semi")
+               .distinct())
+    return rows.join(content, "article_id")
 
 
 # ---------------------------------------------------------------- queries
@@ -256,12 +279,14 @@ def collect_news_backfill(spark: SparkSession, tables_dir: str, start: str = SPA
 
 def backfill_frame(articles: DataFrame, rules: DataFrame, first: dt.date,
                    last: dt.date) -> DataFrame:
-    eligible = eligible_articles(articles, with_content=True).filter(
+    eligible = eligible_articles(articles).filter(
         F.col("run_date").between(F.lit(first), F.lit(last)))
     scored = _relevance(_match(eligible, rules), eligible, rules)
     top = top_k_per_topic_day(scored, TOP_K)
-    return (keep_last_rank_per_key(stage_articles(top)).select(*STAGED_COLUMNS)
-            .withColumn("rank", F.col("rank").cast("int")))
+    checkpoint_root(articles.sparkSession)
+    winners = keep_last_rank_per_key(stage_articles(top)).drop("words", "terms").checkpoint()
+    staged = with_content(winners, articles)
+    return staged.select(*STAGED_COLUMNS).withColumn("rank", F.col("rank").cast("int"))
 
 
 def topic_names(rules: DataFrame) -> DataFrame:
