@@ -495,3 +495,97 @@ SELECT object_key, arg_max(last_modified, last_modified) AS last_modified,
        count(DISTINCT last_modified) AS n_puts
 FROM staged_objects GROUP BY object_key
 """
+
+
+# ---------------------------------------------------------------- jobs
+
+STAGED_PARTITIONS = ["run_date", "topic"]
+
+
+def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
+    """A staged table written by the jobs below, without tombstone rows."""
+    from newsflow.streaming.upsert import read_table_or_empty
+    table = read_table_or_empty(spark, path, _staged_schema())
+    return table.filter(F.col("object_key").isNotNull()).select(*STAGED_COLUMNS)
+
+
+def _staged_schema():
+    from pyspark.sql import types as T
+    return T.StructType([
+        T.StructField("object_key", T.StringType()), T.StructField("rank", T.IntegerType()),
+        T.StructField("score", T.DoubleType()), T.StructField("article_id", T.LongType()),
+        T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
+        T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
+        T.StructField("run_date", T.DateType()), T.StructField("topic", T.StringType())])
+
+
+def run_collect_news(articles: DataFrame, rules: DataFrame, out_path: str,
+                     start: str | None = None, end: str | None = None) -> dict:
+    """The collection job: stage the top articles into ``out_path``.
+
+    Dates are validated before any Spark work.  The table is partitioned by
+    run_date and topic; rows of touched partitions whose object key is written
+    again are replaced, other keys stay (a bucket keeps objects nobody
+    rewrites).  Returns the staged rows and per-day counts of articles read,
+    eligible, matched and staged.
+    """
+    from newsflow.operators.staging import replace_by_key
+    from newsflow.streaming.upsert import overwrite_partitions
+
+    spark = articles.sparkSession
+    if start is not None:
+        first, last = parse_date_range(start, end)
+        staged = backfill_frame(articles, rules, first, last)
+    else:
+        staged = collect_news_frame(articles, rules).withColumn("rank",
+                                                               F.col("rank").cast("int"))
+    staged = staged.checkpoint()
+    cells = staged.select(*STAGED_PARTITIONS).distinct()
+    existing = read_staged_table(spark, out_path).join(cells, STAGED_PARTITIONS, "left_semi")
+    merged = replace_by_key(existing, staged)
+    overwrite_partitions(merged.select(*[f.name for f in _staged_schema()]), out_path,
+                         STAGED_PARTITIONS, "collect_merge")
+    return {"staged": read_staged_table(spark, out_path),
+            "accounting": accounting_frame(articles, rules, staged)}
+
+
+def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: str, end: str,
+                 days_per_run: int = 7, max_runs: int | None = None) -> DataFrame:
+    """Collect every day of ``[start, end]``, resuming after a stop.
+
+    Days are processed in groups of ``days_per_run``.  Each group's day
+    partitions are overwritten as a whole (days left without rows get
+    tombstones), then the group's days are appended to a progress table under
+    ``out_path/_progress``; a restart skips the days recorded there.
+    ``max_runs`` stops after that many groups (for scheduled slices).
+    """
+    import datetime as _dt
+
+    from newsflow.streaming.upsert import overwrite_partitions, tombstones
+
+    first, last = parse_date_range(start, end)
+    spark = articles.sparkSession
+    progress = f"{out_path}/_progress"
+    try:
+        done = {r.run_date for r in spark.read.parquet(progress).select("run_date").collect()}
+    except Exception:
+        done = set()
+    days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    todo = [d for d in days if d not in done]
+    groups = [todo[i:i + days_per_run] for i in range(0, len(todo), days_per_run)]
+    for n, group in enumerate(groups):
+        if max_runs is not None and n >= max_runs:
+            break
+        staged = backfill_frame(articles, rules, group[0], group[-1]).filter(
+            F.col("run_date").isin(group))
+        grid = _grid(spark, rules, group[0], group[-1]).filter(
+            F.col("run_date").isin(group)).select(*STAGED_PARTITIONS)
+        empty = grid.join(staged.select(*STAGED_PARTITIONS), STAGED_PARTITIONS, "left_anti")
+        merged = staged.select(*[f.name for f in _staged_schema()]).unionByName(
+            tombstones(spark, _staged_schema(), empty))
+        overwrite_partitions(merged, out_path, STAGED_PARTITIONS, "backfill_group",
+                             reads_destination=False)
+        (spark.createDataFrame([(d,) for d in group], "run_date date")
+         .coalesce(1).write.mode("append").parquet(progress))
+    return read_staged_table(spark, out_path).filter(
+        F.col("run_date").between(F.lit(first), F.lit(last)))

@@ -77,3 +77,37 @@ def test_top_k_uses_group_limit_and_broadcast_rules(spark, sf_small):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "WindowGroupLimit" in final
     assert "BroadcastNestedLoopJoin" in plan or "BroadcastNestedLoopJoin" in final
+
+
+def test_collect_job_is_idempotent_and_keeps_other_keys(spark, sf_small, scratch):
+    from newsflow.sources.tables import read_table
+    articles = read_table(spark, sf_small, "news_articles")
+    rules = read_table(spark, sf_small, "topic_rules")
+    out = scratch + "/staged"
+    want = sorted(r.object_key for r in C.collect_news(spark, sf_small).collect())
+    first = C.run_collect_news(articles, rules, out)
+    assert sorted(r.object_key for r in first["staged"].collect()) == want
+    again = C.run_collect_news(articles, rules, out)
+    assert sorted(r.object_key for r in again["staged"].collect()) == want
+    acc = {r.run_date: r for r in again["accounting"].collect()}
+    assert sum(r.n_staged for r in acc.values()) == len(want)
+    with pytest.raises(ValueError):
+        C.run_collect_news(articles, rules, out, "2026-04-31")
+
+
+def test_backfill_resumes_without_gaps_or_doubles(spark, sf_small, scratch):
+    from newsflow.sources.tables import read_table
+    articles = read_table(spark, sf_small, "news_articles")
+    rules = read_table(spark, sf_small, "topic_rules")
+    out = scratch + "/backfill"
+    C.run_backfill(articles, rules, out, "2026-03-02", "2026-04-15", days_per_run=15,
+                   max_runs=1)
+    got = C.run_backfill(articles, rules, out, "2026-03-02", "2026-04-15", days_per_run=15)
+    want = [r for r in C.collect_news(spark, sf_small).collect()
+            if str(r.run_date) <= "2026-04-15"]
+    rows = got.collect()
+    assert len(rows) == len(want) > 0
+    assert sorted((r.object_key, r.rank) for r in rows) == sorted(
+        (r.object_key, r.rank) for r in want)
+    with pytest.raises(ValueError):
+        C.run_backfill(articles, rules, out, "2026-04-15", "2026-03-02")
