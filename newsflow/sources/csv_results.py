@@ -46,3 +46,18 @@ def read_results_csv(spark: SparkSession, path: str,
     restored = [F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
                 for c in RESULT_COLUMNS] + ["model"]
     return df.select(*restored).select(*(columns or RESULT_COLUMNS + ["model"]))
+
+
+def read_csv_table(spark: SparkSession, path: str,
+                   columns: list[str] | None = None) -> DataFrame:
+    """A headered UTF-8 CSV (such as a labelled evaluation corpus) as text
+    columns, quoted multi-line fields included, optionally a column subset.
+
+    Columns are read as strings without schema inference, so no value is
+    reinterpreted; quoted empty fields stay empty and unquoted ones are null.
+    """
+    df = spark.read.options(**READ_OPTIONS).csv(path)
+    restored = [F.when(F.col(c) == EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                for c in df.columns]
+    out = df.select(*restored)
+    return out.select(*columns) if columns else out

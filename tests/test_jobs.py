@@ -101,3 +101,33 @@ def test_results_csv_round_trip_keeps_nulls_empties_and_newlines(spark, scratch)
     assert back == {r[0]: r for r in rows}
     subset = read_results_csv(spark, scratch, ["pair_id", "model"]).collect()
     assert len(subset) == 3 and len(subset[0]) == 2
+
+
+def test_exported_objects_read_back_whole(spark, sf_small, scratch):
+    from newsflow.sources.objects import read_object_folder, read_objects_by_key
+    staged = collection.collect_news(spark, sf_small)
+    report = enrichment.run_export_staged_json(staged, scratch)
+    written = report.filter("status = 'written'").select(F.col("file_key").alias("object_key"))
+    keys = {r.object_key for r in written.collect()}
+    folder = read_object_folder(spark, scratch)
+    listed = {r.object_key: bytes(r.body) for r in folder.collect()}
+    visible = {k for k in keys if not any(p.startswith((".", "_")) for p in k.split("/"))}
+    assert set(listed) == visible
+    by_key = {r.object_key: r for r in read_objects_by_key(written, scratch).collect()}
+    assert set(by_key) == keys and all(r.status == "ok" for r in by_key.values())
+    for k in visible:
+        assert bytes(by_key[k].body) == listed[k]
+    month = read_object_folder(spark, scratch, "2026-04")
+    assert all(r.object_key.startswith("2026-04") for r in month.collect())
+
+
+def test_corpus_csv_reads_extra_columns_and_subsets(spark, scratch):
+    from newsflow.sources.csv_results import read_csv_table
+    # A made-up corpus file with an extra column and a quoted multi-line field.
+    path = os.path.join(scratch, "corpus.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('id,article,highlights,extra\n1,"line one\nline two","a, b",x\n2,,"",y\n')
+    rows = {r.id: r for r in read_csv_table(spark, path).collect()}
+    assert rows["1"].article == "line one\nline two" and rows["1"].highlights == "a, b"
+    assert rows["2"].article is None and rows["2"].highlights == ""
+    assert read_csv_table(spark, path, ["id", "extra"]).columns == ["id", "extra"]
