@@ -18,6 +18,7 @@ from newsflow.functions.dates import parse_date_range
 from newsflow.operators.articles import (day_window_filter as _day_window,
                                          eligible_articles, locale_required_filter as _locale,
                                          with_publication)
+from newsflow.operators.common import broadcast_if_bounded
 from newsflow.operators.relevance import relevance_score as _relevance, top_k_per_topic_day
 from newsflow.operators.staging import (STAGED_COLUMNS, keep_last_rank_per_key, key_collisions,
                                         last_write_wins as _last_write_wins, stage_articles)
@@ -31,6 +32,8 @@ from newsflow.functions.text import search_words
 SPAN_START = "2026-03-02"
 SPAN_END = "2026-05-30"
 TOP_K = 10
+# Winner ids are broadcast to the article scan up to this many (8 bytes each).
+MAX_BROADCAST_IDS = 2_000_000
 
 
 # ---------------------------------------------------------------- building blocks
@@ -69,7 +72,7 @@ def with_content(rows: DataFrame, articles: DataFrame) -> DataFrame:
     The articles are first reduced to the ids in ``rows`` by a semi-join, so
     only those articles' text reaches the shuffles that follow.
     """
-    ids = rows.select("article_id").distinct()
+    ids = broadcast_if_bounded(rows.select("article_id").distinct(), MAX_BROADCAST_IDS)
     content = (articles.select("article_id", "content")
                .join(ids, "article_id", "left_semi")
                .distinct())
