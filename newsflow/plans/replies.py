@@ -101,6 +101,10 @@ def _with_parents(sql_tail: str) -> str:
     return "WITH " + _PARENTS_SQL + ", " + _REPLY_STATUS_SQL + sql_tail
 
 
+SUMMARIZED_ZONE_QUARANTINE_SQL = "WITH " + _REPLY_STATUS_SQL + """
+SELECT source_key, chunk_no, model, reply_id, status FROM latest WHERE NOT usable
+"""
+
 SUMMARIZED_ZONE_SQL = _with_parents(r"""
 SELECT l.source_key, l.chunk_no, l.model, p.n_chunks,
        p.base || CASE WHEN p.n_chunks > 1 THEN '_' || l.chunk_no ELSE '' END || '.txt' AS txt_key,

@@ -38,6 +38,20 @@ def stage_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.last_write_per_key(candidates).select(*STAGED_COLUMNS)
 
 
+def search_response_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful responses whose body is null or not a JSON object, with a reason."""
+    return S.response_quarantine(read_table(spark, tables_dir, "search_responses")).select(
+        "response_id", "run_date", "topic", "reason")
+
+
+def stage_search_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the staging job rejects: requests with a malformed run date or an
+    unknown topic, and articles without a string title or a required field."""
+    _, rejected = S.stageable_articles(read_table(spark, tables_dir, "search_responses"),
+                                       read_table(spark, tables_dir, "topic_rules"))
+    return rejected.select("response_id", "article_no", "reason")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _USABLE_SQL = r"""
@@ -130,3 +144,30 @@ FROM cand
 QUALIFY row_number() OVER (PARTITION BY object_key
                            ORDER BY requested_at DESC, response_id DESC, article_no DESC) = 1
 """
+
+SEARCH_RESPONSE_QUARANTINE_SQL = "WITH " + _USABLE_SQL + """
+SELECT response_id, run_date, topic,
+       CASE WHEN body IS NULL THEN 'null_body' ELSE 'not_json_object' END AS reason
+FROM parsed WHERE status = 200 AND NOT is_object
+"""
+
+STAGE_SEARCH_QUARANTINE_SQL = "WITH " + _FLAT_SQL + r""",
+bad_request AS (
+  SELECT response_id, CAST(NULL AS INTEGER) AS article_no,
+         CASE WHEN NOT regexp_matches(run_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+                   OR try_strptime(run_date, '%Y-%m-%d') IS NULL THEN 'bad_run_date'
+              ELSE 'unknown_topic' END AS reason
+  FROM search_responses
+  WHERE NOT regexp_matches(run_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+     OR try_strptime(run_date, '%Y-%m-%d') IS NULL
+     OR topic NOT IN (SELECT topic FROM topic_rules)),
+good_flat AS (
+  SELECT * FROM flat WHERE response_id NOT IN (SELECT response_id FROM bad_request)),
+bad_article AS (
+  SELECT response_id, article_no,
+         CASE WHEN title IS NULL THEN 'no_string_title' ELSE 'missing_field' END AS reason
+  FROM good_flat
+  WHERE title IS NULL OR NOT json_exists(a, '$.description')
+     OR NOT json_exists(a, '$.publishedAt') OR NOT json_exists(a, '$.content'))
+SELECT * FROM bad_request UNION ALL SELECT * FROM bad_article
+"""

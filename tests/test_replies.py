@@ -18,6 +18,7 @@ CASES = [
     (P.summarized_zone, P.SUMMARIZED_ZONE_SQL),
     (P.pending_summaries, P.PENDING_SUMMARIES_SQL),
     (P.summary_coverage_report, P.SUMMARY_COVERAGE_REPORT_SQL),
+    (P.summarized_zone_quarantine, P.SUMMARIZED_ZONE_QUARANTINE_SQL),
 ]
 
 

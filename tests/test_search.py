@@ -16,6 +16,8 @@ CASES = [
     (P.search_response_status_report, P.SEARCH_RESPONSE_STATUS_REPORT_SQL),
     (P.latest_search_response, P.LATEST_SEARCH_RESPONSE_SQL),
     (P.stage_search_results, P.STAGE_SEARCH_RESULTS_SQL),
+    (P.search_response_quarantine, P.SEARCH_RESPONSE_QUARANTINE_SQL),
+    (P.stage_search_quarantine, P.STAGE_SEARCH_QUARANTINE_SQL),
 ]
 
 
