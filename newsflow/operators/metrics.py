@@ -232,3 +232,48 @@ def pair_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
         "pair_id", "model", F.col("_n_pred").alias("pred_tokens"),
         F.col("_n_ref").alias("ref_tokens"), "rouge1_f", "rouge2_f", "rougeL_f",
         "rougeLsum_f", "meteor", "bert_p", "bert_r", "bert_f1")
+
+
+def contextual_bertscore(pairs: DataFrame, encoder, pred: str = "model_summary",
+                         ref: str = "highlights") -> DataFrame:
+    """BERTScore with a caller-supplied contextual encoder.
+
+    ``encoder.encode(texts)`` returns, per text, a 2-d array of token vectors
+    (one row per token, boundary tokens already removed).  Both sides of a
+    pair are encoded in the same worker and reduced there to P, R and F1, so
+    contextual vectors never cross a shuffle.  The encoder is loaded once per
+    worker by the object itself.
+    """
+    import numpy as np
+
+    schema = T.StructType([T.StructField("pair_id", T.StringType()),
+                           T.StructField("model", T.StringType()),
+                           T.StructField("bert_p", T.DoubleType()),
+                           T.StructField("bert_r", T.DoubleType()),
+                           T.StructField("bert_f1", T.DoubleType())])
+
+    def unit(m):
+        m = np.asarray(m, dtype=float)
+        if m.size == 0:
+            return m.reshape(0, 1)
+        norms = np.linalg.norm(m, axis=1, keepdims=True)
+        return np.divide(m, norms, out=np.zeros_like(m), where=norms > 0)
+
+    def run(batches):
+        for pdf in batches:
+            preds = encoder.encode([t or "" for t in pdf["_pred"]])
+            refs = encoder.encode([t or "" for t in pdf["_ref"]])
+            rows = []
+            for pid, model, a, b in zip(pdf["pair_id"], pdf["model"], preds, refs):
+                a, b = unit(a), unit(b)
+                if len(a) == 0 or len(b) == 0:
+                    rows.append((pid, model, 0.0, 0.0, 0.0))
+                    continue
+                sim = a @ b.T
+                p, r = float(sim.max(axis=1).mean()), float(sim.max(axis=0).mean())
+                rows.append((pid, model, p, r, 2 * p * r / (p + r) if p + r > 0 else 0.0))
+            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+
+    ship_package(pairs.sparkSession)
+    return pairs.select("pair_id", "model", F.col(pred).alias("_pred"),
+                        F.col(ref).alias("_ref")).mapInPandas(run, schema)

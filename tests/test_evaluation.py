@@ -199,3 +199,30 @@ def test_summarize_eval_corpus_gates_and_overwrites(spark, sf_small, scratch):
     rows = second["results"].collect()
     assert len({r.pair_id for r in rows}) == len(rows) == gate
     assert all(len((r.model_summary or "").split()) <= 5 for r in rows)
+
+
+def test_contextual_bertscore_with_pluggable_encoder(spark):
+    class NeighbourEncoder:
+        """A made-up contextual encoder for the test: each token's vector is its
+        hashed one-hot plus half of its neighbours' (so context changes it).
+        Defined here so that it is shipped to the workers by value."""
+
+        def encode(self, texts):
+            import numpy as np
+            out = []
+            for t in texts:
+                toks = t.lower().split()
+                base = np.zeros((len(toks), 8))
+                for i, w in enumerate(toks):
+                    base[i, sum(map(ord, w)) % 8] = 1.0
+                ctx = base.copy()
+                ctx[1:] += 0.5 * base[:-1]
+                ctx[:-1] += 0.5 * base[1:]
+                out.append(ctx)
+            return out
+
+    pairs = _pairs(spark, [("a b c", "a b c"), ("a b", ""), ("x y z", "z y x")])
+    got = {r.pair_id: r for r in M.contextual_bertscore(pairs, NeighbourEncoder()).collect()}
+    assert got["0"].bert_f1 == pytest.approx(1.0)
+    assert got["1"].bert_f1 == 0.0
+    assert 0 < got["2"].bert_f1 <= 1.0
