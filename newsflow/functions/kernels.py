@@ -1,9 +1,9 @@
 """Per-pair sequence kernels used inside Arrow-batched Python workers.
 
-These are the parts of the evaluation metrics that are sequential dynamic
-programs (longest common subsequences, METEOR's alignment walk) and so have
-no built-in Spark expression.  Each takes the token lists of one pair that
-Spark already produced; Spark distributes the pairs.
+These are the per-pair loops of the evaluation metrics: clipped n-gram
+counts, longest common subsequences and METEOR's alignment walk.  Each takes
+the token lists of one pair that Spark already produced; Spark distributes
+the pairs.
 """
 
 from __future__ import annotations
@@ -154,3 +154,11 @@ def _synonym_stage(pred, ref, synonyms, taken_pred, taken_ref):
                 taken_ref.add(j)
                 break
     return pairs
+
+
+def rouge_n(pred: list[str], ref: list[str], n: int) -> tuple[float, float, float]:
+    """(P, R, F) of clipped n-gram overlap: sum over n-grams of the smaller count."""
+    pg = Counter(tuple(pred[i:i + n]) for i in range(len(pred) - n + 1))
+    rg = Counter(tuple(ref[i:i + n]) for i in range(len(ref) - n + 1))
+    hits = sum(min(c, rg[g]) for g, c in pg.items() if g in rg)
+    return f_measure(hits, max(len(pred) - n + 1, 0), max(len(ref) - n + 1, 0))

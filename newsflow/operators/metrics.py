@@ -1,11 +1,12 @@
 """Pair-level summary metrics: ROUGE-N, ROUGE-L, ROUGE-Lsum, METEOR, BERTScore.
 
-Tokenization is a built-in regular expression.  ROUGE-N's clipped n-gram
-overlap is a built-in array expression evaluated inside each pair's row, so
-it needs no shuffle and no Python.  The longest-common-subsequence metrics and
-METEOR's alignment are sequential dynamic programs, and BERTScore's cosine
-matrix is dense linear algebra; they run as Arrow-batched pandas UDFs over
-the token arrays and vectors Spark already produced.
+Tokenization is a built-in regular expression, and every metric is computed
+inside its pair's row, so no metric shuffles tokens.  Clipped n-gram counts,
+the longest-common-subsequence programs and METEOR's alignment walk are
+per-pair loops, and BERTScore's cosine matrix is dense linear algebra; they
+run as Arrow-batched pandas UDFs over the token arrays and vectors Spark
+already produced (a hash counter per pair is linear, where a nested
+higher-order array expression is quadratic and interpreted).
 """
 
 from __future__ import annotations
@@ -37,45 +38,25 @@ def with_score_tokens(pairs: DataFrame, pred: str = "model_summary",
             .withColumn("ref_tokens", score_tokens(ref)))
 
 
-def _ngrams(tokens: Column, n: int) -> Column:
-    if n == 1:
-        return tokens
-    return F.transform(F.sequence(F.lit(0), F.size(tokens) - n),
-                       lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
+ROUGE_N_TYPE = T.StructType([T.StructField(f"rouge{n}_{x}", T.DoubleType())
+                             for n in (1, 2) for x in ("p", "r", "f")])
 
 
-def _safe_ngrams(tokens: Column, n: int) -> Column:
-    return F.when(F.size(tokens) >= n, _ngrams(tokens, n)).otherwise(
-        F.array().cast("array<string>"))
-
-
-def _clipped_overlap(pred: Column, ref: Column) -> Column:
-    """Sum over distinct n-grams of min(count in pred, count in ref)."""
-    per_gram = F.transform(
-        F.array_distinct(pred),
-        lambda g: F.least(F.size(F.filter(pred, lambda x: x == g)),
-                          F.size(F.filter(ref, lambda x: x == g))))
-    return F.aggregate(per_gram, F.lit(0), lambda acc, x: acc + x)
-
-
-def _prf(hits: Column, n_pred: Column, n_ref: Column, prefix: str) -> list[Column]:
-    p = F.when(n_pred > 0, hits / n_pred).otherwise(F.lit(0.0))
-    r = F.when(n_ref > 0, hits / n_ref).otherwise(F.lit(0.0))
-    f = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
-    return [p.alias(prefix + "_p"), r.alias(prefix + "_r"), f.alias(prefix + "_f")]
+@F.pandas_udf(ROUGE_N_TYPE)
+def _rouge_n_udf(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
+    rows = []
+    for a, b in zip(pred, ref):
+        a, b = list(a), list(b)
+        rows.append(kernels.rouge_n(a, b, 1) + kernels.rouge_n(a, b, 2))
+    return pd.DataFrame(rows, columns=[f.name for f in ROUGE_N_TYPE.fields])
 
 
-def rouge_n(pairs: DataFrame, ns: tuple[int, ...] = (1, 2)) -> DataFrame:
-    """ROUGE-n P/R/F per pair for each n, from clipped n-gram counts."""
-    out = with_score_tokens(pairs)
-    cols = []
-    for n in ns:
-        pg, rg = f"_pg{n}", f"_rg{n}"
-        out = (out.withColumn(pg, _safe_ngrams(F.col("pred_tokens"), n))
-               .withColumn(rg, _safe_ngrams(F.col("ref_tokens"), n)))
-        hits = _clipped_overlap(F.col(pg), F.col(rg))
-        cols += _prf(hits, F.size(pg), F.size(rg), f"rouge{n}")
-    return out.select("pair_id", "model", *cols)
+def rouge_n(pairs: DataFrame) -> DataFrame:
+    """ROUGE-1 and ROUGE-2 P/R/F per pair from clipped n-gram counts."""
+    ship_package(pairs.sparkSession)
+    out = with_score_tokens(pairs).withColumn(
+        "_n", _rouge_n_udf(F.col("pred_tokens"), F.col("ref_tokens")))
+    return out.select("pair_id", "model", "_n.*")
 
 
 @F.pandas_udf(PRF_TYPE)
@@ -204,34 +185,42 @@ def token_counts(pairs: DataFrame) -> DataFrame:
                       F.size("ref_tokens").cast("int").alias("ref_tokens"))
 
 
+PAIR_TYPE = T.StructType([T.StructField(c, T.DoubleType()) for c in
+                          ("rouge1_f", "rouge2_f", "rougeL_f", "rougeLsum_f", "meteor")])
+
+
+@F.pandas_udf(PAIR_TYPE)
+def _pair_udf(pred: pd.Series, ref: pd.Series, pred_sents: pd.Series, ref_sents: pd.Series,
+              pred_m: pd.Series, ref_m: pd.Series) -> pd.DataFrame:
+    rows = []
+    for a, b, sa, sb, ma, mb in zip(pred, ref, pred_sents, ref_sents, pred_m, ref_m):
+        a, b = list(a), list(b)
+        rows.append((kernels.rouge_n(a, b, 1)[2], kernels.rouge_n(a, b, 2)[2],
+                     kernels.f_measure(kernels.lcs_length(a, b), len(a), len(b))[2],
+                     kernels.rouge_lsum([list(x) for x in sa], [list(x) for x in sb])[2],
+                     kernels.meteor_score(list(ma), list(mb))[0]))
+    return pd.DataFrame(rows, columns=[f.name for f in PAIR_TYPE.fields])
+
+
 def pair_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Every pair-level score in one row per (pair_id, model).
 
-    The token-based scores are computed in one projection over the pair rows;
-    BERTScore, which gathers vectors per pair, is joined on the pair key.
+    The token-based scores come from one Arrow-batched pass over the pair
+    rows; BERTScore, which gathers vectors per pair, is joined on the pair key.
     """
     ship_package(pairs.sparkSession)
     tok = with_score_tokens(pairs)
-    tok = (tok.withColumn("_pg2", _safe_ngrams(F.col("pred_tokens"), 2))
-           .withColumn("_rg2", _safe_ngrams(F.col("ref_tokens"), 2)))
-    n_pred, n_ref = F.size("pred_tokens"), F.size("ref_tokens")
-    r1 = _prf(_clipped_overlap(F.col("pred_tokens"), F.col("ref_tokens")), n_pred, n_ref,
-              "rouge1")[2]
-    r2 = _prf(_clipped_overlap(F.col("_pg2"), F.col("_rg2")), F.size("_pg2"), F.size("_rg2"),
-              "rouge2")[2]
     scored = tok.select(
-        "pair_id", "model", n_pred.cast("int").alias("_n_pred"),
-        n_ref.cast("int").alias("_n_ref"), r1, r2,
-        _rouge_l_udf(F.col("pred_tokens"), F.col("ref_tokens"))["f"].alias("rougeL_f"),
-        _rouge_lsum_udf(sentence_tokens("model_summary"),
-                        sentence_tokens("highlights"))["f"].alias("rougeLsum_f"),
-        _meteor_udf(False, None)(meteor_tokens("model_summary"),
-                                 meteor_tokens("highlights"))["meteor"].alias("meteor"))
+        "pair_id", "model", F.size("pred_tokens").cast("int").alias("_n_pred"),
+        F.size("ref_tokens").cast("int").alias("_n_ref"),
+        _pair_udf(F.col("pred_tokens"), F.col("ref_tokens"), sentence_tokens("model_summary"),
+                  sentence_tokens("highlights"), meteor_tokens("model_summary"),
+                  meteor_tokens("highlights")).alias("_s"))
     bert = bertscore(pairs, vectors)
     return scored.join(bert, ["pair_id", "model"], "left").select(
         "pair_id", "model", F.col("_n_pred").alias("pred_tokens"),
-        F.col("_n_ref").alias("ref_tokens"), "rouge1_f", "rouge2_f", "rougeL_f",
-        "rougeLsum_f", "meteor", "bert_p", "bert_r", "bert_f1")
+        F.col("_n_ref").alias("ref_tokens"), "_s.rouge1_f", "_s.rouge2_f", "_s.rougeL_f",
+        "_s.rougeLsum_f", "_s.meteor", "bert_p", "bert_r", "bert_f1")
 
 
 def contextual_bertscore(pairs: DataFrame, encoder, pred: str = "model_summary",
