@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import chunk_count, whitespace_token_count, whitespace_tokens
+from newsflow.operators.common import evaluate_once
 from newsflow.session import ship_package
 
 WINDOW = 1024
@@ -84,7 +85,7 @@ def token_length_histogram(df: DataFrame, text: str, width: int = 256,
     """Articles, tokens and windows per token-length bucket; null text is its own bucket."""
     n = whitespace_token_count(text)
     present = F.col(text).isNotNull()
-    return (df.select(F.when(present, n).alias("_n"))
+    return (evaluate_once(df.select(F.when(present, n).alias("_n")))
             .groupBy(F.when(F.col("_n").isNotNull(),
                             (F.floor(F.col("_n") / width) * width).cast("int"))
                      .alias("bucket_start"))
@@ -102,10 +103,10 @@ def approx_length_quantiles(df: DataFrame, text: str, by: str,
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches
     across partitions, so its memory does not grow with the group.
     """
-    n = whitespace_token_count(text)
-    q = F.percentile_approx(n, [0.5, 0.9, 0.99], accuracy)
-    return (df.filter(F.col(text).isNotNull())
-            .groupBy(by)
+    counted = evaluate_once(df.filter(F.col(text).isNotNull())
+                            .select(by, whitespace_token_count(text).alias("_n")))
+    q = F.percentile_approx("_n", [0.5, 0.9, 0.99], accuracy)
+    return (counted.groupBy(by)
             .agg(F.count(F.lit(1)).alias("n_articles"), q.alias("_q"))
             .select(by, "n_articles", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsflow.functions.text import whitespace_token_count
-from newsflow.operators.common import distinct_copies
+from newsflow.operators.common import distinct_copies, evaluate_once
 
 MAX_TOKENS = 1024
 
@@ -38,8 +38,8 @@ def eval_pairs(corpus: DataFrame, summaries: DataFrame,
 
 def with_gate(corpus: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
     """Add ``n_tokens`` (whitespace tokens of the article) and ``gated_out``."""
-    return (corpus.withColumn("n_tokens", whitespace_token_count("article"))
-            .withColumn("gated_out", F.col("n_tokens") > max_tokens))
+    counted = evaluate_once(corpus.withColumn("n_tokens", whitespace_token_count("article")))
+    return counted.withColumn("gated_out", F.col("n_tokens") > max_tokens)
 
 
 def context_window_gate(corpus: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:

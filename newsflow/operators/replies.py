@@ -54,9 +54,9 @@ def summary_parents(current: DataFrame, window: int = 1024, overlap: int = 100)
     chunk counts and the day and topic of their key."""
     ok = classify(current, "summarized").filter(F.col("status") == "ok")
     n = whitespace_token_count("content")
-    return (ok.select(F.col("object_key").alias("source_key"), "content", "published_at",
-                      "topic", n.alias("n_tokens"))
-            .withColumn("n_chunks", chunk_count(F.col("n_tokens"), window, overlap))
+    counted = evaluate_once(ok.select(F.col("object_key").alias("source_key"), "content",
+                                      "published_at", "topic", n.alias("n_tokens")))
+    return (counted.withColumn("n_chunks", chunk_count(F.col("n_tokens"), window, overlap))
             .withColumn("day", key_date("source_key"))
             .withColumn("key_topic", F.substring_index(key_rest("source_key"), "/", 1)))
 

@@ -17,6 +17,7 @@ from newsflow.functions.text import TOKEN_PATTERN, whitespace_token_count
 from newsflow.functions.tokenizers import BpeTokenizer
 from newsflow.operators import chunks as K
 from newsflow.operators import objects as O
+from newsflow.operators.common import evaluate_once
 from newsflow.operators.replies import summary_parents
 from newsflow.operators.summarize import materialize, summarize
 from newsflow.plans.collection import collect_news_frame
@@ -122,7 +123,8 @@ def token_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redundant_tail_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles whose last window adds no token beyond the previous one."""
     n = whitespace_token_count("content")
-    arts = _articles_with_content(spark, tables_dir).select("article_id", n.alias("n_tokens"))
+    arts = evaluate_once(_articles_with_content(spark, tables_dir)
+                         .select("article_id", n.alias("n_tokens")))
     return (arts.filter(K.redundant_tail(F.col("n_tokens")))
             .select("article_id", "n_tokens",
                     K.n_chunks_of(F.col("n_tokens")).alias("n_chunks"),
