@@ -1,13 +1,18 @@
 """Incremental summarization of staged objects as they are put.
 
 Each micro-batch of puts is reduced to the newest put per key; puts not newer
-than what was already processed for their key are ignored.  The accepted
-objects are cut into windows; a window whose source key, number and text are
-already summarized reuses that summary instead of calling the model again;
-the rest go to the summarizer.  Results are upserted into a table partitioned
-by a hash bucket of the source key, replacing every earlier chunk of each
-re-put key, so a shortened article leaves nothing stale.  A per-key state
-table (also bucketed) remembers the newest processed put.
+than what earlier batches processed for their key are ignored.  Accepted
+objects are cut into windows; a window whose source key, number and text
+were summarized before reuses that summary instead of calling the model
+again, and the rest go to the summarizer.
+
+Storage is append-only, so a batch costs what the batch holds, never what
+the table holds: each batch writes its processed puts and its chunk rows
+under ``batch_id=<id>`` (replays overwrite their own folder), both
+partitioned by a hash bucket of the key.  Readers keep, per key, only the
+chunks of the newest processed put, so a re-put key's earlier chunks (and a
+shortened article's extra chunks) never show.  ``compact`` rewrites the
+current rows when old versions should be dropped from storage.
 """
 
 from __future__ import annotations
@@ -22,44 +27,54 @@ from newsflow.operators import chunks as K
 from newsflow.operators import objects as O
 from newsflow.operators.summarize import summarize
 from newsflow.session import work_path
-from newsflow.streaming.sources import table_stream, write_batch
-from newsflow.streaming.upsert import (bucket_of, overwrite_partitions, read_table_or_empty,
-                                       tombstones)
+from newsflow.streaming.sources import table_stream
+from newsflow.streaming.upsert import bucket_of, read_table_or_empty
 
 N_BUCKETS = 64
 
-SUMMARY_SCHEMA = T.StructType([
+CHUNK_SCHEMA = T.StructType([
     T.StructField("source_key", T.StringType()), T.StructField("chunk_no", T.IntegerType()),
     T.StructField("n_chunks", T.IntegerType()), T.StructField("token_start", T.IntegerType()),
     T.StructField("n_tokens", T.IntegerType()), T.StructField("chunk_text", T.StringType()),
     T.StructField("txt_key", T.StringType()), T.StructField("metadata_key", T.StringType()),
     T.StructField("published_at", T.StringType()), T.StructField("topic", T.StringType()),
     T.StructField("summary", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("error", T.StringType()), T.StructField("text_hash", T.LongType()),
-    T.StructField("put_at", T.TimestampType()), T.StructField("bucket", T.IntegerType())])
-KEY_SCHEMA = T.StructType([
+    T.StructField("error", T.StringType()), T.StructField("text_hash", T.StringType()),
+    T.StructField("put_at", T.TimestampType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch_id", T.LongType())])
+PUT_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()), T.StructField("last_modified", T.TimestampType()),
-    T.StructField("status", T.StringType()), T.StructField("bucket", T.IntegerType())])
+    T.StructField("status", T.StringType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch_id", T.LongType())])
 OUTPUT_COLUMNS = ["source_key", "chunk_no", "n_chunks", "token_start", "n_tokens", "chunk_text",
                   "txt_key", "metadata_key", "published_at", "topic", "summary"]
 
 
+def _write(df: DataFrame, root: str, batch_id: int) -> None:
+    (df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+     .parquet(f"{root}/batch_id={batch_id}"))
+
+
 def process_puts(batch: DataFrame, batch_id: int, dest: str, summarizer,
                  n_buckets: int = N_BUCKETS, partitions: int | None = None) -> None:
-    """Apply one micro-batch of puts to the summaries and key-state tables."""
+    """Apply one micro-batch of puts: append processed puts and new chunk rows."""
     spark = batch.sparkSession
-    summaries_path, keys_path = f"{dest}/summaries", f"{dest}/keys"
+    puts_path, chunks_path = f"{dest}/puts", f"{dest}/chunks"
     latest = (O.current_objects(batch.filter(O.taken_by("summarized")))
               .withColumn("bucket", bucket_of("object_key", n_buckets)))
     # Written once so later steps read files instead of re-running the batch.
     staged_latest = work_path(spark, "enrich_batch_puts")
     latest.write.parquet(staged_latest)
     latest = spark.read.parquet(staged_latest)
-    touched = latest.select("bucket").distinct()
-    state = read_table_or_empty(spark, keys_path, KEY_SCHEMA).join(
-        F.broadcast(touched), "bucket")
-    newer = (latest.join(state.select("object_key", F.col("last_modified").alias("_seen")),
-                         "object_key", "left")
+    keys = latest.select("object_key", "bucket")
+
+    # Newest put already processed per key, from earlier batches only (a
+    # replay of this batch must not see its own earlier attempt).
+    seen = (read_table_or_empty(spark, puts_path, PUT_SCHEMA)
+            .filter(F.col("batch_id") != batch_id)
+            .join(keys, ["bucket", "object_key"], "left_semi")
+            .groupBy("object_key").agg(F.max("last_modified").alias("_seen")))
+    newer = (latest.join(seen, "object_key", "left")
              .filter(F.col("_seen").isNull() | (F.col("last_modified") > F.col("_seen")))
              .drop("_seen"))
     classified = O.with_body_fields(newer).withColumn("status", O.status_in("summarized"))
@@ -75,41 +90,35 @@ def process_puts(batch: DataFrame, batch_id: int, dest: str, summarizer,
     windows = K.token_chunks(ok, "content").drop("content")
     txt, meta = summarized_keys("source_key", "chunk_no", "n_chunks")
     windows = (windows.withColumn("txt_key", txt).withColumn("metadata_key", meta)
-               .withColumn("text_hash", F.xxhash64("chunk_text")))
-    existing = read_table_or_empty(spark, summaries_path, SUMMARY_SCHEMA).join(
-        F.broadcast(touched), "bucket").filter(F.col("source_key").isNotNull())
-    done = existing.filter(F.col("status") == "ok").select(
-        "source_key", "chunk_no", "text_hash", F.col("chunk_text").alias("_old_text"),
-        F.col("summary").alias("_old_summary"))
+               .withColumn("text_hash", F.sha2("chunk_text", 256)))
+    # Summaries of identical windows from earlier puts of the same keys.
+    done = (read_table_or_empty(spark, chunks_path, CHUNK_SCHEMA)
+            .filter(F.col("status") == "ok")
+            .join(keys.withColumnRenamed("object_key", "source_key"),
+                  ["bucket", "source_key"], "left_semi")
+            .groupBy("source_key", "chunk_no", "text_hash")
+            .agg(F.max("summary").alias("_old_summary")))
     matched = windows.join(done, ["source_key", "chunk_no", "text_hash"], "left")
-    reuse = matched.filter(F.col("_old_text") == F.col("chunk_text"))
-    todo = matched.filter(F.col("_old_text").isNull() | (F.col("_old_text") != F.col("chunk_text")))
-    reused = (reuse.withColumn("summary", F.col("_old_summary"))
+    reused = (matched.filter(F.col("_old_summary").isNotNull())
+              .withColumn("summary", F.col("_old_summary"))
               .withColumn("status", F.lit("ok")).withColumn("error", F.lit(None).cast("string")))
-    called = summarize(todo.drop("_old_text", "_old_summary"), "chunk_text", summarizer,
+    todo = matched.filter(F.col("_old_summary").isNull())
+    called = summarize(todo.drop("_old_summary"), "chunk_text", summarizer,
                        partitions=partitions)
-    fresh = reused.drop("_old_text", "_old_summary").unionByName(called)
-
-    replaced = newer.select(F.col("object_key").alias("source_key"))
-    kept = existing.join(replaced, "source_key", "left_anti")
-    cols = [f.name for f in SUMMARY_SCHEMA.fields]
-    merged = (kept.select(*cols).unionByName(fresh.select(*cols))
-              .unionByName(tombstones(spark, SUMMARY_SCHEMA, touched)))
-    overwrite_partitions(merged, summaries_path, ["bucket"], "enrich_summaries_merge")
-
-    new_state = classified.select("object_key", "last_modified", "status", "bucket")
-    kept_state = state.join(new_state.select("object_key"), "object_key", "left_anti")
-    key_cols = [f.name for f in KEY_SCHEMA.fields]
-    overwrite_partitions(kept_state.select(*key_cols).unionByName(new_state.select(*key_cols)),
-                         keys_path, ["bucket"], "enrich_keys_merge")
-    write_batch(classified.filter(F.col("status") != "ok").select("object_key", "last_modified",
-                                                                   "status"),
-                f"{dest}/quarantine", batch_id)
+    fresh = reused.drop("_old_summary").unionByName(called).withColumn(
+        "batch_id", F.lit(batch_id).cast("long"))
+    _write(fresh.select(*[f.name for f in CHUNK_SCHEMA.fields if f.name != "batch_id"]),
+           chunks_path, batch_id)
+    _write(classified.select("object_key", "last_modified", "status", "bucket"),
+           puts_path, batch_id)
+    (classified.filter(F.col("status") != "ok")
+     .select("object_key", "last_modified", "status")
+     .write.mode("overwrite").parquet(f"{dest}/quarantine/batch_id={batch_id}"))
 
 
 def start_incremental_enrich(puts: DataFrame, dest: str, checkpoint: str, summarizer=None,
                              n_buckets: int = N_BUCKETS, trigger: dict | None = None):
-    """Start the stream of puts into the summarized table under ``dest``."""
+    """Start the stream of puts into the summarized tables under ``dest``."""
     summarizer = summarizer or LeadSummarizer()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -120,9 +129,24 @@ def start_incremental_enrich(puts: DataFrame, dest: str, checkpoint: str, summar
 
 
 def read_summaries(spark: SparkSession, dest: str) -> DataFrame:
-    """Current summarized chunks (tombstones and failed calls left out)."""
-    table = read_table_or_empty(spark, f"{dest}/summaries", SUMMARY_SCHEMA)
-    return table.filter(F.col("source_key").isNotNull() & (F.col("status") == "ok"))
+    """Current summarized chunks: those of each key's newest processed put.
+
+    A key whose newest put was quarantined has no current chunks; failed
+    model calls are left out.
+    """
+    puts = read_table_or_empty(spark, f"{dest}/puts", PUT_SCHEMA)
+    newest = puts.groupBy("object_key").agg(F.max("last_modified").alias("put_at"))
+    chunks = read_table_or_empty(spark, f"{dest}/chunks", CHUNK_SCHEMA)
+    return (chunks.join(newest.withColumnRenamed("object_key", "source_key"),
+                        ["source_key", "put_at"], "left_semi")
+            .filter(F.col("status") == "ok"))
+
+
+def compact(spark: SparkSession, dest: str, out: str) -> DataFrame:
+    """Write only the current rows of ``dest`` to ``out`` (a new location)."""
+    current = read_summaries(spark, dest)
+    current.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+    return spark.read.parquet(out)
 
 
 def incremental_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -112,3 +112,38 @@ def test_registered_streams_run_over_the_table(spark, sf_small):
                  search.search_response_flatten(spark, sf_small)) > 0
     assert _same(agents.stream_agent_events(spark, sf_small),
                  agent_plans.agent_parameter_extract(spark, sf_small)) > 0
+
+
+def test_incremental_enrich_replaces_reuses_and_ignores_older_puts(spark, scratch):
+    import datetime as dt
+    import hashlib
+    import json
+
+    from newsflow.functions.summarizers import ConstantSummarizer
+
+    def put(key, words, day):
+        # Made-up staged object: a JSON body whose content has ``words`` tokens.
+        body = json.dumps({"title": "t", "content": " ".join(["w"] * words),
+                           "publishedAt": "2026-03-02T00:00:00Z", "topic": "inflation"},
+                          indent=4).encode()
+        ts = dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
+        return (key, body, ts, len(body), hashlib.md5(body).hexdigest())
+
+    schema = "object_key string, body binary, last_modified timestamp, size bigint, etag string"
+    a, b = "2026-03-02/inflation/A.json", "2026-03-02/inflation/B.json"
+    dest = os.path.join(scratch, "dest")
+    first = spark.createDataFrame([put(a, 2000, 3), put(b, 50, 3)], schema)
+    enrich.process_puts(first, 0, dest, ConstantSummarizer("one"), n_buckets=4)
+    rows = {(r.source_key, r.chunk_no): r.summary
+            for r in enrich.read_summaries(spark, dest).collect()}
+    assert sorted(rows) == [(a, 1), (a, 2), (a, 3), (b, 1)]
+    second = spark.createDataFrame([put(a, 500, 5), put(b, 50, 5), put(a, 10, 1)], schema)
+    enrich.process_puts(second, 1, dest, ConstantSummarizer("two"), n_buckets=4)
+    rows = {(r.source_key, r.chunk_no): r.summary
+            for r in enrich.read_summaries(spark, dest).collect()}
+    assert rows == {(a, 1): "two", (b, 1): "one"}
+    # Replaying a batch leaves the same result.
+    enrich.process_puts(second, 1, dest, ConstantSummarizer("three"), n_buckets=4)
+    again = {(r.source_key, r.chunk_no): r.summary
+             for r in enrich.read_summaries(spark, dest).collect()}
+    assert set(again) == set(rows) and again[(b, 1)] == "one"
