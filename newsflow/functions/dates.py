@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 DATE_PARAM = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 # Publication times are accepted only in this exact form, read as UTC.
 PUBLISHED_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
-PUBLISHED_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+# 'X' reads the trailing Z as a zero offset, so parsing does not depend on the
+# session time zone.
+PUBLISHED_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
+MICROS_PER_DAY = 86_400_000_000
 RUN_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -46,6 +49,18 @@ def published_ts(c: Column | str) -> Column:
                   F.try_to_timestamp(col, F.lit(PUBLISHED_FORMAT)))
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    col = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_midnight_micros(d: Column | str, days_after: int = 0) -> Column:
+    """Microseconds since the epoch at 00:00 UTC of a date (plus whole days)."""
+    col = F.col(d) if isinstance(d, str) else d
+    return (F.unix_date(col).cast("long") + F.lit(days_after)) * F.lit(MICROS_PER_DAY)
+
+
 def run_date_of_text(c: Column | str) -> Column:
     """A text run date as a date when it is ``yyyy-MM-dd`` and real, else null."""
     col = F.col(c) if isinstance(c, str) else c

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsflow.functions.dates import published_ts
+from newsflow.functions.dates import published_ts, utc_date
 from newsflow.functions.text import search_words
 from newsflow.operators.common import distinct_copies
 
@@ -42,7 +42,7 @@ def locale_required_filter(articles: DataFrame, lang: str = "en", country: str =
 def with_publication(articles: DataFrame) -> DataFrame:
     """Add ``published_ts`` (UTC) and its date ``run_date``; null when malformed."""
     return (articles.withColumn("published_ts", published_ts("published_at"))
-            .withColumn("run_date", F.to_date("published_ts")))
+            .withColumn("run_date", utc_date("published_ts")))
 
 
 def day_window_filter(articles: DataFrame, start: dt.date, end: dt.date) -> DataFrame:

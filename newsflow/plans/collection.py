@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.functions.dates import parse_date_range
+from newsflow.functions.dates import parse_date_range, utc_midnight_micros
 from newsflow.operators.articles import (day_window_filter as _day_window,
                                          eligible_articles, locale_required_filter as _locale,
                                          with_publication)
@@ -216,8 +216,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     articles = read_table(spark, tables_dir, "news_articles")
     rules = read_table(spark, tables_dir, "topic_rules")
     matched = matches_any_topic(eligible_articles(articles), rules).filter("matched")
-    close = F.to_timestamp(F.date_add("run_date", 1))
-    late_s = F.unix_micros("ingested_at") - F.unix_micros(close)
+    late_s = F.unix_micros("ingested_at") - utc_midnight_micros("run_date", days_after=1)
     return (matched.withColumn("_late_us", late_s)
             .groupBy("run_date")
             .agg(F.count(F.lit(1)).alias("n_matched"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.functions.dates import published_ts
+from newsflow.functions.dates import published_ts, utc_date
 from newsflow.plans.collection import collect_news_frame
 from newsflow.session import work_path
 from newsflow.sources.tables import SCHEMAS, read_table
@@ -37,7 +37,7 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
     """Add a batch to the seen table and recompute the days it touches."""
     spark = batch.sparkSession
     seen_path, staged_path = f"{dest}/seen", f"{dest}/staged"
-    dated = batch.withColumn("run_date", F.to_date(published_ts("published_at")))
+    dated = batch.withColumn("run_date", utc_date(published_ts("published_at")))
     # Rows of a day are spread over a few files by article id, so a day that
     # holds a large share of a batch is still written by several tasks.
     spread = F.pmod(F.xxhash64("article_id"), F.lit(SEEN_FILES_PER_DAY))
