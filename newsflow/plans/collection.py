@@ -295,7 +295,7 @@ def topic_names(rules: DataFrame) -> DataFrame:
     return topic_catalog(rules).select("topic")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables registered as views under their own names.
 # Each states what its query returns; tests compare the two.
 

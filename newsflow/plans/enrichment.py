@@ -287,7 +287,7 @@ def run_summarized_zone(puts: DataFrame, summarizer, table_path: str,
     return spark.read.parquet(table_path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables registered as views under their own names.
 
 _TOKEN = TOKEN_PATTERN

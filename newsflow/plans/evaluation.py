@@ -214,7 +214,7 @@ def run_evaluation(corpus: DataFrame, summaries: DataFrame, vectors: DataFrame,
             "report": written}
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the tables registered as views under their own names.
 
 _WS = TOKEN_PATTERN

@@ -58,7 +58,7 @@ def summary_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.coverage(_parents(spark, tables_dir), R.latest_replies(replies), replies)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _REPLY_STATUS_SQL = r"""
 rtyped AS (

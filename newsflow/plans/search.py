@@ -52,7 +52,7 @@ def stage_search_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected.select("response_id", "article_no", "reason")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 _USABLE_SQL = r"""
 typed AS (

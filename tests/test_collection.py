@@ -31,7 +31,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, where, query, sql):
+def test_matches_duckdb_statement(spark, request, where, query, sql):
     tables_dir = request.getfixturevalue(where)
     n = assert_same(query(spark, tables_dir), duck(tables_dir), sql)
     if where == "sf_small" and query is not C.staged_key_collisions:

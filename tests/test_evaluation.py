@@ -1,4 +1,4 @@
-"""Evaluation queries against DuckDB, metric fixtures and brute-force checks."""
+"""Evaluation queries against DuckDB, hand-worked metric cases and brute-force checks."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("where", ["sf_small", "odd_dir"])
-def test_matches_reference_sql(spark, request, where, query, sql):
+def test_matches_duckdb_statement(spark, request, where, query, sql):
     tables_dir = request.getfixturevalue(where)
     n = assert_same(query(spark, tables_dir), duck(tables_dir), sql)
     if where == "sf_small":
@@ -45,7 +45,7 @@ SENTENCES = [("The cat is on the mat", "A cat is sitting on the mat"),
              ("There is a cat playing outside", "The cat is playing in the garden")]
 
 
-def test_metric_fixtures(spark):
+def test_metric_cases(spark):
     pairs = _pairs(spark, SENTENCES + [("a a a", "a"), ("c d\na b", "a b\nc d"),
                                         ("w x y z", "w x y z"), ("", "a b")])
     rn = {r.pair_id: r for r in M.rouge_n(pairs).collect()}
@@ -71,7 +71,7 @@ def test_metric_fixtures(spark):
         assert all(v == 0 for k, v in row.items() if k not in ("pair_id", "model"))
 
 
-def test_bertscore_fixture(spark):
+def test_bertscore_case(spark):
     # Two made-up 2-d vectors standing in for token embeddings.
     vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("z", [0.0, 0.0])],
                                     "token string, vector array<float>")
