@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.operators.common import bounded_broadcast
+from newsflow.operators.common import bounded_broadcast, broadcast_if_bounded
 
 # Above this many topics the rule table is joined by term instead of being
 # broadcast and evaluated per article.
@@ -42,7 +42,8 @@ def topic_day_grid(spark: SparkSession, rules: DataFrame, start: dt.date,
     topics = topic_catalog(rules).select("topic", "topic_order", "query")
     days = date_range_frame(spark, start, end)
     fmt = "yyyy-MM-dd'T'00:00:00.000'Z'"
-    return (days.join(F.broadcast(topics), how="cross")
+    # The grid is days x topics; the topic side is broadcast within its bound.
+    return (days.crossJoin(broadcast_if_bounded(topics, MAX_BROADCAST_TOPICS))
             .select("run_date", "topic", "topic_order", "query",
                     F.date_format("run_date", fmt).alias("from_ts"),
                     F.date_format(F.date_add("run_date", 1), fmt).alias("to_ts"),
@@ -87,6 +88,7 @@ def _topic_match_by_term(docs: DataFrame, rules: DataFrame, catalog: DataFrame,
 
 def matches_any_topic(docs: DataFrame, rules: DataFrame, words_col: str = "words") -> DataFrame:
     """``docs`` with a boolean ``matched``: some clause of some topic holds."""
+    # One row holding every clause: a single-row broadcast.
     every = rules.agg(F.collect_list("terms").alias("clauses"))
     return (docs.join(F.broadcast(every), how="cross")
             .withColumn("matched", F.size(_clauses_holding(words_col)) > 0)

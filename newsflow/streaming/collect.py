@@ -47,6 +47,7 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
                .select("run_date").filter(F.col("run_date").isNotNull()).distinct())
     seen = spark.read.schema(SCHEMAS["news_articles"] + ", run_date date, batch_id bigint").parquet(
         seen_path)
+    # Touched days number at most the days of the collection span.
     day_articles = seen.join(F.broadcast(touched), "run_date", "left_semi").drop(
         "run_date", "batch_id")
     staged = collect_news_frame(day_articles, rules).select(*[f.name for f in STAGED_SCHEMA])
