@@ -74,7 +74,8 @@ def topic_match(docs: DataFrame, rules: DataFrame, words_col: str = "words") ->
 def _topic_match_by_term(docs: DataFrame, rules: DataFrame, catalog: DataFrame,
                          words_col: str) -> DataFrame:
     """Matching for rule sets too large to broadcast: join words to clause terms."""
-    clause_terms = (rules.select("topic", "clause_id", F.size("terms").alias("clause_size"),
+    clause_terms = (rules.select("topic", "clause_id",
+                                 F.size(F.array_distinct("terms")).alias("clause_size"),
                                  F.explode(F.array_distinct("terms")).alias("term")))
     doc_words = docs.select("article_id", F.explode(F.array_distinct(words_col)).alias("term"))
     held = (doc_words.join(clause_terms, "term")

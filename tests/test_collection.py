@@ -111,3 +111,11 @@ def test_backfill_resumes_without_gaps_or_doubles(spark, sf_small, scratch):
         (r.object_key, r.rank) for r in want)
     with pytest.raises(ValueError):
         C.run_backfill(articles, rules, out, "2026-04-15", "2026-03-02")
+
+
+def test_term_join_matching_equals_broadcast_matching(spark, sf_small, monkeypatch):
+    from newsflow.operators import topics
+    want = sorted(tuple(r) for r in C.topic_match(spark, sf_small).collect())
+    monkeypatch.setattr(topics, "MAX_BROADCAST_TOPICS", 0)
+    got = sorted(tuple(r) for r in C.topic_match(spark, sf_small).collect())
+    assert got == want and want
