@@ -162,3 +162,33 @@ def rouge_n(pred: list[str], ref: list[str], n: int) -> tuple[float, float, floa
     rg = Counter(tuple(ref[i:i + n]) for i in range(len(ref) - n + 1))
     hits = sum(min(c, rg[g]) for g, c in pg.items() if g in rg)
     return f_measure(hits, max(len(pred) - n + 1, 0), max(len(ref) - n + 1, 0))
+
+
+# Vector lookup tables already unpacked in this worker process, by table key.
+_LOOKUPS: dict[str, tuple[dict[str, int], object]] = {}
+
+
+def vector_lookup(broadcast) -> tuple[dict[str, int], object]:
+    """(token -> row, unit-vector matrix) of a broadcast ``(key, tokens,
+    matrix)`` lookup table, unpacked once per Python worker and reused by
+    later batches."""
+    key, tokens, matrix = broadcast.value
+    got = _LOOKUPS.get(key)
+    if got is None:
+        got = ({t: i for i, t in enumerate(tokens)}, matrix)
+        _LOOKUPS[key] = got
+    return got
+
+
+def greedy_cosine(pred: list[str], ref: list[str], index: dict[str, int],
+                  matrix) -> tuple[float, float]:
+    """BERTScore's (P, R) by greedy matching: the mean best cosine of each
+    prediction token against the reference and of each reference token
+    against the prediction.  Tokens without a vector are skipped; a side
+    left without tokens scores (0, 0)."""
+    ip = [index[t] for t in pred if t in index]
+    ir = [index[t] for t in ref if t in index]
+    if not ip or not ir:
+        return 0.0, 0.0
+    sim = matrix[ip] @ matrix[ir].T
+    return float(sim.max(axis=1).mean()), float(sim.max(axis=0).mean())

@@ -11,6 +11,8 @@ higher-order array expression is quadratic and interpreted).
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,6 @@ from pyspark.sql import types as T
 from newsflow.functions import kernels
 from newsflow.functions.stemmer import porter_stem
 from newsflow.functions.text import SCORE_TOKEN_PATTERN, meteor_tokens, score_tokens
-from newsflow.operators.common import broadcast_if_bounded
 from newsflow.session import ship_package
 
 PRF_TYPE = T.StructType([T.StructField(n, T.DoubleType()) for n in ("p", "r", "f")])
@@ -27,8 +28,10 @@ METEOR_TYPE = T.StructType([T.StructField("meteor", T.DoubleType()),
                             T.StructField("matches", T.IntegerType()),
                             T.StructField("chunks", T.IntegerType())])
 
-# Token vectors are broadcast to the pair side up to this many rows.
-MAX_BROADCAST_VECTORS = 2_000_000
+# Token vectors up to this many rows go to the Python workers as one broadcast
+# lookup table (16 doubles each: about 130 MB at the bound); a larger table is
+# joined to the exploded tokens instead.
+MAX_LOOKUP_VECTORS = 1_000_000
 
 
 def with_score_tokens(pairs: DataFrame, pred: str = "model_summary",
@@ -132,8 +135,39 @@ def unit_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.select("token", unit.alias("unit"))
 
 
-@F.pandas_udf(T.StructType([T.StructField("p", T.DoubleType()),
-                             T.StructField("r", T.DoubleType())]))
+BERT_TYPE = T.StructType([T.StructField("p", T.DoubleType()),
+                          T.StructField("r", T.DoubleType())])
+
+
+def broadcast_vector_lookup(vectors: DataFrame, max_rows: int = MAX_LOOKUP_VECTORS):
+    """The unit vectors as a broadcast ``(key, tokens, matrix)`` when the table
+    holds at most ``max_rows`` rows, else None.
+
+    The row count is checked first, so only a table of proven size is
+    gathered on the driver and shipped once to every executor.
+    """
+    import numpy as np
+    units = unit_vectors(vectors)
+    if units.limit(max_rows + 1).count() > max_rows:
+        return None
+    table = units.toArrow()
+    tokens = table.column("token").to_pylist()
+    matrix = np.array(table.column("unit").to_pylist(), dtype=np.float64)
+    key = uuid.uuid4().hex
+    return units.sparkSession.sparkContext.broadcast((key, tokens, matrix))
+
+
+def _bert_lookup_udf(lookup):
+    @F.pandas_udf(BERT_TYPE)
+    def score(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
+        index, matrix = kernels.vector_lookup(lookup)
+        rows = [kernels.greedy_cosine(list(a), list(b), index, matrix)
+                for a, b in zip(pred, ref)]
+        return pd.DataFrame(rows, columns=["p", "r"])
+    return score
+
+
+@F.pandas_udf(BERT_TYPE)
 def _greedy_match(pred_vecs: pd.Series, ref_vecs: pd.Series) -> pd.DataFrame:
     """Per pair: mean best cosine of prediction tokens (P) and of reference
     tokens (R), from one matrix product of unit vectors."""
@@ -148,15 +182,15 @@ def _greedy_match(pred_vecs: pd.Series, ref_vecs: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["p", "r"])
 
 
-def bertscore(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Greedy-matching BERTScore with static token vectors.
+def _bert_f1(p: str = "bert_p", r: str = "bert_r") -> Column:
+    return F.when(F.col(p) + F.col(r) > 0, 2 * F.col(p) * F.col(r) / (F.col(p) + F.col(r))
+                  ).otherwise(F.lit(0.0))
 
-    Both sides' tokens are exploded once with a side tag and joined to the
-    vector table (broadcast when its row count is within bound), then gathered
-    back per pair in one aggregation.  Each pair's cosine matrix is one numpy
-    matrix product in an Arrow-batched worker, reduced to P and R there.
-    """
-    ship_package(pairs.sparkSession)
+
+def _bertscore_by_join(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """BERTScore for a vector table beyond the lookup bound: both sides'
+    tokens are exploded with a side tag, joined to the vectors and gathered
+    back per pair, whose cosine matrix is then one numpy product."""
     toks = with_score_tokens(pairs).select(
         "pair_id", "model",
         F.explode_outer(F.concat(
@@ -164,19 +198,34 @@ def bertscore(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
                                                           t.alias("token"))),
             F.transform("ref_tokens", lambda t: F.struct(F.lit("r").alias("side"),
                                                          t.alias("token"))))).alias("_t"))
-    units = broadcast_if_bounded(unit_vectors(vectors), MAX_BROADCAST_VECTORS)
     with_vec = toks.select("pair_id", "model", "_t.side", "_t.token").join(
-        units, "token", "left")
+        unit_vectors(vectors), "token", "left")
     gathered = with_vec.groupBy("pair_id", "model").agg(
         F.collect_list(F.when(F.col("side") == "p", F.col("unit"))).alias("pv"),
         F.collect_list(F.when(F.col("side") == "r", F.col("unit"))).alias("rv"))
     matched = gathered.select("pair_id", "model", _greedy_match("pv", "rv").alias("_g"))
-    scored = matched.select("pair_id", "model", F.col("_g.p").alias("bert_p"),
-                            F.col("_g.r").alias("bert_r"))
-    f1 = F.when(F.col("bert_p") + F.col("bert_r") > 0,
-                2 * F.col("bert_p") * F.col("bert_r") / (F.col("bert_p") + F.col("bert_r"))
-                ).otherwise(F.lit(0.0))
-    return scored.withColumn("bert_f1", f1)
+    return matched.select("pair_id", "model", F.col("_g.p").alias("bert_p"),
+                          F.col("_g.r").alias("bert_r")).withColumn("bert_f1", _bert_f1())
+
+
+def bertscore(pairs: DataFrame, vectors: DataFrame,
+              max_lookup_rows: int = MAX_LOOKUP_VECTORS) -> DataFrame:
+    """Greedy-matching BERTScore with static token vectors.
+
+    Within the lookup bound the unit vectors travel to the Python workers as
+    one broadcast table, and each pair's cosine matrix is built and reduced
+    to P and R inside its own row: no token is exploded or shuffled.  A
+    larger vector table is joined to the exploded tokens instead.
+    """
+    ship_package(pairs.sparkSession)
+    lookup = broadcast_vector_lookup(vectors, max_lookup_rows)
+    if lookup is None:
+        return _bertscore_by_join(pairs, vectors)
+    tok = with_score_tokens(pairs)
+    scored = tok.select("pair_id", "model",
+                        _bert_lookup_udf(lookup)("pred_tokens", "ref_tokens").alias("_g"))
+    return scored.select("pair_id", "model", F.col("_g.p").alias("bert_p"),
+                         F.col("_g.r").alias("bert_r")).withColumn("bert_f1", _bert_f1())
 
 
 def token_counts(pairs: DataFrame) -> DataFrame:
@@ -202,25 +251,33 @@ def _pair_udf(pred: pd.Series, ref: pd.Series, pred_sents: pd.Series, ref_sents:
     return pd.DataFrame(rows, columns=[f.name for f in PAIR_TYPE.fields])
 
 
-def pair_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+def pair_scores(pairs: DataFrame, vectors: DataFrame,
+                max_lookup_rows: int = MAX_LOOKUP_VECTORS) -> DataFrame:
     """Every pair-level score in one row per (pair_id, model).
 
-    The token-based scores come from one Arrow-batched pass over the pair
-    rows; BERTScore, which gathers vectors per pair, is joined on the pair key.
+    All scores come from one Arrow-batched pass over the pair rows, BERTScore
+    included when the vector table is within the lookup bound; beyond it,
+    BERTScore's gathered vectors are joined on the pair key.
     """
     ship_package(pairs.sparkSession)
+    lookup = broadcast_vector_lookup(vectors, max_lookup_rows)
     tok = with_score_tokens(pairs)
-    scored = tok.select(
-        "pair_id", "model", F.size("pred_tokens").cast("int").alias("_n_pred"),
-        F.size("ref_tokens").cast("int").alias("_n_ref"),
+    columns = [
+        "pair_id", "model", F.size("pred_tokens").cast("int").alias("pred_tokens"),
+        F.size("ref_tokens").cast("int").alias("ref_tokens"),
         _pair_udf(F.col("pred_tokens"), F.col("ref_tokens"), sentence_tokens("model_summary"),
                   sentence_tokens("highlights"), meteor_tokens("model_summary"),
-                  meteor_tokens("highlights")).alias("_s"))
-    bert = bertscore(pairs, vectors)
-    return scored.join(bert, ["pair_id", "model"], "left").select(
-        "pair_id", "model", F.col("_n_pred").alias("pred_tokens"),
-        F.col("_n_ref").alias("ref_tokens"), "_s.rouge1_f", "_s.rouge2_f", "_s.rougeL_f",
-        "_s.rougeLsum_f", "_s.meteor", "bert_p", "bert_r", "bert_f1")
+                  meteor_tokens("highlights")).alias("_s")]
+    if lookup is not None:
+        columns.append(_bert_lookup_udf(lookup)("pred_tokens", "ref_tokens").alias("_g"))
+    scored = tok.select(*columns)
+    token_scores = ["pair_id", "model", "pred_tokens", "ref_tokens", "_s.rouge1_f",
+                    "_s.rouge2_f", "_s.rougeL_f", "_s.rougeLsum_f", "_s.meteor"]
+    if lookup is not None:
+        return scored.select(*token_scores, F.col("_g.p").alias("bert_p"),
+                             F.col("_g.r").alias("bert_r")).withColumn("bert_f1", _bert_f1())
+    bert = _bertscore_by_join(pairs, vectors)
+    return scored.select(*token_scores).join(bert, ["pair_id", "model"], "left")
 
 
 def contextual_bertscore(pairs: DataFrame, encoder, pred: str = "model_summary",

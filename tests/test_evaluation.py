@@ -76,10 +76,22 @@ def test_bertscore_case(spark):
     vectors = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 1.0]), ("z", [0.0, 0.0])],
                                     "token string, vector array<float>")
     pairs = _pairs(spark, [("a b", "a"), ("z", "a"), ("q", "a"), ("", "")])
-    got = {r.pair_id: r for r in M.bertscore(pairs, vectors).collect()}
-    assert (got["0"].bert_p, got["0"].bert_r, got["0"].bert_f1) == pytest.approx((0.5, 1, 2 / 3))
-    assert (got["1"].bert_p, got["1"].bert_f1) == (0, 0)
-    assert got["2"].bert_f1 == 0 and got["3"].bert_f1 == 0
+    for bound in (10, 0):
+        got = {r.pair_id: r for r in M.bertscore(pairs, vectors, bound).collect()}
+        assert (got["0"].bert_p, got["0"].bert_r, got["0"].bert_f1) == pytest.approx(
+            (0.5, 1, 2 / 3))
+        assert (got["1"].bert_p, got["1"].bert_f1) == (0, 0)
+        assert got["2"].bert_f1 == 0 and got["3"].bert_f1 == 0
+
+
+def test_pair_scores_beyond_the_lookup_bound_agree(spark, odd_dir):
+    pairs = P._pairs(spark, odd_dir)
+    vectors = P._vectors(spark, odd_dir)
+    looked_up = {(r.pair_id, r.model): r for r in M.pair_scores(pairs, vectors).collect()}
+    joined = {(r.pair_id, r.model): r for r in M.pair_scores(pairs, vectors, 0).collect()}
+    assert looked_up.keys() == joined.keys() and looked_up
+    for key, row in joined.items():
+        assert row.asDict() == pytest.approx(looked_up[key].asDict(), abs=1e-9)
 
 
 def _lcs_dp(a, b):
