@@ -28,6 +28,14 @@ SCORE_TOKEN_PATTERN = "[a-z0-9]+"
 # non-whitespace character.
 METEOR_TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}" + WHITESPACE_CLASS + "]"
 
+# The same two patterns as Java regular expressions run them.  With the
+# UNICODE_CHARACTER_CLASS flag, (?U), Java's \s is the Unicode White_Space
+# property, exactly the class above, and a predefined class is matched several
+# times faster than the explicit list of ranges.  The explicit forms stay for
+# engines whose (?U) means something else.
+JVM_TOKEN_PATTERN = r"(?U)\S+"
+JVM_METEOR_TOKEN_PATTERN = r"(?U)[\p{L}\p{N}]+|[^\p{L}\p{N}\s]"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -43,13 +51,13 @@ def search_words(*cols: Column | str) -> Column:
 def whitespace_tokens(c: Column | str) -> Column:
     """Maximal non-whitespace runs; an empty array for null or blank text."""
     return F.regexp_extract_all(F.coalesce(_col(c), F.lit("")),
-                                F.lit(TOKEN_PATTERN), 0)
+                                F.lit(JVM_TOKEN_PATTERN), 0)
 
 
 def whitespace_token_count(c: Column | str) -> Column:
     """Number of maximal non-whitespace runs, 0 for null or blank text."""
     return F.regexp_count(F.coalesce(_col(c), F.lit("")),
-                          F.lit(TOKEN_PATTERN)).cast("int")
+                          F.lit(JVM_TOKEN_PATTERN)).cast("int")
 
 
 def score_tokens(c: Column | str) -> Column:
@@ -61,7 +69,7 @@ def score_tokens(c: Column | str) -> Column:
 def meteor_tokens(c: Column | str) -> Column:
     """METEOR tokens: lower-cased letter/digit runs and single other marks."""
     return F.regexp_extract_all(F.lower(F.coalesce(_col(c), F.lit(""))),
-                                F.lit(METEOR_TOKEN_PATTERN), 0)
+                                F.lit(JVM_METEOR_TOKEN_PATTERN), 0)
 
 
 def chunk_count(n_tokens: Column, window: int, overlap: int) -> Column:

@@ -106,3 +106,21 @@ def test_bpe_windows_count_boundary_tokens(spark):
     assert len(long) == math.ceil(total / 924)
     assert all(r.n_tokens <= 1024 for r in long)
     assert long[0].chunk_text.split()[0] == "inflation"
+
+
+def test_jvm_token_patterns_equal_the_explicit_classes(spark):
+    from pyspark.sql import functions as F
+    from newsflow.functions import text as X
+    # Every code point up to U+3100 and a few beyond (zero-width space, byte
+    # order mark, the Mongolian vowel separator, a supplementary letter), each
+    # between letters, so any disagreement about whitespace changes the tokens.
+    points = list(range(1, 0x3101)) + [0x180E, 0x200B, 0xFEFF, 0x1D400]
+    texts = ["a" + chr(p) + "b" for p in points if not 0xD800 <= p <= 0xDFFF]
+    texts.append("".join(texts))
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    pairs = [(X.TOKEN_PATTERN, X.JVM_TOKEN_PATTERN),
+             (X.METEOR_TOKEN_PATTERN, X.JVM_METEOR_TOKEN_PATTERN)]
+    for explicit, jvm in pairs:
+        differing = df.filter(F.regexp_extract_all("t", F.lit(explicit), 0)
+                              != F.regexp_extract_all("t", F.lit(jvm), 0))
+        assert differing.count() == 0
