@@ -18,6 +18,9 @@ from newsflow.operators.common import bounded_broadcast, broadcast_if_bounded
 # Above this many topics the rule table is joined by term instead of being
 # broadcast and evaluated per article.
 MAX_BROADCAST_TOPICS = 10_000
+# Above this many clauses the "matches any topic" test is a term join instead
+# of one broadcast row holding every clause.
+MAX_BROADCAST_CLAUSES = 100_000
 
 
 def topic_catalog(rules: DataFrame) -> DataFrame:
@@ -71,26 +74,42 @@ def topic_match(docs: DataFrame, rules: DataFrame, words_col: str = "words") ->
     return _topic_match_by_term(docs, rules, catalog, words_col)
 
 
-def _topic_match_by_term(docs: DataFrame, rules: DataFrame, catalog: DataFrame,
-                         words_col: str) -> DataFrame:
-    """Matching for rule sets too large to broadcast: join words to clause terms."""
+def _clauses_held_by_term(docs: DataFrame, rules: DataFrame, words_col: str) -> DataFrame:
+    """(article_id, topic, n_clauses) for every topic with a holding clause,
+    found by joining each article's distinct words to the clause terms."""
     clause_terms = (rules.select("topic", "clause_id",
                                  F.size(F.array_distinct("terms")).alias("clause_size"),
                                  F.explode(F.array_distinct("terms")).alias("term")))
     doc_words = docs.select("article_id", F.explode(F.array_distinct(words_col)).alias("term"))
-    held = (doc_words.join(clause_terms, "term")
+    return (doc_words.join(clause_terms, "term")
             .groupBy("article_id", "topic", "clause_id", "clause_size")
             .agg(F.count("*").alias("n_found"))
             .filter(F.col("n_found") == F.col("clause_size"))
             .groupBy("article_id", "topic").agg(F.count("*").cast("int").alias("n_clauses")))
+
+
+def _topic_match_by_term(docs: DataFrame, rules: DataFrame, catalog: DataFrame,
+                         words_col: str) -> DataFrame:
+    """Matching for rule sets too large to broadcast: join words to clause terms."""
+    held = _clauses_held_by_term(docs, rules, words_col)
     return (docs.join(held, "article_id")
             .join(catalog.select("topic", "topic_order", "terms"), "topic"))
 
 
-def matches_any_topic(docs: DataFrame, rules: DataFrame, words_col: str = "words") -> DataFrame:
-    """``docs`` with a boolean ``matched``: some clause of some topic holds."""
-    # One row holding every clause: a single-row broadcast.
-    every = rules.agg(F.collect_list("terms").alias("clauses"))
-    return (docs.join(F.broadcast(every), how="cross")
-            .withColumn("matched", F.size(_clauses_holding(words_col)) > 0)
-            .drop("clauses"))
+def matches_any_topic(docs: DataFrame, rules: DataFrame, words_col: str = "words",
+                      max_clauses: int = MAX_BROADCAST_CLAUSES) -> DataFrame:
+    """``docs`` with a boolean ``matched``: some clause of some topic holds.
+
+    Within the clause bound every clause is gathered into one broadcast row
+    and tested inside each article row; beyond it, matching articles are found
+    by the term join and flagged by an article-id join.
+    """
+    if rules.limit(max_clauses + 1).count() <= max_clauses:
+        every = rules.agg(F.collect_list("terms").alias("clauses"))
+        return (docs.join(F.broadcast(every), how="cross")
+                .withColumn("matched", F.size(_clauses_holding(words_col)) > 0)
+                .drop("clauses"))
+    hits = (_clauses_held_by_term(docs, rules, words_col).select("article_id").distinct()
+            .withColumn("_hit", F.lit(True)))
+    return (docs.join(hits, "article_id", "left")
+            .withColumn("matched", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit"))

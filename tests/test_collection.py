@@ -119,3 +119,22 @@ def test_term_join_matching_equals_broadcast_matching(spark, sf_small, monkeypat
     monkeypatch.setattr(topics, "MAX_BROADCAST_TOPICS", 0)
     got = sorted(tuple(r) for r in C.topic_match(spark, sf_small).collect())
     assert got == want and want
+
+
+def test_any_topic_flag_by_term_join_equals_broadcast_flag(spark, sf_small):
+    from newsflow.functions.text import search_words
+    from newsflow.operators import topics
+    from newsflow.sources.tables import read_table
+    docs = (read_table(spark, sf_small, "news_articles")
+            .select("article_id", "title", "description").distinct()
+            .withColumn("words", search_words("title", "description")))
+    rules = read_table(spark, sf_small, "topic_rules")
+
+    def flags(max_clauses):
+        out = topics.matches_any_topic(docs, rules, max_clauses=max_clauses)
+        return sorted((r.article_id, r.matched) for r in out.select("article_id", "matched")
+                      .collect())
+
+    broadcast, joined = flags(10_000), flags(0)
+    assert broadcast == joined
+    assert any(m for _, m in joined) and not all(m for _, m in joined)
