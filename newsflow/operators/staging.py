@@ -51,8 +51,13 @@ def replace_by_key(existing: DataFrame, incoming: DataFrame, key: str = "object_
 
 
 def key_collisions(staged: DataFrame) -> DataFrame:
-    """Keys shared by two or more distinct articles, with the sorted article ids."""
+    """Keys shared by two or more distinct articles, with the sorted article ids.
+
+    One aggregation: ``collect_set`` removes repeated ids on the map side, and
+    the count is the size of the set, so no distinct-count expansion is planned.
+    """
     return (staged.groupBy("object_key")
-            .agg(F.count_distinct("article_id").alias("n_articles"),
-                 F.array_sort(F.collect_set("article_id")).alias("article_ids"))
-            .filter(F.col("n_articles") >= 2))
+            .agg(F.array_sort(F.collect_set("article_id")).alias("article_ids"))
+            .filter(F.size("article_ids") >= 2)
+            .select("object_key", F.size("article_ids").cast("bigint").alias("n_articles"),
+                    "article_ids"))

@@ -191,9 +191,10 @@ def summary_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
              .select("source_key", summarized_keys("source_key", "chunk_no", "n_chunks")[0]
                      .alias("txt_key")))
     return (keyed.groupBy("txt_key")
-            .agg(F.count_distinct("source_key").alias("n_sources"),
-                 F.array_sort(F.collect_set("source_key")).alias("source_keys"))
-            .filter(F.col("n_sources") >= 2))
+            .agg(F.array_sort(F.collect_set("source_key")).alias("source_keys"))
+            .filter(F.size("source_keys") >= 2)
+            .select("txt_key", F.size("source_keys").cast("bigint").alias("n_sources"),
+                    "source_keys"))
 
 
 def summarize_windows(windows: DataFrame, summarizer, partitions: int | None = None) -> DataFrame:
