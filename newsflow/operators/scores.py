@@ -46,27 +46,35 @@ def bootstrap(scores: DataFrame, metrics: dict[str, str], resamples: int = 1000,
 
     A Poisson(1) bootstrap: each pair gets, in every resample, a weight drawn
     from a hash of (seed, resample, pair, model), so the draws do not depend on
-    partitioning and a fixed seed repeats.  Weighted sums are aggregated per
-    (model, metric, resample) with a map-side partial step, so only
+    partitioning and a fixed seed repeats.  A pair's weight is drawn once per
+    resample and applied to all metrics in the same row; weighted sums are
+    aggregated per (model, resample) with a map-side partial step, so only
     partitions x resamples partial sums cross the shuffle.
     """
-    long = _long(scores, metrics)
+    names = list(metrics)
+    values = [f"_v{i}" for i in range(len(names))]
+    wide = scores.select("pair_id", "model", *[F.col(metrics[n]).cast("double").alias(v)
+                                              for n, v in zip(names, values)])
     cdf = _poisson1_cdf()
     b = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b")
-    draws = long.select("model", "metric", "pair_id", "value", b)
+    draws = wide.select("model", "pair_id", *values, b)
     h = F.xxhash64(F.lit(seed), F.col("b"), F.col("pair_id"), F.col("model"))
     u = (F.abs(h % F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52)))
     weight = sum((F.when(u >= F.lit(c), 1).otherwise(0) for c in cdf), F.lit(0))
     sums = (draws.withColumn("w", weight)
-            .groupBy("model", "metric", "b")
-            .agg(F.sum(F.col("w") * F.col("value")).alias("sw"), F.sum("w").alias("n")))
-    means = sums.filter(F.col("n") > 0).select("model", "metric", (F.col("sw") / F.col("n"))
-                                               .alias("boot_mean"))
+            .groupBy("model", "b")
+            .agg(F.sum("w").alias("n"), *[F.sum(F.col("w") * F.col(v)).alias(v)
+                                          for v in values]))
+    per_metric = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("metric"), (F.col(v) / F.col("n")).alias("boot_mean"))
+        for n, v in zip(names, values)])).alias("_m")
+    means = (sums.filter(F.col("n") > 0).select("model", per_metric)
+             .select("model", "_m.metric", "_m.boot_mean"))
     lo = (1 - confidence) / 2
     interval = means.groupBy("model", "metric").agg(
         F.percentile("boot_mean", F.array(F.lit(lo), F.lit(0.5), F.lit(1 - lo))).alias("_q"))
-    exact = long.groupBy("model", "metric").agg(F.count(F.lit(1)).alias("n_pairs"),
-                                                F.avg("value").alias("mean"))
+    exact = _long(scores, metrics).groupBy("model", "metric").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.avg("value").alias("mean"))
     return exact.join(interval, ["model", "metric"]).select(
         "model", "metric", "n_pairs", "mean", F.col("_q")[0].alias("low"),
         F.col("_q")[1].alias("mid"), F.col("_q")[2].alias("high"))
