@@ -82,13 +82,26 @@ def bootstrap(scores: DataFrame, metrics: dict[str, str], resamples: int = 1000,
 
 def paired_comparison(scores: DataFrame, model_a: str, model_b: str,
                       metrics: dict[str, str] = METRIC_COLUMNS) -> DataFrame:
-    """Per metric over pairs both models scored: means, difference, wins, ties."""
-    long = _long(scores.filter(F.col("model").isin(model_a, model_b)), metrics)
-    side = (long.groupBy("pair_id", "metric")
-            .agg(F.max(F.when(F.col("model") == model_a, F.col("value"))).alias("a"),
-                 F.max(F.when(F.col("model") == model_b, F.col("value"))).alias("b"),
-                 F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") == 2))
+    """Per metric over pairs both models scored: means, difference, wins, ties.
+
+    The two models' rows of a pair meet in one wide row per pair (one shuffled
+    row per pair, not one per pair and metric), which is then unstacked by
+    metric for the final, small aggregation.
+    """
+    names = list(metrics)
+    is_a, is_b = F.col("model") == model_a, F.col("model") == model_b
+    per_pair = (scores.filter(F.col("model").isin(model_a, model_b))
+                .groupBy("pair_id")
+                .agg(F.count(F.lit(1)).alias("_n"),
+                     *[F.max(F.when(is_a, F.col(metrics[n]).cast("double"))).alias(f"_a{i}")
+                       for i, n in enumerate(names)],
+                     *[F.max(F.when(is_b, F.col(metrics[n]).cast("double"))).alias(f"_b{i}")
+                       for i, n in enumerate(names)])
+                .filter(F.col("_n") == 2))
+    unstacked = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("metric"), F.col(f"_a{i}").alias("a"), F.col(f"_b{i}").alias("b"))
+        for i, n in enumerate(names)])).alias("_m")
+    side = per_pair.select(unstacked).select("_m.metric", "_m.a", "_m.b")
     ra, rb = F.round("a", 6), F.round("b", 6)
     return (side.groupBy("metric")
             .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("a").alias("mean_a"),

@@ -185,6 +185,21 @@ def test_model_comparison_counts(spark, sf_small):
     for r in rows.values():
         assert r.b_wins + r.a_wins + r.ties == r.n_pairs
         assert r.mean_diff == pytest.approx(r.mean_b - r.mean_a)
+    # Brute force over the pair table: pairs both models scored, metric by metric.
+    scores = P.pair_scores(spark, sf_small).collect()
+    by_model = {m: {r.pair_id: r for r in scores if r.model == m} for m in (P.MODEL_A, P.MODEL_B)}
+    both = sorted(set(by_model[P.MODEL_A]) & set(by_model[P.MODEL_B]))
+    columns = {"rouge1": "rouge1_f", "rouge2": "rouge2_f", "rougeL": "rougeL_f",
+               "rougeLsum": "rougeLsum_f", "meteor": "meteor", "bert_f1": "bert_f1"}
+    for metric, col in columns.items():
+        a = [getattr(by_model[P.MODEL_A][p], col) for p in both]
+        b = [getattr(by_model[P.MODEL_B][p], col) for p in both]
+        got = rows[metric]
+        assert got.n_pairs == len(both) > 0
+        assert got.mean_a == pytest.approx(sum(a) / len(a))
+        assert got.mean_b == pytest.approx(sum(b) / len(b))
+        assert got.b_wins == sum(round(y, 6) > round(x, 6) for x, y in zip(a, b))
+        assert got.ties == sum(round(y, 6) == round(x, 6) for x, y in zip(a, b))
 
 
 def test_evaluation_job_names_backends_and_gates(spark, sf_small, scratch):
