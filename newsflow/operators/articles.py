@@ -62,18 +62,20 @@ BASE_COLUMNS = ("article_id", "title", "description", "published_at", "source_na
 
 
 def eligible_articles(articles: DataFrame, lang: str = "en", country: str = "us",
-                      with_content: bool = False) -> DataFrame:
+                      with_content: bool = False, check_content: bool = True) -> DataFrame:
     """Distinct articles that the collection job may stage, with their words.
 
     Eligible: the locale, title/description/content present and a well-formed
     publication time.  Adds ``published_ts``, ``run_date``, ``words`` (the
     lower-cased letter-or-digit runs of title and description) and ``dl``.
     ``content`` is carried only when asked for, since the copies are removed
-    by hashing whole rows.
+    by hashing whole rows.  ``check_content=False`` is for inputs already
+    reduced to eligible rows, so that ranking never reads the content column.
     """
     keep = BASE_COLUMNS + (("content",) if with_content else ())
-    base = (articles.filter(locale_condition(lang, country, ("title", "description",
-                                                              "content", "published_at")))
+    required = ("title", "description") + (("content",) if check_content else ()) + (
+        "published_at",)
+    base = (articles.filter(locale_condition(lang, country, required))
             .select(*keep))
     dated = with_publication(base).filter(F.col("published_ts").isNotNull())
     return (distinct_copies(dated)

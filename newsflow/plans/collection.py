@@ -45,23 +45,26 @@ def matched_eligible(articles: DataFrame, rules: DataFrame,
 
 
 def scored_matches(articles: DataFrame, rules: DataFrame,
-                   with_content: bool = False) -> DataFrame:
+                   with_content: bool = False, check_content: bool = True) -> DataFrame:
     """Matched eligible articles with their BM25 score per topic."""
-    eligible = eligible_articles(articles, with_content=with_content)
+    eligible = eligible_articles(articles, with_content=with_content,
+                                 check_content=check_content)
     return _relevance(_match(eligible, rules), eligible, rules)
 
 
-def collect_news_frame(articles: DataFrame, rules: DataFrame, k: int = TOP_K) -> DataFrame:
+def collect_news_frame(articles: DataFrame, rules: DataFrame, k: int = TOP_K,
+                       check_content: bool = True) -> DataFrame:
     """The staged rows: top k per (run_date, topic), one row per object key.
 
     Ranking runs on slim rows; ``content`` (most of an article's bytes) is
     joined back only for the winners, so it is never shuffled for the rest.
     The winners (at most k per day and topic) are checkpointed to the shared
     checkpoint folder, so the ranking runs once although the content join
-    uses them twice.
+    uses them twice.  ``check_content=False`` is for inputs that hold only
+    eligible rows, whose content the ranking then never reads.
     """
     checkpoint_root(articles.sparkSession)
-    top = top_k_per_topic_day(scored_matches(articles, rules), k)
+    top = top_k_per_topic_day(scored_matches(articles, rules, check_content=check_content), k)
     winners = keep_last_rank_per_key(stage_articles(top)).drop("words", "terms").checkpoint()
     return with_content(winners, articles).select(*STAGED_COLUMNS)
 

@@ -1,12 +1,20 @@
 """Keep the staged top-ten table current while articles keep arriving.
 
-Every micro-batch is appended to a table of all articles seen so far
+Every micro-batch is appended to a table of the eligible articles seen so far
 (partitioned by publication day, one folder per batch id so replays
-overwrite themselves).  Each publication day the batch touches is then
-recomputed from all of that day's articles, because BM25 statistics and the
-top ten of a day change when a late article arrives, and the day's staged
-partition (one file per day) is replaced as a whole.  Days never depend on
-each other, so only touched days are read (partition pruning) and rewritten.
+overwrite themselves).  Rows that are not eligible are dropped on arrival:
+copies of an article are identical, so such a row never becomes eligible.
+Whether an article matches a topic depends on its own title and description
+only, so a late article can change a day's statistics and ranks but never
+which articles match; only matching articles, the only ones that can ever be
+staged, keep their ``content`` in the seen table.
+
+Each publication day the batch touches is then recomputed from all of that
+day's articles, because BM25 statistics and the top ten of a day change when
+a late article arrives, and the day's staged partition (one file per day) is
+replaced as a whole.  The ranking reads the slim columns only, and content is
+read for the winners.  Days never depend on each other, so only touched days
+are read (partition pruning) and rewritten.
 """
 
 from __future__ import annotations
@@ -15,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.functions.dates import published_ts, utc_date
+from newsflow.functions.text import search_words
+from newsflow.operators.articles import locale_condition, with_publication
+from newsflow.operators.topics import matches_any_topic
 from newsflow.plans.collection import collect_news_frame
 from newsflow.session import work_path
 from newsflow.sources.tables import SCHEMAS, read_table
@@ -29,6 +39,7 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
     T.StructField("topic", T.StringType()), T.StructField("run_date", T.DateType())])
 SEEN_FILES_PER_DAY = 4
+DAY_SCHEMA = T.StructType([T.StructField("run_date", T.DateType())])
 OUTPUT_COLUMNS = ["object_key", "run_date", "topic", "rank", "score", "article_id", "title",
                   "description", "published_at", "content"]
 
@@ -37,20 +48,27 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
     """Add a batch to the seen table and recompute the days it touches."""
     spark = batch.sparkSession
     seen_path, staged_path = f"{dest}/seen", f"{dest}/staged"
-    dated = batch.withColumn("run_date", utc_date(published_ts("published_at")))
+    eligible = (with_publication(batch.filter(locale_condition()))
+                .filter(F.col("published_ts").isNotNull()))
+    flagged = matches_any_topic(eligible.withColumn("words", search_words("title", "description")),
+                                rules)
+    stored = (flagged.withColumn("content", F.when(F.col("matched"), F.col("content")))
+              .select(*batch.columns, "run_date"))
     # Rows of a day are spread over a few files by article id, so a day that
     # holds a large share of a batch is still written by several tasks.
     spread = F.pmod(F.xxhash64("article_id"), F.lit(SEEN_FILES_PER_DAY))
-    (dated.repartition("run_date", spread).write.mode("overwrite").partitionBy("run_date")
+    (stored.repartition("run_date", spread).write.mode("overwrite").partitionBy("run_date")
      .parquet(f"{seen_path}/batch_id={batch_id}"))
-    touched = (spark.read.parquet(f"{seen_path}/batch_id={batch_id}")
+    # A batch without eligible rows writes no partition, so the schema is given.
+    touched = (read_table_or_empty(spark, f"{seen_path}/batch_id={batch_id}", DAY_SCHEMA)
                .select("run_date").filter(F.col("run_date").isNotNull()).distinct())
     seen = spark.read.schema(SCHEMAS["news_articles"] + ", run_date date, batch_id bigint").parquet(
         seen_path)
     # Touched days number at most the days of the collection span.
     day_articles = seen.join(F.broadcast(touched), "run_date", "left_semi").drop(
         "run_date", "batch_id")
-    staged = collect_news_frame(day_articles, rules).select(*[f.name for f in STAGED_SCHEMA])
+    staged = collect_news_frame(day_articles, rules, check_content=False).select(
+        *[f.name for f in STAGED_SCHEMA])
     # Every touched day's partition is rewritten; a day left without rows
     # gets a tombstone so that its old rows are replaced too.
     merged = staged.unionByName(

@@ -147,3 +147,16 @@ def test_incremental_enrich_replaces_reuses_and_ignores_older_puts(spark, scratc
     again = {(r.source_key, r.chunk_no): r.summary
              for r in enrich.read_summaries(spark, dest).collect()}
     assert set(again) == set(rows) and again[(b, 1)] == "one"
+
+
+def test_collect_batch_without_eligible_rows_changes_nothing(spark, sf_small, scratch):
+    from pyspark.sql import functions as F
+    articles = read_table(spark, sf_small, "news_articles")
+    rules = read_table(spark, sf_small, "topic_rules")
+    dest = os.path.join(scratch, "dest")
+    # Rows that fail the locale test only: a batch of them stores and stages nothing.
+    foreign = articles.limit(20).withColumn("lang", F.lit("xx"))
+    collect.process_articles(foreign, 0, dest, rules)
+    assert collect.read_staged(spark, dest).count() == 0
+    collect.process_articles(articles, 1, dest, rules)
+    assert _same(collect.read_staged(spark, dest), collection.collect_news(spark, sf_small)) > 0
