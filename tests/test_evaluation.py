@@ -198,8 +198,14 @@ def test_model_comparison_counts(spark, sf_small):
         assert got.n_pairs == len(both) > 0
         assert got.mean_a == pytest.approx(sum(a) / len(a))
         assert got.mean_b == pytest.approx(sum(b) / len(b))
-        assert got.b_wins == sum(round(y, 6) > round(x, 6) for x, y in zip(a, b))
-        assert got.ties == sum(round(y, 6) == round(x, 6) for x, y in zip(a, b))
+        assert got.b_wins == sum(_round6(y) > _round6(x) for x, y in zip(a, b))
+        assert got.ties == sum(_round6(y) == _round6(x) for x, y in zip(a, b))
+
+
+def _round6(x):
+    """Round half up at six decimals, from the exact binary value, as Spark's round does."""
+    from decimal import ROUND_HALF_UP, Decimal
+    return Decimal(x).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
 
 
 def test_evaluation_job_names_backends_and_gates(spark, sf_small, scratch):
