@@ -1,9 +1,9 @@
 """Per-pair sequence kernels used inside Arrow-batched Python workers.
 
 These are the per-pair loops of the evaluation metrics: clipped n-gram
-counts, longest common subsequences and METEOR's alignment walk.  Each takes
-the token lists of one pair that Spark already produced; Spark distributes
-the pairs.
+counts, longest common subsequences, METEOR's alignment walk and BERTScore's
+greedy cosine matching.  Each takes the token lists of one pair that Spark
+already produced; Spark distributes the pairs.
 """
 
 from __future__ import annotations
