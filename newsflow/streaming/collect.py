@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from newsflow.functions.text import search_words
 from newsflow.operators.articles import locale_condition, with_publication
+from newsflow.operators.common import broadcast_if_bounded
 from newsflow.operators.topics import matches_any_topic
 from newsflow.plans.collection import collect_news_frame
 from newsflow.session import work_path
@@ -39,6 +40,8 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
     T.StructField("topic", T.StringType()), T.StructField("run_date", T.DateType())])
 SEEN_FILES_PER_DAY = 4
+# Touched days are broadcast to the seen-table read up to this many.
+MAX_BROADCAST_DAYS = 100_000
 DAY_SCHEMA = T.StructType([T.StructField("run_date", T.DateType())])
 OUTPUT_COLUMNS = ["object_key", "run_date", "topic", "rank", "score", "article_id", "title",
                   "description", "published_at", "content"]
@@ -64,9 +67,10 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
                .select("run_date").filter(F.col("run_date").isNotNull()).distinct())
     seen = spark.read.schema(SCHEMAS["news_articles"] + ", run_date date, batch_id bigint").parquet(
         seen_path)
-    # Touched days number at most the days of the collection span.
-    day_articles = seen.join(F.broadcast(touched), "run_date", "left_semi").drop(
-        "run_date", "batch_id")
+    # Touched days are few (one per publication day in the batch); they are
+    # broadcast to the partition-pruned read within a checked bound.
+    day_articles = seen.join(broadcast_if_bounded(touched, MAX_BROADCAST_DAYS), "run_date",
+                             "left_semi").drop("run_date", "batch_id")
     staged = collect_news_frame(day_articles, rules, check_content=False).select(
         *[f.name for f in STAGED_SCHEMA])
     # Every touched day's partition is rewritten; a day left without rows
