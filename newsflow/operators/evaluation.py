@@ -68,6 +68,7 @@ def gate_report(corpus: DataFrame, summaries: DataFrame,
         F.count_if(F.col("gated_out")).alias("n_over_limit"),
         F.sum(F.when(~F.col("gated_out"), F.col("latency_ms"))).cast("bigint").alias("latency_ms"))
     models = latest.select("model").distinct()
+    # totals is a global aggregate: exactly one row.
     return (models.join(per_model, "model", "left").crossJoin(F.broadcast(totals))
             .select("model", "n_pairs", "n_gated_out",
                     F.coalesce("n_summarized", F.lit(0)).alias("n_summarized"),

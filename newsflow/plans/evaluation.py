@@ -201,6 +201,7 @@ def run_evaluation(corpus: DataFrame, summaries: DataFrame, vectors: DataFrame,
     pair_table = materialize(M.pair_scores(pairs, vectors), f"{out_root}/pair_scores")
     means = S.corpus_means(pair_table).withColumnRenamed("n_pairs", "n_scored")
     models = latest.select("model").distinct()
+    # n_rejected is a global aggregate: exactly one row.
     model_scores = (models.join(means, "model", "left")
                     .crossJoin(F.broadcast(n_rejected))
                     .select("model", F.coalesce("n_scored", F.lit(0)).alias("n_scored"),
