@@ -164,8 +164,10 @@ def rouge_n(pred: list[str], ref: list[str], n: int) -> tuple[float, float, floa
     return f_measure(hits, max(len(pred) - n + 1, 0), max(len(ref) - n + 1, 0))
 
 
-# Vector lookup tables already unpacked in this worker process, by table key.
+# Vector lookup tables already unpacked in this worker process, by table key;
+# only the most recent few are kept, since a long-lived worker serves many jobs.
 _LOOKUPS: dict[str, tuple[dict[str, int], object]] = {}
+_MAX_LOOKUPS = 2
 
 
 def vector_lookup(broadcast) -> tuple[dict[str, int], object]:
@@ -175,6 +177,8 @@ def vector_lookup(broadcast) -> tuple[dict[str, int], object]:
     key, tokens, matrix = broadcast.value
     got = _LOOKUPS.get(key)
     if got is None:
+        while len(_LOOKUPS) >= _MAX_LOOKUPS:
+            _LOOKUPS.pop(next(iter(_LOOKUPS)))
         got = ({t: i for i, t in enumerate(tokens)}, matrix)
         _LOOKUPS[key] = got
     return got

@@ -259,3 +259,17 @@ def test_contextual_bertscore_with_pluggable_encoder(spark):
     assert got["0"].bert_f1 == pytest.approx(1.0)
     assert got["1"].bert_f1 == 0.0
     assert 0 < got["2"].bert_f1 <= 1.0
+
+
+def test_vector_lookup_keeps_a_bounded_number_of_tables():
+    import numpy as np
+
+    class Held:
+        def __init__(self, value):
+            self.value = value
+
+    for i in range(5):
+        index, matrix = kernels.vector_lookup(Held((f"table-{i}", ["a", "b"], np.eye(2))))
+        assert index == {"a": 0, "b": 1} and matrix.shape == (2, 2)
+    assert len(kernels._LOOKUPS) <= kernels._MAX_LOOKUPS
+    assert kernels.greedy_cosine(["a", "q"], ["a", "b"], index, matrix) == (1.0, 0.5)
