@@ -39,7 +39,6 @@ STAGED_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
     T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
     T.StructField("topic", T.StringType()), T.StructField("run_date", T.DateType())])
-SEEN_FILES_PER_DAY = 4
 # Touched days are broadcast to the seen-table read up to this many.
 MAX_BROADCAST_DAYS = 100_000
 DAY_SCHEMA = T.StructType([T.StructField("run_date", T.DateType())])
@@ -57,10 +56,10 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
                                 rules)
     stored = (flagged.withColumn("content", F.when(F.col("matched"), F.col("content")))
               .select(*batch.columns, "run_date"))
-    # Rows of a day are spread over a few files by article id, so a day that
-    # holds a large share of a batch is still written by several tasks.
-    spread = F.pmod(F.xxhash64("article_id"), F.lit(SEEN_FILES_PER_DAY))
-    (stored.repartition("run_date", spread).write.mode("overwrite").partitionBy("run_date")
+    # Rebalanced by day: adaptive execution packs small days into one task
+    # (one file per day) and splits a day that holds a large share of the
+    # batch into several tasks of the advisory partition size.
+    (stored.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date")
      .parquet(f"{seen_path}/batch_id={batch_id}"))
     # A batch without eligible rows writes no partition, so the schema is given.
     touched = (read_table_or_empty(spark, f"{seen_path}/batch_id={batch_id}", DAY_SCHEMA)
