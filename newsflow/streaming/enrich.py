@@ -51,7 +51,8 @@ OUTPUT_COLUMNS = ["source_key", "chunk_no", "n_chunks", "token_start", "n_tokens
 
 
 def _write(df: DataFrame, root: str, batch_id: int) -> None:
-    (df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+    # Rebalanced by bucket: small buckets share a task, a large one is split.
+    (df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
      .parquet(f"{root}/batch_id={batch_id}"))
 
 
@@ -145,7 +146,7 @@ def read_summaries(spark: SparkSession, dest: str) -> DataFrame:
 def compact(spark: SparkSession, dest: str, out: str) -> DataFrame:
     """Write only the current rows of ``dest`` to ``out`` (a new location)."""
     current = read_summaries(spark, dest)
-    current.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+    current.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
     return spark.read.parquet(out)
 
 

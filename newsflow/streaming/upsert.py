@@ -44,11 +44,13 @@ def overwrite_partitions(merged: DataFrame, path: str, partition_by: list[str],
 
     When ``merged`` was computed from ``path`` itself it is first written to
     a staging folder, which cuts that lineage so the overwrite never reads
-    files it is replacing.  Rows are clustered by the partition columns, so
-    each partition is one file rather than one per task.
+    files it is replacing.  Rows are rebalanced by the partition columns, so
+    a small partition is one file rather than one per task, and adaptive
+    execution splits a partition holding a large share of the rows into
+    several tasks of the advisory size.
     """
     spark = merged.sparkSession
-    source = merged.repartition(*partition_by)
+    source = merged.hint("rebalance", *partition_by)
     if reads_destination:
         staging = work_path(spark, stage_name)
         source.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
