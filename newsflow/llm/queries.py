@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import packing, simhash
+from newsflow.llm import decontamination, packing, simhash, warc
+from newsflow.session import work_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,16 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = simhash.near_duplicates(spark, _table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to a content-addressed archive and read its records back."""
+    folder = work_path(spark, "llm", "archive")
+    warc.write_archive(spark, _table(spark, tables_dir, "pages"), folder)
+    return warc.read_records(spark, folder).drop("url")
+
+
+def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the extent of the overlap."""
+    return decontamination.overlaps(spark, _table(spark, tables_dir, "documents"),
+                                    _table(spark, tables_dir, "benchmark"))
