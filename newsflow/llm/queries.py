@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import decontamination, packing, simhash, warc
+from newsflow.llm import decontamination, language, packing, personal_data, simhash, warc
+from newsflow.llm.common import remainder_of_id
 from newsflow.session import work_path
 
 
@@ -38,3 +39,25 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the extent of the overlap."""
     return decontamination.overlaps(spark, _table(spark, tables_dir, "documents"),
                                     _table(spark, tables_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = remainder_of_id(F.col("doc_id"), 4) == 2
+    languages = language.fit(spark, docs.where(~held_out))
+    return language.identify(spark, docs, languages).select("doc_id", held_out.alias("held_out"),
+                                                            "lang_pred", "score")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what the fixed rules find,
+    and all spans as ``kind:start:end``."""
+    docs = _table(spark, tables_dir, "documents")
+    found = personal_data.find(spark, docs, personal_data.fit(spark, docs))
+    listed = "transform({}, s -> concat_ws(':', s.kind, s.start, s.end))"
+    return found.withColumn("base", F.expr("filter(spans, s -> not s.added)")).select(
+        "doc_id", *[F.expr(f"cast(size(filter(base, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS],
+        F.sha2(F.array_join(F.expr(listed.format("base")), ","), 256).alias("base_sha256"),
+        F.array_join(F.expr(listed.format("spans")), ",").alias("spans"))
