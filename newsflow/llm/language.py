@@ -84,8 +84,7 @@ def fit(spark: SparkSession, labelled: DataFrame, per_language: int = 2000,
         text_column: str = "text", label_column: str = "lang") -> dict[str, np.ndarray]:
     """A vector for each language of ``labelled``.
 
-    Learns from about ``per_language`` texts of each language, chosen by a hash of the
-    text.  Rows without a label or a letter are left out.
+    Learns from about ``per_language`` random texts of each language.  Rows without a label or a letter are left out.
     """
     rows = labelled.select(F.col(label_column).cast("string").alias("lang"),
                            F.col(text_column).cast("string").alias("text")).where("lang is not null")
@@ -93,7 +92,7 @@ def fit(spark: SparkSession, labelled: DataFrame, per_language: int = 2000,
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    sample = rows.where(F.rand(7) < share[F.col("lang")])
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import decontamination, language, packing, personal_data, simhash, warc
-from newsflow.llm.common import remainder_of_id
+from newsflow.llm import decontamination, language, likelihood, packing, personal_data, simhash, warc
+from newsflow.llm.common import materialize, remainder_of_id
 from newsflow.session import work_path
 
 
@@ -61,3 +61,15 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                     for kind in personal_data.KINDS],
         F.sha2(F.array_join(F.expr(listed.format("base")), ","), 256).alias("base_sha256"),
         F.array_join(F.expr(listed.format("spans")), ",").alias("spans"))
+
+
+def document_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document under a frequency model and a recurrent model,
+    both learned from six sevenths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = remainder_of_id(F.col("doc_id"), 7) == 2
+    train = docs.where(~held_out)
+    counts = materialize(spark, likelihood.word_counts(spark, train), "word_counts")
+    scored = likelihood.score(spark, docs, counts, likelihood.fit(spark, train, counts))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
