@@ -1,22 +1,43 @@
 """Prepare documents for language-model training, stage by stage.
 
 Each stage reads the documents that its predecessor kept and returns the ones it
-keeps, with the same columns; the last stage returns packed training sequences.
+keeps, with the same columns; the last returns pieces of packed training sequences.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from newsflow.llm import packing, simhash
+from newsflow.llm import decontamination, language, packing, personal_data, simhash
 from newsflow.session import work_path
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents without text in any language that the labelled documents have."""
+    return language.keep_identified(spark, docs, language.fit(spark, docs))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of near-duplicate documents, keep the one with the smallest id."""
     found = simhash.near_duplicates(spark, docs)
-    kept = found.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    kept = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    # Ids are unique unless rows were ingested twice; only then is another pass needed.
+    repeated = found.groupBy("doc_id").count().where("count > 1").take(1)
+    return (kept.dropDuplicates(["doc_id"]) if repeated else kept).select(docs.columns)
+
+
+def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that hold a passage of a benchmark item."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    leaks = decontamination.overlaps(spark, docs, benchmark).select("doc_id").distinct()
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+
+
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Replace personal data by the name of its kind; no document is dropped."""
+    clean = personal_data.redact(spark, docs, personal_data.fit(spark, docs))
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +46,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
+    ("language", keep_known_languages),
     ("near-duplicates", keep_one_of_each_group),
+    ("benchmark overlap", drop_benchmark_passages),
+    ("personal data", redact_personal_data),
     ("packing", pack_sequences),
 ]
 
@@ -34,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply every stage to ``documents``, writing and rereading each result."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        path = work_path(spark, "pipeline", name)
+        path = work_path(spark, "pipeline", name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

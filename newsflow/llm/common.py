@@ -7,13 +7,10 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from newsflow.session import ship_package, work_path
 
-# White space that separates words: space and the controls tab to carriage
-# return.  bytes.split() without arguments splits on the same set.
-SPACES = r"[\x20\x09-\x0D]+"
-
 
 def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared work folder and read it back.
@@ -27,7 +24,7 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def map_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-              schema: str) -> DataFrame:
+              schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with this package shipped to the workers."""
     ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
@@ -37,6 +34,3 @@ def remainder_of_id(id_column: Column, divisor: int) -> Column:
     """CRC-32 of the id written as text, modulo ``divisor``; null ids give 0."""
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % divisor, F.lit(0))
 
-
-def is_empty(df: DataFrame) -> bool:
-    return not df.take(1)

@@ -113,6 +113,15 @@ def fit(spark: SparkSession, labelled: DataFrame, per_language: int = 2000,
     return {lang: v / max(np.linalg.norm(v), 1e-12) for lang, v in sorted(found.items())}
 
 
+def _best(text: str | None, names: list[str], vectors: np.ndarray) -> tuple[str, float]:
+    vector = _profiles().vector(text) if names else None
+    if vector is None:
+        return UNDETERMINED, 0.0
+    cosines = vectors @ vector
+    best = int(cosines.argmax())
+    return names[best], float(min(max(cosines[best], 0.0), 1.0))
+
+
 def identify(spark: SparkSession, docs: DataFrame, languages: dict[str, np.ndarray],
              id_column: Column | str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row.
@@ -128,18 +137,26 @@ def identify(spark: SparkSession, docs: DataFrame, languages: dict[str, np.ndarr
         for batch in batches:
             chosen, scores = [], []
             for text in batch.column(1):
-                vector = _profiles().vector(text.as_py()) if names else None
-                if vector is None:
-                    chosen.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                cosines = vectors @ vector
-                best = int(cosines.argmax())
-                chosen.append(names[best])
-                scores.append(float(min(max(cosines[best], 0.0), 1.0)))
+                name, score = _best(text.as_py(), names, vectors)
+                chosen.append(name)
+                scores.append(score)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(chosen, pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"])
 
     slim = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string"))
     return map_arrow(slim, run, "doc_id long, lang_pred string, score double")
+
+
+def keep_identified(spark: SparkSession, docs: DataFrame, languages: dict[str, np.ndarray],
+                    text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in a known language."""
+    shared = spark.sparkContext.broadcast((list(languages), np.array(list(languages.values()))))
+    column = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([_best(text.as_py(), *shared.value)[0] != UNDETERMINED
+                                         for text in batch.column(column)], pa.bool_()))
+
+    return map_arrow(docs, run, docs.schema)

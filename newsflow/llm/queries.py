@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm import decontamination, language, likelihood, packing, personal_data, simhash, warc
+from newsflow.llm import (chat, decontamination, language, likelihood, main_text, neighbours,
+                          packing, personal_data, simhash, warc)
 from newsflow.llm.common import materialize, remainder_of_id
 from newsflow.session import work_path
 
@@ -73,3 +74,20 @@ def document_log_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = likelihood.score(spark, docs, counts, likelihood.fit(spark, train, counts))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every turn of the conversations with its recovered role in canonical form."""
+    return chat.format_turns(spark, _table(spark, tables_dir, "conversations"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in code points."""
+    found = main_text.extract(spark, _table(spark, tables_dir, "pages"), main_text.fit())
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return neighbours.search(spark, vectors, vectors.where("vec_id % 100 = 0"))
