@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsflow.llm.common import map_arrow
+from newsflow.llm.common import map_arrow, materialize
 from newsflow.llm.tagger import Tagger, encode
 
 KINDS = ("email", "ip", "card", "phone")
@@ -166,13 +166,14 @@ def fit(spark: SparkSession, docs: DataFrame, sample_rows: int = 1500, text_colu
         steps: int = 300) -> Tagger | None:
     """Train the tagger on short passages around digits and @ signs.
 
-    The passages are the ``sample_rows`` with the smallest hash in the table, so the sample
-    is bounded and the same in every run.  Without any there is nothing to learn: None.
+    Learns from about ``sample_rows`` random ones of the distinct passages, one from each
+    document.  Without any there is nothing to learn: None.
     """
     text = F.col(text_column).cast("string")
     passages = (docs.where(text.rlike("[0-9@]"))
                 .select(F.regexp_extract(text, r"(?s).{0,80}[0-9@].{0,120}", 0).alias("passage")))
-    rows = passages.distinct().orderBy(F.xxhash64("passage"), "passage").limit(sample_rows).collect()
+    distinct = materialize(spark, passages.distinct(), "passages")
+    rows = distinct.where(F.rand(3) < sample_rows / max(distinct.count(), 1)).collect()
     if not rows:
         return None
     tagger = Tagger(len(KINDS) + 1)
