@@ -4,8 +4,9 @@
     python -m newsflow backfill  --tables DIR --out DIR --start D --end D
     python -m newsflow original  --tables DIR --out DIR
     python -m newsflow summarize --tables DIR --out DIR [--words N]
+    python -m newsflow search    --tables DIR --out DIR
     python -m newsflow evaluate  --tables DIR --out DIR
-    python -m newsflow query NAME --tables DIR --out DIR
+    python -m newsflow query AREA.NAME --tables DIR --out DIR
 
 ``--tables`` is a folder of ``<table>.parquet``; results are written under
 ``--out``.  The session's ``spark.checkpoint.dir`` must name shared storage.
@@ -14,28 +15,40 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 
 from newsflow.functions.summarizers import LeadSummarizer
 from newsflow.plans import agents, collection, enrichment, evaluation, replies, search
 from newsflow.session import build_session
 from newsflow.sources.tables import read_table
+from newsflow.streaming import agents as stream_agents
+from newsflow.streaming import collect as stream_collect
+from newsflow.streaming import enrich as stream_enrich
+from newsflow.streaming import landing as stream_landing
 
-QUERY_MODULES = (collection, search, enrichment, replies, evaluation, agents)
+QUERY_MODULES = {
+    "collection": collection, "search": search, "enrichment": enrichment, "replies": replies,
+    "evaluation": evaluation, "agents": agents, "stream_agents": stream_agents,
+    "stream_collect": stream_collect, "stream_enrich": stream_enrich,
+    "stream_landing": stream_landing}
 
 
 def _query(name: str):
-    for module in QUERY_MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
-    raise SystemExit(f"unknown query {name!r}")
+    """The query ``area.function``.  Functions that a module only imports are not queries."""
+    area, _, function = name.partition(".")
+    module = QUERY_MODULES.get(area)
+    fn = getattr(module, function, None)
+    if (getattr(fn, "__module__", None) != getattr(module, "__name__", "")
+            or list(inspect.signature(fn).parameters)[:2] != ["spark", "tables_dir"]):
+        raise SystemExit(f"unknown query {name!r}; name it as in collection.collect_news")
+    return fn
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="newsflow")
     parser.add_argument("job", choices=["collect", "backfill", "original", "summarize",
-                                        "evaluate", "query"])
+                                        "search", "evaluate", "query"])
     parser.add_argument("name", nargs="?")
     parser.add_argument("--tables", required=True)
     parser.add_argument("--out", required=True)
@@ -65,9 +78,14 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"accepted": run["zone"].count(),
                           "quarantined": run["quarantine"].count()}))
     elif args.job == "summarize":
-        table = enrichment.run_summarized_zone(read_table(spark, tables, "staged_objects"),
-                                               LeadSummarizer(args.words), args.out)
-        print(json.dumps({"chunks": table.count()}))
+        run = enrichment.run_summarized_zone(read_table(spark, tables, "staged_objects"),
+                                             LeadSummarizer(args.words), args.out)
+        print(json.dumps({"chunks": run["summaries"].count(),
+                          "quarantined": run["quarantine"].count()}))
+    elif args.job == "search":
+        rows = search.run_export_search_results(read_table(spark, tables, "search_responses"),
+                                                read_table(spark, tables, "topic_rules"), args.out)
+        print(json.dumps({"objects": rows.count()}))
     elif args.job == "evaluate":
         run = evaluation.run_evaluation(read_table(spark, tables, "eval_corpus"),
                                         read_table(spark, tables, "eval_summaries"),

@@ -37,11 +37,6 @@ def parse_date_range(start: str, end: str | None = None) -> tuple[dt.date, dt.da
     return first, last
 
 
-def iso_day_start(d: dt.date) -> str:
-    """The request bound sent for a day: ``yyyy-MM-ddT00:00:00.000Z``."""
-    return d.strftime("%Y-%m-%d") + "T00:00:00.000Z"
-
-
 def published_ts(c: Column | str) -> Column:
     """``published_at`` as a UTC timestamp; null for any other text form."""
     col = F.col(c) if isinstance(c, str) else c

@@ -18,19 +18,22 @@ def _col(c: Column | str) -> Column:
 def with_json(df: DataFrame, text: str, out: str) -> DataFrame:
     """``df`` plus ``out``: ``text`` parsed as exactly one JSON value, else null.
 
-    Each step is its own column, so the parse and the schema walk run once and
-    later expressions refer to their results; this also keeps the generated
-    code of a long projection chain small.
+    Spark's parser stops after the first value and ignores what follows.  So the text is
+    parsed as the first element of an array whose only other element is the text's own
+    hash: that array has the expected form just if the whole text is one value, with JSON
+    white space around it allowed.  Of repeated fields the last one counts.
+
+    Each step is its own column, so the parse runs once and later expressions refer to
+    its result.
     """
-    raw, schema = "_raw_" + out, "_rawschema_" + out
-    tail = F.substring(F.rtrim(F.col(text)), -1, 1)
-    ok = (F.when(F.col(schema).startswith("OBJECT"), tail == "}")
-          .when(F.col(schema).startswith("ARRAY"), tail == "]")
-          .otherwise(F.lit(True)))
-    return (df.withColumn(raw, F.try_parse_json(F.col(text)))
-              .withColumn(schema, F.schema_of_variant(F.col(raw)))
-              .withColumn(out, F.when(F.col(raw).isNotNull() & ok, F.col(raw)))
-              .drop(raw, schema))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    raw, mark = "_raw_" + out, F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), F.col(text), F.lit(","), mark.cast("string"), F.lit("]"))
+    whole = (F.try_variant_get(F.col(raw), "$[1]", "bigint") == mark) & \
+        F.try_variant_get(F.col(raw), "$[2]", "variant").isNull()
+    return (df.withColumn(raw, F.try_parse_json(wrapped))
+              .withColumn(out, F.when(whole, F.try_variant_get(F.col(raw), "$[0]", "variant")))
+              .drop(raw))
 
 
 def with_kind(df: DataFrame, v: str, out: str) -> DataFrame:
@@ -83,13 +86,6 @@ def with_string_fields(df: DataFrame, v: str, fields: dict[str, str]) -> DataFra
     return out.drop(*temps)
 
 
-def string_field(v: Column, name: str) -> Column:
-    """A field's text when it is a JSON string; null when absent, null or not a string."""
-    f = field(v, name)
-    return F.when(F.schema_of_variant(f) == "STRING",
-                  F.try_variant_get(f, "$", "string"))
-
-
 def array_field(v: Column, name: str) -> Column:
     """A field that is a JSON array, as ``array<variant>``; null otherwise."""
     f = field(v, name)

@@ -36,7 +36,7 @@ def parse_reply(reply: Any, http_status: int = 200) -> tuple[str, str | None, st
             return "not_json", None, "reply is not UTF-8"
     if isinstance(reply, str):
         try:
-            value = json.loads(reply)
+            value = json.loads(reply, parse_constant=_not_json)
         except ValueError:
             return "not_json", None, "reply is not JSON"
     if isinstance(value, dict) and isinstance(value.get("summary_text"), str):
@@ -46,7 +46,12 @@ def parse_reply(reply: Any, http_status: int = 200) -> tuple[str, str | None, st
 
 def _error_text(reply: Any, http_status: int) -> str:
     text = reply.decode("utf-8", "replace") if isinstance(reply, (bytes, bytearray)) else reply
-    return f"HTTP {http_status}: {text}"[:2000]
+    return f"HTTP {http_status}: {text}"
+
+
+def _not_json(constant: str) -> None:
+    """NaN and the infinities, which Python's parser would accept."""
+    raise ValueError(f"{constant} is not JSON")
 
 
 class LeadSummarizer:

@@ -30,10 +30,6 @@ def check_window(window: int, overlap: int) -> int:
     return window - overlap
 
 
-def with_token_count(df: DataFrame, text: str, out: str = "n_tokens") -> DataFrame:
-    return df.withColumn(out, whitespace_token_count(text))
-
-
 def token_chunks(df: DataFrame, text: str, window: int = WINDOW, overlap: int = OVERLAP,
                  drop_redundant_tail: bool = False) -> DataFrame:
     """One row per window of ``text``: ``chunk_no`` (from 1), ``n_chunks``,

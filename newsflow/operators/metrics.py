@@ -183,7 +183,7 @@ def _greedy_match(pred_vecs: pd.Series, ref_vecs: pd.Series) -> pd.DataFrame:
 
 
 def _bert_f1(p: str = "bert_p", r: str = "bert_r") -> Column:
-    return F.when(F.col(p) + F.col(r) > 0, 2 * F.col(p) * F.col(r) / (F.col(p) + F.col(r))
+    return F.when(F.col(p) + F.col(r) != 0, 2 * F.col(p) * F.col(r) / (F.col(p) + F.col(r))
                   ).otherwise(F.lit(0.0))
 
 
@@ -228,10 +228,61 @@ def bertscore(pairs: DataFrame, vectors: DataFrame,
                          F.col("_g.r").alias("bert_r")).withColumn("bert_f1", _bert_f1())
 
 
-def token_counts(pairs: DataFrame) -> DataFrame:
-    out = with_score_tokens(pairs)
-    return out.select("pair_id", "model", F.size("pred_tokens").cast("int").alias("pred_tokens"),
-                      F.size("ref_tokens").cast("int").alias("ref_tokens"))
+def encoded_bertscore(pairs: DataFrame, encodings: DataFrame, pred: str = "model_summary",
+                      ref: str = "highlights") -> DataFrame:
+    """Greedy-matching BERTScore with one stored vector per token of each text.
+
+    ``encodings`` (``text_sha1``, ``vectors``) is joined by the texts' SHA-1; null is the empty
+    text.  A text without vectors scores 0.
+    """
+    ship_package(pairs.sparkSession)
+    unit = F.transform("vectors", lambda v: F.transform(v, lambda x: x / F.greatest(
+        F.sqrt(F.aggregate(v, F.lit(0.0), lambda a, y: a + y.cast("double") * y)), F.lit(1e-300))))
+    known = encodings.select(F.col("text_sha1"), unit.alias("unit"))
+
+    def side(name: str, key: str) -> DataFrame:
+        return known.select(F.col("text_sha1").alias(key), F.col("unit").alias(name))
+
+    keyed = pairs.select("pair_id", "model", F.sha1(F.coalesce(pred, F.lit(""))).alias("_p"),
+                         F.sha1(F.coalesce(ref, F.lit(""))).alias("_r"))
+    both = keyed.join(side("_pv", "_p"), "_p", "left").join(side("_rv", "_r"), "_r", "left")
+    none = F.array().cast("array<array<double>>")
+    scored = both.select("pair_id", "model", _greedy_match(
+        F.coalesce("_pv", none), F.coalesce("_rv", none)).alias("_g"))
+    return scored.select("pair_id", "model", F.col("_g.p").alias("bert_p"),
+                         F.col("_g.r").alias("bert_r")).withColumn("bert_f1", _bert_f1())
+
+
+def synonym_table(sets: DataFrame, max_sets: int = 200_000) -> dict[str, set[str]]:
+    """Each word's synonyms.  The table is a dictionary of the language, which does not grow with
+    the texts; its size is checked before it is gathered."""
+    rows = sets.select("words").limit(max_sets + 1).collect()
+    if len(rows) > max_sets:
+        raise ValueError(f"more than {max_sets} synonym sets")
+    found: dict[str, set[str]] = {}
+    for (words,) in rows:
+        for word in words:
+            found.setdefault(word, set()).update(words)
+    return found
+
+
+ROUGE_F = ("rouge1", "rouge2", "rougeL")
+
+
+@F.pandas_udf(T.StructType([T.StructField(m, T.DoubleType()) for m in ROUGE_F]))
+def _rouge_f_udf(pred: pd.Series, ref: pd.Series) -> pd.DataFrame:
+    rows = [(kernels.rouge_n(a, b, 1)[2], kernels.rouge_n(a, b, 2)[2],
+             kernels.f_measure(kernels.lcs_length(a, b), len(a), len(b))[2])
+            for a, b in ((list(a), list(b)) for a, b in zip(pred, ref))]
+    return pd.DataFrame(rows, columns=ROUGE_F)
+
+
+def rouge_f(pairs: DataFrame) -> DataFrame:
+    """The F values of ROUGE-1, ROUGE-2 and ROUGE-L in one pass over the pairs."""
+    ship_package(pairs.sparkSession)
+    scored = with_score_tokens(pairs).select(
+        "pair_id", "model", _rouge_f_udf("pred_tokens", "ref_tokens").alias("_s"))
+    return scored.select("pair_id", "model", "_s.*")
 
 
 PAIR_TYPE = T.StructType([T.StructField(c, T.DoubleType()) for c in
@@ -317,7 +368,7 @@ def contextual_bertscore(pairs: DataFrame, encoder, pred: str = "model_summary",
                     continue
                 sim = a @ b.T
                 p, r = float(sim.max(axis=1).mean()), float(sim.max(axis=0).mean())
-                rows.append((pid, model, p, r, 2 * p * r / (p + r) if p + r > 0 else 0.0))
+                rows.append((pid, model, p, r, 2 * p * r / (p + r) if p + r != 0 else 0.0))
             yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
     ship_package(pairs.sparkSession)

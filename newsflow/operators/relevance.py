@@ -3,7 +3,8 @@
 Statistics are per publication day, so scoring one day never depends on the
 others: a backfill equals the union of daily runs.  Corpus statistics are a
 partial-then-final aggregation (map-side combine absorbs hot days); the
-per-day statistics table has one row per day and is joined back by day.
+per-day statistics table has one row per day; it is broadcast to the matched
+articles, which therefore are not shuffled by day before the top-k.
 Scores are then computed inside each matched row with built-in higher-order
 functions.
 """
@@ -14,11 +15,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsflow.operators.common import broadcast_if_bounded
+from newsflow.session import checkpoint_root
 
 K1 = 1.2
 B = 0.75
 # Rule terms are broadcast to the document-frequency join up to this many.
 MAX_BROADCAST_TERMS = 100_000
+# One row of statistics for each publication day; broadcast up to a century of them.
+MAX_BROADCAST_DAYS = 36_525
 
 
 def day_statistics(eligible: DataFrame, rules: DataFrame) -> DataFrame:
@@ -48,8 +52,10 @@ def bm25_score(words: str = "words", terms: str = "terms", dl: str = "dl") -> F.
 
 def relevance_score(matched: DataFrame, eligible: DataFrame, rules: DataFrame) -> DataFrame:
     """``matched`` (eligible rows × topics with ``terms``) plus a BM25 ``score``."""
-    stats = day_statistics(eligible, rules)
-    return (matched.join(stats, "run_date")
+    # Written out first, so that counting and broadcasting them doesn't compute them again.
+    checkpoint_root(eligible.sparkSession)
+    stats = day_statistics(eligible, rules).checkpoint()
+    return (matched.join(broadcast_if_bounded(stats, MAX_BROADCAST_DAYS), "run_date")
             .withColumn("score", bm25_score())
             .drop("N", "avgdl", "df_map"))
 

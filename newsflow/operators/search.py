@@ -120,8 +120,8 @@ def stageable_articles(responses: DataFrame, rules: DataFrame) -> tuple[DataFram
                            F.when(F.col("run_day").isNull(), F.lit("bad_run_date"))
                            .otherwise(F.lit("unknown_topic")).alias("reason")))
     good = checked.filter(F.col("run_day").isNotNull() & F.col("known_topic"))
-    flat = flatten_articles(good.drop("known_topic")).join(
-        good.select("response_id", "run_day"), "response_id")
+    flat = flatten_articles(good.drop("known_topic")).withColumn("run_day",
+                                                                 run_date_of_text("run_date"))
     a = F.col("_a")
     complete = (F.col("title").isNotNull() & field(a, "description").isNotNull()
                 & field(a, "publishedAt").isNotNull() & field(a, "content").isNotNull())
@@ -143,10 +143,12 @@ def stageable_articles(responses: DataFrame, rules: DataFrame) -> tuple[DataFram
     return candidates, bad_request.unionByName(bad_article)
 
 
-def last_write_per_key(candidates: DataFrame) -> DataFrame:
-    """Writes ordered by (requested_at, response_id, article_no); the last per key wins."""
+def last_write_per_key(candidates: DataFrame, count: str | None = None) -> DataFrame:
+    """Writes ordered by (requested_at, response_id, article_no); the last per key wins.
+    ``count`` names a column for the number of writes."""
     order = F.struct("requested_at", "response_id", "article_no")
     cols = [c for c in candidates.columns if c != "object_key"]
+    extra = [F.count(F.lit(1)).alias(count)] if count else []
     return (candidates.groupBy("object_key")
-            .agg(F.max_by(F.struct(*cols), order).alias("_w"))
-            .select("object_key", "_w.*"))
+            .agg(F.max_by(F.struct(*cols), order).alias("_w"), *extra)
+            .select("object_key", "_w.*", *([count] if count else [])))

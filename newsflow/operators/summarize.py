@@ -1,8 +1,7 @@
 """Batch summarization on executors.
 
-Rows are spread over a fixed number of partitions (which bounds how many
-model calls run at once), then each Python worker sends its Arrow batch to
-the summarizer and returns ``status``, ``summary`` and ``error`` per row.
+Rows are spread over partitions of bounded size, then each Python worker sends
+its texts to the summarizer and returns ``status``, ``summary`` and ``error`` per row.
 Results must be materialized once (``materialize``) before later use, or a
 second action would call the model again.
 """
@@ -25,26 +24,29 @@ class SummaryError(RuntimeError):
 
 
 def _outcomes(summarizer, texts: list[str]) -> list[tuple[str, str | None, str | None]]:
+    """One call for ``texts``.  A failed call marks all of them and is not repeated: the model
+    may have seen any of them."""
     try:
         replies = summarizer.summarize_batch(texts)
         if len(replies) != len(texts):
             raise ValueError("summarizer returned a different number of replies")
         return [reply_outcome(r) for r in replies]
-    except Exception:
-        out = []
-        for t in texts:  # isolate the failing text
-            try:
-                out.append(reply_outcome(summarizer.summarize_batch([t])[0]))
-            except Exception as exc:
-                out.append(("call_failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
-        return out
+    except Exception as exc:
+        return [("call_failed", None, f"{type(exc).__name__}: {exc}")] * len(texts)
+
+
+def spread(df: DataFrame, rows_per_task: int = 500) -> DataFrame:
+    """``df`` in as many partitions as its rows need, so that a task, and what a retry
+    repeats, stays small at any table size."""
+    return df.repartition(max(1, -(-df.count() // rows_per_task)))
 
 
 def summarize(df: DataFrame, text_col: str, summarizer, partitions: int | None = None,
-              on_error: str = "quarantine", batch_size: int = 32) -> DataFrame:
+              on_error: str = "quarantine", batch_size: int = 1) -> DataFrame:
     """``df`` plus ``status`` ('ok' or a failure class), ``summary`` and ``error``.
 
-    ``on_error='raise'`` fails the job on the first unusable reply instead.
+    Each text reaches the model at most once in a task.  With a ``batch_size`` over 1 a failed
+    call fails its whole batch.  ``on_error='raise'`` fails the job on the first unusable reply.
     """
     if on_error not in ("quarantine", "raise"):
         raise ValueError("on_error must be 'quarantine' or 'raise'")
@@ -71,7 +73,7 @@ def summarize(df: DataFrame, text_col: str, summarizer, partitions: int | None =
             yield out
 
     ship_package(df.sparkSession)
-    source = df.repartition(partitions) if partitions else df
+    source = df.repartition(partitions) if partitions else spread(df)
     return source.mapInPandas(run, schema)
 
 

@@ -17,10 +17,10 @@ from newsflow.operators.common import bounded_broadcast, broadcast_if_bounded
 
 # Above this many topics the rule table is joined by term instead of being
 # broadcast and evaluated per article.
-MAX_BROADCAST_TOPICS = 10_000
+MAX_BROADCAST_TOPICS = 300
 # Above this many clauses the "matches any topic" test is a term join instead
 # of one broadcast row holding every clause.
-MAX_BROADCAST_CLAUSES = 100_000
+MAX_BROADCAST_CLAUSES = 1_000
 
 
 def topic_catalog(rules: DataFrame) -> DataFrame:
@@ -55,7 +55,9 @@ def topic_day_grid(spark: SparkSession, rules: DataFrame, start: dt.date,
 
 
 def _clauses_holding(words_col: str = "words"):
-    return F.filter("clauses", lambda c: F.size(F.array_except(c, F.col(words_col))) == 0)
+    """Clauses whose terms all occur; one without terms never holds."""
+    return F.filter("clauses", lambda c: (F.size(c) > 0)
+                    & (F.size(F.array_except(c, F.col(words_col))) == 0))
 
 
 def topic_match(docs: DataFrame, rules: DataFrame, words_col: str = "words") -> DataFrame:
@@ -74,6 +76,20 @@ def topic_match(docs: DataFrame, rules: DataFrame, words_col: str = "words") ->
     return _topic_match_by_term(docs, rules, catalog, words_col)
 
 
+def clauses_held(docs: DataFrame, clauses: DataFrame, words_col: str = "words") -> DataFrame:
+    """(article_id, topic, clause_id, only) for every clause that holds; ``only`` says that no
+    other clause of its topic does."""
+    topics = clauses.groupBy("topic").agg(
+        F.collect_list(F.struct("clause_id", "terms")).alias("_clauses"))
+    held = F.filter("_clauses", lambda c: (F.size(c["terms"]) > 0) & (
+        F.size(F.array_except(c["terms"], F.col(words_col))) == 0))
+    found = docs.select("article_id", words_col).join(
+        broadcast_if_bounded(topics, MAX_BROADCAST_TOPICS), how="cross").select(
+        "article_id", "topic", held.alias("_held"))
+    return found.select("article_id", "topic", F.explode("_held.clause_id").alias("clause_id"),
+                        (F.size("_held") == 1).alias("only"))
+
+
 def _clauses_held_by_term(docs: DataFrame, rules: DataFrame, words_col: str) -> DataFrame:
     """(article_id, topic, n_clauses) for every topic with a holding clause,
     found by joining each article's distinct words to the clause terms."""

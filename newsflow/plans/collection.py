@@ -22,7 +22,7 @@ from newsflow.operators.common import broadcast_if_bounded
 from newsflow.operators.relevance import relevance_score as _relevance, top_k_per_topic_day
 from newsflow.operators.staging import (STAGED_COLUMNS, keep_last_rank_per_key, key_collisions,
                                         last_write_wins as _last_write_wins, stage_articles)
-from newsflow.operators.topics import matches_any_topic, topic_catalog, topic_match as _match
+from newsflow.operators.topics import clauses_held, matches_any_topic, topic_match as _match
 from newsflow.operators.topics import topic_day_grid as _grid
 from newsflow.session import checkpoint_root
 from newsflow.sources.tables import read_table
@@ -294,8 +294,21 @@ def backfill_frame(articles: DataFrame, rules: DataFrame, first: dt.date,
     return staged.select(*STAGED_COLUMNS).withColumn("rank", F.col("rank").cast("int"))
 
 
-def topic_names(rules: DataFrame) -> DataFrame:
-    return topic_catalog(rules).select("topic")
+def topic_clause_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each clause of the topic rules adds to matching and to the staged top ten, alone and
+    together with the topic's other clauses."""
+    articles = read_table(spark, tables_dir, "news_articles")
+    rules = read_table(spark, tables_dir, "topic_rules")
+    clauses = rules.select("clause_id", "topic", "terms").distinct()
+    held = clauses_held(eligible_articles(articles), clauses)
+    staged = (collect_news_frame(articles, rules).select("article_id", "topic")
+              .withColumn("_staged", F.lit(True)))
+    counts = (held.join(staged, ["article_id", "topic"], "left").groupBy("clause_id")
+              .agg(F.count_distinct("article_id").alias("n_matched"),
+                   F.count_distinct(F.when(F.col("only"), F.col("article_id"))).alias("n_only"),
+                   F.count_if("_staged").alias("n_staged"),
+                   F.count_if(F.col("_staged") & F.col("only")).alias("n_staged_only")))
+    return clauses.select("clause_id", "topic").join(counts, "clause_id", "left").fillna(0)
 
 
 # ---------------------------------------------------------------- DuckDB statements
@@ -566,15 +579,13 @@ def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: st
     """
     import datetime as _dt
 
-    from newsflow.streaming.upsert import overwrite_partitions, tombstones
+    from newsflow.streaming.upsert import (overwrite_partitions, read_table_or_empty,
+                                           tombstones)
 
     first, last = parse_date_range(start, end)
     spark = articles.sparkSession
     progress = f"{out_path}/_progress"
-    try:
-        done = {r.run_date for r in spark.read.parquet(progress).select("run_date").collect()}
-    except Exception:
-        done = set()
+    done = {r.run_date for r in read_table_or_empty(spark, progress, "run_date date").collect()}
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     todo = [d for d in days if d not in done]
     groups = [todo[i:i + days_per_run] for i in range(0, len(todo), days_per_run)]

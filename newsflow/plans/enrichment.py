@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsflow.functions.summarizers import LeadSummarizer
 from newsflow.functions.keys import summarized_keys
@@ -19,11 +20,12 @@ from newsflow.operators import chunks as K
 from newsflow.operators import objects as O
 from newsflow.operators.common import evaluate_once
 from newsflow.operators.replies import summary_parents
-from newsflow.operators.summarize import materialize, summarize
+from newsflow.operators.summarize import materialize, spread, summarize
 from newsflow.plans.collection import collect_news_frame
 from newsflow.session import ship_package, work_path
 from newsflow.sources.export import json_value_text, staged_json_body, write_files
 from newsflow.sources.tables import read_table
+from newsflow.streaming.upsert import overwrite_partitions, read_table_or_empty, tombstones
 
 SCAN_PREFIX = "2026-04"
 SUMMARIZED_COLUMNS = ["source_key", "chunk_no", "n_chunks", "token_start", "n_tokens",
@@ -79,23 +81,27 @@ def enrichment_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFr
     return O.quarantine_report(cur, O.classify_zones(cur))
 
 
+def _metadata_body() -> F.Column:
+    return F.concat(F.lit('{\n  "publishedAt": '), json_value_text(F.col("published_at")),
+                    F.lit(',\n  "topic": '), json_value_text(F.col("topic")), F.lit("\n}"))
+
+
 def sidecar_files(zone: DataFrame) -> DataFrame:
     """Two files per original-zone row, and the winner where file keys collide.
 
-    Returns (file_key, kind, source_key, body, collided): where two rows give
-    the same key the greater ``source_key`` wins and ``collided`` is set.
+    Returns (file_key, kind, source_key, body, losers): where rows give the same
+    key the greatest ``source_key`` wins and ``losers`` names the others.
     """
-    meta_body = F.concat(F.lit('{\n  "publishedAt": '), json_value_text(F.col("published_at")),
-                         F.lit(',\n  "topic": '), json_value_text(F.col("topic")), F.lit("\n}"))
     files = zone.select(F.explode(F.array(
         F.struct(F.col("text_key").alias("file_key"), F.lit("text").alias("kind"),
                  F.col("source_key"), F.col("text").alias("body")),
         F.struct(F.col("metadata_key").alias("file_key"), F.lit("metadata").alias("kind"),
-                 F.col("source_key"), meta_body.alias("body")))).alias("f")).select("f.*")
+                 F.col("source_key"), _metadata_body().alias("body")))).alias("f")).select("f.*")
     return (files.groupBy("file_key")
             .agg(F.max_by(F.struct("kind", "source_key", "body"), F.col("source_key"))
-                 .alias("_w"), F.count(F.lit(1)).alias("_n"))
-            .select("file_key", "_w.*", (F.col("_n") > 1).alias("collided")))
+                 .alias("_w"), F.collect_set("source_key").alias("_all"))
+            .select("file_key", "_w.*",
+                    F.array_remove("_all", F.col("_w.source_key")).alias("losers")))
 
 
 def text_sidecar_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def bpe_token_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select(F.lit("news_articles").alias("source"),
                     F.col("article_id").cast("string").alias("doc_id"),
                     F.col("content").alias("text")))
-    both = staged.unionByName(news).repartition(spark.sparkContext.defaultParallelism)
+    both = spread(staged.unionByName(news))
     return K.bpe_token_chunks(both, "text", tok, ["source", "doc_id"])
 
 
@@ -209,8 +215,7 @@ def enrich_summarized_zone(spark: SparkSession, tables_dir: str, summarizer=None
     summarizer = summarizer or LeadSummarizer()
     windows = summary_chunks(_current(spark, tables_dir))
     out = work_path(spark, "summarized_zone")
-    done = materialize(summarize_windows(windows, summarizer,
-                                         spark.sparkContext.defaultParallelism), out)
+    done = materialize(summarize_windows(windows, summarizer), out)
     return done.filter(F.col("status") == "ok").select(*SUMMARIZED_COLUMNS)
 
 
@@ -253,39 +258,121 @@ def run_original_zone(puts: DataFrame, out_root: str, prefix: str = "") -> dict[
     quarantine = classified.filter(F.col("status") != "ok").select("object_key", "status")
     quarantine.write.mode("overwrite").parquet(f"{out_root}/quarantine")
     files = sidecar_files(zone)
-    collided = files.filter("collided").select("file_key", F.lit("collision").alias("status"))
+    collided = files.select("file_key", F.lit("collision").alias("status"),
+                            F.explode(F.transform("losers", lambda k: F.concat(F.lit("lost by "), k)))
+                        .alias("error"))
     report = write_files(files, f"{out_root}/files").unionByName(
-        collided.select("file_key", "status", F.lit(None).cast("string").alias("error"),
+        collided.select("file_key", "status", "error",
                         F.lit(0).cast("bigint").alias("n_bytes")))
     report.write.mode("overwrite").parquet(f"{out_root}/write_report")
     return {"zone": zone, "quarantine": spark.read.parquet(f"{out_root}/quarantine"),
             "report": spark.read.parquet(f"{out_root}/write_report")}
 
 
-def run_summarized_zone(puts: DataFrame, summarizer, table_path: str,
-                        partitions: int | None = None) -> DataFrame:
-    """The summarization job over a table of puts: windows, one model call per
-    window, results written once to ``table_path`` (partitioned by day).
+def summary_files(zone: DataFrame) -> DataFrame:
+    """A summary object and a metadata sidecar per summarized chunk.
 
-    Every source key present in the new results replaces all its earlier
-    chunk rows in the table, so a shortened article leaves no stale chunk.
+    Returns (file_key, kind, source_key, chunk_no, body, losers): where source keys share a
+    file key the greatest wins and ``losers`` names the others.
+    """
+    files = zone.select(F.explode(F.array(
+        F.struct(F.col("txt_key").alias("file_key"), F.lit("summary").alias("kind"),
+                 "source_key", "chunk_no", F.col("summary").alias("body")),
+        F.struct(F.col("metadata_key").alias("file_key"), F.lit("metadata").alias("kind"),
+                 "source_key", "chunk_no", _metadata_body().alias("body")))).alias("f")).select("f.*")
+    return (files.groupBy("file_key")
+            .agg(F.max_by(F.struct("kind", "source_key", "chunk_no", "body"), F.col("source_key"))
+                 .alias("_w"), F.collect_set("source_key").alias("_all"))
+            .select("file_key", "_w.*",
+                    F.array_remove("_all", F.col("_w.source_key")).alias("losers")))
+
+
+def write_summary_files(zone: DataFrame, root: str) -> DataFrame:
+    """Write :func:`summary_files` under ``root/files``; the report in ``root/write_report`` has a
+    row for each file and for each source key that lost a shared file key."""
+    spark = zone.sparkSession
+    files = materialize(summary_files(zone), f"{root}/file_table")
+    lost = files.select("file_key", F.lit("collision").alias("status"),
+                        F.explode(F.transform("losers", lambda k: F.concat(F.lit("lost by "), k)))
+                        .alias("error"),
+                        F.lit(0).cast("bigint").alias("n_bytes"))
+    report = write_files(files, f"{root}/files").unionByName(lost)
+    report.write.mode("overwrite").parquet(f"{root}/write_report")
+    return spark.read.parquet(f"{root}/file_table")
+
+
+SUMMARY_TABLE_SCHEMA = (
+    "source_key string, chunk_no int, n_chunks int, token_start int, n_tokens int, "
+    "chunk_text string, txt_key string, metadata_key string, published_at string, topic string, "
+    "status string, summary string, error string, model string, day string")
+
+
+def run_summarized_zone(puts: DataFrame, summarizer, out_root: str,
+                        partitions: int | None = None) -> dict[str, DataFrame]:
+    """The summarization job over a table of puts: one model call per window of each object.
+
+    Writes ``summaries`` (by the key's first segment), a summary object and a sidecar per
+    chunk, ``quarantine`` (unusable objects and failed calls, with a reason) and a write
+    report.  The chunks of every key in ``puts`` replace its earlier ones, so a shortened
+    article leaves no stale chunk and an object whose newest put is unusable none at all.
+    Only partitions that hold such keys are rewritten.
     """
     spark = puts.sparkSession
-    windows = summary_chunks(O.current_objects(puts))
-    fresh = summarize_windows(windows, summarizer, partitions).withColumn(
-        "model", F.lit(summarizer.name))
-    staging = work_path(spark, "summarized_run")
-    fresh = materialize(fresh, staging)
-    from newsflow.operators.staging import replace_by_key
-    try:
-        existing = spark.read.parquet(table_path)
-    except Exception:
-        existing = None
-    merged = fresh if existing is None else replace_by_key(existing, fresh, "source_key")
-    merged_path = work_path(spark, "summarized_merge")
-    merged.write.mode("overwrite").parquet(merged_path)
-    spark.read.parquet(merged_path).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    current = O.current_objects(puts)
+    classified = O.classify(current, "summarized").select("object_key", "status").checkpoint()
+    day = F.substring_index("source_key", "/", 1)
+    fresh = materialize(summarize_windows(summary_chunks(current), summarizer, partitions)
+                        .withColumn("model", F.lit(summarizer.name)).withColumn("day", day),
+                        work_path(spark, "summarized_run"))
+    failed = fresh.filter("status <> 'ok'").select(
+        F.col("source_key").alias("object_key"), "chunk_no", "status", "error")
+    bad = classified.filter("status <> 'ok'").select(
+        "object_key", F.lit(None).cast("int").alias("chunk_no"), "status",
+        F.lit(None).cast("string").alias("error"))
+    materialize(bad.unionByName(failed), f"{out_root}/quarantine")
+
+    table = f"{out_root}/summaries"
+    keys = classified.select(F.col("object_key").alias("source_key"))
+    touched = keys.select(day.alias("day")).distinct()
+    schema = T._parse_datatype_string(SUMMARY_TABLE_SCHEMA)
+    kept = (read_table_or_empty(spark, table, schema).filter("source_key is not null")
+            .join(touched, "day", "left_semi").join(keys, "source_key", "left_anti"))
+    merged = kept.unionByName(fresh).select(*schema.names)
+    empty = touched.join(merged.select("day").distinct(), "day", "left_anti")
+    overwrite_partitions(merged.unionByName(tombstones(spark, schema, empty)), table, ["day"],
+                         "summarized_merge")
+    write_summary_files(fresh.filter("status = 'ok'"), out_root)
+    return {"summaries": read_table_or_empty(spark, table, schema).filter("source_key is not null"),
+            "quarantine": spark.read.parquet(f"{out_root}/quarantine"),
+            "report": spark.read.parquet(f"{out_root}/write_report")}
+
+
+def collect_and_summarize(spark: SparkSession, tables_dir: str, summarizer=None) -> DataFrame:
+    """The whole daily run: stage each day's ten most relevant articles per topic as JSON objects,
+    then summarize them window by window.  Summary objects, sidecars and a quarantine of articles
+    without content and failed calls are written too; the result is read from files."""
+    root = work_path(spark, "daily_run")
+    staged = materialize(collect_news_frame(read_table(spark, tables_dir, "news_articles"),
+                                            read_table(spark, tables_dir, "topic_rules")),
+                         f"{root}/staged")
+    materialize(run_export_staged_json(staged, f"{root}/objects"), f"{root}/object_report")
+    open_keys = staged.filter(~F.col("object_key").contains("/summarized/")).select(
+        F.col("object_key").alias("source_key"), "run_date", "topic", "rank", "published_at", "content")
+    usable = F.coalesce(F.col("content") != "", F.lit(False))
+    windows = K.token_chunks(open_keys.filter(usable), "content").drop("content")
+    txt, meta = summarized_keys("source_key", "chunk_no", "n_chunks")
+    done = materialize(summarize_windows(
+        windows.withColumn("txt_key", txt).withColumn("metadata_key", meta),
+        summarizer or LeadSummarizer()), f"{root}/chunks")
+    empty = open_keys.filter(~usable).select(
+        "source_key", F.lit(None).cast("int").alias("chunk_no"), F.lit("missing_content").alias("status"))
+    materialize(empty.unionByName(done.filter("status <> 'ok'").select("source_key", "chunk_no", "status")),
+                f"{root}/quarantine")
+    good = done.filter("status = 'ok'")
+    write_summary_files(good, f"{root}/summaries")
+    return good.select("source_key", "run_date", "topic", F.col("rank").cast("int").alias("rank"),
+                       "published_at", "chunk_no", "n_chunks", "chunk_text", "txt_key", "metadata_key",
+                       "summary")
 
 
 # ---------------------------------------------------------------- DuckDB statements

@@ -76,8 +76,7 @@ def batch_summarize(spark: SparkSession, tables_dir: str, summarizer=None) -> Da
     summarizer = summarizer or LeadSummarizer()
     corpus = V.distinct_corpus(read_table(spark, tables_dir, "eval_corpus"),
                                ("pair_id", "article"))
-    out = summarize(corpus, "article", summarizer,
-                    partitions=spark.sparkContext.defaultParallelism)
+    out = summarize(corpus, "article", summarizer)
     done = materialize(summary_status(out), work_path(spark, "batch_summaries"))
     return done.select("pair_id", "status", "summary", "error")
 
@@ -106,7 +105,7 @@ def run_summarize_eval_corpus(corpus: DataFrame, summarizer, results_root: str,
     gated = V.with_gate(V.distinct_corpus(corpus), max_tokens)
     passing = gated.filter(~F.col("gated_out")).select("pair_id", "article", "highlights")
     out = summarize(passing, "article", summarizer, on_error="raise",
-                    partitions=partitions or spark.sparkContext.defaultParallelism)
+                    partitions=partitions)
     results = out.select("pair_id", F.lit(summarizer.name).alias("model"), "article",
                          "highlights", F.col("summary").alias("model_summary"))
     target = f"{results_root}/model={summarizer.name}"
@@ -143,12 +142,9 @@ def meteor_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meteor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """METEOR with exact, then Porter-stem matches per pair and model.
-
-    A synonym stage runs when a synonym table is supplied to
-    ``operators.metrics.meteor``; the tables here carry none.
-    """
-    return M.meteor(_pairs(spark, tables_dir), stems=True)
+    """METEOR with exact, then Porter-stem, then synonym matches per pair and model."""
+    synonyms = M.synonym_table(read_table(spark, tables_dir, "synonym_sets"))
+    return M.meteor(_pairs(spark, tables_dir), stems=True, synonyms=synonyms)
 
 
 def bertscore(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,6 +152,41 @@ def bertscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.bertscore(_pairs(spark, tables_dir), _vectors(spark, tables_dir))
 
 
+def bertscore_contextual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """BERTScore per pair and model with stored vectors of a contextual encoder."""
+    return M.encoded_bertscore(_pairs(spark, tables_dir),
+                               read_table(spark, tables_dir, "text_encodings"))
+
+
+def lead_baseline_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each summarizer against the first three sentences of the article, by ROUGE F on the pairs
+    that fit the context window."""
+    corpus = V.distinct_corpus(read_table(spark, tables_dir, "eval_corpus"))
+    fitting = V.with_gate(corpus, V.MAX_TOKENS).filter(~F.col("gated_out"))
+    lead = F.regexp_extract("article", r"(?sU)^(?:.*?[.!?](?=\s|\z)){3}", 0)
+    leads = fitting.select("pair_id", "highlights", F.when(lead != "", lead).otherwise(
+        F.coalesce("article", F.lit(""))).alias("model_summary"), F.lit("").alias("model"))
+    summaries = read_table(spark, tables_dir, "eval_summaries")
+    pairs = V.latest_summaries(summaries).select("pair_id", "model", "model_summary").join(
+        fitting.select("pair_id", "highlights"), "pair_id")
+    scored = M.rouge_f(pairs.unionByName(leads))
+    own = scored.filter("model <> ''")
+    base = scored.filter("model = ''").select("pair_id", *[F.col(m).alias(f"lead_{m}") for m in M.ROUGE_F])
+    each = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("own"),
+                                        F.col(f"lead_{m}").alias("lead")) for m in M.ROUGE_F])).alias("s")
+    won = F.round("own", 6) - F.round("lead", 6)
+    totals = (own.join(base, "pair_id").select("model", each).select("model", "s.*")
+              .groupBy("model", "metric")
+              .agg(F.count(F.lit(1)).alias("n_pairs"), F.avg("own").alias("mean_model"),
+                   F.avg("lead").alias("mean_lead"), F.count_if(won > 0).alias("model_wins"),
+                   F.count_if(won < 0).alias("lead_wins"), F.count_if(won == 0).alias("ties")))
+    rows = summaries.select("model").distinct().select(
+        "model", F.explode(F.array(*[F.lit(m) for m in M.ROUGE_F])).alias("metric"))
+    counts = ["n_pairs", "model_wins", "lead_wins", "ties"]
+    return (rows.join(totals, ["model", "metric"], "left").fillna(0, counts)
+            .select("model", "metric", "n_pairs", "mean_model", "mean_lead", *counts[1:]))
+
+
 def pair_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair-level score in one row per pair and model."""
     return M.pair_scores(_pairs(spark, tables_dir), _vectors(spark, tables_dir))
@@ -169,10 +200,8 @@ def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rouge_bootstrap(spark: SparkSession, tables_dir: str, resamples: int = 1000,
                     seed: int = 42) -> DataFrame:
     """Mean ROUGE F per model with a seeded 95% bootstrap interval."""
-    pairs = _pairs(spark, tables_dir)
-    scores = M.rouge_n(pairs).join(M.rouge_l(pairs), ["pair_id", "model"])
-    metrics = {"rouge1": "rouge1_f", "rouge2": "rouge2_f", "rougeL": "rougeL_f"}
-    return S.bootstrap(scores, metrics, resamples, seed)
+    scores = M.rouge_f(_pairs(spark, tables_dir))
+    return S.bootstrap(scores, {m: m for m in M.ROUGE_F}, resamples, seed)
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,7 +404,7 @@ s AS (
   SELECT t.pair_id, t.model, coalesce(pr.bp, 0.0) AS bert_p, coalesce(pr.br, 0.0) AS bert_r
   FROM toks t LEFT JOIN pr USING (pair_id, model))
 SELECT pair_id, model, bert_p, bert_r,
-       CASE WHEN bert_p + bert_r > 0 THEN 2 * bert_p * bert_r / (bert_p + bert_r) ELSE 0.0 END
+       CASE WHEN bert_p + bert_r <> 0 THEN 2 * bert_p * bert_r / (bert_p + bert_r) ELSE 0.0 END
          AS bert_f1
 FROM s
 """

@@ -7,8 +7,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.jsonx import with_json, with_string_fields
+from newsflow.operators import chunks as K
 from newsflow.operators import objects as O
 from newsflow.operators import replies as R
+from newsflow.operators.summarize import materialize
+from newsflow.plans.enrichment import write_summary_files
+from newsflow.session import work_path
 from newsflow.sources.tables import read_table
 
 DEFAULT_MODEL = "summ_small_v1"
@@ -58,6 +63,76 @@ def summary_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.coverage(_parents(spark, tables_dir), R.latest_replies(replies), replies)
 
 
+def export_summarized_zone(spark: SparkSession, tables_dir: str,
+                           model: str = DEFAULT_MODEL) -> DataFrame:
+    """The summarized zone of one model written as files, with a report of the writes and a
+    quarantine of unusable replies; returns the files."""
+    root = work_path(spark, "summarized_export")
+    materialize(summarized_zone_quarantine(spark, tables_dir).filter(F.col("model") == model),
+                f"{root}/quarantine")
+    zone = summarized_zone(spark, tables_dir).filter(F.col("model") == model)
+    return write_summary_files(zone, root).drop("losers")
+
+
+def daily_topic_digest(spark: SparkSession, tables_dir: str,
+                       model: str = DEFAULT_MODEL) -> DataFrame:
+    """Per staging day and topic, the titles and full summaries of all articles that the model
+    has summarized completely, as one text."""
+    current = O.current_objects(read_table(spark, tables_dir, "staged_objects"))
+    parents = R.summary_parents(current).select("source_key", "n_chunks", "day", "key_topic")
+    titles = with_string_fields(with_json(
+        current.filter(F.is_valid_utf8("body"))
+        .select(F.col("object_key").alias("source_key"), F.col("body").cast("string").alias("_text")),
+        "_text", "_v"), "_v", {"title": "title"}).select("source_key", "title")
+    latest = R.latest_replies(read_table(spark, tables_dir, "endpoint_replies"))
+    chunks = (latest.filter(F.col("usable") & (F.col("model") == model))
+              .join(parents.select("source_key", "n_chunks"), "source_key")
+              .filter(F.col("chunk_no").between(1, F.col("n_chunks")))
+              .groupBy("source_key").agg(F.array_sort(F.collect_list(F.struct("chunk_no", "summary")))
+                                         .alias("_chunks")))
+    text = F.concat(F.coalesce("title", F.lit("")), F.lit("\n"),
+                    F.array_join(F.col("_chunks.summary"), " "))
+    entry = F.when(F.size("_chunks") == F.col("n_chunks"), F.struct("source_key", text.alias("text")))
+    articles = (parents.join(chunks, "source_key", "left").join(titles, "source_key", "left")
+                .select("day", F.col("key_topic").alias("topic"), entry.alias("_entry")))
+    return (articles.groupBy("day", "topic")
+            .agg(F.count(F.lit(1)).alias("n_articles"), F.count("_entry").alias("n_complete"),
+                 F.array_sort(F.collect_list("_entry")).alias("_entries"))
+            .select("day", "topic", "n_articles", "n_complete",
+                    F.when(F.col("n_complete") > 0, F.array_join(F.col("_entries.text"), "\n\n"))
+                    .alias("digest")))
+
+
+def summary_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each usable summary still describes its article, or the article was staged again
+    with other text after the model replied."""
+    puts = read_table(spark, tables_dir, "staged_objects").select("object_key", "last_modified", "body").distinct()
+    latest = (R.latest_replies(read_table(spark, tables_dir, "endpoint_replies")).filter("usable")
+              .select("source_key", "chunk_no", "model", "requested_at"))
+    times = puts.select(F.col("object_key").alias("source_key"), "last_modified")
+    before = F.when(F.col("last_modified") <= F.col("requested_at"), F.col("last_modified"))
+    based = (latest.join(times, "source_key", "left").groupBy(*latest.columns)
+             .agg(F.max(before).alias("basis_put"), F.max("last_modified").alias("current_put")))
+    # Each put is cut into windows by itself, so puts of one key are told apart by their time.
+    parsed = O.with_body_fields(puts.filter(O.taken_by("summarized"))).filter(
+        O.status_in("summarized") == "ok")
+    chunks = K.token_chunks(parsed.select(F.col("object_key").alias("source_key"), "last_modified",
+                                          "content"), "content").select(
+        "source_key", "last_modified", "chunk_no", F.sha2("chunk_text", 256).alias("text"))
+
+    def of(put: str) -> DataFrame:
+        return chunks.select("source_key", "chunk_no", F.col("last_modified").alias(put),
+                             F.col("text").alias(f"_{put}"))
+
+    joined = (based.join(of("current_put"), ["source_key", "chunk_no", "current_put"], "left")
+              .join(of("basis_put"), ["source_key", "chunk_no", "basis_put"], "left"))
+    status = (F.when(F.col("_current_put").isNull(), "gone")
+              .when(~F.col("_basis_put").eqNullSafe(F.col("_current_put")), "outdated")
+              .otherwise("current"))
+    return joined.select("source_key", "chunk_no", "model", "requested_at", "basis_put",
+                         "current_put", status.alias("status"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _REPLY_STATUS_SQL = r"""

@@ -4,8 +4,12 @@ usable reply per request and the staging job that turns replies into objects."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsflow.operators import search as S
+from newsflow.operators.summarize import materialize
+from newsflow.session import ship_package, work_path
+from newsflow.sources.export import staged_json_body, write_files
 from newsflow.sources.tables import read_table
 
 FLAT_COLUMNS = ["response_id", "article_no", "run_date", "topic", "title", "description",
@@ -52,6 +56,30 @@ def stage_search_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected.select("response_id", "article_no", "reason")
 
 
+def run_export_search_results(responses: DataFrame, rules: DataFrame, root: str) -> DataFrame:
+    """The staging job: write each accepted article as a JSON object at its key under
+    ``root/files``, the last write of a key surviving.  ``root/quarantine`` holds rejected
+    requests and articles with a reason, ``root/write_report`` the outcome of every write.
+    Returns the objects as they stand, unsafe keys included.
+    """
+    ship_package(responses.sparkSession)
+    candidates, rejected = S.stageable_articles(responses, rules)
+    materialize(rejected, f"{root}/quarantine")
+    last = S.last_write_per_key(candidates, count="n_writes")
+    objects = materialize(last.select("object_key", staged_json_body(
+        F.col("title"), F.col("description"), F.col("published_at"), F.col("topic"),
+        F.col("content")).alias("body"), "response_id", "article_no", "n_writes"), f"{root}/objects")
+    materialize(write_files(objects, f"{root}/files", "object_key"), f"{root}/write_report")
+    return objects
+
+
+def export_search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed search results written as staged JSON objects, one per key."""
+    return run_export_search_results(read_table(spark, tables_dir, "search_responses"),
+                                     read_table(spark, tables_dir, "topic_rules"),
+                                     work_path(spark, "search_export"))
+
+
 # ---------------------------------------------------------------- DuckDB statements
 
 _USABLE_SQL = r"""

@@ -3,8 +3,8 @@
 Spark's writers choose their own file names, so exact keys are written by a
 ``mapInPandas`` task per partition through ``pyarrow.fs`` (local disk, HDFS,
 S3, ... by URI).  Each row reports ``written``, ``unsafe_key`` (the key would
-leave the root), ``name_too_long`` (a segment longer than a file name may be)
-or ``failed`` with the error; one failure never stops the rest.  Rewriting a file with the same bytes is harmless, so a retried task is
+leave the root) or ``failed`` with the file system's error; one failure never stops
+the rest.  Rewriting a file with the same bytes is harmless, so a retried task is
 idempotent.
 """
 
@@ -21,8 +21,6 @@ from pyspark.sql import types as T
 from newsflow.functions.keys import has_unsafe_segment
 from newsflow.session import ship_package
 
-# Longest file or folder name most file systems accept, in bytes.
-MAX_NAME_BYTES = 255
 RESULT_SCHEMA = T.StructType([
     T.StructField("file_key", T.StringType()),
     T.StructField("status", T.StringType()),
@@ -58,9 +56,6 @@ def write_files(df: DataFrame, root: str, key_col: str = "file_key",
                 if unsafe or key is None:
                     out.append((key, "unsafe_key", "key leaves the export root", 0))
                     continue
-                if max(len(part.encode("utf-8")) for part in key.split("/")) > MAX_NAME_BYTES:
-                    out.append((key, "name_too_long", "a key segment exceeds a file name", 0))
-                    continue
                 data = body.encode("utf-8") if isinstance(body, str) else bytes(body or b"")
                 path = f"{base}/{key}"
                 try:
@@ -72,7 +67,7 @@ def write_files(df: DataFrame, root: str, key_col: str = "file_key",
                         f.write(data)
                     out.append((key, "written", None, len(data)))
                 except Exception as exc:
-                    out.append((key, "failed", f"{type(exc).__name__}: {exc}"[:2000], 0))
+                    out.append((key, "failed", f"{type(exc).__name__}: {exc}", 0))
             yield pd.DataFrame(out, columns=["file_key", "status", "error", "n_bytes"])
 
     ship_package(df.sparkSession)

@@ -26,6 +26,8 @@ SCHEMAS = {
     "eval_corpus": "pair_id string, article string, highlights string",
     "eval_summaries": "pair_id string, model string, model_summary string, "
                       "generated_at timestamp, latency_ms int",
+    "synonym_sets": "set_id bigint, words array<string>",
+    "text_encodings": "text_sha1 string, tokens array<string>, vectors array<array<float>>",
     "agent_events": "event_id bigint, received_at timestamp, session_id string, "
                     "message_version string, agent string, action_group string, "
                     "function string, parameters array<struct<name string, value string>>",
@@ -42,16 +44,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
-
-
-class Tables:
-    """Lazy accessors for the tables of one folder."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.dir, name)

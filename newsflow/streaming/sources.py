@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from newsflow.sources.tables import SCHEMAS
+from newsflow.streaming.upsert import read_table_or_empty
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
@@ -46,12 +47,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
 
 def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
     """All batches written under ``root``, without the batch id column."""
-    reader = spark.read
-    if schema:
-        reader = reader.schema(schema + ", batch_id bigint")
-    try:
-        return reader.parquet(root).drop("batch_id")
-    except Exception:
-        if schema:
-            return spark.createDataFrame([], schema)
-        raise
+    if schema is None:
+        return spark.read.parquet(root).drop("batch_id")
+    return read_table_or_empty(spark, root, schema + ", batch_id bigint").drop("batch_id")

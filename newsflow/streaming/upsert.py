@@ -11,6 +11,7 @@ idempotent, and no file outside the written partitions is ever removed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,10 +25,15 @@ def bucket_of(key: str | F.Column, n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(col), F.lit(n_buckets)).cast("int")
 
 
-def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_table_or_empty(spark: SparkSession, path: str,
+                        schema: T.StructType | str) -> DataFrame:
+    """The table at ``path``, empty if there is none.  Any other failure to read it is raised:
+    taking it for an empty table would let a job overwrite what is there."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

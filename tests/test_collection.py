@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from newsflow.functions.dates import parse_date_range, parse_run_date
@@ -138,3 +140,18 @@ def test_any_topic_flag_by_term_join_equals_broadcast_flag(spark, sf_small):
     broadcast, joined = flags(10_000), flags(0)
     assert broadcast == joined
     assert any(m for _, m in joined) and not all(m for _, m in joined)
+
+
+def test_bm25_by_hand(spark):
+    """Two made-up articles of one day: a term in one of them, once in three words."""
+    import math
+
+    from newsflow.operators.relevance import relevance_score
+    day = dt.date(2026, 3, 2)
+    docs = spark.createDataFrame([(1, day, ["rate", "cut", "now"], 3), (2, day, ["snow"], 1)],
+                                 "article_id bigint, run_date date, words array<string>, dl int")
+    rules = spark.createDataFrame([("t", ["rate"])], "topic string, terms array<string>")
+    matched = docs.filter("article_id = 1").crossJoin(rules)
+    score = relevance_score(matched, docs, rules).first().score
+    idf = math.log(1 + (2 - 1 + 0.5) / (1 + 0.5))
+    assert abs(score - idf * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 3 / 2))) < 1e-12

@@ -3,9 +3,12 @@ the summarized zone, batch summarization and the results CSV round trip."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
+import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from newsflow.functions.summarizers import ConstantSummarizer, EndpointSummarizer, LeadSummarizer
@@ -14,6 +17,7 @@ from newsflow.plans import collection, enrichment
 from newsflow.sources.csv_results import read_results_csv, write_results_csv
 from newsflow.sources.export import write_files
 from newsflow.sources.tables import read_table
+from newsflow.streaming.upsert import read_table_or_empty
 
 
 def test_staged_json_export_round_trips(spark, sf_small, scratch):
@@ -21,8 +25,11 @@ def test_staged_json_export_round_trips(spark, sf_small, scratch):
     report = enrichment.run_export_staged_json(staged, scratch).collect()
     rows = {r.object_key: r for r in staged.collect()}
     written = [r for r in report if r.status == "written"]
-    assert len(written) == sum(1 for k in rows if ".." not in k.split("/")
-                               and max(len(p.encode()) for p in k.split("/")) <= 255)
+    # Every other key is attempted; what fails is the local file system's limit on names.
+    assert {r.file_key for r in report} == set(rows)
+    for r in report:
+        if r.status != "written":
+            assert ".." in r.file_key.split("/") or "too long" in r.error
     for r in written:
         with open(os.path.join(scratch, r.file_key), "rb") as f:
             raw = f.read()
@@ -53,7 +60,7 @@ def test_original_zone_job_writes_text_and_sidecars(spark, sf_small, scratch):
     zone = {r.source_key: r for r in out["zone"].collect()}
     report = out["report"].collect()
     assert zone and {r.status for r in report} <= {"written", "collision", "unsafe_key",
-                                                   "name_too_long", "failed"}
+                                                   "failed"}
     assert sum(r.status == "written" for r in report) > len(report) / 2
     some = next(iter(zone.values()))
     if ".." not in some.metadata_key.split("/"):
@@ -66,14 +73,63 @@ def test_original_zone_job_writes_text_and_sidecars(spark, sf_small, scratch):
 
 def test_summarized_zone_job_replaces_earlier_chunks(spark, sf_small, scratch):
     puts = read_table(spark, sf_small, "staged_objects")
-    table = os.path.join(scratch, "summaries")
-    first = enrichment.run_summarized_zone(puts, ConstantSummarizer("old"), table)
+    first = enrichment.run_summarized_zone(puts, ConstantSummarizer("old"), scratch)["summaries"]
     n = first.filter("status = 'ok'").count()
-    again = enrichment.run_summarized_zone(puts, LeadSummarizer(5), table)
+    again = enrichment.run_summarized_zone(puts, LeadSummarizer(5), scratch)["summaries"]
     assert again.filter("status = 'ok'").count() == n
     assert again.filter(F.col("summary") == "old").count() == 0
 
 
+def test_summarized_zone_job_clears_bad_puts_and_writes_files(spark, scratch):
+    # Made-up puts; the second run stages one key again with a body that is not JSON.
+    def put(key, body, hour):
+        return (key, body.encode(), dt.datetime(2026, 3, 2, hour), len(body), "")
+
+    def run(puts):
+        return enrichment.run_summarized_zone(spark.createDataFrame(
+            puts, "object_key string, body binary, last_modified timestamp, size bigint, etag string"),
+            LeadSummarizer(2), scratch)
+
+    good = '{"content": "one two three", "publishedAt": "p", "topic": "t"}'
+    run([put("2026-03-02/t/a.json", good, 1), put("2026-03-02/t/b.json", good, 1),
+         put("2026-03-03/t/c.json", good, 1)])
+    out = run([put("2026-03-02/t/a.json", "no JSON", 2), put("2026-03-03/t/c.json", good, 1)])
+    assert {r.source_key for r in out["summaries"].collect()} == {"2026-03-02/t/b.json", "2026-03-03/t/c.json"}
+    assert [(r.object_key, r.status) for r in out["quarantine"].collect()] == [("2026-03-02/t/a.json", "invalid_json")]
+    with open(os.path.join(scratch, "files", "2026-03-03/summarized/t/c.txt"), encoding="utf-8") as f:
+        assert f.read() == "one two"
+    with open(os.path.join(scratch, "files", "2026-03-03/summarized/t/c_metadata.json"), encoding="utf-8") as f:
+        assert json.loads(f.read()) == {"publishedAt": "p", "topic": "t"}
+
+
+def test_each_text_reaches_the_model_once(spark, scratch):
+    # A made-up model that records its calls as files and fails for one text.
+    class Recorder:
+        name = "recorder"
+
+        def summarize_batch(self, texts):
+            for text in texts:
+                with open(os.path.join(scratch, f"{text}-{uuid.uuid4().hex}"), "w"):
+                    pass
+            if "bad" in texts:
+                raise RuntimeError("x" * 5000)
+            return [{"summary_text": t} for t in texts]
+
+    df = spark.createDataFrame([(t,) for t in ("a", "b", "bad", "c")], "text string").coalesce(1)
+    got = {r.text: (r.status, r.error) for r in summarize(df, "text", Recorder()).collect()}
+    assert sorted(name.split("-")[0] for name in os.listdir(scratch)) == ["a", "b", "bad", "c"]
+    assert [got[t][0] for t in ("a", "b", "c")] == ["ok"] * 3
+    assert got["bad"] == ("call_failed", "RuntimeError: " + "x" * 5000)
+
+
+def test_only_a_missing_table_counts_as_empty(spark, scratch):
+    assert read_table_or_empty(spark, os.path.join(scratch, "none"), "a int").count() == 0
+    with open(os.path.join(scratch, "broken.parquet"), "w") as f:
+        f.write("not a Parquet file")
+    with pytest.raises(Exception):
+        read_table_or_empty(spark, scratch, "a int").collect()
+
+
 def test_summarize_isolates_failures(spark):
     # A made-up transport: fails for texts containing "boom", else echoes.
     def transport(payload: bytes):

@@ -44,3 +44,16 @@ def test_metric_pairs_read_only_needed_columns(spark, sf_small):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<pair_id:string,highlights:string>" in text
     assert "article" not in text.split("eval_corpus")[1].split("ReadSchema")[1].split("\n")[0]
+
+
+def test_matches_are_not_shuffled_by_day(spark, sf_small):
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1k")
+    try:
+        text = _plan(collection.top_k(spark, sf_small)).split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "hashpartitioning(run_date" in text
+    assert all("topic" in part.split(")")[0] for part in text.split("hashpartitioning(run_date")[1:])
+    # The group limit runs on both sides of the exchange by day and topic.
+    assert text.count("WindowGroupLimit") >= 2

@@ -3,13 +3,14 @@ restarts with the same checkpoint."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
 from newsflow.plans import agents as agent_plans
 from newsflow.plans import collection, enrichment, search
-from newsflow.sources.tables import read_table
+from newsflow.sources.tables import SCHEMAS, read_table
 from newsflow.streaming import agents, collect, enrich, landing
 from newsflow.streaming.sources import folder_stream
 
@@ -80,7 +81,7 @@ def test_agent_stream_drops_redeliveries_across_batches(spark, odd_dir, scratch)
     def start(stream):
         return agents.start_agent_events(stream, out + "/rows", out + "/checkpoint")
     _run_in_steps(spark, scratch, odd_dir, "agent_events", "received_at", start)
-    got = spark.read.parquet(out + "/rows")
+    got = agents.read_agent_events(spark, out + "/rows")
     assert _same(got, agent_plans.agent_parameter_extract(spark, odd_dir)) > 0
 
 
@@ -160,3 +161,13 @@ def test_collect_batch_without_eligible_rows_changes_nothing(spark, sf_small, sc
     assert collect.read_staged(spark, dest).count() == 0
     collect.process_articles(articles, 1, dest, rules)
     assert _same(collect.read_staged(spark, dest), collection.collect_news(spark, sf_small)) > 0
+
+
+def test_agent_stream_keeps_late_first_deliveries(spark, scratch):
+    # Made-up requests of days 20, 2 and 21, each in a batch of its own, then a late copy.
+    schema = SCHEMAS["agent_events"]
+    for batch, day in enumerate((20, 2, 21, 2)):
+        row = (day, dt.datetime(2026, 3, day), "s", "1.0", "{}", "g", "get_weather", None)
+        agents.process_events(spark.createDataFrame([row], schema), batch, scratch + "/out")
+    rows = agents.read_agent_events(spark, scratch + "/out").collect()
+    assert sorted(r.event_id for r in rows) == [2, 20, 21]
