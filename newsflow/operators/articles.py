@@ -45,6 +45,16 @@ def with_publication(articles: DataFrame) -> DataFrame:
             .withColumn("run_date", utc_date("published_ts")))
 
 
+def published_in(start: dt.date, end: dt.date) -> F.Column:
+    """Whether the text ``published_at`` can lie in whole days ``start`` to ``end``.
+
+    Well-formed times sort as text, so this coarse test reaches the file scan and skips row
+    groups; what it lets through is still parsed.
+    """
+    after = end + dt.timedelta(days=1)
+    return (F.col("published_at") >= start.isoformat()) & (F.col("published_at") < after.isoformat())
+
+
 def day_window_filter(articles: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Rows published in ``[start 00:00, end + 1 day 00:00)`` UTC, tagged with their day.
 
@@ -53,7 +63,7 @@ def day_window_filter(articles: DataFrame, start: dt.date, end: dt.date) -> Data
     utc = dt.timezone.utc
     lo = dt.datetime.combine(start, dt.time(), tzinfo=utc)
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time(), tzinfo=utc)
-    ts = with_publication(articles)
+    ts = with_publication(articles.filter(published_in(start, end)))
     return ts.filter((F.col("published_ts") >= F.lit(lo)) & (F.col("published_ts") < F.lit(hi)))
 
 

@@ -77,11 +77,13 @@ def redundant_tail(n_tokens: Column, window: int = WINDOW, overlap: int = OVERLA
 
 
 def token_length_histogram(df: DataFrame, text: str, width: int = 256,
-                           window: int = WINDOW, overlap: int = OVERLAP) -> DataFrame:
-    """Articles, tokens and windows per token-length bucket; null text is its own bucket."""
+                           window: int = WINDOW, overlap: int = OVERLAP,
+                           key: str = "article_id") -> DataFrame:
+    """Articles, tokens and windows per token-length bucket; null text is its own bucket.
+    Copies of a ``key`` count once; they are removed after counting, without their text."""
     n = whitespace_token_count(text)
     present = F.col(text).isNotNull()
-    return (evaluate_once(df.select(F.when(present, n).alias("_n")))
+    return (evaluate_once(df.select(key, F.when(present, n).alias("_n"))).distinct()
             .groupBy(F.when(F.col("_n").isNotNull(),
                             (F.floor(F.col("_n") / width) * width).cast("int"))
                      .alias("bucket_start"))
@@ -93,14 +95,14 @@ def token_length_histogram(df: DataFrame, text: str, width: int = 256,
 
 
 def approx_length_quantiles(df: DataFrame, text: str, by: str,
-                            accuracy: int = 10_000) -> DataFrame:
+                            accuracy: int = 10_000, key: str = "article_id") -> DataFrame:
     """Exact counts and approximate 0.5/0.9/0.99 token-length quantiles per group.
 
     ``percentile_approx`` keeps a bounded sketch per group and merges sketches
     across partitions, so its memory does not grow with the group.
     """
     counted = evaluate_once(df.filter(F.col(text).isNotNull())
-                            .select(by, whitespace_token_count(text).alias("_n")))
+                            .select(key, by, whitespace_token_count(text).alias("_n"))).distinct()
     q = F.percentile_approx("_n", [0.5, 0.9, 0.99], accuracy)
     return (counted.groupBy(by)
             .agg(F.count(F.lit(1)).alias("n_articles"), q.alias("_q"))

@@ -57,8 +57,8 @@ def gate_report(corpus: DataFrame, summaries: DataFrame,
     The corpus side is reduced to one flag per pair before the join; the
     per-model pair count is a cross join of two one-row-per-key aggregates.
     """
-    gated = with_gate(distinct_corpus(corpus, ("pair_id", "article")), max_tokens).select(
-        "pair_id", "gated_out")
+    gated = with_gate(corpus.select("pair_id", "article"), max_tokens).select(
+        "pair_id", "gated_out").distinct()
     totals = gated.agg(F.count(F.lit(1)).alias("n_pairs"),
                        F.count_if("gated_out").alias("n_gated_out"))
     latest = latest_summaries(summaries)

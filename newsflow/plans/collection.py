@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.dates import parse_date_range, utc_midnight_micros
 from newsflow.operators.articles import (day_window_filter as _day_window,
                                          eligible_articles, locale_required_filter as _locale,
+                                         published_in,
                                          with_publication)
 from newsflow.operators.common import broadcast_if_bounded
 from newsflow.operators.relevance import relevance_score as _relevance, top_k_per_topic_day
@@ -284,6 +285,7 @@ def collect_news_backfill(spark: SparkSession, tables_dir: str, start: str = SPA
 
 def backfill_frame(articles: DataFrame, rules: DataFrame, first: dt.date,
                    last: dt.date) -> DataFrame:
+    articles = articles.filter(published_in(first, last))
     eligible = eligible_articles(articles).filter(
         F.col("run_date").between(F.lit(first), F.lit(last)))
     scored = _relevance(_match(eligible, rules), eligible, rules)

@@ -39,11 +39,15 @@ def _current(spark: SparkSession, tables_dir: str, prefix: str = "") -> DataFram
     return O.current_objects(puts)
 
 
-def _articles_with_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _content_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles with content, repeated rows included."""
     return (read_table(spark, tables_dir, "news_articles")
             .select("article_id", "content", "lang")
-            .filter(F.col("content").isNotNull())
-            .distinct())
+            .filter(F.col("content").isNotNull()))
+
+
+def _articles_with_content(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _content_rows(spark, tables_dir).distinct()
 
 
 # ---------------------------------------------------------------- staged objects
@@ -114,9 +118,10 @@ def text_sidecar_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whitespace-token and character length of every evaluation article."""
-    corpus = read_table(spark, tables_dir, "eval_corpus").select("pair_id", "article").distinct()
+    corpus = read_table(spark, tables_dir, "eval_corpus")
+    # Copies are identical, so counting first leaves only numbers to shuffle.
     return corpus.select("pair_id", whitespace_token_count("article").alias("n_tokens"),
-                         F.char_length("article").cast("int").alias("n_chars"))
+                         F.char_length("article").cast("int").alias("n_chars")).distinct()
 
 
 def token_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +134,8 @@ def token_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redundant_tail_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles whose last window adds no token beyond the previous one."""
     n = whitespace_token_count("content")
-    arts = evaluate_once(_articles_with_content(spark, tables_dir)
-                         .select("article_id", n.alias("n_tokens")))
+    arts = evaluate_once(_content_rows(spark, tables_dir)
+                         .select("article_id", n.alias("n_tokens"))).distinct()
     return (arts.filter(K.redundant_tail(F.col("n_tokens")))
             .select("article_id", "n_tokens",
                     K.n_chunks_of(F.col("n_tokens")).alias("n_chunks"),
@@ -139,30 +144,30 @@ def redundant_tail_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_length_histogram(spark: SparkSession, tables_dir: str, width: int = 256) -> DataFrame:
     """Articles, tokens and windows per 256-token content-length bucket."""
-    arts = (read_table(spark, tables_dir, "news_articles").select("article_id", "content")
-            .distinct())
-    return K.token_length_histogram(arts, "content", width)
+    arts = read_table(spark, tables_dir, "news_articles").select("article_id", "content")
+    return K.token_length_histogram(arts, "content", width, key="article_id")
 
 
 def approx_token_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 content length in tokens per language."""
-    return K.approx_length_quantiles(_articles_with_content(spark, tables_dir), "content", "lang")
+    return K.approx_length_quantiles(_content_rows(spark, tables_dir), "content", "lang",
+                                     key="article_id")
 
 
 def bpe_token_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Subword length, boundary tokens included, of evaluation and news articles."""
     tok = BpeTokenizer()
-    corpus = (read_table(spark, tables_dir, "eval_corpus").select("pair_id", "article").distinct()
+    corpus = (read_table(spark, tables_dir, "eval_corpus")
               .select(F.lit("eval_corpus").alias("source"), F.col("pair_id").alias("doc_id"),
                       F.col("article").alias("text")))
-    news = (_articles_with_content(spark, tables_dir)
+    news = (_content_rows(spark, tables_dir)
             .select(F.lit("news_articles").alias("source"),
                     F.col("article_id").cast("string").alias("doc_id"),
                     F.col("content").alias("text")))
     both = corpus.unionByName(news)
     return (K.bpe_token_count(both, "text", tok)
             .select("source", "doc_id", whitespace_token_count("text").alias("n_words"),
-                    "n_tokens", F.lit(tok.name).alias("tokenizer")))
+                    "n_tokens", F.lit(tok.name).alias("tokenizer")).distinct())
 
 
 def bpe_token_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:

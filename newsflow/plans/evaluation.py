@@ -222,8 +222,8 @@ def run_evaluation(corpus: DataFrame, summaries: DataFrame, vectors: DataFrame,
     """The evaluation job: score saved summaries of ungated pairs, write the
     pair table and the per-model table (with the backends named)."""
     spark = corpus.sparkSession
-    gated = V.with_gate(V.distinct_corpus(corpus), max_tokens).select(
-        "pair_id", "highlights", "gated_out")
+    gated = V.with_gate(corpus.select("pair_id", "article", "highlights"), max_tokens).select(
+        "pair_id", "highlights", "gated_out").distinct()
     n_rejected = gated.agg(F.count_if("gated_out").alias("n_rejected"))
     latest = V.latest_summaries(summaries)
     pairs = latest.join(gated.filter(~F.col("gated_out")).drop("gated_out"), "pair_id")

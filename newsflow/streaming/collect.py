@@ -31,7 +31,8 @@ from newsflow.plans.collection import collect_news_frame
 from newsflow.session import work_path
 from newsflow.sources.tables import SCHEMAS, read_table
 from newsflow.streaming.sources import table_stream
-from newsflow.streaming.upsert import overwrite_partitions, read_table_or_empty, tombstones
+from newsflow.streaming.upsert import (only_partitions, overwrite_partitions,
+                                        read_table_or_empty, tombstones)
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()), T.StructField("rank", T.IntegerType()),
@@ -66,10 +67,9 @@ def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFram
                .select("run_date").filter(F.col("run_date").isNotNull()).distinct())
     seen = spark.read.schema(SCHEMAS["news_articles"] + ", run_date date, batch_id bigint").parquet(
         seen_path)
-    # Touched days are few (one per publication day in the batch); they are
-    # broadcast to the partition-pruned read within a checked bound.
-    day_articles = seen.join(broadcast_if_bounded(touched, MAX_BROADCAST_DAYS), "run_date",
-                             "left_semi").drop("run_date", "batch_id")
+    day_articles = (only_partitions(seen, "run_date", touched)
+                    .join(broadcast_if_bounded(touched, MAX_BROADCAST_DAYS), "run_date", "left_semi")
+                    .drop("run_date", "batch_id"))
     staged = collect_news_frame(day_articles, rules, check_content=False).select(
         *[f.name for f in STAGED_SCHEMA])
     # Every touched day's partition is rewritten; a day left without rows

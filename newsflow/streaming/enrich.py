@@ -6,10 +6,10 @@ objects are cut into windows; a window whose source key, number and text
 were summarized before reuses that summary instead of calling the model
 again, and the rest go to the summarizer.
 
-Storage is append-only, so a batch costs what the batch holds, never what
-the table holds: each batch writes its processed puts and its chunk rows
-under ``batch_id=<id>`` (replays overwrite their own folder), both
-partitioned by a hash bucket of the key.  Readers keep, per key, only the
+Storage is append-only: each batch writes its processed puts and its chunk rows
+under ``batch_id=<id>`` (replays overwrite their own folder), both partitioned
+by the first segment of the key, the staging day.  A batch reads back only the
+days that it holds keys of.  Readers keep, per key, only the
 chunks of the newest processed put, so a re-put key's earlier chunks (and a
 shortened article's extra chunks) never show.  ``compact`` rewrites the
 current rows when old versions should be dropped from storage.
@@ -28,9 +28,7 @@ from newsflow.operators import objects as O
 from newsflow.operators.summarize import summarize
 from newsflow.session import work_path
 from newsflow.streaming.sources import table_stream
-from newsflow.streaming.upsert import bucket_of, read_table_or_empty
-
-N_BUCKETS = 64
+from newsflow.streaming.upsert import only_partitions, read_table_or_empty
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("source_key", T.StringType()), T.StructField("chunk_no", T.IntegerType()),
@@ -40,46 +38,46 @@ CHUNK_SCHEMA = T.StructType([
     T.StructField("published_at", T.StringType()), T.StructField("topic", T.StringType()),
     T.StructField("summary", T.StringType()), T.StructField("status", T.StringType()),
     T.StructField("error", T.StringType()), T.StructField("text_hash", T.StringType()),
-    T.StructField("put_at", T.TimestampType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("put_at", T.TimestampType()), T.StructField("day", T.StringType()),
     T.StructField("batch_id", T.LongType())])
 PUT_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()), T.StructField("last_modified", T.TimestampType()),
-    T.StructField("status", T.StringType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("status", T.StringType()), T.StructField("day", T.StringType()),
     T.StructField("batch_id", T.LongType())])
 OUTPUT_COLUMNS = ["source_key", "chunk_no", "n_chunks", "token_start", "n_tokens", "chunk_text",
                   "txt_key", "metadata_key", "published_at", "topic", "summary"]
 
 
 def _write(df: DataFrame, root: str, batch_id: int) -> None:
-    # Rebalanced by bucket: small buckets share a task, a large one is split.
-    (df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
+    # Rebalanced by day: small days share a task, a large one is split.
+    (df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
      .parquet(f"{root}/batch_id={batch_id}"))
 
 
 def process_puts(batch: DataFrame, batch_id: int, dest: str, summarizer,
-                 n_buckets: int = N_BUCKETS, partitions: int | None = None) -> None:
+                 partitions: int | None = None) -> None:
     """Apply one micro-batch of puts: append processed puts and new chunk rows."""
     spark = batch.sparkSession
     puts_path, chunks_path = f"{dest}/puts", f"{dest}/chunks"
     latest = (O.current_objects(batch.filter(O.taken_by("summarized")))
-              .withColumn("bucket", bucket_of("object_key", n_buckets)))
+              .withColumn("day", F.substring_index("object_key", "/", 1)))
     # Written once so later steps read files instead of re-running the batch.
     staged_latest = work_path(spark, "enrich_batch_puts")
     latest.write.parquet(staged_latest)
     latest = spark.read.parquet(staged_latest)
-    keys = latest.select("object_key", "bucket")
+    keys = latest.select("object_key", "day")
 
     # Newest put already processed per key, from earlier batches only (a
     # replay of this batch must not see its own earlier attempt).
-    seen = (read_table_or_empty(spark, puts_path, PUT_SCHEMA)
+    seen = (only_partitions(read_table_or_empty(spark, puts_path, PUT_SCHEMA), "day", keys)
             .filter(F.col("batch_id") != batch_id)
-            .join(keys, ["bucket", "object_key"], "left_semi")
+            .join(keys, ["day", "object_key"], "left_semi")
             .groupBy("object_key").agg(F.max("last_modified").alias("_seen")))
     newer = (latest.join(seen, "object_key", "left")
              .filter(F.col("_seen").isNull() | (F.col("last_modified") > F.col("_seen")))
              .drop("_seen"))
     classified = O.with_body_fields(newer).withColumn("status", O.status_in("summarized"))
-    classified = classified.select("object_key", "last_modified", "bucket", "status",
+    classified = classified.select("object_key", "last_modified", "day", "status",
                                    "content", "published_at", "topic")
     staged_classified = work_path(spark, "enrich_batch_classified")
     classified.write.parquet(staged_classified)
@@ -87,16 +85,16 @@ def process_puts(batch: DataFrame, batch_id: int, dest: str, summarizer,
 
     ok = classified.filter(F.col("status") == "ok").select(
         F.col("object_key").alias("source_key"), "content", "published_at", "topic",
-        F.col("last_modified").alias("put_at"), "bucket")
+        F.col("last_modified").alias("put_at"), "day")
     windows = K.token_chunks(ok, "content").drop("content")
     txt, meta = summarized_keys("source_key", "chunk_no", "n_chunks")
     windows = (windows.withColumn("txt_key", txt).withColumn("metadata_key", meta)
                .withColumn("text_hash", F.sha2("chunk_text", 256)))
     # Summaries of identical windows from earlier puts of the same keys.
-    done = (read_table_or_empty(spark, chunks_path, CHUNK_SCHEMA)
+    done = (only_partitions(read_table_or_empty(spark, chunks_path, CHUNK_SCHEMA), "day", keys)
             .filter(F.col("status") == "ok")
             .join(keys.withColumnRenamed("object_key", "source_key"),
-                  ["bucket", "source_key"], "left_semi")
+                  ["day", "source_key"], "left_semi")
             .groupBy("source_key", "chunk_no", "text_hash")
             .agg(F.max("summary").alias("_old_summary")))
     matched = windows.join(done, ["source_key", "chunk_no", "text_hash"], "left")
@@ -110,7 +108,7 @@ def process_puts(batch: DataFrame, batch_id: int, dest: str, summarizer,
         "batch_id", F.lit(batch_id).cast("long"))
     _write(fresh.select(*[f.name for f in CHUNK_SCHEMA.fields if f.name != "batch_id"]),
            chunks_path, batch_id)
-    _write(classified.select("object_key", "last_modified", "status", "bucket"),
+    _write(classified.select("object_key", "last_modified", "status", "day"),
            puts_path, batch_id)
     (classified.filter(F.col("status") != "ok")
      .select("object_key", "last_modified", "status")
@@ -118,12 +116,12 @@ def process_puts(batch: DataFrame, batch_id: int, dest: str, summarizer,
 
 
 def start_incremental_enrich(puts: DataFrame, dest: str, checkpoint: str, summarizer=None,
-                             n_buckets: int = N_BUCKETS, trigger: dict | None = None):
+                             trigger: dict | None = None):
     """Start the stream of puts into the summarized tables under ``dest``."""
     summarizer = summarizer or LeadSummarizer()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        process_puts(batch, batch_id, dest, summarizer, n_buckets)
+        process_puts(batch, batch_id, dest, summarizer)
 
     writer = puts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -146,7 +144,7 @@ def read_summaries(spark: SparkSession, dest: str) -> DataFrame:
 def compact(spark: SparkSession, dest: str, out: str) -> DataFrame:
     """Write only the current rows of ``dest`` to ``out`` (a new location)."""
     current = read_summaries(spark, dest)
-    current.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(out)
+    current.hint("rebalance", "day").write.mode("overwrite").partitionBy("day").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -19,10 +19,17 @@ from pyspark.sql import types as T
 from newsflow.session import work_path
 
 
-def bucket_of(key: str | F.Column, n_buckets: int) -> F.Column:
-    """A stable hash bucket of a key, used as a partition column."""
-    col = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(col), F.lit(n_buckets)).cast("int")
+# Partition values that a read names one by one; beyond them a join alone selects the rows.
+MAX_LITERALS = 1000
+
+
+def only_partitions(table: DataFrame, column: str, touched: DataFrame) -> DataFrame:
+    """``table`` without the partitions that ``touched`` holds no value of.
+
+    The values become literals, so the scan lists and reads only those partitions.
+    """
+    values = [r[0] for r in touched.select(column).distinct().limit(MAX_LITERALS + 1).collect()]
+    return table if len(values) > MAX_LITERALS else table.filter(F.col(column).isin(values))
 
 
 def read_table_or_empty(spark: SparkSession, path: str,

@@ -57,3 +57,20 @@ def test_matches_are_not_shuffled_by_day(spark, sf_small):
     assert all("topic" in part.split(")")[0] for part in text.split("hashpartitioning(run_date")[1:])
     # The group limit runs on both sides of the exchange by day and topic.
     assert text.count("WindowGroupLimit") >= 2
+
+
+def test_counts_shuffle_no_text(spark, sf_small):
+    for query, column in ((enrichment.token_count, "article"), (enrichment.token_length_histogram, "content"),
+                          (enrichment.redundant_tail_chunks, "content"),
+                          (enrichment.approx_token_length_quantiles, "content"),
+                          (evaluation.eval_gate_report, "article")):
+        text = query(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+        exchanges = [line for line in text.split("\n") if " Exchange " in line or "hashpartitioning" in line]
+        assert exchanges and not any(f"{column}#" in line for line in exchanges), query.__name__
+
+
+def test_date_ranges_reach_the_scan(spark, sf_small):
+    for query in (collection.day_window_filter, collection.collect_news_backfill):
+        text = query(spark, sf_small, "2026-03-05", "2026-03-06")._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters" in text and "GreaterThanOrEqual(published_at" in text
+        assert "< 2026-03-07)" in text and ">= 2026-03-05)" in text

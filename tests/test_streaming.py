@@ -89,8 +89,7 @@ def test_incremental_enrich_equals_batch_job(spark, sf_small, scratch):
     out = os.path.join(scratch, "out")
 
     def start(stream):
-        return enrich.start_incremental_enrich(stream, out + "/dest", out + "/checkpoint",
-                                               n_buckets=8)
+        return enrich.start_incremental_enrich(stream, out + "/dest", out + "/checkpoint")
     _run_in_steps(spark, scratch, sf_small, "staged_objects", "last_modified", start)
     got = enrich.read_summaries(spark, out + "/dest").select(*enrich.OUTPUT_COLUMNS)
     want = enrichment.enrich_summarized_zone(spark, sf_small)
@@ -134,17 +133,17 @@ def test_incremental_enrich_replaces_reuses_and_ignores_older_puts(spark, scratc
     a, b = "2026-03-02/inflation/A.json", "2026-03-02/inflation/B.json"
     dest = os.path.join(scratch, "dest")
     first = spark.createDataFrame([put(a, 2000, 3), put(b, 50, 3)], schema)
-    enrich.process_puts(first, 0, dest, ConstantSummarizer("one"), n_buckets=4)
+    enrich.process_puts(first, 0, dest, ConstantSummarizer("one"))
     rows = {(r.source_key, r.chunk_no): r.summary
             for r in enrich.read_summaries(spark, dest).collect()}
     assert sorted(rows) == [(a, 1), (a, 2), (a, 3), (b, 1)]
     second = spark.createDataFrame([put(a, 500, 5), put(b, 50, 5), put(a, 10, 1)], schema)
-    enrich.process_puts(second, 1, dest, ConstantSummarizer("two"), n_buckets=4)
+    enrich.process_puts(second, 1, dest, ConstantSummarizer("two"))
     rows = {(r.source_key, r.chunk_no): r.summary
             for r in enrich.read_summaries(spark, dest).collect()}
     assert rows == {(a, 1): "two", (b, 1): "one"}
     # Replaying a batch leaves the same result.
-    enrich.process_puts(second, 1, dest, ConstantSummarizer("three"), n_buckets=4)
+    enrich.process_puts(second, 1, dest, ConstantSummarizer("three"))
     again = {(r.source_key, r.chunk_no): r.summary
              for r in enrich.read_summaries(spark, dest).collect()}
     assert set(again) == set(rows) and again[(b, 1)] == "one"
