@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.llm.common import map_arrow, materialize
@@ -84,16 +84,34 @@ class Scorer:
         return places, codes, rest
 
 
+def _commonest(counts: DataFrame, most: int) -> list[Row]:
+    """At most ``most`` of the words with the highest counts, highest first.
+
+    A histogram over the size of the counts, a few hundred rows, sets the least count, so that
+    no task sends words that the driver would drop.
+    """
+    size = F.floor(F.log2("n") * 16)
+    least, room = None, most
+    for r in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        least = r["size"]
+    if least is None:
+        return []
+    return sorted(counts.where(size >= least).collect(), key=lambda r: (-r.n, r.word))
+
+
 def fit(spark: SparkSession, train: DataFrame, counts: DataFrame, text_column: str = "text",
         frequent_words: int = 4096, known_words: int = 150_000, sample_rows: int = 2500,
         steps: int = 500) -> Scorer:
     """Train the recurrent model on about ``sample_rows`` random texts of ``train``.
 
     ``counts`` comes from :func:`word_counts` over all of ``train``.  The ``frequent_words``
-    commonest words have token codes of their own; the ``known_words`` commonest are held by
-    the workers.
+    commonest words have token codes of their own; the workers hold at most ``known_words`` of
+    the commonest.
     """
-    top = counts.where(F.col("word") != END).orderBy(F.desc("n"), "word").limit(known_words).collect()
+    top = _commonest(counts.where(F.col("word") != END), known_words)
     ends = counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
     words = [END.encode(), *[r.word.encode() for r in top]]
     numbers = np.array([ends, *[r.n for r in top]], np.int64)
