@@ -23,9 +23,9 @@ from newsflow.operators.common import broadcast_if_bounded
 from newsflow.operators.relevance import relevance_score as _relevance, top_k_per_topic_day
 from newsflow.operators.staging import (STAGED_COLUMNS, keep_last_rank_per_key, key_collisions,
                                         last_write_wins as _last_write_wins, stage_articles)
-from newsflow.operators.topics import clauses_held, matches_any_topic, topic_match as _match
+from newsflow.operators.topics import clauses_held, date_range_frame, matches_any_topic, topic_match as _match
 from newsflow.operators.topics import topic_day_grid as _grid
-from newsflow.session import checkpoint_root
+from newsflow.session import checkpoint_root, work_path
 from newsflow.sources.tables import read_table
 from newsflow.functions.text import search_words
 
@@ -296,6 +296,36 @@ def backfill_frame(articles: DataFrame, rules: DataFrame, first: dt.date,
     return staged.select(*STAGED_COLUMNS).withColumn("rank", F.col("rank").cast("int"))
 
 
+def collect_news_restartable_backfill_report(
+        spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END,
+        stop: dt.datetime = dt.datetime(2026, 4, 9, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """What a resumed backfill does to each day.
+
+    The first run sees what was ingested before ``stop`` and finishes the days before it; the
+    second resumes over everything.  Per day: 'finished' by the second run, 'rewritten' because
+    of late articles, or 'skipped', with its staged rows before and after.
+    """
+    articles = read_table(spark, tables_dir, "news_articles")
+    rules = read_table(spark, tables_dir, "topic_rules")
+    first, last = parse_date_range(start, end)
+    out, done_until = work_path(spark, "backfill"), stop.date() - dt.timedelta(days=1)
+    early = articles.filter(F.col("ingested_at") < F.lit(stop))
+    run_backfill(early, rules, out, start, done_until.isoformat(), days_per_run=1000)
+    keys = ["run_date", "object_key"]
+    before = read_staged_table(spark, out).select(*keys).checkpoint()
+    after = run_backfill(articles, rules, out, start, end, days_per_run=1000).select(*keys)
+    both = (before.withColumn("b", F.lit(1)).join(after.withColumn("a", F.lit(1)), keys, "full")
+            .groupBy("run_date").agg(F.count("b").alias("n_before"), F.count("a").alias("n_after"),
+                                     F.count_if(F.col("a").isNull()).alias("n_removed")))
+    runs = (spark.read.parquet(f"{out}/_progress").groupBy("run_date")
+            .agg(F.count(F.lit(1)).alias("_runs")))
+    status = (F.when(F.col("run_date") > F.lit(done_until), "finished")
+              .when(F.col("_runs") > 1, "rewritten").otherwise("skipped"))
+    return (date_range_frame(spark, first, last).join(runs, "run_date", "left")
+            .join(both, "run_date", "left").fillna(0, ["n_before", "n_after", "n_removed"])
+            .select("run_date", status.alias("status"), "n_before", "n_after", "n_removed"))
+
+
 def topic_clause_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each clause of the topic rules adds to matching and to the staged top ten, alone and
     together with the topic's other clauses."""
@@ -509,6 +539,20 @@ SELECT acc.run_date, n_articles, n_eligible, n_matched, coalesce(n_staged, 0) AS
 FROM acc LEFT JOIN st USING (run_date)
 """
 
+TOPIC_CLAUSE_YIELD_SQL = "WITH " + _COLLECT_SQL + r""",
+rules AS (SELECT DISTINCT clause_id, topic, terms FROM topic_rules),
+held AS (
+  SELECT e.article_id, r.topic, r.clause_id,
+         count(*) OVER (PARTITION BY e.article_id, r.topic) = 1 AS only
+  FROM elig e, rules r WHERE list_has_all(e.words, r.terms))
+SELECT r.clause_id, r.topic, count(h.article_id) AS n_matched,
+       count(h.article_id) FILTER (WHERE h.only) AS n_only, count(s.article_id) AS n_staged,
+       count(s.article_id) FILTER (WHERE h.only) AS n_staged_only
+FROM rules r LEFT JOIN held h USING (clause_id)
+LEFT JOIN staged s ON s.article_id = h.article_id AND s.topic = h.topic
+GROUP BY r.clause_id, r.topic
+"""
+
 LAST_WRITE_WINS_SQL = r"""
 SELECT object_key, arg_max(last_modified, last_modified) AS last_modified,
        arg_max(size, last_modified) AS size, arg_max(etag, last_modified) AS etag,
@@ -573,6 +617,9 @@ def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: st
                  days_per_run: int = 7, max_runs: int | None = None) -> DataFrame:
     """Collect every day of ``[start, end]``, resuming after a stop.
 
+    A finished day is collected again only if eligible articles of that day have been
+    ingested since.
+
     Days are processed in groups of ``days_per_run``.  Each group's day
     partitions are overwritten as a whole (days left without rows get
     tombstones), then the group's days are appended to a progress table under
@@ -587,9 +634,16 @@ def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: st
     first, last = parse_date_range(start, end)
     spark = articles.sparkSession
     progress = f"{out_path}/_progress"
-    done = {r.run_date for r in read_table_or_empty(spark, progress, "run_date date").collect()}
+    done = (read_table_or_empty(spark, progress, "run_date date, seen_until timestamp")
+            .groupBy("run_date").agg(F.max("seen_until").alias("seen_until"))).checkpoint()
+    # Both lists hold days of the range at most.
+    late = {r.run_date for r in eligible_articles(articles.filter(published_in(first, last)))
+            .join(F.broadcast(done), "run_date").filter("ingested_at > seen_until")
+            .select("run_date").distinct().collect()}
+    finished = {r.run_date for r in done.collect()} - late
+    seen_until = articles.agg(F.max("ingested_at")).first()[0]
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    todo = [d for d in days if d not in done]
+    todo = [d for d in days if d not in finished]
     groups = [todo[i:i + days_per_run] for i in range(0, len(todo), days_per_run)]
     for n, group in enumerate(groups):
         if max_runs is not None and n >= max_runs:
@@ -603,7 +657,8 @@ def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: st
             tombstones(spark, _staged_schema(), empty))
         overwrite_partitions(merged, out_path, STAGED_PARTITIONS, "backfill_group",
                              reads_destination=False)
-        (spark.createDataFrame([(d,) for d in group], "run_date date")
+        (spark.createDataFrame([(d, seen_until) for d in group],
+                               "run_date date, seen_until timestamp")
          .coalesce(1).write.mode("append").parquet(progress))
     return read_staged_table(spark, out_path).filter(
         F.col("run_date").between(F.lit(first), F.lit(last)))

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsflow.functions.text import TOKEN_PATTERN
 from newsflow.functions.jsonx import with_json, with_string_fields
 from newsflow.operators import chunks as K
 from newsflow.operators import objects as O
@@ -218,3 +219,52 @@ SELECT c.day, c.topic, m.model, c.n_chunks,
 FROM chunks c CROSS JOIN models m
 LEFT JOIN outc o ON o.day = c.day AND o.topic = c.topic AND o.model = m.model
 """)
+
+DAILY_TOPIC_DIGEST_SQL = _with_parents(r""",
+done AS (
+  SELECT l.source_key, count(*) AS n, string_agg(l.summary, ' ' ORDER BY l.chunk_no) AS text
+  FROM latest l JOIN pchunks p USING (source_key)
+  WHERE l.usable AND l.model = 'summ_small_v1' AND l.chunk_no <= p.n_chunks GROUP BY l.source_key),
+entries AS (
+  SELECT p.source_key, split_part(p.source_key, '/', 1) AS day,
+         split_part(p.source_key, '/', 2) AS topic, d.n IS NOT DISTINCT FROM p.n_chunks AS complete,
+         coalesce(CASE WHEN json_type(f.txt, '$.title') = 'VARCHAR'
+                       THEN json_extract_string(f.txt, '$.title') END, '')
+           || chr(10) || d.text AS entry
+  FROM pchunks p JOIN fields f ON f.object_key = p.source_key LEFT JOIN done d USING (source_key))
+SELECT day, topic, count(*) AS n_articles, count(*) FILTER (WHERE complete) AS n_complete,
+       string_agg(entry, chr(10) || chr(10) ORDER BY source_key) FILTER (WHERE complete) AS digest
+FROM entries GROUP BY day, topic
+""")
+
+SUMMARY_FRESHNESS_SQL = "WITH " + _REPLY_STATUS_SQL + r""",
+puts AS (SELECT DISTINCT object_key, last_modified, body FROM staged_objects),
+decoded AS (SELECT *, try(decode(body)) AS txt FROM puts),
+contents AS (
+  SELECT object_key, last_modified,
+         CASE WHEN json_valid(txt) THEN CASE WHEN json_type(txt, '$.content') = 'VARCHAR'
+              THEN json_extract_string(txt, '$.content') END END AS content
+  FROM decoded
+  WHERE ends_with(object_key, '.json') AND contains(object_key, '/')
+    AND NOT contains(object_key, '/summarized/')),
+cut AS (SELECT *, regexp_extract_all(content, '""" + TOKEN_PATTERN + r"""') AS toks
+        FROM contents WHERE content <> ''),
+windows AS (
+  SELECT object_key, last_modified, 1 AS chunk_no, content AS text FROM cut WHERE len(toks) <= 1024
+  UNION ALL
+  SELECT object_key, last_modified, s // 924 + 1,
+         array_to_string(list_slice(toks, s + 1, s + 1024), ' ')
+  FROM cut, range(0, len(toks), 924) AS r(s) WHERE len(toks) > 1024),
+based AS (
+  SELECT l.source_key, l.chunk_no, l.model, l.requested_at,
+         max(p.last_modified) FILTER (WHERE p.last_modified <= l.requested_at) AS basis_put,
+         max(p.last_modified) AS current_put
+  FROM latest l LEFT JOIN puts p ON p.object_key = l.source_key WHERE l.usable GROUP BY ALL)
+SELECT b.*, CASE WHEN c.text IS NULL THEN 'gone' WHEN a.text IS DISTINCT FROM c.text THEN 'outdated'
+                 ELSE 'current' END AS status
+FROM based b
+LEFT JOIN windows c ON c.object_key = b.source_key AND c.last_modified = b.current_put
+  AND c.chunk_no = b.chunk_no
+LEFT JOIN windows a ON a.object_key = b.source_key AND a.last_modified = b.basis_put
+  AND a.chunk_no = b.chunk_no
+"""

@@ -23,6 +23,7 @@ CASES = [
     (C.collect_news_backfill, C.COLLECT_NEWS_BACKFILL_SQL),
     (C.staged_key_collisions, C.STAGED_KEY_COLLISIONS_SQL),
     (C.multi_topic_articles, C.MULTI_TOPIC_ARTICLES_SQL),
+    (C.topic_clause_yield, C.TOPIC_CLAUSE_YIELD_SQL),
     (C.daily_topic_coverage, C.DAILY_TOPIC_COVERAGE_SQL),
     (C.source_topic_share, C.SOURCE_TOPIC_SHARE_SQL),
     (C.late_arrivals, C.LATE_ARRIVALS_SQL),
@@ -155,3 +156,18 @@ def test_bm25_by_hand(spark):
     score = relevance_score(matched, docs, rules).first().score
     idf = math.log(1 + (2 - 1 + 0.5) / (1 + 0.5))
     assert abs(score - idf * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 3 / 2))) < 1e-12
+
+
+def test_resumed_backfill_report(spark, sf_small):
+    """A skipped day keeps its rows, and the result equals a backfill in one go."""
+    rows = C.collect_news_restartable_backfill_report(spark, sf_small).collect()
+    whole = {r.run_date: r.n for r in C.collect_news_backfill(spark, sf_small)
+             .groupBy("run_date").agg({"object_key": "count"}).toDF("run_date", "n").collect()}
+    assert len(rows) == 90 and {r.run_date: r.n_after for r in rows if r.n_after} == whole
+    late = {r[0] for r in C.eligible_articles(C.read_table(spark, sf_small, "news_articles"))
+            .filter("ingested_at >= timestamp'2026-04-09'").select("run_date").distinct().collect()}
+    for r in rows:
+        expected = ("finished" if r.run_date >= dt.date(2026, 4, 9)
+                    else "rewritten" if r.run_date in late else "skipped")
+        assert r.status == expected
+        assert r.status != "skipped" or (r.n_before == r.n_after and r.n_removed == 0)

@@ -273,3 +273,38 @@ def test_vector_lookup_keeps_a_bounded_number_of_tables():
         assert index == {"a": 0, "b": 1} and matrix.shape == (2, 2)
     assert len(kernels._LOOKUPS) <= kernels._MAX_LOOKUPS
     assert kernels.greedy_cosine(["a", "q"], ["a", "b"], index, matrix) == (1.0, 0.5)
+
+
+def test_lead_baseline_by_hand(spark, sf_small):
+    """Wins and means recomputed in Python from the pairs' texts."""
+    import re
+
+    from newsflow.functions import kernels
+    from newsflow.plans import evaluation as E
+    tokens = lambda text: re.findall("[a-z0-9]+", (text or "").lower())
+    found = {(r.model, r.metric): r for r in E.lead_baseline_comparison(spark, sf_small).collect()}
+    own, lead = {}, {}
+    for r in E.build_eval_results(spark, sf_small).collect():
+        if len(r.article.split()) > 1024:
+            continue
+        start = re.match(r"(?s)(?:.*?[.!?](?=\s|\Z)){3}", r.article)
+        own.setdefault(r.model, []).append(kernels.rouge_n(tokens(r.model_summary), tokens(r.highlights), 1)[2])
+        lead.setdefault(r.model, []).append(kernels.rouge_n(
+            tokens(start.group() if start else r.article), tokens(r.highlights), 1)[2])
+    for model, scores in own.items():
+        row = found[model, "rouge1"]
+        assert row.n_pairs == len(scores) == row.model_wins + row.lead_wins + row.ties
+        assert abs(row.mean_model - sum(scores) / len(scores)) < 1e-9
+        assert abs(row.mean_lead - sum(lead[model]) / len(scores)) < 1e-9
+        assert row.model_wins == sum(round(a, 6) > round(b, 6) for a, b in zip(scores, lead[model]))
+
+
+def test_contextual_scores_of_equal_texts(spark):
+    """Made-up encodings: a text scores 1 against itself, and less against another."""
+    from newsflow.operators.metrics import encoded_bertscore
+    pairs = spark.createDataFrame([("1", "m", "a b", "a b"), ("2", "m", "a b", "c"), ("3", "m", None, "c")],
+                                  "pair_id string, model string, model_summary string, highlights string")
+    encodings = spark.createDataFrame([("a b", [[1.0, 0.0], [0.0, 2.0]]), ("c", [[1.0, 1.0]]), ("", [])],
+                                      "text string, vectors array<array<float>>").selectExpr("sha1(text) text_sha1", "vectors")
+    got = {r.pair_id: round(r.bert_f1, 6) for r in encoded_bertscore(pairs, encodings).collect()}
+    assert got == {"1": 1.0, "2": 0.707107, "3": 0.0}

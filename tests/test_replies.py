@@ -19,6 +19,8 @@ CASES = [
     (P.pending_summaries, P.PENDING_SUMMARIES_SQL),
     (P.summary_coverage_report, P.SUMMARY_COVERAGE_REPORT_SQL),
     (P.summarized_zone_quarantine, P.SUMMARIZED_ZONE_QUARANTINE_SQL),
+    (P.daily_topic_digest, P.DAILY_TOPIC_DIGEST_SQL),
+    (P.summary_freshness, P.SUMMARY_FRESHNESS_SQL),
 ]
 
 
@@ -54,3 +56,11 @@ def test_reply_classes_in_spark_and_python(spark):
         assert got[i][1] == summary
         assert parse_reply(body, status)[0] == want
     assert got[4][2] == "CLIENT_ERROR_FROM_MODEL"
+
+
+def test_exported_zone_has_a_sidecar_for_each_summary(spark, sf_small):
+    files = P.export_summarized_zone(spark, sf_small).collect()
+    kinds = {}
+    for r in files:
+        kinds.setdefault((r.source_key, r.chunk_no), set()).add(r.kind)
+    assert files and all(k == {"summary", "metadata"} for k in kinds.values())

@@ -58,3 +58,18 @@ def test_outcomes_of_odd_bodies(spark):
         (1, 1, "A é", None)]
     quarantined = {r.response_id for r in S.response_quarantine(df).collect()}
     assert quarantined == {5, 6, 7}
+
+
+def test_exported_results_are_the_staged_ones(spark, sf_small):
+    import json
+
+    from newsflow.plans import search
+    staged = {r.object_key: r for r in search.stage_search_results(spark, sf_small).collect()}
+    found = search.export_search_results(spark, sf_small).collect()
+    assert {r.object_key for r in found} == set(staged) and sum(r.n_writes for r in found) >= len(found)
+    for r in found:
+        own = staged[r.object_key]
+        assert json.loads(r.body) == {"title": own.title, "description": own.description,
+                                      "publishedAt": own.published_at, "topic": own.topic,
+                                      "content": own.content}
+        assert (r.response_id, r.article_no) == (own.response_id, own.article_no)
