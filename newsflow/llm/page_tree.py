@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,6 +36,7 @@ class Tree(HTMLParser):
         self.text, self.linked = [0], [0]
         self.blocks: list[tuple[int, str]] = []
         self.open: list[tuple[str, int]] = [("page", 0)]  # tag and node; inline tags share one
+        self.count: Counter[str] = Counter()  # open elements by tag
         self.hidden = self.links = 0
         self.parts: list[str] = []
         self.feed(html)
@@ -76,14 +78,18 @@ class Tree(HTMLParser):
             self.text.append(0)
             self.linked.append(0)
         self.open.append((tag, node))
+        self.count[tag] += 1
 
     def _drop(self, tag: str, limits: set[str] = frozenset()) -> None:
         """Close the nearest open ``tag`` and all in it, unless a limit comes first."""
+        if not self.count[tag]:
+            return
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at][0] == tag:
                 if tag not in INLINE:
                     self._end_block()
                 for name, _ in self.open[at:]:
+                    self.count[name] -= 1
                     self.hidden -= name in HIDDEN
                     self.links -= name == "a"
                 del self.open[at:]

@@ -1,6 +1,7 @@
 """Main-text extraction: held-out example pages, exact marginals and odd pages."""
 
 import itertools
+import time
 
 import numpy as np
 import pytest
@@ -40,6 +41,14 @@ def test_marginals_equal_enumeration():
     assert np.allclose(model.marginals(forest)[0], chance / total)
 
 
+def test_deep_and_broken_markup_takes_little_time(model):
+    pages = ["<ul>" * 30_000 + "x", "<b>" * 30_000 + "<p>x</p>" * 30_000, "</div>" * 100_000, "<" * 100_000,
+             "<p><b>" * 30_000]
+    started = time.monotonic()
+    main_text.texts(pages, model)
+    assert time.monotonic() - started < 60
+
+
 def test_pages(spark, model):
     article = ("<!DOCTYPE html><head><title>t</title><script>var t='</p>'</script></head><body><nav><ul><li><a href=/>"
                "Home</a></ul></nav><div class=ad>Buy it now.</div><article><h1>A&nbsp;title &amp; more</h1><p>First <b>bold"
