@@ -8,6 +8,8 @@ executor can reach what another one wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,12 +50,16 @@ def build_session(master: str | None = None, app_name: str = "newsflow",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local fallback would not
-    survive the loss of an executor.
+    A cluster must name one: a machine-local folder would not survive the loss
+    of an executor, so without it this raises.  In local mode, where there is one
+    machine, a new temporary folder serves.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="newsflow-work-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
