@@ -28,10 +28,11 @@ METEOR_TYPE = T.StructType([T.StructField("meteor", T.DoubleType()),
                             T.StructField("matches", T.IntegerType()),
                             T.StructField("chunks", T.IntegerType())])
 
-# Token vectors up to this many rows go to the Python workers as one broadcast
-# lookup table (16 doubles each: about 130 MB at the bound); a larger table is
-# joined to the exploded tokens instead.
+# Token vectors up to this many rows and numbers (128 MB of doubles) go to the
+# Python workers as one broadcast lookup table; a larger table is joined to the
+# exploded tokens instead.
 MAX_LOOKUP_VECTORS = 1_000_000
+MAX_LOOKUP_NUMBERS = 16_000_000
 
 
 def with_score_tokens(pairs: DataFrame, pred: str = "model_summary",
@@ -143,12 +144,14 @@ def broadcast_vector_lookup(vectors: DataFrame, max_rows: int = MAX_LOOKUP_VECTO
     """The unit vectors as a broadcast ``(key, tokens, matrix)`` when the table
     holds at most ``max_rows`` rows, else None.
 
-    The row count is checked first, so only a table of proven size is
+    The row count and width are checked first, so only a table of proven size is
     gathered on the driver and shipped once to every executor.
     """
     import numpy as np
     units = unit_vectors(vectors)
-    if units.limit(max_rows + 1).count() > max_rows:
+    rows, width = units.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.max(F.size("unit")), F.lit(0))).first()
+    if rows > max_rows or rows * width > MAX_LOOKUP_NUMBERS:
         return None
     table = units.toArrow()
     tokens = table.column("token").to_pylist()

@@ -8,6 +8,7 @@ executor can reach what another one wrote and a lost executor loses nothing.
 
 from __future__ import annotations
 
+import os
 import re
 import tempfile
 import uuid
@@ -77,6 +78,17 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     return "/".join(segments)
 
 
+def resolved_root(spark: SparkSession, root: str) -> str:
+    """An absolute path without a scheme as Spark reads it: on the default file system, which
+    on a cluster is shared, not on the disk of the machine that runs a task."""
+    if "://" in root:
+        return root
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    if default.startswith("file:"):
+        return os.path.abspath(root)
+    return f"{default.rstrip('/')}/{root.lstrip('/')}"
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -89,7 +101,6 @@ def ship_package(spark: SparkSession) -> None:
     have it installed receive it with their next task.
     """
     import io
-    import os
     import zipfile
 
     from pyarrow import fs as pafs

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions.keys import has_unsafe_segment
-from newsflow.session import ship_package
+from newsflow.session import resolved_root, ship_package
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("file_key", T.StringType()),
@@ -71,6 +71,7 @@ def write_files(df: DataFrame, root: str, key_col: str = "file_key",
             yield pd.DataFrame(out, columns=["file_key", "status", "error", "n_bytes"])
 
     ship_package(df.sparkSession)
+    root = resolved_root(df.sparkSession, root)
     return checked.mapInPandas(run, RESULT_SCHEMA)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from newsflow.session import ship_package
+from newsflow.session import resolved_root, ship_package
 
 OBJECT_SCHEMA = T.StructType([
     T.StructField("object_key", T.StringType()), T.StructField("body", T.BinaryType()),
@@ -77,4 +77,5 @@ def read_objects_by_key(keys: DataFrame, root: str, key_col: str = "object_key")
             yield pd.DataFrame(out, columns=["object_key", "body", "size", "status"])
 
     ship_package(keys.sparkSession)
+    root = resolved_root(keys.sparkSession, root)
     return keys.select(F.col(key_col).alias(key_col)).mapInPandas(run, OBJECT_SCHEMA)

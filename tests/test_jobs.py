@@ -187,3 +187,16 @@ def test_corpus_csv_reads_extra_columns_and_subsets(spark, scratch):
     assert rows["1"].article == "line one\nline two" and rows["1"].highlights == "a, b"
     assert rows["2"].article is None and rows["2"].highlights == ""
     assert read_csv_table(spark, path, ["id", "extra"]).columns == ["id", "extra"]
+
+
+def test_paths_without_a_scheme_are_on_the_default_file_system(spark, scratch):
+    from newsflow.session import resolved_root
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    kept = conf.get("fs.defaultFS")
+    assert resolved_root(spark, scratch) == scratch
+    conf.set("fs.defaultFS", "hdfs://shared:8020")
+    try:
+        assert resolved_root(spark, "/data/out") == "hdfs://shared:8020/data/out"
+        assert resolved_root(spark, "s3a://b/out") == "s3a://b/out"
+    finally:
+        conf.set("fs.defaultFS", kept)
