@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
+
 
 def f_measure(hits: float, n_pred: int, n_ref: int) -> tuple[float, float, float]:
     """(P, R, F) with each 0 where its denominator is 0."""
@@ -196,3 +198,26 @@ def greedy_cosine(pred: list[str], ref: list[str], index: dict[str, int],
         return 0.0, 0.0
     sim = matrix[ip] @ matrix[ir].T
     return float(sim.max(axis=1).mean()), float(sim.max(axis=0).mean())
+
+
+def poisson_weights(keys: np.ndarray, resamples: int) -> np.ndarray:
+    """A Poisson(1) draw for each key (row) and resample (column), fixed by the two."""
+    with np.errstate(over="ignore"):
+        x = keys.astype(np.int64).view(np.uint64)[:, None] + (
+            np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        x ^= x >> np.uint64(31)
+    uniform = (x >> np.uint64(11)) * 2.0 ** -53
+    # Chances of 0, 1, 2, ... summed up; past 20 they add nothing to a double.
+    chances = np.exp(-1.0) / np.cumprod(np.maximum(np.arange(21.0), 1.0))
+    return np.searchsorted(np.cumsum(chances)[:-1], uniform, side="right")
+
+
+def resampled_sums(keys: np.ndarray, values: np.ndarray, resamples: int) -> np.ndarray:
+    """Per resample, the summed weights of all rows and the weighted sum of each column."""
+    ones = np.concatenate((np.ones((len(values), 1)), values), axis=1)
+    total = np.zeros((resamples, ones.shape[1]))
+    for at in range(0, len(keys), 256):
+        total += poisson_weights(keys[at:at + 256], resamples).T.astype(float) @ ones[at:at + 256]
+    return total

@@ -3,23 +3,18 @@ interval, and a paired comparison of two models."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsflow.functions import kernels
+from newsflow.session import ship_package
+
 METRIC_COLUMNS = {"rouge1": "rouge1_f", "rouge2": "rouge2_f", "rougeL": "rougeL_f",
                   "rougeLsum": "rougeLsum_f", "meteor": "meteor", "bert_f1": "bert_f1"}
 
-# Upper bounds of the Poisson(1) cumulative distribution for k = 0..9:
-# P(X <= k) = exp(-1) * sum_{i<=k} 1/i!.
-def _poisson1_cdf(kmax: int = 9) -> list[float]:
-    import math
-    out, term, total = [], math.exp(-1.0), 0.0
-    for k in range(kmax + 1):
-        total += term
-        out.append(total)
-        term /= (k + 1)
-    return out
-
 
 def corpus_means(scores: DataFrame) -> DataFrame:
     """One row per model: pair count and plain means of every pair score."""
@@ -46,25 +41,32 @@ def bootstrap(scores: DataFrame, metrics: dict[str, str], resamples: int = 1000,
 
     A Poisson(1) bootstrap: each pair gets, in every resample, a weight drawn
     from a hash of (seed, resample, pair, model), so the draws do not depend on
-    partitioning and a fixed seed repeats.  A pair's weight is drawn once per
-    resample and applied to all metrics in the same row; weighted sums are
-    aggregated per (model, resample) with a map-side partial step, so only
-    partitions x resamples partial sums cross the shuffle.
+    partitioning and a fixed seed repeats.  Weights are drawn and applied inside
+    the task that holds the pair; only its weighted sums leave it, one row per
+    model and resample.
     """
     names = list(metrics)
     values = [f"_v{i}" for i in range(len(names))]
-    wide = scores.select("pair_id", "model", *[F.col(metrics[n]).cast("double").alias(v)
-                                              for n, v in zip(names, values)])
-    cdf = _poisson1_cdf()
-    b = F.explode(F.sequence(F.lit(0), F.lit(resamples - 1))).alias("b")
-    draws = wide.select("model", "pair_id", *values, b)
-    h = F.xxhash64(F.lit(seed), F.col("b"), F.col("pair_id"), F.col("model"))
-    u = (F.abs(h % F.lit(1 << 52)).cast("double") / F.lit(float(1 << 52)))
-    weight = sum((F.when(u >= F.lit(c), 1).otherwise(0) for c in cdf), F.lit(0))
-    sums = (draws.withColumn("w", weight)
-            .groupBy("model", "b")
-            .agg(F.sum("w").alias("n"), *[F.sum(F.col("w") * F.col(v)).alias(v)
-                                          for v in values]))
+    wide = scores.select("model", F.xxhash64(F.lit(seed), "pair_id", "model").alias("_key"),
+                         *[F.coalesce(F.col(metrics[n]).cast("double"), F.lit(0.0)).alias(v)
+                           for n, v in zip(names, values)])
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = {}
+        for batch in batches:
+            for model, own in batch.groupby("model", dropna=False):
+                found = kernels.resampled_sums(own["_key"].to_numpy(), own[values].to_numpy(), resamples)
+                sums[model] = sums[model] + found if model in sums else found
+        for model, found in sums.items():
+            out = pd.DataFrame(found, columns=["n", *values])
+            out.insert(0, "b", range(resamples))
+            out.insert(0, "model", model)
+            yield out
+
+    ship_package(scores.sparkSession)
+    columns = ", ".join(f"{c} double" for c in ["n", *values])
+    sums = (wide.mapInPandas(partial_sums, f"model string, b int, {columns}")
+            .groupBy("model", "b").agg(*[F.sum(c).alias(c) for c in ["n", *values]]))
     per_metric = F.explode(F.array(*[
         F.struct(F.lit(n).alias("metric"), (F.col(v) / F.col("n")).alias("boot_mean"))
         for n, v in zip(names, values)])).alias("_m")

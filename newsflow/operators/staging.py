@@ -9,12 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from newsflow.functions.keys import staged_key
 from newsflow.operators.common import latest_per_key
 
 STAGED_COLUMNS = ["object_key", "run_date", "topic", "rank", "score", "article_id",
                   "title", "description", "published_at", "content"]
+# A stored staged table: the columns that it is partitioned by come last.
+STAGED_SCHEMA = T.StructType([
+    T.StructField("object_key", T.StringType()), T.StructField("rank", T.IntegerType()),
+    T.StructField("score", T.DoubleType()), T.StructField("article_id", T.LongType()),
+    T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
+    T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
+    T.StructField("run_date", T.DateType()), T.StructField("topic", T.StringType())])
 
 
 def stage_articles(matched: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from typing import Iterator
 
 import pandas as pd
+from pyspark.accumulators import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,11 +43,13 @@ def spread(df: DataFrame, rows_per_task: int = 500) -> DataFrame:
 
 
 def summarize(df: DataFrame, text_col: str, summarizer, partitions: int | None = None,
-              on_error: str = "quarantine", batch_size: int = 1) -> DataFrame:
+              on_error: str = "quarantine", batch_size: int = 1,
+              sent: Accumulator | None = None) -> DataFrame:
     """``df`` plus ``status`` ('ok' or a failure class), ``summary`` and ``error``.
 
     Each text reaches the model at most once in a task.  With a ``batch_size`` over 1 a failed
     call fails its whole batch.  ``on_error='raise'`` fails the job on the first unusable reply.
+    ``sent`` counts the texts handed to the model, those of retried tasks included.
     """
     if on_error not in ("quarantine", "raise"):
         raise ValueError("on_error must be 'quarantine' or 'raise'")
@@ -61,6 +64,8 @@ def summarize(df: DataFrame, text_col: str, summarizer, partitions: int | None =
             texts = [("" if t is None else str(t)) for t in pdf[text_col].tolist()]
             results = []
             for i in range(0, len(texts), batch_size):
+                if sent is not None:
+                    sent.add(len(texts[i:i + batch_size]))
                 results.extend(_outcomes(summarizer, texts[i:i + batch_size]))
             if raise_on_error:
                 bad = [r for r in results if r[0] != "ok"]

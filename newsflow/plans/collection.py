@@ -21,8 +21,9 @@ from newsflow.operators.articles import (day_window_filter as _day_window,
                                          with_publication)
 from newsflow.operators.common import broadcast_if_bounded
 from newsflow.operators.relevance import relevance_score as _relevance, top_k_per_topic_day
-from newsflow.operators.staging import (STAGED_COLUMNS, keep_last_rank_per_key, key_collisions,
-                                        last_write_wins as _last_write_wins, stage_articles)
+from newsflow.operators.staging import (STAGED_COLUMNS, STAGED_SCHEMA, keep_last_rank_per_key,
+                                        key_collisions, last_write_wins as _last_write_wins,
+                                        stage_articles)
 from newsflow.operators.topics import clauses_held, date_range_frame, matches_any_topic, topic_match as _match
 from newsflow.operators.topics import topic_day_grid as _grid
 from newsflow.session import checkpoint_root, work_path
@@ -569,20 +570,10 @@ STAGED_PARTITIONS = ["run_date", "topic"]
 def read_staged_table(spark: SparkSession, path: str) -> DataFrame:
     """A staged table written by the jobs below, without tombstone rows."""
     from newsflow.streaming.upsert import read_table_or_empty
-    table = read_table_or_empty(spark, path, _staged_schema())
+    table = read_table_or_empty(spark, path, STAGED_SCHEMA)
     return table.filter(F.col("object_key").isNotNull()).select(*STAGED_COLUMNS)
 
 
-def _staged_schema():
-    from pyspark.sql import types as T
-    return T.StructType([
-        T.StructField("object_key", T.StringType()), T.StructField("rank", T.IntegerType()),
-        T.StructField("score", T.DoubleType()), T.StructField("article_id", T.LongType()),
-        T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
-        T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
-        T.StructField("run_date", T.DateType()), T.StructField("topic", T.StringType())])
-
-
 def run_collect_news(articles: DataFrame, rules: DataFrame, out_path: str,
                      start: str | None = None, end: str | None = None) -> dict:
     """The collection job: stage the top articles into ``out_path``.
@@ -607,7 +598,7 @@ def run_collect_news(articles: DataFrame, rules: DataFrame, out_path: str,
     cells = staged.select(*STAGED_PARTITIONS).distinct()
     existing = read_staged_table(spark, out_path).join(cells, STAGED_PARTITIONS, "left_semi")
     merged = replace_by_key(existing, staged)
-    overwrite_partitions(merged.select(*[f.name for f in _staged_schema()]), out_path,
+    overwrite_partitions(merged.select(*[f.name for f in STAGED_SCHEMA]), out_path,
                          STAGED_PARTITIONS, "collect_merge")
     return {"staged": read_staged_table(spark, out_path),
             "accounting": accounting_frame(articles, rules, staged)}
@@ -638,7 +629,8 @@ def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: st
             .groupBy("run_date").agg(F.max("seen_until").alias("seen_until"))).checkpoint()
     # Both lists hold days of the range at most.
     late = {r.run_date for r in eligible_articles(articles.filter(published_in(first, last)))
-            .join(F.broadcast(done), "run_date").filter("ingested_at > seen_until")
+            .join(F.broadcast(done), "run_date")
+            .filter("seen_until is null or ingested_at > seen_until")
             .select("run_date").distinct().collect()}
     finished = {r.run_date for r in done.collect()} - late
     seen_until = articles.agg(F.max("ingested_at")).first()[0]
@@ -653,8 +645,8 @@ def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: st
         grid = _grid(spark, rules, group[0], group[-1]).filter(
             F.col("run_date").isin(group)).select(*STAGED_PARTITIONS)
         empty = grid.join(staged.select(*STAGED_PARTITIONS), STAGED_PARTITIONS, "left_anti")
-        merged = staged.select(*[f.name for f in _staged_schema()]).unionByName(
-            tombstones(spark, _staged_schema(), empty))
+        merged = staged.select(*[f.name for f in STAGED_SCHEMA]).unionByName(
+            tombstones(spark, STAGED_SCHEMA, empty))
         overwrite_partitions(merged, out_path, STAGED_PARTITIONS, "backfill_group",
                              reads_destination=False)
         (spark.createDataFrame([(d, seen_until) for d in group],

@@ -98,14 +98,15 @@ def run_summarize_eval_corpus(corpus: DataFrame, summarizer, results_root: str,
     """Gate the corpus, summarize what passes and write ``results_root/model=<name>``.
 
     Returns the results table, counts of summarized and rejected articles,
-    the elapsed seconds and the number of model invocations.
+    the elapsed seconds and the number of model invocations, retried tasks included.
     """
     spark = corpus.sparkSession
     started = time.monotonic()
+    sent = spark.sparkContext.accumulator(0)
     gated = V.with_gate(V.distinct_corpus(corpus), max_tokens)
     passing = gated.filter(~F.col("gated_out")).select("pair_id", "article", "highlights")
     out = summarize(passing, "article", summarizer, on_error="raise",
-                    partitions=partitions)
+                    partitions=partitions, sent=sent)
     results = out.select("pair_id", F.lit(summarizer.name).alias("model"), "article",
                          "highlights", F.col("summary").alias("model_summary"))
     target = f"{results_root}/model={summarizer.name}"
@@ -114,9 +115,8 @@ def run_summarize_eval_corpus(corpus: DataFrame, summarizer, results_root: str,
                                                 "article", "highlights", "model_summary")
     n_summarized = written.count()
     n_rejected = gated.filter("gated_out").count()
-    # Each passing article is sent exactly once (task retries aside).
     return {"results": written, "n_summarized": n_summarized, "n_rejected": n_rejected,
-            "invocations": n_summarized, "elapsed_s": time.monotonic() - started}
+            "invocations": sent.value, "elapsed_s": time.monotonic() - started}
 
 
 # ---------------------------------------------------------------- metrics

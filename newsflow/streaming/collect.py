@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from newsflow.functions.text import search_words
 from newsflow.operators.articles import locale_condition, with_publication
 from newsflow.operators.common import broadcast_if_bounded
+from newsflow.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA
 from newsflow.operators.topics import matches_any_topic
 from newsflow.plans.collection import collect_news_frame
 from newsflow.session import work_path
@@ -34,17 +35,9 @@ from newsflow.streaming.sources import table_stream
 from newsflow.streaming.upsert import (only_partitions, overwrite_partitions,
                                         read_table_or_empty, tombstones)
 
-STAGED_SCHEMA = T.StructType([
-    T.StructField("object_key", T.StringType()), T.StructField("rank", T.IntegerType()),
-    T.StructField("score", T.DoubleType()), T.StructField("article_id", T.LongType()),
-    T.StructField("title", T.StringType()), T.StructField("description", T.StringType()),
-    T.StructField("published_at", T.StringType()), T.StructField("content", T.StringType()),
-    T.StructField("topic", T.StringType()), T.StructField("run_date", T.DateType())])
 # Touched days are broadcast to the seen-table read up to this many.
 MAX_BROADCAST_DAYS = 100_000
 DAY_SCHEMA = T.StructType([T.StructField("run_date", T.DateType())])
-OUTPUT_COLUMNS = ["object_key", "run_date", "topic", "rank", "score", "article_id", "title",
-                  "description", "published_at", "content"]
 
 
 def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFrame) -> None:
@@ -93,7 +86,7 @@ def start_collect_stream(articles: DataFrame, rules: DataFrame, dest: str, check
 def read_staged(spark: SparkSession, dest: str) -> DataFrame:
     """The current staged table (tombstones left out)."""
     table = read_table_or_empty(spark, f"{dest}/staged", STAGED_SCHEMA)
-    return table.filter(F.col("object_key").isNotNull()).select(*OUTPUT_COLUMNS)
+    return table.filter(F.col("object_key").isNotNull()).select(*STAGED_COLUMNS)
 
 
 def stream_collect_news(spark: SparkSession, tables_dir: str) -> DataFrame:

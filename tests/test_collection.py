@@ -116,6 +116,16 @@ def test_backfill_resumes_without_gaps_or_doubles(spark, sf_small, scratch):
         C.run_backfill(articles, rules, out, "2026-04-15", "2026-03-02")
 
 
+def test_backfill_redoes_days_that_had_no_articles_yet(spark, sf_tiny, scratch):
+    from newsflow.sources.tables import read_table
+    articles = read_table(spark, sf_tiny, "news_articles")
+    rules = read_table(spark, sf_tiny, "topic_rules")
+    days, out = ("2026-03-02", "2026-05-30"), scratch + "/backfill"
+    assert C.run_backfill(articles.limit(0), rules, out, *days, days_per_run=100).count() == 0
+    assert (C.run_backfill(articles, rules, out, *days, days_per_run=100).count()
+            == C.collect_news_backfill(spark, sf_tiny, *days).count() > 0)
+
+
 def test_term_join_matching_equals_broadcast_matching(spark, sf_small, monkeypatch):
     from newsflow.operators import topics
     want = sorted(tuple(r) for r in C.topic_match(spark, sf_small).collect())

@@ -179,6 +179,19 @@ def test_bootstrap_interval_is_within_allowed_error(spark, sf_small):
         assert again[k] == pytest.approx(v, rel=1e-9, abs=1e-12)
 
 
+def test_resample_weights_are_poisson_draws():
+    import numpy as np
+    keys = np.arange(-1000, 1000)
+    drawn = kernels.poisson_weights(keys, 1000)
+    for k in range(8):
+        chance = math.exp(-1) / math.factorial(k)
+        assert abs((drawn == k).mean() - chance) < 5 * math.sqrt(chance / drawn.size)
+    assert np.abs(np.corrcoef(drawn[:, :20].T) - np.eye(20)).max() < 0.12
+    values = np.stack((keys, keys ** 2), axis=1) / 1000
+    sums = kernels.resampled_sums(keys, values, 1000)
+    assert np.allclose(sums[:, 0], drawn.sum(axis=0)) and np.allclose(sums[:, 1:], drawn.T @ values)
+
+
 def test_model_comparison_counts(spark, sf_small):
     rows = {r.metric: r for r in P.model_comparison(spark, sf_small).collect()}
     assert set(rows) == {"rouge1", "rouge2", "rougeL", "rougeLsum", "meteor", "bert_f1"}
@@ -229,6 +242,7 @@ def test_summarize_eval_corpus_gates_and_overwrites(spark, sf_small, scratch):
     second = P.run_summarize_eval_corpus(corpus, s, scratch)
     gate = P.context_window_gate(spark, sf_small).count()
     assert first["n_summarized"] == second["n_summarized"] == gate
+    assert first["invocations"] == second["invocations"] == gate
     rows = second["results"].collect()
     assert len({r.pair_id for r in rows}) == len(rows) == gate
     assert all(len((r.model_summary or "").split()) <= 5 for r in rows)

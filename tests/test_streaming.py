@@ -142,6 +142,8 @@ def test_incremental_enrich_replaces_reuses_and_ignores_older_puts(spark, scratc
     rows = {(r.source_key, r.chunk_no): r.summary
             for r in enrich.read_summaries(spark, dest).collect()}
     assert rows == {(a, 1): "two", (b, 1): "one"}
+    compacted = enrich.compact(spark, dest, os.path.join(scratch, "compacted"))
+    assert {(r.source_key, r.chunk_no): r.summary for r in compacted.collect()} == rows
     # Replaying a batch leaves the same result.
     enrich.process_puts(second, 1, dest, ConstantSummarizer("three"))
     again = {(r.source_key, r.chunk_no): r.summary
