@@ -19,12 +19,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near-duplicate documents, keep the one with the smallest id."""
+    """Of near-duplicate documents, keep the one with the smallest id.  Rows without an id stay."""
     found = simhash.near_duplicates(spark, docs)
     kept = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
     # Ids are unique unless rows were ingested twice; only then is another pass needed.
-    repeated = found.groupBy("doc_id").count().where("count > 1").take(1)
-    return (kept.dropDuplicates(["doc_id"]) if repeated else kept).select(docs.columns)
+    if found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").take(1):
+        kept = kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    return kept.select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

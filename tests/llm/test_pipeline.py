@@ -21,10 +21,13 @@ def test_each_decision_takes_effect(spark, tmp_path):
              5: "12 34", 6: None, 7: text() + " mail user7@mail.example.org now", **{i: text() for i in range(8, 40)}}
     rows = [(i, t, "en", "s", len(t or "")) for i, t in texts.items()]
     rows += [rows[9]]  # ingested twice
+    rows += [(None, text(), None, None, None) for _ in range(2)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     found = {}
-    for r in sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda r: (r.doc_id, r.start)):
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert sum(r.doc_id is None and r.start == 0 for r in pieces) == 2
+    for r in sorted((r for r in pieces if r.doc_id is not None), key=lambda r: (r.doc_id, r.start)):
         found.setdefault(r.doc_id, []).extend(np.frombuffer(r.token_ids, "<u4").tolist())
     encoder = packing.encoding(packing.read_ranks())
     decoded = {i: encoder.decode(ids[:-1]) for i, ids in found.items()}
