@@ -43,7 +43,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the documents in sequences of 2048 tokens, with their token ids."""
-    return packing.pack(spark, docs, packing.read_ranks())
+    return packing.pack(spark, docs, packing.read_tokenizer())
 
 
 STAGES = [

@@ -10,63 +10,108 @@ starting offset.  No token is shuffled.
 
 from __future__ import annotations
 
-import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from newsflow.llm.common import map_arrow, materialize
 
-# How byte-level BPE splits a text into the pieces that it codes one by one.
-SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
-                 r"|\s+(?!\S)|\s+")
+# White space and the word after it.  No token of byte-level BPE reaches from a word into the
+# white space behind it, so these pieces have the same ids alone as in their text.  Python
+# counts the separators U+001C to U+001F as white space, but the tokenizer does not.
+PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Characters of pieces that a worker remembers, about 100 MB with their ids.
+HELD_CHARACTERS = 5_000_000
 
 
-def read_ranks(path: str | None = None) -> bytes:
-    """The vocabulary's rank file (a base64 token and its id on each line).  ``path``
-    defaults to the 50k byte-level BPE in the folder that TOKENIZER_DIR names.  Workers
-    receive the content, about a megabyte, so only the driver needs the file."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def read_tokenizer(path: str | None = None) -> bytes:
+    """The tokenizer's definition.  ``path`` defaults to the 50k byte-level BPE in the folder
+    that TOKENIZER_DIR names.  Workers receive the content, a few megabytes, so only the driver
+    needs the file."""
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, "rb") as f:
         return f.read()
 
 
+class Encoder:
+    """Token ids of texts, packed as little-endian integers of type ``kind``.
+
+    All ids come from the tokenizer.  Those of pieces seen before are remembered, and the new
+    pieces of a text are tokenized together, which takes a fraction of the time."""
+
+    def __init__(self, definition: bytes, end_id: int = 0):
+        self.tokenizer = Tokenizer.from_buffer(definition)
+        tokens = self.tokenizer.get_vocab(with_added_tokens=True)
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        # Bytes of text that each id stands for; ordinary tokens write every byte as one character.
+        self.sizes = np.zeros(max(tokens.values()) + 1, np.int64)
+        for token, i in tokens.items():
+            self.sizes[i] = len(token.encode()) if token in special else len(token)
+        self.kind = np.dtype("<u2" if max(end_id, len(self.sizes) - 1) < 1 << 16 else "<u4")
+        self.held: dict[str, bytes] = {}
+        self.characters = 0
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
+
+    def _learn(self, pieces: list[str]) -> None:
+        # A piece from white space to a word keeps its ids between others of this form.
+        joined = [p for p in pieces if p[0] in " \n" and not p[-1].isspace()]
+        ids = self._ids("".join(joined))
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p.encode()) for p in joined])) + 1
+        packed, width, start = ids.tobytes(), self.kind.itemsize, 0
+        for piece, end in zip(joined, (ends * width).tolist()):
+            self.held[piece] = packed[start:end]
+            start = end
+        for piece in pieces:
+            if piece not in self.held:
+                self.held[piece] = self._ids(piece).tobytes()
+        self.characters += sum(map(len, pieces))
+
+    def encode(self, text: str) -> bytes:
+        if self.characters > HELD_CHARACTERS:
+            self.held.clear()
+            self.characters = 0
+        pieces = PIECES.findall(text)
+        new = set(pieces).difference(self.held)
+        if new:
+            self._learn(list(new))
+        return b"".join(map(self.held.__getitem__, pieces))
+
+
 @lru_cache(maxsize=2)
-def encoding(ranks: bytes) -> tiktoken.Encoding:
-    """The encoder, built once in a worker process.  It knows no special tokens:
-    their names inside a text are ordinary text."""
-    pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, special_tokens={},
-                             mergeable_ranks={base64.b64decode(t): int(i) for t, i in pairs})
+def encoder(definition: bytes, end_id: int = 0) -> Encoder:
+    """The encoder, built once in a worker process."""
+    return Encoder(definition, end_id)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, ranks: bytes, end_id: int,
+def tokenize(spark: SparkSession, docs: DataFrame, definition: bytes, end_id: int,
              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``id``, ``part``, ``start`` (ids before it in its
     partition), ``n`` and ``ids`` (packed little-endian integers, two bytes each if
     the vocabulary allows).  A null text is an empty one; the end id is always added."""
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoding(shared.value)
-        kind = "<u2" if max(encoder.max_token_value, end_id) < 1 << 16 else "<u4"
-        end = np.array([end_id], kind).tobytes()
+        own = encoder(shared.value, end_id)
+        end = np.array([end_id], own.kind).tobytes()
         part, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             starts, counts, blobs = [], [], []
             for text in batch.column(1):
-                ids = encoder.encode_to_numpy(text.as_py() or "", disallowed_special=())
+                ids = own.encode(text.as_py() or "") + end
                 starts.append(total)
-                counts.append(len(ids) + 1)
-                blobs.append(ids.astype(kind).tobytes() + end)
-                total += len(ids) + 1
+                counts.append(len(ids) // len(end))
+                blobs.append(ids)
+                total += counts[-1]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([part] * len(counts), pa.int32()),
                  pa.array(starts, pa.int64()), pa.array(counts, pa.int64()),
@@ -77,7 +122,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, ranks: bytes, end_id: int,
     return map_arrow(slim, run, "id long, part int, start long, n long, ids binary")
 
 
-def pack(spark: SparkSession, docs: DataFrame, ranks: bytes, sequence_length: int = 2048,
+def pack(spark: SparkSession, docs: DataFrame, definition: bytes, sequence_length: int = 2048,
          end_id: int = 1, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Cut the stream of all documents into sequences of ``sequence_length`` ids.
 
@@ -87,7 +132,7 @@ def pack(spark: SparkSession, docs: DataFrame, ranks: bytes, sequence_length: in
     Repeated rows and null ids are packed like any other row; an empty table gives no
     rows.  Other columns are ignored.
     """
-    tokens = materialize(spark, tokenize(spark, docs, ranks, end_id, id_column, text_column),
+    tokens = materialize(spark, tokenize(spark, docs, definition, end_id, id_column, text_column),
                          "tokens")
     # One row per partition of the input, so this fits the driver at any size.
     totals = sorted(tuple(r) for r in tokens.groupBy("part").agg(F.sum("n")).collect())

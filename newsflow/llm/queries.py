@@ -17,7 +17,7 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
-    pieces = packing.pack(spark, _table(spark, tables_dir, "documents"), packing.read_ranks())
+    pieces = packing.pack(spark, _table(spark, tables_dir, "documents"), packing.read_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 

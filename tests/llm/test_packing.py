@@ -14,14 +14,13 @@ SCHEMA = "doc_id long, text string, n long, ids string"
 
 def own_ids(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
 def test_pieces_rebuild_every_document(spark):
     texts = ["", None, "one two", "x" * 300, "Größe it's\t\n 12 <|endoftext|>", "one two", "a b " * 400]
     docs = spark.createDataFrame([(i, t, 5, "z") for i, t in enumerate(texts)], SCHEMA).repartition(3)
-    pieces = packing.pack(spark, docs, packing.read_ranks(), sequence_length=64)
+    pieces = packing.pack(spark, docs, packing.read_tokenizer(), sequence_length=64)
     rows = sorted(pieces.collect(), key=lambda r: (r.doc_id, r.start))
     found = {i: [] for i in range(len(texts))}
     filled = {}
@@ -44,17 +43,24 @@ def test_pieces_rebuild_every_document(spark):
 
 
 def test_ids_match_the_tokenizer_on_odd_white_space():
-    encoder = packing.encoding(packing.read_ranks())
+    encoder = packing.encoder(packing.read_tokenizer())
     rng = random.Random(1)
-    letters = "ab1'sS .\t\n\r\x0b\x1c\x85\xa0 é漢!​\x00🙂"
+    letters = "ab1'sS .\t\n\r\x0b\x0c\x1c\x1f\x85\xa0 é漢!​\x00🙂"
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     for _ in range(3000):
         text = "".join(rng.choice(letters) for _ in range(rng.randint(0, 14)))
-        assert encoder.encode_to_numpy(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_and_long_blank_runs():
+    encoder = packing.encoder(packing.read_tokenizer())
+    for text in ("one<|endoftext|> two", "a  <|endoftext|>\n<|endoftext|>", "a" + " " * 1_000_000 + "b", " " * 1_000_000):
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == own_ids(text)[:-1]
+    assert 50256 in own_ids("one<|endoftext|> two")
 
 
 def test_empty_table_and_null_id(spark):
     empty = spark.createDataFrame([], SCHEMA)
-    assert packing.pack(spark, empty, packing.read_ranks()).count() == 0
+    assert packing.pack(spark, empty, packing.read_tokenizer()).count() == 0
     null_id = spark.createDataFrame([(None, "a", 1, "")] * 2, SCHEMA)
-    assert packing.pack(spark, null_id, packing.read_ranks()).count() == 2
+    assert packing.pack(spark, null_id, packing.read_tokenizer()).count() == 2

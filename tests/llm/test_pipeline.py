@@ -29,7 +29,7 @@ def test_each_decision_takes_effect(spark, tmp_path):
     assert sum(r.doc_id is None and r.start == 0 for r in pieces) == 2
     for r in sorted((r for r in pieces if r.doc_id is not None), key=lambda r: (r.doc_id, r.start)):
         found.setdefault(r.doc_id, []).extend(np.frombuffer(r.token_ids, "<u4").tolist())
-    encoder = packing.encoding(packing.read_ranks())
-    decoded = {i: encoder.decode(ids[:-1]) for i, ids in found.items()}
+    tokenizer = packing.encoder(packing.read_tokenizer()).tokenizer
+    decoded = {i: tokenizer.decode(ids[:-1]) for i, ids in found.items()}
     assert decoded.pop(7) == texts[7].replace("user7@mail.example.org", "[EMAIL]")
     assert decoded == {i: t for i, t in texts.items() if i not in (2, 3, 4, 5, 6, 7)}
