@@ -7,6 +7,8 @@ own probability here; what a token has within them is up to the caller.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 MEMBERS = 64
@@ -120,29 +122,29 @@ class GatedModel:
         count = codes[:, 1:].size
         return float(loss), {k: g / count for k, g in found.items()}, states[-1]
 
-    def fit(self, stream: np.ndarray, steps: int = 500, batch: int = 64, window: int = 32,
-            rate: float = 0.01) -> float:
-        """Truncated backpropagation over ``stream``, the codes of texts one after the other,
-        read at ``batch`` places at once.  Returns the last losses' mean."""
-        while len(stream) < batch * (window + 1):
-            stream = np.concatenate((stream, stream))
-        rows = stream[:len(stream) // batch * batch].reshape(batch, -1)
+    def fit(self, streams: Iterable[np.ndarray], rate: float = 0.01, batch: int = 128, window: int = 32) -> int:
+        """Truncated backpropagation over all ``streams``, each the codes of texts one after the
+        other, read at up to ``batch`` places at once.  Returns the number of tokens learned from."""
         first = {k: np.zeros_like(w) for k, w in self.weights.items()}
         second = {k: np.zeros_like(w) for k, w in self.weights.items()}
-        state, at, losses = np.zeros((batch, self.hidden), np.float32), 0, []
-        for step in range(1, steps + 1):
-            if at + window + 1 > rows.shape[1]:
-                state, at = np.zeros_like(state), 0
-            loss, gradient, state = self.gradient(state, rows[:, at:at + window + 1])
-            at += window
-            losses.append(loss)
-            now = rate * min(1.0, 2 * (1 - step / (steps + 1)))
-            for k, g in gradient.items():
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                self.weights[k] -= (now / (1 - 0.9 ** step)) * first[k] / (
-                    np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
-        return float(np.mean(losses[-20:]))
+        step = total = 0
+        for stream in streams:
+            total += len(stream)
+            places = max(1, min(batch, len(stream) // window))
+            length = -(-len(stream) // places)
+            # Every token is predicted once; the last place is filled up from the start.
+            line = np.append(0, np.resize(stream, places * length))
+            rows = line[np.arange(places)[:, None] * length + np.arange(length + 1)]
+            state = np.zeros((places, self.hidden), np.float32)
+            for at in range(0, length, window):
+                step += 1
+                _, gradient, state = self.gradient(state, rows[:, at:at + window + 1])
+                for k, g in gradient.items():
+                    first[k] += 0.1 * (g - first[k])
+                    second[k] += 0.01 * (g * g - second[k])
+                    self.weights[k] -= (rate / (1 - 0.9 ** step)) * first[k] / (
+                        np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+        return total
 
     def score(self, texts: list[np.ndarray], together: int = 512, window: int = 32) -> np.ndarray:
         """Natural log probability of each text (codes ending with 0), whole.  The state is

@@ -9,6 +9,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,8 @@ from newsflow.llm.gated_model import GatedModel
 END = " "
 OPEN_CLASSES = 64
 HELD_WORDS = 300_000
+# Tokens that a training task gathers before it learns from them.
+STREAM_TOKENS = 60_000
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -63,13 +66,14 @@ def word_counts(spark: SparkSession, docs: DataFrame, text_column: str = "text")
 @dataclass
 class Scorer:
     """What a worker needs: the model, the known words with their token codes and counts,
-    and the summed counts of each open class."""
+    the summed counts of each open class, and how many tokens the model learned from."""
 
     model: GatedModel
     place: dict[bytes, int]
     codes: np.ndarray
     counts: np.ndarray
     class_totals: np.ndarray
+    learned_tokens: int = 0
 
     def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
         """Places of all known words and the end (-1 if unknown here), token codes, and the
@@ -102,14 +106,67 @@ def _commonest(counts: DataFrame, most: int) -> list[Row]:
     return sorted(counts.where(size >= least).collect(), key=lambda r: (-r.n, r.word))
 
 
+def _add(a: tuple, b: tuple) -> tuple:
+    return tuple(x + y for x, y in zip(a, b))
+
+
+def _weighted(row: Row) -> tuple:
+    return row.n, row.n * np.frombuffer(row.weights, np.float32).astype(np.float64)
+
+
+def _train(spark: SparkSession, texts: DataFrame, scorer: Scorer, rounds: int, passes: int) -> None:
+    """Train the recurrent model inside tasks, on every text ``passes`` times.
+
+    Each round takes its share of the texts.  All tasks start it from the same weights, and
+    the mean of what they end with, by tokens read, starts the next.
+    """
+    shared = spark.sparkContext.broadcast(scorer)
+    weights = scorer.model.weights
+    for turn in range(rounds):
+        start = spark.sparkContext.broadcast(weights)
+        rate = 0.01 * (1 - turn / rounds)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = copy(shared.value.model)
+            model.weights = {k: w.copy() for k, w in start.value.items()}
+
+            def streams() -> Iterator[np.ndarray]:
+                held, size = [], 0
+                for batch in batches:
+                    for text in batch.column(0):
+                        held.append(shared.value.encode(text.as_py())[1])
+                        size += len(held[-1])
+                        if size >= STREAM_TOKENS:
+                            yield from [np.concatenate(held)] * passes
+                            held, size = [], 0
+                if held:
+                    yield from [np.concatenate(held)] * passes
+
+            n = model.fit(streams(), rate)
+            if n:
+                flat = np.concatenate([w.ravel() for w in model.weights.values()])
+                yield pa.RecordBatch.from_arrays([pa.array([n], pa.int64()), pa.array([flat.tobytes()], pa.binary())],
+                                                 names=["n", "weights"])
+
+        own = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == turn)
+        # Sums are formed on the executors, so few of them reach the driver.
+        n, flat = map_arrow(own, run, "n long, weights binary").rdd.map(_weighted).treeAggregate((0, 0.0), _add, _add)
+        if n:
+            ends = np.cumsum([w.size for w in weights.values()])[:-1]
+            weights = {k: part.reshape(w.shape).astype(np.float32)
+                       for (k, w), part in zip(weights.items(), np.split(flat / n, ends))}
+            scorer.learned_tokens += n
+    scorer.model.weights = weights
+
+
 def fit(spark: SparkSession, train: DataFrame, counts: DataFrame, text_column: str = "text",
-        frequent_words: int = 4096, known_words: int = 150_000, sample_rows: int = 2500,
+        frequent_words: int = 4096, known_words: int = 150_000, rounds: int = 4,
         steps: int = 500) -> Scorer:
-    """Train the recurrent model on about ``sample_rows`` random texts of ``train``.
+    """Train the recurrent model on all texts of ``train``, in ``rounds`` parts.
 
     ``counts`` comes from :func:`word_counts` over all of ``train``.  The ``frequent_words``
     commonest words have token codes of their own; the workers hold at most ``known_words`` of
-    the commonest.
+    the commonest.  A small corpus is read again until it makes ``steps`` steps of 2,048 tokens.
     """
     top = _commonest(counts.where(F.col("word") != END), known_words)
     ends = counts.where(F.col("word") == END).agg(F.sum("n")).first()[0] or 0
@@ -127,10 +184,10 @@ def fit(spark: SparkSession, train: DataFrame, counts: DataFrame, text_column: s
         sums[open_class(word)] -= n + 1
     scorer = Scorer(GatedModel(numbers[:frequent], sums), dict(zip(words, range(len(words)))), codes,
                     numbers, sums + 1)
-    share = sample_rows / max(int(ends), 1)
-    texts = [r[0] for r in train.where(F.rand(11) < share).select(F.col(text_column).cast("string")).collect()]
-    if texts:
-        scorer.model.fit(np.concatenate([scorer.encode(t)[1] for t in texts]), steps=steps)
+    tokens_there = counts.agg(F.sum("n")).first()[0]
+    if tokens_there:
+        _train(spark, train.select(F.col(text_column).cast("string").alias("text")), scorer, rounds,
+               passes=-(-steps * 2048 // tokens_there))
     return scorer
 
 

@@ -78,6 +78,13 @@ def test_scores_of_documents(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out) + 5 * len(held_out)
 
 
+def test_model_learns_from_every_text(spark):
+    table = spark.createDataFrame([(i, "a b c d" if i % 2 else "b a", "", 0, 0) for i in range(6000)], SCHEMA)
+    counts = likelihood.word_counts(spark, table)
+    scorer = likelihood.fit(spark, table.repartition(40, "doc_id"), counts, steps=1)
+    assert scorer.learned_tokens == 3000 * 5 + 3000 * 3
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     counts = likelihood.word_counts(spark, none)
