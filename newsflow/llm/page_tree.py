@@ -15,11 +15,16 @@ from html.parser import HTMLParser
 import numpy as np
 
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark
-    q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+    q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    math annotation annotation-xml maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom
+    mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover
+    semantics""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text.
-HIDDEN = frozenset("""audio canvas datalist head iframe math noscript object script select style svg
+HIDDEN = frozenset("""audio canvas datalist head iframe noscript object script select style svg
     template textarea title video""".split())
+# Elements that can stand in a head.  Any other start tag, or text, ends a head left open.
+HEAD = frozenset("html head base basefont bgsound link meta noframes noscript script style template title".split())
 # A start tag ends an open element of these kinds before it is added.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -43,6 +48,10 @@ class Tree(HTMLParser):
         self.close()
         self._end_block()
 
+    def _in_head(self) -> bool:
+        """Whether a head is open and no other hidden element in it."""
+        return self.hidden == 1 and self.count["head"] == 1
+
     def _end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
@@ -50,6 +59,8 @@ class Tree(HTMLParser):
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self._in_head() and tag not in HEAD:
+            self._drop("head")
         if tag in VOID:
             if tag in ("br", "img"):
                 self.parts.append(" ")
@@ -58,8 +69,6 @@ class Tree(HTMLParser):
             return
         if tag in HIDDEN:
             self.hidden += 1
-        if tag == "body":  # a page may leave its head open
-            self._drop("head")
         node = self.open[-1][1]
         if tag in INLINE:
             self.links += tag == "a"
@@ -101,6 +110,8 @@ class Tree(HTMLParser):
         self._drop(tag)
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self._drop("head")
         if self.hidden:
             return
         self.parts.append(data)

@@ -49,6 +49,16 @@ def test_deep_and_broken_markup_takes_little_time(model):
     assert time.monotonic() - started < 60
 
 
+def test_formulas_and_open_heads_keep_their_text():
+    def shown(html):
+        return [text for _, text in Tree(html).blocks]
+
+    assert shown("<p>Let <math><mi>x</mi><mo>=</mo><mn>2</mn></math> hold.</p>") == ["Let x=2 hold."]
+    head = "<html><head><meta charset=utf-8><noscript><img src=a><p>none</p></noscript><title>t</title>"
+    assert shown(head + "<article><p>One.<p>Two.</article>") == ["One.", "Two."]
+    assert shown(head + "\n<img src=b>One.") == shown(head + "\nOne.") == ["One."]
+
+
 def test_pages(spark, model):
     article = ("<!DOCTYPE html><head><title>t</title><script>var t='</p>'</script></head><body><nav><ul><li><a href=/>"
                "Home</a></ul></nav><div class=ad>Buy it now.</div><article><h1>A&nbsp;title &amp; more</h1><p>First <b>bold"
