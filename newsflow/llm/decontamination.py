@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 # word in eleven, leave at least one of them whole.
 SEEDS = ((0, 1, 2, 4, 7, 8, 10), (0, 2, 3, 5, 6, 9, 10), (0, 1, 4, 5, 6, 8, 10))
 SPAN = 11
+# At least one of these is whole in any item of 11 to 20 words of which a quarter is replaced.
+DENSE_SEEDS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 # Seeds of benchmark items that are broadcast at once, about 50 MB.
 BLOCK_SEEDS = 1_000_000
 
@@ -26,15 +28,17 @@ def words_of(text: Column) -> Column:
     return F.split(F.lower(text.cast("string")), r"[^\p{L}\p{N}]+")
 
 
-def _seeded(rows: DataFrame) -> DataFrame:
-    """A row for each seed at each position ``at`` of ``words``, with its hash ``seed``."""
-    last = F.size("words") - SPAN
+def _seeded(rows: DataFrame, lengths: list[int]) -> DataFrame:
+    """A row for each seed at each position ``at`` of ``words``, with its hash ``seed`` and
+    number ``kind``.  Runs of each of ``lengths`` words are seeds too."""
+    kinds = [*SEEDS, *DENSE_SEEDS, *[tuple(range(n)) for n in lengths]]
+    last = F.size("words") - min(o[-1] + 1 for o in kinds)
     # explode_outer, as explode would add a filter that splits every text twice.
     placed = rows.select("*", F.explode_outer(
         F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
-    seeds = F.array(*[F.xxhash64(F.lit(n), *[F.col("words")[F.col("at") + o] for o in offsets])
-                      for n, offsets in enumerate(SEEDS)])
-    return placed.select("*", F.explode(seeds).alias("seed")).where("at is not null")
+    seeds = F.array(*[F.when(F.col("at") + offsets[-1] < F.size("words"), F.xxhash64(
+        F.lit(n), *[F.get("words", F.col("at") + o) for o in offsets])) for n, offsets in enumerate(kinds)])
+    return placed.select("*", F.posexplode(seeds).alias("kind", "seed")).where("at is not null and seed is not null")
 
 
 def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, margin: int = 4,
@@ -43,17 +47,25 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, margin:
     """Documents that hold a passage of a benchmark item.
 
     A hit counts if, in the eleven words of its seed and ``margin`` words on either side as
-    far as item and document go, at least ``least_share`` of the words agree.  Returns one
+    far as item and document go, or in the whole item, at least ``least_share`` of the words
+    agree.  Items of under eleven words count where all their words agree.  Returns one
     row per document and item: ``doc_id``, ``item_id``, ``matched_words`` (equal words along
     the best alignment), ``item_words`` and ``doc_position`` (where the item would start,
     counted in words; below zero if its start is cut off).  Documents without a passage,
-    null texts and items of under eleven words give no rows; repeated rows count once.
+    null texts and items without words give no rows; repeated rows count once.
     """
     items = benchmark.select(F.col(item_column).alias("item_id"),
                              F.array_remove(words_of(F.col(item_text_column)), "").alias("item")) \
-        .where(F.size("item") >= SPAN).distinct()
-    wanted = _seeded(items.withColumnRenamed("item", "words")) \
-        .select("item_id", F.xxhash64("words").alias("item_key"), F.col("at").alias("item_at"), "seed")
+        .where(F.size("item") > 0).distinct()
+    size = F.size("words")
+    lengths = sorted(n for n, in items.where(F.size("item") < SPAN).select(F.size("item")).distinct().collect())
+    whole = len(SEEDS) + len(DENSE_SEEDS)
+    # A short item has one seed, the run of all its words.
+    own_length = F.element_at(F.array(*[F.lit(n) for n in [*[0] * whole, *lengths]]), F.col("kind") + 1)
+    wanted = _seeded(items.withColumnRenamed("item", "words"), lengths) \
+        .where(F.when(size < SPAN, own_length == size).otherwise(F.col("kind") < whole)) \
+        .select("item_id", F.xxhash64("words").alias("item_key"), F.col("at").alias("item_at"), "seed",
+                (F.col("kind") < len(SEEDS)).alias("wide"))
     blocks = wanted.count() // BLOCK_SEEDS + 1
     slim = docs.select(F.col(id_column).alias("doc_id"), words_of(F.col(text_column)).alias("words"))
 
@@ -66,8 +78,8 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, margin:
 
     def found_in(block: int) -> DataFrame:
         own = F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block
-        hits = (_seeded(slim).join(F.broadcast(wanted.where(own)), "seed")
-                .select("doc_id", "words", "item_id", "item_key", "item_at",
+        hits = (_seeded(slim, lengths).join(F.broadcast(wanted.where(own)), "seed")
+                .select("doc_id", "words", "item_id", "item_key", "item_at", "wide",
                         (F.col("at") - F.col("item_at")).alias("shift")))
         keyed = items.where(own).select(F.col("item_id").alias("id"), F.xxhash64("item").alias("key"), "item")
         both = hits.join(F.broadcast(keyed), F.col("item_id").eqNullSafe(F.col("id"))
@@ -76,7 +88,9 @@ def overlaps(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, margin:
         last = F.least(F.size("item"), F.size("words") - F.col("shift"))
         begin = F.greatest(first, F.col("item_at") - margin)
         end = F.least(last, F.col("item_at") + SPAN + margin)
-        return (both.where(equal(begin, end) >= least_share * (end - begin))
+        agrees = F.when(F.col("wide"), equal(begin, end) >= least_share * (end - begin)) \
+            .otherwise(equal(first, last) >= least_share * F.size("item"))
+        return (both.where(agrees)
                 .select("doc_id", "item_id", F.struct(
                     equal(first, last).alias("matched_words"), F.size("item").alias("item_words"),
                     F.col("shift").alias("doc_position")).alias("best")))

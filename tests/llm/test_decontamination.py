@@ -26,8 +26,7 @@ def test_finds_exact_and_edited_passages_only(spark, monkeypatch):
             if i % 2:  # every twelfth word is replaced
                 words[6::12] = ["changed"] * len(words[6::12])
             parts.insert(1, re.sub("^w", "W", " ".join(words)).replace(" of ", " of,\n"))
-            if item < 4:
-                planted.add((i, item))
+            planted.add((i, item))
         docs.append((i, " ".join(parts), "x", 1))
     docs += [(100, None, "", 0), (101, "", "", 0), docs[1], (102, items[3][:len(items[3]) // 2], "", 0)]
     planted.add((102, 3))
@@ -45,6 +44,19 @@ def test_finds_exact_and_edited_passages_only(spark, monkeypatch):
         assert same == r.matched_words and len(item) == r.item_words
 
 
+def test_finds_short_items_with_a_quarter_replaced(spark):
+    rng = random.Random(4)
+    items, docs = [], []
+    for i in range(120):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice((11, 15, 18)))]
+        items.append((i, " ".join(words), 0))
+        for at in rng.sample(range(len(words)), len(words) // 4):
+            words[at] = "changed"
+        docs.append((i, " ".join([text(rng, 30), *words, text(rng, 30)]), "", 0))
+    rows = decontamination.overlaps(spark, spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(120)}
+
+
 def test_empty_tables(spark):
     some = spark.createDataFrame([(1, "a " * 20, "", 0)], DOCS)
     none = spark.createDataFrame([], ITEMS)
