@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
         root = tempfile.mkdtemp(prefix="newsflow-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "

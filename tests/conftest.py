@@ -4,7 +4,6 @@ connection with every table registered as a view under its own name."""
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -20,12 +19,8 @@ def tables_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
-    spark = build_session("local[4]", app_name="newsflow-tests", shuffle_partitions=4,
-                          extra_conf=extra)
+    spark = build_session("local[4]", app_name="newsflow-tests", shuffle_partitions=4)
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="newsflow-ckpt-"))
     yield spark
 
 
