@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.llm import (chat, decontamination, language, likelihood, main_text, neighbours,
-                          packing, personal_data, simhash, warc)
+                          packing, personal_data, simhash, warc, whitening)
 from newsflow.llm.common import materialize, remainder_of_id
 from newsflow.session import work_path
 
@@ -91,3 +91,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = _table(spark, tables_dir, "embeddings")
     return neighbours.search(spark, vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the eight strongest directions of the table, with variance one.
+
+    ``deviation`` is null where it does not fit 64 bits, which takes millions of rows."""
+    found = whitening.whiten(spark, _table(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
