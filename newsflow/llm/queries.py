@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsflow.llm import (chat, decontamination, language, likelihood, main_text, neighbours,
-                          packing, personal_data, simhash, warc, whitening)
+                          packing, personal_data, quality, simhash, warc, whitening)
 from newsflow.llm.common import materialize, remainder_of_id
 from newsflow.session import work_path
 
@@ -99,3 +99,9 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``deviation`` is null where it does not fit 64 bits, which takes millions of rows."""
     found = whitening.whiten(spark, _table(spark, tables_dir, "embeddings"))
     return found.withColumn("deviation", F.expr("try_cast(deviation as long)"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Simple counts of every document, and whether it is neither poor nor unlike its source."""
+    judged = quality.judge(spark, _table(spark, tables_dir, "documents"))
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", "distance")
