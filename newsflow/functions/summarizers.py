@@ -1,7 +1,8 @@
 """Pluggable summarizers and the reply protocol they share.
 
 A summarizer is a picklable object with a ``name`` and a ``summarize_batch``
-method taking a list of texts and returning one reply per text.  A reply is
+method taking a list of texts and returning one reply per text.  The name stands for the model
+and its settings: saved summaries are found by it.  A reply is
 what a text-in/summary-out endpoint sends back: normally a JSON object (or its
 text) holding ``summary_text``.  ``parse_reply`` turns any reply into
 ``(status, summary, error)`` without raising.
@@ -57,9 +58,9 @@ def _not_json(constant: str) -> None:
 class LeadSummarizer:
     """Extractive stand-in: the first ``n_words`` whitespace tokens."""
 
-    def __init__(self, n_words: int = 60, name: str = "lead"):
+    def __init__(self, n_words: int = 60, name: str | None = None):
         self.n_words = n_words
-        self.name = name
+        self.name = name or f"lead_{n_words}"
 
     def summarize_batch(self, texts: list[str]) -> list[Any]:
         return [{"summary_text": " ".join((t or "").split()[: self.n_words])} for t in texts]

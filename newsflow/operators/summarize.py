@@ -36,10 +36,11 @@ def _outcomes(summarizer, texts: list[str]) -> list[tuple[str, str | None, str |
         return [("call_failed", None, f"{type(exc).__name__}: {exc}")] * len(texts)
 
 
-def spread(df: DataFrame, rows_per_task: int = 500) -> DataFrame:
-    """``df`` in as many partitions as its rows need, so that a task, and what a retry
-    repeats, stays small at any table size."""
-    return df.repartition(max(1, -(-df.count() // rows_per_task)))
+def spread(df: DataFrame, rows_per_task: int = 500, most_tasks: int = 20_000) -> DataFrame:
+    """``df`` in as many partitions as its rows need, so that a task, and what a retry repeats,
+    stays small.  Beyond ``most_tasks``, which the scheduler handles well, tasks grow instead.
+    The rows are counted first, so pass a written table if they are costly to compute."""
+    return df.repartition(min(most_tasks, max(1, -(-df.count() // rows_per_task))))
 
 
 def summarize(df: DataFrame, text_col: str, summarizer, partitions: int | None = None,

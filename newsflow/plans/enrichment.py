@@ -8,7 +8,7 @@ under an output root and report what they did.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,12 +18,14 @@ from newsflow.functions.text import TOKEN_PATTERN, whitespace_token_count
 from newsflow.functions.tokenizers import BpeTokenizer
 from newsflow.operators import chunks as K
 from newsflow.operators import objects as O
+from newsflow.operators.calls import summarize_once, text_hash
 from newsflow.operators.common import evaluate_once
-from newsflow.operators.replies import summary_parents
-from newsflow.operators.summarize import materialize, spread, summarize
+from newsflow.operators.replies import classify_replies, summary_parents
+from newsflow.operators.summarize import materialize, spread
 from newsflow.plans.collection import collect_news_frame
 from newsflow.session import ship_package, work_path
 from newsflow.sources.export import json_value_text, staged_json_body, write_files
+from newsflow.sources.file_sets import replace_files
 from newsflow.sources.tables import read_table
 from newsflow.streaming.upsert import overwrite_partitions, read_table_or_empty, tombstones
 
@@ -208,22 +210,65 @@ def summary_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "source_keys"))
 
 
-def summarize_windows(windows: DataFrame, summarizer, partitions: int | None = None) -> DataFrame:
-    """Summaries of every window; failed calls keep their status and error."""
-    return summarize(windows, "chunk_text", summarizer, partitions=partitions)
+def summarize_windows(windows: DataFrame, summarizer, record: str, earlier: DataFrame | None = None,
+                      partitions: int | None = None) -> DataFrame:
+    """Summaries of every window, from the calls on ``record`` where there are any; failed calls
+    keep their status and error.  Reading the result never calls the model."""
+    written = materialize(windows, work_path(windows.sparkSession, "summary_windows"))
+    return summarize_once(written, "chunk_text", summarizer, record, earlier, partitions=partitions)
 
 
 def enrich_summarized_zone(spark: SparkSession, tables_dir: str, summarizer=None) -> DataFrame:
     """Windows of every current accepted object, summarized once and keyed
     under the summarized zone.  Summaries are written before they are read,
     so reading the result never calls the model again."""
-    summarizer = summarizer or LeadSummarizer()
     windows = summary_chunks(_current(spark, tables_dir))
-    out = work_path(spark, "summarized_zone")
-    done = materialize(summarize_windows(windows, summarizer), out)
+    done = summarize_windows(windows, summarizer or LeadSummarizer(), work_path(spark, "model_calls"))
     return done.filter(F.col("status") == "ok").select(*SUMMARIZED_COLUMNS)
 
 
+def replied_calls(puts: DataFrame, replies: DataFrame, model: str) -> DataFrame:
+    """Received replies of ``model`` as recorded calls, each with the hash of the text it answers.
+
+    That text is the reply's window of the newest put of its key at the time of the request.  Replies
+    without such a window are left out.
+    """
+    taken = puts.filter(O.taken_by("summarized"))
+    versions = O.with_body_fields(taken.select("object_key", "last_modified", "body").distinct()) \
+        .filter(O.status_in("summarized") == "ok")
+    windows = K.token_chunks(versions.select(F.col("object_key").alias("source_key"),
+                                             F.col("last_modified").alias("put_at"), "content"), "content")
+    hashes = windows.select("source_key", "put_at", "chunk_no", text_hash("chunk_text").alias("text_hash"))
+    # Puts and replies of a key in one order of time; a put comes before a reply of the same time.
+    moments = (classify_replies(replies.filter(F.col("model") == model))
+               .select("source_key", F.col("requested_at").alias("called_at"), "chunk_no", "reply_id",
+                       "status", "summary", F.col("error_code").alias("error"))
+               .unionByName(taken.select(F.col("object_key").alias("source_key"), F.col("last_modified").alias("called_at"),
+                                         F.col("last_modified").alias("put_at")), allowMissingColumns=True))
+    so_far = Window.partitionBy("source_key").orderBy("called_at", F.col("reply_id").asc_nulls_first()) \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    placed = moments.withColumn("put_at", F.last("put_at", ignorenulls=True).over(so_far)).filter("reply_id is not null")
+    return placed.join(hashes, ["source_key", "put_at", "chunk_no"]).select(
+        "text_hash", "called_at", "reply_id", "status", "summary", "error",
+        F.lit(None).cast("string").alias("run"), F.lit(model).alias("model"))
+
+
+def resume_summaries(spark: SparkSession, tables_dir: str, summarizer=None, model: str = "summ_small_v1",
+                     record: str | None = None) -> DataFrame:
+    """The summarized zone, with every received summary of ``model`` whose text still stands.
+
+    Only the other texts go to ``summarizer``, each once.  ``origin`` tells 'saved' from 'called',
+    ``n_calls`` how often the text had been sent before.  With a lasting ``record``, a later run
+    repeats failed calls only.
+    """
+    puts = read_table(spark, tables_dir, "staged_objects")
+    earlier = replied_calls(puts, read_table(spark, tables_dir, "endpoint_replies"), model)
+    done = summarize_windows(summary_chunks(O.current_objects(puts)), summarizer or LeadSummarizer(),
+                             record or work_path(spark, "model_calls"), earlier)
+    return done.select("source_key", "chunk_no", "n_chunks", "txt_key", "metadata_key", "origin", "n_calls",
+                       "reply_id", "summary")
+
+
 # ---------------------------------------------------------------- staged JSON export
 
 def export_staged_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,17 +337,23 @@ def summary_files(zone: DataFrame) -> DataFrame:
                     F.array_remove("_all", F.col("_w.source_key")).alias("losers")))
 
 
-def write_summary_files(zone: DataFrame, root: str) -> DataFrame:
-    """Write :func:`summary_files` under ``root/files``; the report in ``root/write_report`` has a
-    row for each file and for each source key that lost a shared file key."""
+def write_summary_files(zone: DataFrame, root: str, owners: DataFrame | None = None) -> DataFrame:
+    """Write :func:`summary_files` as the files of their source keys in the file set ``root/files``.
+
+    ``owners`` names the source keys of this run, so that one without summaries loses its earlier
+    files.  The report in ``root/write_report`` has a row for each file and for each source key that
+    lost a shared file key.
+    """
     spark = zone.sparkSession
     files = materialize(summary_files(zone), f"{root}/file_table")
     lost = files.select("file_key", F.lit("collision").alias("status"),
                         F.explode(F.transform("losers", lambda k: F.concat(F.lit("lost by "), k)))
                         .alias("error"),
                         F.lit(0).cast("bigint").alias("n_bytes"))
-    report = write_files(files, f"{root}/files").unionByName(lost)
-    report.write.mode("overwrite").parquet(f"{root}/write_report")
+    named = (files if owners is None else owners).select("source_key").distinct()
+    report = replace_files(files.select("source_key", "file_key", "body").unionByName(named, allowMissingColumns=True),
+                           f"{root}/files", "source_key")
+    report.drop("owner").unionByName(lost).write.mode("overwrite").parquet(f"{root}/write_report")
     return spark.read.parquet(f"{root}/file_table")
 
 
@@ -312,12 +363,16 @@ SUMMARY_TABLE_SCHEMA = (
     "status string, summary string, error string, model string, day string")
 
 
-def run_summarized_zone(puts: DataFrame, summarizer, out_root: str,
-                        partitions: int | None = None) -> dict[str, DataFrame]:
-    """The summarization job over a table of puts: one model call per window of each object.
+def run_summarized_zone(puts: DataFrame, summarizer, out_root: str, partitions: int | None = None,
+                        replies: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The summarization job over a table of puts: a summary per window of each object.
+
+    Every model call is kept in ``model_calls``, and a text that was summarized before, in this
+    run or an earlier one, is not sent again; only failed calls are repeated.  ``replies`` that the
+    model named like the summarizer sent earlier are used too.
 
     Writes ``summaries`` (by the key's first segment), a summary object and a sidecar per
-    chunk, ``quarantine`` (unusable objects and failed calls, with a reason) and a write
+    chunk in the file set ``files``, ``quarantine`` (unusable objects and failed calls, with a reason) and a write
     report.  The chunks of every key in ``puts`` replace its earlier ones, so a shortened
     article leaves no stale chunk and an object whose newest put is unusable none at all.
     Only partitions that hold such keys are rewritten.
@@ -326,7 +381,10 @@ def run_summarized_zone(puts: DataFrame, summarizer, out_root: str,
     current = O.current_objects(puts)
     classified = O.classify(current, "summarized").select("object_key", "status").checkpoint()
     day = F.substring_index("source_key", "/", 1)
-    fresh = materialize(summarize_windows(summary_chunks(current), summarizer, partitions)
+    earlier = None if replies is None else replied_calls(puts, replies, summarizer.name)
+    fresh = materialize(summarize_windows(summary_chunks(current), summarizer, f"{out_root}/model_calls",
+                                          earlier, partitions)
+                        .drop("reply_id", "n_calls", "origin")
                         .withColumn("model", F.lit(summarizer.name)).withColumn("day", day),
                         work_path(spark, "summarized_run"))
     failed = fresh.filter("status <> 'ok'").select(
@@ -346,7 +404,7 @@ def run_summarized_zone(puts: DataFrame, summarizer, out_root: str,
     empty = touched.join(merged.select("day").distinct(), "day", "left_anti")
     overwrite_partitions(merged.unionByName(tombstones(spark, schema, empty)), table, ["day"],
                          "summarized_merge")
-    write_summary_files(fresh.filter("status = 'ok'"), out_root)
+    write_summary_files(fresh.filter("status = 'ok'"), out_root, keys)
     return {"summaries": read_table_or_empty(spark, table, schema).filter("source_key is not null"),
             "quarantine": spark.read.parquet(f"{out_root}/quarantine"),
             "report": spark.read.parquet(f"{out_root}/write_report")}
@@ -368,7 +426,7 @@ def collect_and_summarize(spark: SparkSession, tables_dir: str, summarizer=None)
     txt, meta = summarized_keys("source_key", "chunk_no", "n_chunks")
     done = materialize(summarize_windows(
         windows.withColumn("txt_key", txt).withColumn("metadata_key", meta),
-        summarizer or LeadSummarizer()), f"{root}/chunks")
+        summarizer or LeadSummarizer(), f"{root}/model_calls"), f"{root}/chunks")
     empty = open_keys.filter(~usable).select(
         "source_key", F.lit(None).cast("int").alias("chunk_no"), F.lit("missing_content").alias("status"))
     materialize(empty.unionByName(done.filter("status <> 'ok'").select("source_key", "chunk_no", "status")),

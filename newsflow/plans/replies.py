@@ -199,8 +199,7 @@ SELECT g.source_key, g.chunk_no, g.n_chunks,
 FROM grid g LEFT JOIN latest l
   ON l.source_key = g.source_key AND l.chunk_no = g.chunk_no AND l.model = 'summ_small_v1'
 WHERE NOT coalesce(l.usable, false)
-""".replace("SELECT g.source_key", "SELECT g.source_key", 1)).replace(
-    "latest AS (\n", "latest AS (\n", 1)
+""")
 
 SUMMARY_COVERAGE_REPORT_SQL = _with_parents(r""",
 models AS (SELECT DISTINCT model FROM endpoint_replies),

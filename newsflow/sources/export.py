@@ -29,7 +29,8 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
-def _filesystem(root: str):
+def open_root(root: str):
+    """The file system of ``root`` and the path on it."""
     from pyarrow import fs as pafs
     if "://" in root:
         filesystem, base = pafs.FileSystem.from_uri(root)
@@ -48,7 +49,7 @@ def write_files(df: DataFrame, root: str, key_col: str = "file_key",
                         has_unsafe_segment(F.col(key_col)).alias("unsafe"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_root(root)
         made: set[str] = set()
         for pdf in batches:
             out = []

@@ -16,6 +16,7 @@ from newsflow.operators.summarize import summarize
 from newsflow.plans import collection, enrichment
 from newsflow.sources.csv_results import read_results_csv, write_results_csv
 from newsflow.sources.export import write_files
+from newsflow.sources.file_sets import current_files, replace_files
 from newsflow.sources.tables import read_table
 from newsflow.streaming.upsert import read_table_or_empty
 
@@ -96,12 +97,45 @@ def test_summarized_zone_job_clears_bad_puts_and_writes_files(spark, scratch):
     out = run([put("2026-03-02/t/a.json", "no JSON", 2), put("2026-03-03/t/c.json", good, 1)])
     assert {r.source_key for r in out["summaries"].collect()} == {"2026-03-02/t/b.json", "2026-03-03/t/c.json"}
     assert [(r.object_key, r.status) for r in out["quarantine"].collect()] == [("2026-03-02/t/a.json", "invalid_json")]
-    with open(os.path.join(scratch, "files", "2026-03-03/summarized/t/c.txt"), encoding="utf-8") as f:
+    files = {r.file_key: r.path for r in current_files(spark, scratch + "/files").collect()}
+    assert set(files) == {f"2026-03-0{day}/summarized/t/{name}{end}" for day, name in ((2, "b"), (3, "c"))
+                          for end in (".txt", "_metadata.json")}
+    with open(files["2026-03-03/summarized/t/c.txt"], encoding="utf-8") as f:
         assert f.read() == "one two"
-    with open(os.path.join(scratch, "files", "2026-03-03/summarized/t/c_metadata.json"), encoding="utf-8") as f:
+    with open(files["2026-03-03/summarized/t/c_metadata.json"], encoding="utf-8") as f:
         assert json.loads(f.read()) == {"publishedAt": "p", "topic": "t"}
 
 
+def test_shortened_article_keeps_its_current_chunks_only(spark, scratch):
+    # Made-up puts of one article, first of two windows, then of one.
+    def run(words, hour):
+        body = json.dumps({"content": " ".join(["w"] * words)}).encode()
+        puts = spark.createDataFrame([("2026-03-02/t/a.json", body, dt.datetime(2026, 3, 2, hour), len(body), "")],
+                                     "object_key string, body binary, last_modified timestamp, size bigint, etag string")
+        enrichment.run_summarized_zone(puts, LeadSummarizer(2), scratch)
+        return {r.file_key.rsplit("/")[-1] for r in current_files(spark, scratch + "/files").collect()}
+
+    assert run(1500, 1) == {"a_1.txt", "a_2.txt", "a_1_metadata.json", "a_2_metadata.json"}
+    assert run(900, 2) == {"a.txt", "a_metadata.json"}
+
+
+def test_failed_run_leaves_the_earlier_files_in_force(spark, scratch):
+    rows = [("a", "x/1", "one"), ("a", "x/2", "two"), ("b", "y", "é"), ("b", "../z", "outside")]
+    schema = "owner string, file_key string, body string"
+    report = {r.file_key: r.status for r in replace_files(spark.createDataFrame(rows, schema), scratch).collect()}
+    assert report == {"x/1": "written", "x/2": "written", "y": "written", "../z": "unsafe_key"}
+    before = current_files(spark, scratch).collect()
+    broken = spark.createDataFrame([("a", "x/1", "new"), ("b", "y", None)], schema).repartition(2).withColumn(
+        "body", F.when(F.col("owner") == "b", F.raise_error(F.lit("lost"))).otherwise(F.col("body")))
+    with pytest.raises(Exception):
+        replace_files(broken, scratch)
+    assert sorted(current_files(spark, scratch).collect()) == sorted(before)
+    with open({r.file_key: r.path for r in before}["x/1"]) as f:
+        assert f.read() == "one"
+    replace_files(spark.createDataFrame([("a", "x/2", "2"), ("b", None, None)], schema), scratch)
+    assert [r.file_key for r in current_files(spark, scratch).collect()] == ["x/2"]
+
+
 def test_each_text_reaches_the_model_once(spark, scratch):
     # A made-up model that records its calls as files and fails for one text.
     class Recorder:
