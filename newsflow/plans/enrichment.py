@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsflow.functions.summarizers import LeadSummarizer
-from newsflow.functions.keys import summarized_keys
+from newsflow.functions.keys import has_unsafe_segment, summarized_keys
 from newsflow.functions.text import TOKEN_PATTERN, whitespace_token_count
 from newsflow.functions.tokenizers import BpeTokenizer
 from newsflow.operators import chunks as K
@@ -269,6 +269,30 @@ def resume_summaries(spark: SparkSession, tables_dir: str, summarizer=None, mode
                        "reply_id", "summary")
 
 
+def clean_summarized_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of the summarized zone that an earlier version of an article wrote and no current one has.
+
+    ``source_key`` and ``last_modified`` name the newest put that wrote the file.  For zones that were
+    written file by file; a file set (see ``sources.file_sets``) lets go of such files by itself.  The
+    files are listed, not deleted, so that they can be reviewed or left to the storage's own expiry.
+    """
+    puts = read_table(spark, tables_dir, "staged_objects").filter(O.taken_by("summarized"))
+    versions = O.with_body_fields(puts.select("object_key", "last_modified", "body").distinct())
+    # One slim row per put, also for unusable ones: the newest put of a key decides what is current.
+    counted = evaluate_once(versions.select(
+        F.col("object_key").alias("source_key"), "last_modified",
+        F.when(O.status_in("summarized") == "ok", whitespace_token_count("content")).alias("n_tokens")))
+    newest = F.max("last_modified").over(Window.partitionBy("source_key"))
+    written = (counted.withColumn("is_current", F.col("last_modified") == newest).filter("n_tokens is not null")
+               .withColumn("n_chunks", K.n_chunks_of(F.col("n_tokens")))
+               .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), F.col("n_chunks")))))
+    files = written.select("source_key", "last_modified", "is_current", F.explode(F.array(
+        *summarized_keys("source_key", "chunk_no", "n_chunks"))).alias("file_key")).filter(~has_unsafe_segment("file_key"))
+    writer = F.max(F.struct("last_modified", "source_key")).alias("put")
+    return (files.groupBy("file_key").agg(writer, F.bool_or("is_current").alias("live")).filter("not live")
+            .select("file_key", "put.source_key", "put.last_modified"))
+
+
 # ---------------------------------------------------------------- staged JSON export
 
 def export_staged_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,6 +529,30 @@ pchunks AS (
   FROM parents)
 """
 
+CLEAN_SUMMARIZED_ZONE_SQL = "WITH " + _CURRENT_SQL.replace(r"""
+  SELECT object_key, max(last_modified) AS last_modified,
+         arg_max(body, last_modified) AS body
+  FROM staged_objects GROUP BY object_key)""", r"""
+  SELECT DISTINCT object_key, last_modified, body FROM staged_objects)""") + r""",
+counted AS (
+  SELECT object_key AS source_key, last_modified, len(regexp_extract_all(content, '""" + _TOKEN + r"""')) AS n,
+         last_modified = max(last_modified) OVER (PARTITION BY object_key) AS is_current, ckind, content
+  FROM fields WHERE ends_with(object_key, '.json') AND contains(object_key, '/')
+    AND NOT contains(object_key, '/summarized/')),
+pchunks AS (
+  SELECT *, CASE WHEN n <= 1024 THEN 1 ELSE CAST(ceil(n / 924.0) AS INTEGER) END AS n_chunks,
+         split_part(source_key, '/', 1) || '/summarized/'
+           || regexp_replace(substr(source_key, strpos(source_key, '/') + 1), '\.json$', '') AS base
+  FROM counted WHERE ckind = 'VARCHAR' AND content <> ''),
+keys AS (
+  SELECT source_key, last_modified, is_current,
+         base || CASE WHEN n_chunks > 1 THEN '_' || i ELSE '' END || ending AS file_key
+  FROM pchunks, range(1, n_chunks + 1) AS r(i), (VALUES ('.txt'), ('_metadata.json')) AS e(ending))
+SELECT file_key, arg_max(source_key, (last_modified, source_key)) AS source_key, max(last_modified) AS last_modified
+FROM keys WHERE NOT list_contains(string_split(file_key, '/'), '..')
+GROUP BY file_key HAVING NOT bool_or(is_current)
+"""
+
 STAGED_JSON_SCAN_SQL = r"""
 WITH cur AS (
   SELECT object_key, max(last_modified) AS last_modified,

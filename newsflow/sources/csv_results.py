@@ -31,9 +31,10 @@ READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", emptyValue=EMPTY_MARK, mode="
 
 
 def write_results_csv(results: DataFrame, path: str, model_col: str = "model") -> None:
-    """Overwrite ``path/model=<name>/part-*.csv`` for every model in ``results``."""
+    """Overwrite ``path/model=<name>/part-*.csv`` for every model in ``results``; other models'
+    results stay."""
     (results.select(*RESULT_COLUMNS, model_col)
-     .write.mode("overwrite").options(**CSV_OPTIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
      .partitionBy(model_col).csv(path))
 
 
@@ -53,7 +54,8 @@ def read_csv_table(spark: SparkSession, path: str,
     """A headered UTF-8 CSV (such as a labelled evaluation corpus) as text
     columns, quoted multi-line fields included, optionally a column subset.
 
-    Columns are read as strings without schema inference, so no value is
+    A file is read by one task, since a quoted field may hold line breaks; write large tables as many
+    files.  Columns are read as strings without schema inference, so no value is
     reinterpreted; quoted empty fields stay empty and unquoted ones are null.
     """
     df = spark.read.options(**READ_OPTIONS).csv(path)

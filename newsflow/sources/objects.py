@@ -28,10 +28,6 @@ LOCAL_RAW_OPTIONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
                      "fs.file.impl.disable.cache": "true"}
 
 
-def _root_uri(root: str) -> str:
-    return root.rstrip("/") if "://" in root else "file:" + os.path.abspath(root).rstrip("/")
-
-
 def read_object_folder(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Every (non-hidden) object under ``root`` whose key starts with ``prefix``.
 
@@ -39,13 +35,14 @@ def read_object_folder(spark: SparkSession, root: str, prefix: str = "") -> Data
     modification time.  The prefix is a plain string test on the key, as on a
     bucket, so ``2026-04`` selects a whole month.
     """
-    base = _root_uri(root) + "/"
+    root = resolved_root(spark, root).rstrip("/")
+    base = (root if "://" in root else f"file:{root}") + "/"
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if base.startswith("file:"):
         # The checksumming local file system cannot open names holding ':';
         # the raw one can.
         reader = reader.options(**LOCAL_RAW_OPTIONS)
-    files = reader.load(root.rstrip("/"))
+    files = reader.load(root)
     key = F.substr(F.col("path"), F.instr(F.col("path"), F.lit(base)) + F.lit(len(base)))
     return (files.select(key.alias("object_key"), F.col("content").alias("body"),
                          F.col("modificationTime").alias("last_modified"),
@@ -56,8 +53,8 @@ def read_object_folder(spark: SparkSession, root: str, prefix: str = "") -> Data
 def read_objects_by_key(keys: DataFrame, root: str, key_col: str = "object_key") -> DataFrame:
     """Read each listed key under ``root`` on the executors.
 
-    Returns (object_key, body, size, status) with status 'ok' or 'missing';
-    one unreadable object never fails the task.
+    Returns (object_key, body, size, status).  ``status`` is 'ok', 'missing', or the error of an object
+    that is there but cannot be read; none of them fails the task.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
@@ -72,8 +69,10 @@ def read_objects_by_key(keys: DataFrame, root: str, key_col: str = "object_key")
                     with filesystem.open_input_stream(f"{base.rstrip('/')}/{key}") as f:
                         data = f.read()
                     out.append((key, data, len(data), "ok"))
-                except (OSError, FileNotFoundError):
+                except FileNotFoundError:
                     out.append((key, None, None, "missing"))
+                except OSError as exc:
+                    out.append((key, None, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["object_key", "body", "size", "status"])
 
     ship_package(keys.sparkSession)

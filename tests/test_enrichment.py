@@ -22,6 +22,7 @@ CASES = [
     (E.redundant_tail_chunks, E.REDUNDANT_TAIL_CHUNKS_SQL),
     (E.token_length_histogram, E.TOKEN_LENGTH_HISTOGRAM_SQL),
     (E.summary_key_collisions, E.SUMMARY_KEY_COLLISIONS_SQL),
+    (E.clean_summarized_zone, E.CLEAN_SUMMARIZED_ZONE_SQL),
 ]
 
 

@@ -191,6 +191,9 @@ def test_results_csv_round_trip_keeps_nulls_empties_and_newlines(spark, scratch)
     assert back == {r[0]: r for r in rows}
     subset = read_results_csv(spark, scratch, ["pair_id", "model"]).collect()
     assert len(subset) == 3 and len(subset[0]) == 2
+    # Writing one model again leaves the other as it was.
+    write_results_csv(df.filter("pair_id = 'p2'"), scratch)
+    assert {r.pair_id for r in read_results_csv(spark, scratch).collect()} == {"p2", "p3"}
 
 
 def test_exported_objects_read_back_whole(spark, sf_small, scratch):
@@ -207,6 +210,10 @@ def test_exported_objects_read_back_whole(spark, sf_small, scratch):
     assert set(by_key) == keys and all(r.status == "ok" for r in by_key.values())
     for k in visible:
         assert bytes(by_key[k].body) == listed[k]
+    odd = spark.createDataFrame([("none",), ("2026-04-01",)], "object_key string")
+    os.makedirs(os.path.join(scratch, "2026-04-01"), exist_ok=True)
+    got = {r.object_key: r.status for r in read_objects_by_key(odd, scratch).collect()}
+    assert got["none"] == "missing" and got["2026-04-01"] not in ("ok", "missing")  # a folder
     month = read_object_folder(spark, scratch, "2026-04")
     assert all(r.object_key.startswith("2026-04") for r in month.collect())
 
