@@ -46,21 +46,26 @@ def lcs_positions(ref: list[str], cand: list[str]) -> list[int]:
 
     Walks back from both ends: equal tokens match; otherwise step back in
     ``cand`` when that keeps a strictly longer LCS, else step back in ``ref``.
+    Lengths come from the bits that :func:`lcs_length` computes, kept for each token of ``ref``:
+    the zeros among the first ``j`` count the LCS with ``cand[:j]``.
     """
-    n, m = len(ref), len(cand)
-    table = [[0] * (m + 1) for _ in range(n + 1)]
-    for i in range(1, n + 1):
-        row, prev, r = table[i], table[i - 1], ref[i - 1]
-        for j in range(1, m + 1):
-            row[j] = prev[j - 1] + 1 if r == cand[j - 1] else max(prev[j], row[j - 1])
+    masks: dict[str, int] = {}
+    for j, tok in enumerate(cand):
+        masks[tok] = masks.get(tok, 0) | (1 << j)
+    full = v = (1 << len(cand)) - 1
+    rows = [v]
+    for tok in ref:
+        u = v & masks.get(tok, 0)
+        v = ((v + u) | (v - u)) & full
+        rows.append(v)
     out = []
-    i, j = n, m
-    while i > 0 and j > 0:
+    i, j = len(ref), len(cand)
+    length = j - rows[i].bit_count()
+    while length:
         if ref[i - 1] == cand[j - 1]:
             out.append(i - 1)
-            i -= 1
-            j -= 1
-        elif table[i][j - 1] > table[i - 1][j]:
+            i, j, length = i - 1, j - 1, length - 1
+        elif rows[i] >> (j - 1) & 1 and j - (rows[i - 1] & ((1 << j) - 1)).bit_count() < length:
             j -= 1
         else:
             i -= 1

@@ -24,8 +24,8 @@ class SummaryError(RuntimeError):
     """A model call failed while the caller asked failures to stop the job."""
 
 
-def _outcomes(summarizer, texts: list[str]) -> list[tuple[str, str | None, str | None]]:
-    """One call for ``texts``.  A failed call marks all of them and is not repeated: the model
+def call_model(summarizer, texts: list[str]) -> list[tuple[str, str | None, str | None]]:
+    """Status, summary and error of each text, from one call for all.  A failed call marks all of them and is not repeated: the model
     may have seen any of them."""
     try:
         replies = summarizer.summarize_batch(texts)
@@ -67,7 +67,7 @@ def summarize(df: DataFrame, text_col: str, summarizer, partitions: int | None =
             for i in range(0, len(texts), batch_size):
                 if sent is not None:
                     sent.add(len(texts[i:i + batch_size]))
-                results.extend(_outcomes(summarizer, texts[i:i + batch_size]))
+                results.extend(call_model(summarizer, texts[i:i + batch_size]))
             if raise_on_error:
                 bad = [r for r in results if r[0] != "ok"]
                 if bad:

@@ -1,144 +1,210 @@
 """Incremental summarization of staged objects as they are put.
 
-Each micro-batch of puts is reduced to the newest put per key; puts not newer
-than what earlier batches processed for their key are ignored.  Accepted
-objects are cut into windows; a window whose source key, number and text
-were summarized before reuses that summary instead of calling the model
-again, and the rest go to the summarizer.
-
-Storage is append-only: each batch writes its processed puts and its chunk rows
-under ``batch_id=<id>`` (replays overwrite their own folder), both partitioned
-by the first segment of the key, the staging day.  A batch reads back only the
-days that it holds keys of.  Readers keep, per key, only the
-chunks of the newest processed put, so a re-put key's earlier chunks (and a
-shortened article's extra chunks) never show.  ``compact`` rewrites the
-current rows when old versions should be dropped from storage.
+Every put is classified and cut into windows, then Spark brings the windows of each key to its
+state.  The state holds the time of the newest put seen, the summaries of its windows and the
+windows whose model call failed.  An older put changes nothing; a window whose text stands keeps its
+summary; the rest go to the model.  Failed calls are repeated when their timer is due, without a new
+put, also after a restart.  So a batch costs what it holds, whatever was stored before.
+
+Storage is append-only: each batch writes its rows under ``batch_id=<id>``, by the first segment of
+the key, the staging day; a repeated batch overwrites its own folder.  Readers keep, per key, the
+summaries of the newest put, so a shortened article's extra chunks never show.  ``compact`` writes the
+current rows elsewhere when old versions should be dropped from storage.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor
 
 from newsflow.functions.keys import summarized_keys
 from newsflow.functions.summarizers import LeadSummarizer
 from newsflow.operators import chunks as K
 from newsflow.operators import objects as O
-from newsflow.operators.summarize import summarize
-from newsflow.session import work_path
+from newsflow.operators.summarize import call_model
+from newsflow.session import ship_package, work_path
 from newsflow.streaming.sources import table_stream
-from newsflow.streaming.upsert import only_partitions, read_table_or_empty
-
-CHUNK_SCHEMA = T.StructType([
-    T.StructField("source_key", T.StringType()), T.StructField("chunk_no", T.IntegerType()),
-    T.StructField("n_chunks", T.IntegerType()), T.StructField("token_start", T.IntegerType()),
-    T.StructField("n_tokens", T.IntegerType()), T.StructField("chunk_text", T.StringType()),
-    T.StructField("txt_key", T.StringType()), T.StructField("metadata_key", T.StringType()),
-    T.StructField("published_at", T.StringType()), T.StructField("topic", T.StringType()),
-    T.StructField("summary", T.StringType()), T.StructField("status", T.StringType()),
-    T.StructField("error", T.StringType()), T.StructField("text_hash", T.StringType()),
-    T.StructField("put_at", T.TimestampType()), T.StructField("day", T.StringType()),
-    T.StructField("batch_id", T.LongType())])
-PUT_SCHEMA = T.StructType([
-    T.StructField("object_key", T.StringType()), T.StructField("last_modified", T.TimestampType()),
-    T.StructField("status", T.StringType()), T.StructField("day", T.StringType()),
-    T.StructField("batch_id", T.LongType())])
-OUTPUT_COLUMNS = ["source_key", "chunk_no", "n_chunks", "token_start", "n_tokens", "chunk_text",
-                  "txt_key", "metadata_key", "published_at", "topic", "summary"]
-
-
-def _write(df: DataFrame, root: str, batch_id: int) -> None:
-    # Rebalanced by day: small days share a task, a large one is split.
-    (df.hint("rebalance", "day").write.mode("overwrite").partitionBy("day")
-     .parquet(f"{root}/batch_id={batch_id}"))
-
-
-def process_puts(batch: DataFrame, batch_id: int, dest: str, summarizer,
-                 partitions: int | None = None) -> None:
-    """Apply one micro-batch of puts: append processed puts and new chunk rows."""
-    spark = batch.sparkSession
-    puts_path, chunks_path = f"{dest}/puts", f"{dest}/chunks"
-    latest = (O.current_objects(batch.filter(O.taken_by("summarized")))
-              .withColumn("day", F.substring_index("object_key", "/", 1)))
-    # Written once so later steps read files instead of re-running the batch.
-    staged_latest = work_path(spark, "enrich_batch_puts")
-    latest.write.parquet(staged_latest)
-    latest = spark.read.parquet(staged_latest)
-    keys = latest.select("object_key", "day")
-
-    # Newest put already processed per key, from earlier batches only (a
-    # replay of this batch must not see its own earlier attempt).
-    seen = (only_partitions(read_table_or_empty(spark, puts_path, PUT_SCHEMA), "day", keys)
-            .filter(F.col("batch_id") != batch_id)
-            .join(keys, ["day", "object_key"], "left_semi")
-            .groupBy("object_key").agg(F.max("last_modified").alias("_seen")))
-    newer = (latest.join(seen, "object_key", "left")
-             .filter(F.col("_seen").isNull() | (F.col("last_modified") > F.col("_seen")))
-             .drop("_seen"))
-    classified = O.with_body_fields(newer).withColumn("status", O.status_in("summarized"))
-    classified = classified.select("object_key", "last_modified", "day", "status",
-                                   "content", "published_at", "topic")
-    staged_classified = work_path(spark, "enrich_batch_classified")
-    classified.write.parquet(staged_classified)
-    classified = spark.read.parquet(staged_classified)
-
-    ok = classified.filter(F.col("status") == "ok").select(
-        F.col("object_key").alias("source_key"), "content", "published_at", "topic",
-        F.col("last_modified").alias("put_at"), "day")
-    windows = K.token_chunks(ok, "content").drop("content")
+from newsflow.streaming.upsert import read_table_or_empty
+
+WINDOW = {"chunk_no": "int", "n_chunks": "int", "token_start": "int", "n_tokens": "int", "chunk_text": "string",
+          "txt_key": "string", "metadata_key": "string", "published_at": "string", "topic": "string"}
+OUTPUT_COLUMNS = ["source_key", *WINDOW, "summary"]
+# ``put_time`` is in microseconds.  An unusable put is one row without a window.
+RESULT = {"source_key": "string", "put_time": "bigint", **WINDOW, "status": "string", "summary": "string", "error": "string"}
+STORED = {**RESULT, "day": "string", "batch_id": "bigint"}
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+LONGEST_WAIT = 24 * 3600
+
+
+def _ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
+
+
+class PutProcessor(StatefulProcessor):
+    """What happens to the puts of one key."""
+
+    def __init__(self, summarizer, retry_after: float):
+        self.summarizer, self.retry_after = summarizer, retry_after
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.newest = handle.getValueState("newest", "put_time bigint")
+        self.summaries = handle.getMapState("summaries", "text string", "summary string")
+        self.failed = handle.getMapState("failed", "chunk_no int", _ddl(
+            {**{name: kind for name, kind in WINDOW.items() if name != "chunk_no"}, "attempts": "int"}))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        if key[0] is None:  # a row that only starts a batch
+            return
+        before = self.newest.get()
+        put_time, found = before and before[0], []
+        for batch in rows:
+            last = int(batch["put_time"].max())
+            if put_time is None or last > put_time:
+                put_time, found = last, []
+            elif not found:
+                continue
+            found += batch[batch["put_time"] == put_time].astype(object).to_dict("records")
+        if not found:
+            return
+        self.newest.update((put_time,))
+        saved = {}
+        if before:
+            saved = {text: summary for (text,), (summary,) in self.summaries.iterator()}
+            self.summaries.clear()
+            self.failed.clear()
+        unique = {row["chunk_no"]: row for row in found}  # repeated rows are one put
+        yield self._settle(key[0], put_time, list(unique.values()), saved, 0, timerValues)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        windows, attempts = [], 0
+        for (chunk_no,), (*values, tried) in self.failed.iterator():
+            windows.append({**dict(zip(WINDOW, [chunk_no, *values])), "status": "ok"})
+            attempts = max(attempts, tried)
+        self.failed.clear()
+        if windows:
+            yield self._settle(key[0], self.newest.get()[0], windows, {}, attempts, timerValues)
+
+    def _settle(self, key: str, put_time: int, windows: list[dict], saved: dict[str, str], attempts: int,
+                times) -> pd.DataFrame:
+        """Result rows of ``windows``; failed calls are kept for later."""
+        results, waiting = [], False
+        for window in windows:
+            status, summary, error = window["status"], None, None
+            if status == "ok":
+                text = hashlib.sha256(window["chunk_text"].encode()).hexdigest()
+                if text in saved:
+                    summary = saved[text]
+                else:
+                    status, summary, error = call_model(self.summarizer, [window["chunk_text"]])[0]
+                if status == "ok":
+                    saved[text] = summary
+                    self.summaries.updateValue((text,), (summary,))
+                else:
+                    self.failed.updateValue((int(window["chunk_no"]),), (
+                        *[_plain(window[name]) for name in list(WINDOW)[1:]], attempts + 1))
+                    waiting = True
+            results.append([key, put_time, *[_plain(window[name]) for name in WINDOW], status, summary, error])
+        if waiting:
+            wait = min(self.retry_after * 2 ** attempts, LONGEST_WAIT)
+            self.handle.registerTimer(times.getCurrentProcessingTimeInMs() + int(1000 * wait) + 1)  # not in this batch
+        return pd.DataFrame(results, columns=list(RESULT), dtype=object)
+
+    def close(self) -> None:
+        pass
+
+
+def _plain(value):
+    """A value as the state store takes it: whole numbers without a fraction, nulls as None."""
+    return None if value is None or value != value else int(value) if isinstance(value, float) else value
+
+
+def _windows(puts: DataFrame) -> DataFrame:
+    """The windows of every put that the summarized zone takes; an unusable put has one without text."""
+    taken = O.with_body_fields(puts.filter(O.taken_by("summarized")))
+    ok = F.col("status") == "ok"
+    slim = taken.withColumn("status", O.status_in("summarized")).select(
+        F.col("object_key").alias("source_key"), F.unix_micros("last_modified").alias("put_time"), "status",
+        F.when(ok, F.col("content")).otherwise("").alias("content"),
+        *[F.when(ok, F.col(c)).alias(c) for c in ("published_at", "topic")])
     txt, meta = summarized_keys("source_key", "chunk_no", "n_chunks")
-    windows = (windows.withColumn("txt_key", txt).withColumn("metadata_key", meta)
-               .withColumn("text_hash", F.sha2("chunk_text", 256)))
-    # Summaries of identical windows from earlier puts of the same keys.
-    done = (only_partitions(read_table_or_empty(spark, chunks_path, CHUNK_SCHEMA), "day", keys)
-            .filter(F.col("status") == "ok")
-            .join(keys.withColumnRenamed("object_key", "source_key"),
-                  ["day", "source_key"], "left_semi")
-            .groupBy("source_key", "chunk_no", "text_hash")
-            .agg(F.max("summary").alias("_old_summary")))
-    matched = windows.join(done, ["source_key", "chunk_no", "text_hash"], "left")
-    reused = (matched.filter(F.col("_old_summary").isNotNull())
-              .withColumn("summary", F.col("_old_summary"))
-              .withColumn("status", F.lit("ok")).withColumn("error", F.lit(None).cast("string")))
-    todo = matched.filter(F.col("_old_summary").isNull())
-    called = summarize(todo.drop("_old_summary"), "chunk_text", summarizer,
-                       partitions=partitions)
-    fresh = reused.drop("_old_summary").unionByName(called).withColumn(
-        "batch_id", F.lit(batch_id).cast("long"))
-    _write(fresh.select(*[f.name for f in CHUNK_SCHEMA.fields if f.name != "batch_id"]),
-           chunks_path, batch_id)
-    _write(classified.select("object_key", "last_modified", "status", "day"),
-           puts_path, batch_id)
-    (classified.filter(F.col("status") != "ok")
-     .select("object_key", "last_modified", "status")
-     .write.mode("overwrite").parquet(f"{dest}/quarantine/batch_id={batch_id}"))
+    return K.token_chunks(slim, "content").select(
+        "source_key", "put_time", *[{"txt_key": txt, "metadata_key": meta}.get(c, F.col(c)).alias(c) for c in WINDOW], "status")
 
 
-def start_incremental_enrich(puts: DataFrame, dest: str, checkpoint: str, summarizer=None,
-                             trigger: dict | None = None):
-    """Start the stream of puts into the summarized tables under ``dest``."""
-    summarizer = summarizer or LeadSummarizer()
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Session settings that a stream takes over when it starts; restored afterwards."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        process_puts(batch, batch_id, dest, summarizer)
 
-    writer = puts.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def start_incremental_enrich(puts: DataFrame, dest: str, checkpoint: str, summarizer=None,
+                             trigger: dict | None = None, retry_after: float = 300):
+    """Start the stream of puts into the summarized table under ``dest``.
+
+    Without a ``trigger`` it takes what is there and ends; with one, such as
+    ``{"processingTime": "1 minute"}``, it goes on.  A failed model call is repeated ``retry_after`` seconds
+    later, then after twice as long each time.  Repeats that are due run with the first batch after a start,
+    even if nothing new was put.
+    """
+    spark = puts.sparkSession
+    ship_package(spark)
+    windows = _windows(puts)
+    # One row without a key for each start, so that there always is a batch in which timers can fire.
+    starts = f"{dest}/starts"
+    spark.range(1).select(F.lit(uuid.uuid4().hex).alias("start")).write.mode("append").parquet(starts)
+    started = spark.readStream.schema("start string").parquet(starts).select(
+        *[F.lit(None).cast(field.dataType).alias(field.name) for field in windows.schema])
+    results = windows.unionByName(started).groupBy("source_key").transformWithStateInPandas(
+        PutProcessor(summarizer or LeadSummarizer(), retry_after), _ddl(RESULT), "Append", "processingTime")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        # Rebalanced by day: small days share a task, a large one is split.
+        (batch.withColumn("day", F.substring_index("source_key", "/", 1)).hint("rebalance", "day")
+         .write.mode("overwrite").partitionBy("day").parquet(f"{dest}/results/batch_id={batch_id}"))
+
+    # With timers, Spark runs batches without data for as long as a stream lives; one that ends has none.
+    idle = {"spark.sql.streaming.noDataMicroBatches.enabled": "true" if trigger else "false"}
+    with _settings(spark, {**STATE_STORE, **idle}):
+        return (results.writeStream.foreachBatch(store).outputMode("append").option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start())
+
+
+def _newest(spark: SparkSession, dest: str) -> DataFrame:
+    """The results of every key's newest put, the last one of each window."""
+    rows = read_table_or_empty(spark, f"{dest}/results", _ddl(STORED))
+    puts = rows.groupBy("source_key").agg(F.max("put_time").alias("put_time"))
+    current = rows.join(puts, ["source_key", "put_time"], "left_semi")
+    last = current.groupBy("source_key", "chunk_no").agg(F.max("batch_id").alias("batch_id"))
+    return current.join(last, ["source_key", "chunk_no", "batch_id"], "left_semi")
 
 
 def read_summaries(spark: SparkSession, dest: str) -> DataFrame:
-    """Current summarized chunks: those of each key's newest processed put.
+    """Current summarized windows: those of each key's newest put.
 
-    A key whose newest put was quarantined has no current chunks; failed
-    model calls are left out.
+    A key whose newest put is unusable has none; failed model calls are left out.
     """
-    puts = read_table_or_empty(spark, f"{dest}/puts", PUT_SCHEMA)
-    newest = puts.groupBy("object_key").agg(F.max("last_modified").alias("put_at"))
-    chunks = read_table_or_empty(spark, f"{dest}/chunks", CHUNK_SCHEMA)
-    return (chunks.join(newest.withColumnRenamed("object_key", "source_key"),
-                        ["source_key", "put_at"], "left_semi")
-            .filter(F.col("status") == "ok"))
+    return _newest(spark, dest).filter("status = 'ok'")
+
+
+def read_quarantine(spark: SparkSession, dest: str) -> DataFrame:
+    """Newest puts that are unusable and model calls that have failed so far, with the reason."""
+    return _newest(spark, dest).filter("status <> 'ok'").select("source_key", "chunk_no", "status", "error")
 
 
 def compact(spark: SparkSession, dest: str, out: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -102,8 +103,32 @@ def _lcs_dp(a, b):
     return t[-1][-1]
 
 
+def _walked_positions(ref, cand):
+    """The positions of one LCS by its definition, from the lengths of all pairs of beginnings."""
+    i, j, found = len(ref), len(cand), []
+    while i and j:
+        if ref[i - 1] == cand[j - 1]:
+            i, j = i - 1, j - 1
+            found.insert(0, i)
+        elif _lcs_dp(ref[:i], cand[:j - 1]) > _lcs_dp(ref[:i - 1], cand[:j]):
+            j -= 1
+        else:
+            i -= 1
+    return found
+
+
+def test_lcs_positions_follow_their_definition():
+    rng = random.Random(11)
+    for _ in range(400):
+        letters = "abcde"[:rng.randint(1, 5)]
+        ref, cand = ([rng.choice(letters) for _ in range(rng.randint(0, 9))] for _ in range(2))
+        assert kernels.lcs_positions(ref, cand) == _walked_positions(ref, cand)
+    # Texts of one line of 20,000 words; a table of all pairs would take minutes.
+    long = [str(rng.randint(0, 50)) for _ in range(20_000)]
+    assert kernels.lcs_positions(long, long[5:]) == list(range(5, 20_000))
+
+
 def test_bit_parallel_lcs_equals_dynamic_program():
-    import random
     rng = random.Random(7)
     for _ in range(500):
         a = [rng.choice("abcde") for _ in range(rng.randint(0, 80))]

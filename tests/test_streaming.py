@@ -4,10 +4,12 @@ restarts with the same checkpoint."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pyarrow.parquet as pq
 
+from newsflow.functions.summarizers import ConstantSummarizer
 from newsflow.plans import agents as agent_plans
 from newsflow.plans import collection, enrichment, search
 from newsflow.sources.tables import SCHEMAS, read_table
@@ -114,41 +116,59 @@ def test_registered_streams_run_over_the_table(spark, sf_small):
                  agent_plans.agent_parameter_extract(spark, sf_small)) > 0
 
 
-def test_incremental_enrich_replaces_reuses_and_ignores_older_puts(spark, scratch):
-    import datetime as dt
-    import hashlib
-    import json
+PUTS = "object_key string, body binary, last_modified timestamp, size bigint, etag string"
+
+
+def _put(key, words, day, word="w"):
+    """A made-up staged object whose content has ``words`` tokens."""
+    body = json.dumps({"title": "t", "content": " ".join([word] * words),
+                       "publishedAt": "2026-03-02T00:00:00Z", "topic": "inflation"}, indent=4).encode()
+    return (key, body, dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc), len(body), "")
 
-    from newsflow.functions.summarizers import ConstantSummarizer
 
-    def put(key, words, day):
-        # Made-up staged object: a JSON body whose content has ``words`` tokens.
-        body = json.dumps({"title": "t", "content": " ".join(["w"] * words),
-                           "publishedAt": "2026-03-02T00:00:00Z", "topic": "inflation"},
-                          indent=4).encode()
-        ts = dt.datetime(2026, 3, day, tzinfo=dt.timezone.utc)
-        return (key, body, ts, len(body), hashlib.md5(body).hexdigest())
+def _enrich(spark, scratch, puts, summarizer, **options):
+    """Land ``puts``, run the stream until it ends and return the summaries."""
+    landing_folder, dest = scratch + "/landing", scratch + "/dest"
+    os.makedirs(landing_folder, exist_ok=True)
+    if puts:
+        spark.createDataFrame(puts, PUTS).coalesce(1).write.mode("append").parquet(landing_folder)
+    enrich.start_incremental_enrich(folder_stream(spark, landing_folder, "staged_objects"), dest,
+                                    scratch + "/checkpoint", summarizer, **options).awaitTermination()
+    return {(r.source_key, r.chunk_no): r.summary for r in enrich.read_summaries(spark, dest).collect()}
 
-    schema = "object_key string, body binary, last_modified timestamp, size bigint, etag string"
+
+def test_incremental_enrich_replaces_reuses_and_ignores_older_puts(spark, scratch):
     a, b = "2026-03-02/inflation/A.json", "2026-03-02/inflation/B.json"
-    dest = os.path.join(scratch, "dest")
-    first = spark.createDataFrame([put(a, 2000, 3), put(b, 50, 3)], schema)
-    enrich.process_puts(first, 0, dest, ConstantSummarizer("one"))
-    rows = {(r.source_key, r.chunk_no): r.summary
-            for r in enrich.read_summaries(spark, dest).collect()}
+    rows = _enrich(spark, scratch, [_put(a, 2000, 3), _put(b, 50, 3)], ConstantSummarizer("one"))
     assert sorted(rows) == [(a, 1), (a, 2), (a, 3), (b, 1)]
-    second = spark.createDataFrame([put(a, 500, 5), put(b, 50, 5), put(a, 10, 1)], schema)
-    enrich.process_puts(second, 1, dest, ConstantSummarizer("two"))
-    rows = {(r.source_key, r.chunk_no): r.summary
-            for r in enrich.read_summaries(spark, dest).collect()}
+    rows = _enrich(spark, scratch, [_put(a, 500, 5), _put(b, 50, 5), _put(a, 10, 1)], ConstantSummarizer("two"))
     assert rows == {(a, 1): "two", (b, 1): "one"}
-    compacted = enrich.compact(spark, dest, os.path.join(scratch, "compacted"))
+    compacted = enrich.compact(spark, scratch + "/dest", scratch + "/compacted")
     assert {(r.source_key, r.chunk_no): r.summary for r in compacted.collect()} == rows
-    # Replaying a batch leaves the same result.
-    enrich.process_puts(second, 1, dest, ConstantSummarizer("three"))
-    again = {(r.source_key, r.chunk_no): r.summary
-             for r in enrich.read_summaries(spark, dest).collect()}
-    assert set(again) == set(rows) and again[(b, 1)] == "one"
+    # Puts that were processed before change nothing, nor does an unusable put of another key.
+    bad = ("2026-03-02/inflation/C.json", b"[1]", dt.datetime(2026, 3, 6), 3, "")
+    assert _enrich(spark, scratch, [_put(a, 500, 5), _put(a, 700, 4), bad, bad], ConstantSummarizer("three")) == rows
+    assert [r.status for r in enrich.read_quarantine(spark, scratch + "/dest").collect()] == ["not_object"]
+
+
+def test_failed_calls_succeed_later_without_a_new_put(spark, scratch):
+    class Failing:
+        """A made-up model that is out of service for one word."""
+
+        name = "failing"
+
+        def summarize_batch(self, texts):
+            if "bad" in texts[0]:
+                raise RuntimeError("out of service")
+            return [{"summary_text": t[:3]} for t in texts]
+
+    a, b = "2026-03-02/inflation/A.json", "2026-03-02/inflation/B.json"
+    puts = [_put(a, 1500, 3, "bad"), _put(b, 3, 3, "good")]
+    assert _enrich(spark, scratch, puts, Failing(), retry_after=0) == {(b, 1): "goo"}
+    assert enrich.read_quarantine(spark, scratch + "/dest").count() == 2
+    rows = _enrich(spark, scratch, [], ConstantSummarizer("later"), retry_after=0)
+    assert rows == {(a, 1): "later", (a, 2): "later", (b, 1): "goo"}
+    assert enrich.read_quarantine(spark, scratch + "/dest").count() == 0
 
 
 def test_collect_batch_without_eligible_rows_changes_nothing(spark, sf_small, scratch):
