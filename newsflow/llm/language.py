@@ -150,13 +150,16 @@ def identify(spark: SparkSession, docs: DataFrame, languages: dict[str, np.ndarr
 
 def keep_identified(spark: SparkSession, docs: DataFrame, languages: dict[str, np.ndarray],
                     text_column: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text is in a known language."""
+    """The rows of ``docs``, with all their columns, whose text has a letter.
+
+    Every such text is taken to be in one of the known languages; if none is known, it is kept too."""
     shared = spark.sparkContext.broadcast((list(languages), np.array(list(languages.values()))))
     column = docs.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([_best(text.as_py(), *shared.value)[0] != UNDETERMINED
-                                         for text in batch.column(column)], pa.bool_()))
+            texts = batch.column(column).to_pylist()
+            yield batch.filter(pa.array([_best(text, *shared.value)[0] != UNDETERMINED if shared.value[0]
+                                         else any(map(str.isalpha, text or "")) for text in texts], pa.bool_()))
 
     return map_arrow(docs, run, docs.schema)
