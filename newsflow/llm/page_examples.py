@@ -44,6 +44,10 @@ def _other(rng: random.Random, part: str) -> str:
     # A plain element needs its name to be told apart.
     start = f"<{tag}{_attributes(rng, rng.choice(names.split()), 1.0 if tag in ('div', 'section', 'ul', 'ol') else 0.5)}>"
     item = "li" if tag in ("ul", "ol") else rng.choice(["p", "div", "li", "span"])
+    # Any part but a list may open with a heading of any level.
+    if item != "li" and part != "header" and rng.random() < 0.5:
+        level = rng.randint(2, 5)
+        start += f"<h{level}>{_words(rng, 1, 5)}</h{level}>"
     if part in ("nav", "share"):
         rows = [f'<{item}><a href="/x">{_words(rng, 1, 3)}</a></{item}>' for _ in range(rng.randint(2, 9))]
     elif part == "form":
@@ -51,7 +55,7 @@ def _other(rng: random.Random, part: str) -> str:
     elif part == "comments":
         rows = [f'<{item}{_attributes(rng, "comment")}><p>{_words(rng, 3, 60)}</p></{item}>' for _ in range(rng.randint(1, 6))]
     elif part == "side":
-        rows = [f"<h3>{_words(rng, 1, 4)}</h3>", *[f'<p><a href="/y">{_words(rng, 3, 12)}</a></p>' for _ in range(rng.randint(1, 5))],
+        rows = [*[f'<{item}><a href="/y">{_words(rng, 3, 12)}</a></{item}>' for _ in range(rng.randint(1, 5))],
                 *[f"<p>{_words(rng, 5, 30)}</p>"] * rng.randint(0, 2)]
     else:
         rows = [rng.choice([_words(rng, 2, 40), f"<p>{_words(rng, 2, 40)}</p>", f"&copy; {_words(rng, 1, 20)}"])
@@ -62,18 +66,21 @@ def _other(rng: random.Random, part: str) -> str:
 def _content(rng: random.Random) -> str:
     rows = [f"<h1 {MARK}>{_words(rng, 1, 14)}</h1>"] * (rng.random() < 0.8)
     for _ in range(rng.choice([1, 1, 2, 4, 8])):
-        kind = rng.random()
-        long_text = _words(rng, 1, rng.choice([3, 15, 60, 200]))
-        if kind < 0.75:
-            rows.append(f"<p {MARK}>{rng.choice(['', '', '<b>'])}{long_text}{rng.choice(['</p>', '</p>', '<br>'])}")
-        elif kind < 0.82:
-            rows.append(f"<h2 {MARK}>{_words(rng, 1, 8)}</h2>")
-        elif kind < 0.88:
-            rows.append(f"<blockquote {MARK}><p {MARK}>{long_text}</p></blockquote>")
-        elif kind < 0.94:
-            rows.append(f"<ul {MARK}>" + "".join(f"<li {MARK}>{_words(rng, 2, 20)}</li>" for _ in range(3)) + "</ul>")
-        else:
-            rows.append(f"<table {MARK}><tr {MARK}><td {MARK}>{_words(rng, 1, 5)}</td><td {MARK}>{_words(rng, 1, 5)}</td></tr></table>")
+        text, level = _words(rng, 1, rng.choice([3, 15, 60, 200])), rng.randint(2, 5)
+        linked = f'<p {MARK}><a {MARK} href="/z">{_words(rng, 2, 15)}</a></p>'
+        items = "".join(f"<li {MARK}>{_words(rng, 2, 20)}</li>" for _ in range(3))
+        image = f'<img {MARK} src="/i">'
+        rows.append(rng.choices([
+            f"<p {MARK}>{rng.choice(['', '', f'<b {MARK}>'])}{text}{rng.choice(['</p>', '</p>', f'<br {MARK}>'])}",
+            f"<h{level} {MARK}>{_words(rng, 1, 8)}</h{level}>",
+            linked,
+            f"<blockquote {MARK}><p {MARK}>{text}</p></blockquote>",
+            f"<ul {MARK}>{items}</ul>",
+            f"<ol {MARK}>{items}</ol>",
+            f"<figure {MARK}>{image}<figcaption {MARK}>{_words(rng, 2, 20)}</figcaption></figure>",
+            f"<pre {MARK}>{text}</pre>",
+            f"<table {MARK}><tr {MARK}><td {MARK}>{_words(rng, 1, 5)}</td><td {MARK}>{_words(rng, 1, 5)}</td></tr></table>",
+        ], [10, 3, 2, 1, 1, 1, 1, 0.5, 1])[0])
     if rng.random() < 0.3:
         rows.insert(rng.randint(1, len(rows)), _other(rng, rng.choice(["ad", "share", "side", "notice", "form", "comments"])))
     tag = rng.choice(["article", "article", "main", "div", "div", "section", ""])

@@ -59,6 +59,22 @@ def test_formulas_and_open_heads_keep_their_text():
     assert shown(head + "\n<img src=b>One.") == shown(head + "\nOne.") == ["One."]
 
 
+@pytest.mark.parametrize("opening, closing", [
+    ("<article>", "</article>"), ("<main><div class=content>", "</div></main>"), ("<div class=post>", "</div>")])
+def test_articles_keep_headings_and_linked_paragraphs(model, opening, closing):
+    inside = ["Rates rise again", "The bank raised its rate for the third time this year, as prices went on rising.",
+              "What it means", "Read the full statement of the bank", "Loans will cost more from next month on, banks say.",
+              "A chart of the rate", "Savers gain", "First, look at the terms.", "Then compare the offers of several banks."]
+    h1, first, h3, link, second, caption, h2, *steps = inside
+    page = (f"<html><body><header class=masthead><h2>The Daily</h2></header><nav><a href=/>Home</a> <a href=/m>Markets</a></nav>"
+            f"{opening}<h1>{h1}</h1><p>{first}</p><h3>{h3}</h3><p><a href=/s>{link}</a></p><p>{second}</p>"
+            f"<figure><img src=c><figcaption>{caption}</figcaption></figure><h2>{h2}</h2><ol><li>{steps[0]}</li><li>{steps[1]}</li></ol>{closing}"
+            "<section class=comments><h2>Comments</h2><div class=comment><p>I do not agree with this at all.</p></div></section>"
+            "<div class=related><h2>Read next</h2><ul><li><a href=/1>Prices fall</a></li><li><a href=/2>Jobs grow</a></li></ul></div>"
+            "<footer>Imprint</footer></body></html>")
+    assert main_text.texts([page], model) == ["\n".join(inside)]
+
+
 def test_pages(spark, model):
     article = ("<!DOCTYPE html><head><title>t</title><script>var t='</p>'</script></head><body><nav><ul><li><a href=/>"
                "Home</a></ul></nav><div class=ad>Buy it now.</div><article><h1>A&nbsp;title &amp; more</h1><p>First <b>bold"
