@@ -3,11 +3,17 @@
     python -m newsflow collect   --tables DIR --out DIR [--start D --end D]
     python -m newsflow backfill  --tables DIR --out DIR --start D --end D
     python -m newsflow original  --tables DIR --out DIR
-    python -m newsflow summarize --tables DIR --out DIR [--words N]
+    python -m newsflow summarize --tables DIR --out DIR [--summarizer MODULE:FACTORY] [--replies]
+    python -m newsflow infer     --tables DIR --out DIR [--summarizer MODULE:FACTORY]
     python -m newsflow search    --tables DIR --out DIR
     python -m newsflow evaluate  --tables DIR --out DIR
     python -m newsflow query AREA.NAME --tables DIR --out DIR
 
+``--summarizer`` names a function without arguments that returns a summarizer, such as an
+``EndpointSummarizer`` for a hosted model; without it, the first ``--words`` words are the summary.
+``summarize`` keeps every model call under ``--out`` and repeats failed ones only; with ``--replies`` it also
+uses the received replies of the model that the summarizer is named after.
+
 ``--tables`` is a folder of ``<table>.parquet``; results are written under
 ``--out``.  The session's ``spark.checkpoint.dir`` must name shared storage.
 """
@@ -15,6 +21,7 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import json
 
@@ -34,6 +41,14 @@ QUERY_MODULES = {
     "stream_landing": stream_landing}
 
 
+def _summarizer(name: str | None, words: int):
+    """The summarizer that the factory ``module:function`` makes."""
+    if not name:
+        return LeadSummarizer(words)
+    module, _, factory = name.partition(":")
+    return getattr(importlib.import_module(module), factory)()
+
+
 def _query(name: str):
     """The query ``area.function``.  Functions that a module only imports are not queries."""
     area, _, function = name.partition(".")
@@ -47,7 +62,7 @@ def _query(name: str):
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="newsflow")
-    parser.add_argument("job", choices=["collect", "backfill", "original", "summarize",
+    parser.add_argument("job", choices=["collect", "backfill", "original", "summarize", "infer",
                                         "search", "evaluate", "query"])
     parser.add_argument("name", nargs="?")
     parser.add_argument("--tables", required=True)
@@ -55,6 +70,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--start")
     parser.add_argument("--end")
     parser.add_argument("--words", type=int, default=60)
+    parser.add_argument("--summarizer")
+    parser.add_argument("--replies", action="store_true")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -79,9 +96,14 @@ def main(argv: list[str] | None = None) -> None:
                           "quarantined": run["quarantine"].count()}))
     elif args.job == "summarize":
         run = enrichment.run_summarized_zone(read_table(spark, tables, "staged_objects"),
-                                             LeadSummarizer(args.words), args.out)
+                                             _summarizer(args.summarizer, args.words), args.out,
+                                             replies=read_table(spark, tables, "endpoint_replies") if args.replies else None)
         print(json.dumps({"chunks": run["summaries"].count(),
                           "quarantined": run["quarantine"].count()}))
+    elif args.job == "infer":
+        run = evaluation.run_summarize_eval_corpus(read_table(spark, tables, "eval_corpus"),
+                                                   _summarizer(args.summarizer, args.words), args.out)
+        print(json.dumps({"summarized": run["n_summarized"], "rejected": run["n_rejected"]}))
     elif args.job == "search":
         rows = search.run_export_search_results(read_table(spark, tables, "search_responses"),
                                                 read_table(spark, tables, "topic_rules"), args.out)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from newsflow.operators.common import bounded_broadcast, broadcast_if_bounded
 
-# Above this many topics the rule table is joined by term instead of being
+# Above this many topics, clauses are looked up by their rarest term instead of being
 # broadcast and evaluated per article.
 MAX_BROADCAST_TOPICS = 300
-# Above this many clauses the "matches any topic" test is a term join instead
-# of one broadcast row holding every clause.
+# Above this many clauses the "matches any topic" test looks them up too, instead
+# of using one broadcast row holding every clause.
 MAX_BROADCAST_CLAUSES = 1_000
+# Terms or clauses of the index that is sent to every task, about 100 MB.
+MAX_INDEXED_TERMS = 1_000_000
 
 
 def topic_catalog(rules: DataFrame) -> DataFrame:
@@ -79,34 +81,48 @@ def topic_match(docs: DataFrame, rules: DataFrame, words_col: str = "words") ->
 def clauses_held(docs: DataFrame, clauses: DataFrame, words_col: str = "words") -> DataFrame:
     """(article_id, topic, clause_id, only) for every clause that holds; ``only`` says that no
     other clause of its topic does."""
-    topics = clauses.groupBy("topic").agg(
-        F.collect_list(F.struct("clause_id", "terms")).alias("_clauses"))
+    topics = bounded_broadcast(clauses.groupBy("topic").agg(
+        F.collect_list(F.struct("clause_id", "terms")).alias("_clauses")), MAX_BROADCAST_TOPICS)
+    if topics is None:
+        found = _held_by_rarest_term(docs, clauses, words_col).groupBy("article_id", "topic").agg(
+            F.collect_list("clause_id").alias("_ids"))
+        return found.select("article_id", "topic", F.explode("_ids").alias("clause_id"), (F.size("_ids") == 1).alias("only"))
     held = F.filter("_clauses", lambda c: (F.size(c["terms"]) > 0) & (
         F.size(F.array_except(c["terms"], F.col(words_col))) == 0))
-    found = docs.select("article_id", words_col).join(
-        broadcast_if_bounded(topics, MAX_BROADCAST_TOPICS), how="cross").select(
+    found = docs.select("article_id", words_col).join(topics, how="cross").select(
         "article_id", "topic", held.alias("_held"))
     return found.select("article_id", "topic", F.explode("_held.clause_id").alias("clause_id"),
                         (F.size("_held") == 1).alias("only"))
 
 
+def _held_by_rarest_term(docs: DataFrame, clauses: DataFrame, words_col: str) -> DataFrame:
+    """(article_id, topic, clause_id) for every clause that holds, for any number of clauses.
+
+    A clause is looked up by its rarest term only, and the few articles that have it are checked for
+    all its terms.  Words that many articles share are the rarest of hardly any clause, so they
+    bring up nothing, and the articles are not shuffled while the index can be broadcast.
+    """
+    terms = clauses.select("topic", "clause_id", F.array_distinct("terms").alias("terms"),
+                           F.explode(F.array_distinct("terms")).alias("term"))
+    known = broadcast_if_bounded(terms.select("term").distinct(), MAX_INDEXED_TERMS)
+    words = docs.select("article_id", words_col, F.explode(F.array_distinct(words_col)).alias("term"))
+    spread = words.select("term").join(known, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_articles"))
+    # A term that no article has is the rarest of all, and spares its clause every check.
+    rarest = F.min_by("term", F.struct(F.coalesce("n_articles", F.lit(0)), "term")).alias("term")
+    index = terms.join(spread, "term", "left").groupBy("topic", "clause_id", "terms").agg(rarest)
+    return (words.join(broadcast_if_bounded(index, MAX_INDEXED_TERMS), "term")
+            .filter(F.size(F.array_except("terms", words_col)) == 0).select("article_id", "topic", "clause_id"))
+
+
 def _clauses_held_by_term(docs: DataFrame, rules: DataFrame, words_col: str) -> DataFrame:
-    """(article_id, topic, n_clauses) for every topic with a holding clause,
-    found by joining each article's distinct words to the clause terms."""
-    clause_terms = (rules.select("topic", "clause_id",
-                                 F.size(F.array_distinct("terms")).alias("clause_size"),
-                                 F.explode(F.array_distinct("terms")).alias("term")))
-    doc_words = docs.select("article_id", F.explode(F.array_distinct(words_col)).alias("term"))
-    return (doc_words.join(clause_terms, "term")
-            .groupBy("article_id", "topic", "clause_id", "clause_size")
-            .agg(F.count("*").alias("n_found"))
-            .filter(F.col("n_found") == F.col("clause_size"))
+    """(article_id, topic, n_clauses) for every topic with a holding clause."""
+    return (_held_by_rarest_term(docs, rules, words_col)
             .groupBy("article_id", "topic").agg(F.count("*").cast("int").alias("n_clauses")))
 
 
 def _topic_match_by_term(docs: DataFrame, rules: DataFrame, catalog: DataFrame,
                          words_col: str) -> DataFrame:
-    """Matching for rule sets too large to broadcast: join words to clause terms."""
+    """Matching for rule sets too large to test whole inside each article."""
     held = _clauses_held_by_term(docs, rules, words_col)
     return (docs.join(held, "article_id")
             .join(catalog.select("topic", "topic_order", "terms"), "topic"))

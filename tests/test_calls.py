@@ -144,3 +144,13 @@ def test_resumed_job_keeps_summaries_whose_text_still_stands(spark, scratch, cal
     assert model.seen() == sorted(["new text", head, "asked too early"])
     again = enrichment.resume_summaries(spark, scratch + "/tables", model, record=scratch + "/record")
     assert {r.origin for r in again.collect()} == {"saved"} and model.seen() == []
+
+
+def test_command_line_takes_a_summarizer_by_name(spark, sf_tiny, scratch, capsys):
+    from newsflow.__main__ import main
+    for job in ("infer", "summarize"):
+        main([job, "--tables", sf_tiny, "--out", f"{scratch}/{job}", "--summarizer",
+              "newsflow.functions.summarizers:ConstantSummarizer"])
+        assert json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert os.listdir(f"{scratch}/infer") == ["model=constant"]
+    assert {r.summary for r in spark.read.parquet(f"{scratch}/summarize/summaries").where("status = 'ok'").collect()} == {""}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -181,3 +182,23 @@ def test_resumed_backfill_report(spark, sf_small):
                     else "rewritten" if r.run_date in late else "skipped")
         assert r.status == expected
         assert r.status != "skipped" or (r.n_before == r.n_after and r.n_removed == 0)
+
+
+def test_thousands_of_clauses_match_as_by_definition(spark, monkeypatch):
+    import random
+
+    from newsflow.operators import topics
+    rng = random.Random(3)
+    # Made-up words; "the" is in every article and in a third of the clauses.
+    vocabulary = [f"w{i}" for i in range(400)]
+    docs = [(i, ["the", *rng.choices(vocabulary, k=30)]) for i in range(200)]
+    clauses = [(f"t{i % 500}", i % 500, i, (["the"] if i % 3 == 0 else []) + rng.choices(vocabulary, k=rng.randint(1, 3)), "")
+               for i in range(10_000)] + [("t0", 0, 10_000, [], ""), ("t1", 1, 10_001, ["nowhere", "the"], "")]
+    articles = spark.createDataFrame(docs, "article_id long, words array<string>")
+    rules = spark.createDataFrame(clauses, "topic string, topic_order int, clause_id long, terms array<string>, query string")
+    want = Counter((i, topic) for i, words in docs for topic, _, _, terms, _ in clauses if terms and set(terms) <= set(words))
+    got = topics.topic_match(articles, rules)
+    assert {(r.article_id, r.topic): r.n_clauses for r in got.collect()} == want
+    held = topics.clauses_held(articles, rules).collect()
+    assert Counter((r.article_id, r.topic) for r in held) == want
+    assert all(r.only == (want[r.article_id, r.topic] == 1) for r in held)
