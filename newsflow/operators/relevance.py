@@ -39,6 +39,30 @@ def day_statistics(eligible: DataFrame, rules: DataFrame) -> DataFrame:
     return per_day.join(df_maps, "run_date", "left")
 
 
+def day_counts(eligible: DataFrame, rules: DataFrame) -> DataFrame:
+    """The same statistics as counts that can be added up as articles arrive.
+
+    One row per ``run_date`` and rule ``term`` with the articles that have it, ``n``, and one without
+    a term for all articles of the day and their ``n_words``.
+    """
+    terms = rules.select(F.explode("terms").alias("term")).distinct()
+    days = eligible.groupBy("run_date").agg(F.count("*").alias("n"), F.sum("dl").alias("n_words")).select(
+        "run_date", F.lit(None).cast("string").alias("term"), "n", "n_words")
+    found = eligible.select("run_date", F.explode(F.array_distinct("words")).alias("term"))
+    return days.unionByName(found.join(broadcast_if_bounded(terms, MAX_BROADCAST_TERMS), "term")
+                            .groupBy("run_date", "term").agg(F.count("*").alias("n")), allowMissingColumns=True)
+
+
+def added_statistics(counts: DataFrame) -> DataFrame:
+    """:func:`day_statistics` from all :func:`day_counts` of the articles so far."""
+    summed = counts.groupBy("run_date", "term").agg(F.sum("n").alias("n"), F.sum("n_words").alias("n_words"))
+    whole = F.col("term").isNull()
+    return summed.groupBy("run_date").agg(
+        F.max(F.when(whole, F.col("n"))).alias("N"),
+        F.max(F.when(whole, F.col("n_words") / F.col("n"))).alias("avgdl"),
+        F.map_from_entries(F.collect_list(F.when(~whole, F.struct("term", F.col("n").alias("df"))))).alias("df_map"))
+
+
 def bm25_score(words: str = "words", terms: str = "terms", dl: str = "dl") -> F.Column:
     """BM25 of the row's ``words`` against its topic ``terms`` with day stats."""
     def term_score(acc, t):
@@ -54,7 +78,11 @@ def relevance_score(matched: DataFrame, eligible: DataFrame, rules: DataFrame) -
     """``matched`` (eligible rows × topics with ``terms``) plus a BM25 ``score``."""
     # Written out first, so that counting and broadcasting them doesn't compute them again.
     checkpoint_root(eligible.sparkSession)
-    stats = day_statistics(eligible, rules).checkpoint()
+    return score_matches(matched, day_statistics(eligible, rules).checkpoint())
+
+
+def score_matches(matched: DataFrame, stats: DataFrame) -> DataFrame:
+    """``matched`` plus a BM25 ``score`` under given day statistics."""
     return (matched.join(broadcast_if_bounded(stats, MAX_BROADCAST_DAYS), "run_date")
             .withColumn("score", bm25_score())
             .drop("N", "avgdl", "df_map"))

@@ -20,7 +20,7 @@ from newsflow.operators.articles import (day_window_filter as _day_window,
                                          published_in,
                                          with_publication)
 from newsflow.operators.common import broadcast_if_bounded
-from newsflow.operators.relevance import relevance_score as _relevance, top_k_per_topic_day
+from newsflow.operators.relevance import relevance_score as _relevance, score_matches, top_k_per_topic_day
 from newsflow.operators.staging import (STAGED_COLUMNS, STAGED_SCHEMA, keep_last_rank_per_key,
                                         key_collisions, last_write_wins as _last_write_wins,
                                         stage_articles)
@@ -46,16 +46,17 @@ def matched_eligible(articles: DataFrame, rules: DataFrame,
     return _match(eligible_articles(articles, with_content=with_content), rules)
 
 
-def scored_matches(articles: DataFrame, rules: DataFrame,
-                   with_content: bool = False, check_content: bool = True) -> DataFrame:
-    """Matched eligible articles with their BM25 score per topic."""
+def scored_matches(articles: DataFrame, rules: DataFrame, with_content: bool = False,
+                   check_content: bool = True, stats: DataFrame | None = None) -> DataFrame:
+    """Matched eligible articles with their BM25 score per topic, under ``stats`` if they are given."""
     eligible = eligible_articles(articles, with_content=with_content,
                                  check_content=check_content)
-    return _relevance(_match(eligible, rules), eligible, rules)
+    matched = _match(eligible, rules)
+    return _relevance(matched, eligible, rules) if stats is None else score_matches(matched, stats)
 
 
 def collect_news_frame(articles: DataFrame, rules: DataFrame, k: int = TOP_K,
-                       check_content: bool = True) -> DataFrame:
+                       check_content: bool = True, stats: DataFrame | None = None) -> DataFrame:
     """The staged rows: top k per (run_date, topic), one row per object key.
 
     Ranking runs on slim rows; ``content`` (most of an article's bytes) is
@@ -66,7 +67,7 @@ def collect_news_frame(articles: DataFrame, rules: DataFrame, k: int = TOP_K,
     eligible rows, whose content the ranking then never reads.
     """
     checkpoint_root(articles.sparkSession)
-    top = top_k_per_topic_day(scored_matches(articles, rules, check_content=check_content), k)
+    top = top_k_per_topic_day(scored_matches(articles, rules, check_content=check_content, stats=stats), k)
     winners = keep_last_rank_per_key(stage_articles(top)).drop("words", "terms").checkpoint()
     return with_content(winners, articles).select(*STAGED_COLUMNS)
 

@@ -1,76 +1,84 @@
 """Keep the staged top-ten table current while articles keep arriving.
 
-Every micro-batch is appended to a table of the eligible articles seen so far
-(partitioned by publication day, one folder per batch id so replays
-overwrite themselves).  Rows that are not eligible are dropped on arrival:
-copies of an article are identical, so such a row never becomes eligible.
-Whether an article matches a topic depends on its own title and description
-only, so a late article can change a day's statistics and ranks but never
-which articles match; only matching articles, the only ones that can ever be
-staged, keep their ``content`` in the seen table.
-
-Each publication day the batch touches is then recomputed from all of that
-day's articles, because BM25 statistics and the top ten of a day change when
-a late article arrives, and the day's staged partition (one file per day) is
-replaced as a whole.  The ranking reads the slim columns only, and content is
-read for the winners.  Days never depend on each other, so only touched days
-are read (partition pruning) and rewritten.
+BM25 needs, for each publication day, the number of articles, their length and how many have each rule
+term.  These are sums, so every micro-batch adds the counts of its new articles to a table, and no earlier
+article is read for them.  Whether an article matches a topic depends on its own title and description
+only; just the matching ones, which alone can ever be staged, are kept whole.  Of the others the ids
+stay, so that a copy that arrives later is not counted again.
+
+The days that a batch touches are then ranked again from their matching articles and summed counts,
+and each day's staged partition is replaced as a whole.  The ranking reads slim columns; content is read for
+the winners.  Every batch writes under its batch id, so a repeated batch replaces its own rows, and
+only the touched days' partitions are read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from newsflow.functions.text import search_words
-from newsflow.operators.articles import locale_condition, with_publication
+from newsflow.operators.articles import eligible_articles, locale_condition, with_publication
 from newsflow.operators.common import broadcast_if_bounded
+from newsflow.operators.relevance import added_statistics, day_counts
 from newsflow.operators.staging import STAGED_COLUMNS, STAGED_SCHEMA
+from newsflow.operators.summarize import materialize
 from newsflow.operators.topics import matches_any_topic
 from newsflow.plans.collection import collect_news_frame
-from newsflow.session import work_path
+from newsflow.session import checkpoint_root, work_path
 from newsflow.sources.tables import SCHEMAS, read_table
 from newsflow.streaming.sources import table_stream
 from newsflow.streaming.upsert import (only_partitions, overwrite_partitions,
                                         read_table_or_empty, tombstones)
 
-# Touched days are broadcast to the seen-table read up to this many.
+# Touched days are broadcast to the reads of stored rows up to this many.
 MAX_BROADCAST_DAYS = 100_000
-DAY_SCHEMA = T.StructType([T.StructField("run_date", T.DateType())])
+SEEN = "article_id bigint"
+COUNTS = "term string, n bigint, n_words bigint"
+
+
+def _append(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's rows by day: small days share a task, and one with a large share is split."""
+    (rows.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date")
+     .parquet(f"{path}/batch_id={batch_id}"))
 
 
 def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFrame) -> None:
-    """Add a batch to the seen table and recompute the days it touches."""
+    """Add the batch's new articles to the counts and rank the days they touch again."""
     spark = batch.sparkSession
-    seen_path, staged_path = f"{dest}/seen", f"{dest}/staged"
     eligible = (with_publication(batch.filter(locale_condition()))
                 .filter(F.col("published_ts").isNotNull()))
-    flagged = matches_any_topic(eligible.withColumn("words", search_words("title", "description")),
-                                rules)
-    stored = (flagged.withColumn("content", F.when(F.col("matched"), F.col("content")))
-              .select(*batch.columns, "run_date"))
-    # Rebalanced by day: adaptive execution packs small days into one task
-    # (one file per day) and splits a day that holds a large share of the
-    # batch into several tasks of the advisory partition size.
-    (stored.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date")
-     .parquet(f"{seen_path}/batch_id={batch_id}"))
-    # A batch without eligible rows writes no partition, so the schema is given.
-    touched = (read_table_or_empty(spark, f"{seen_path}/batch_id={batch_id}", DAY_SCHEMA)
-               .select("run_date").filter(F.col("run_date").isNotNull()).distinct())
-    seen = spark.read.schema(SCHEMAS["news_articles"] + ", run_date date, batch_id bigint").parquet(
-        seen_path)
-    day_articles = (only_partitions(seen, "run_date", touched)
-                    .join(broadcast_if_bounded(touched, MAX_BROADCAST_DAYS), "run_date", "left_semi")
-                    .drop("run_date", "batch_id"))
-    staged = collect_news_frame(day_articles, rules, check_content=False).select(
+    flagged = matches_any_topic(eligible.withColumn("words", search_words("title", "description")), rules)
+    arrived = materialize(flagged.withColumn("content", F.when(F.col("matched"), F.col("content")))
+                          .select(*batch.columns, "run_date", "matched"), work_path(spark, "collect_stream_batch"))
+    days = arrived.select("run_date").distinct()
+
+    def stored(name: str, schema: str, touched: DataFrame) -> DataFrame:
+        """What all batches wrote for the touched days."""
+        table = read_table_or_empty(spark, f"{dest}/{name}", f"{schema}, run_date date, batch_id bigint")
+        return only_partitions(table, "run_date", touched).join(
+            broadcast_if_bounded(touched, MAX_BROADCAST_DAYS), "run_date", "left_semi")
+
+    earlier = stored("seen", SEEN, days).filter(F.col("batch_id") != batch_id)
+    fresh = materialize(arrived.join(earlier, ["run_date", "article_id"], "left_anti"),
+                        work_path(spark, "collect_stream_new"))
+    _append(day_counts(eligible_articles(fresh.drop("run_date", "matched"), check_content=False), rules),
+            f"{dest}/counts", batch_id)
+    _append(fresh.filter("matched").drop("matched"), f"{dest}/matching", batch_id)
+    _append(fresh.select("article_id", "run_date").distinct(), f"{dest}/seen", batch_id)
+
+    touched = fresh.select("run_date").distinct()
+    checkpoint_root(spark)
+    stats = added_statistics(stored("counts", COUNTS, touched)).checkpoint()
+    matching = stored("matching", SCHEMAS["news_articles"], touched).drop("run_date", "batch_id")
+    staged = collect_news_frame(matching, rules, check_content=False, stats=stats).select(
         *[f.name for f in STAGED_SCHEMA])
     # Every touched day's partition is rewritten; a day left without rows
     # gets a tombstone so that its old rows are replaced too.
     merged = staged.unionByName(
         tombstones(spark, STAGED_SCHEMA, touched.join(staged.select("run_date"), "run_date",
                                                       "left_anti").distinct()))
-    overwrite_partitions(merged, staged_path, ["run_date"], "collect_stream_merge",
+    overwrite_partitions(merged, f"{dest}/staged", ["run_date"], "collect_stream_merge",
                          reads_destination=False)
 
 

@@ -184,6 +184,20 @@ def test_collect_batch_without_eligible_rows_changes_nothing(spark, sf_small, sc
     assert _same(collect.read_staged(spark, dest), collection.collect_news(spark, sf_small)) > 0
 
 
+def test_late_article_changes_its_day_without_rereading_the_others(spark, sf_small, scratch):
+    articles, rules = read_table(spark, sf_small, "news_articles"), read_table(spark, sf_small, "topic_rules")
+    late = articles.filter("lang = 'en' and article_id % 40 = 7")
+    dest = os.path.join(scratch, "dest")
+    collect.process_articles(articles.join(late.select("article_id"), "article_id", "left_anti").select(articles.columns),
+                             0, dest, rules)
+    # What the first batch kept of other articles is their id, and copies that come again don't count.
+    assert spark.read.parquet(dest + "/seen").columns == ["article_id", "batch_id", "run_date"]
+    assert spark.read.parquet(dest + "/matching").count() < spark.read.parquet(dest + "/seen").count()
+    collect.process_articles(late.union(articles.filter("article_id % 3 = 0")), 1, dest, rules)
+    collect.process_articles(late.union(articles.filter("article_id % 3 = 0")), 1, dest, rules)  # repeated
+    assert _same(collect.read_staged(spark, dest), collection.collect_news(spark, sf_small)) > 0
+
+
 def test_agent_stream_keeps_late_first_deliveries(spark, scratch):
     # Made-up requests of days 20, 2 and 21, each in a batch of its own, then a late copy.
     schema = SCHEMAS["agent_events"]
