@@ -33,44 +33,38 @@ from newsflow.streaming.upsert import (only_partitions, overwrite_partitions,
 
 # Touched days are broadcast to the reads of stored rows up to this many.
 MAX_BROADCAST_DAYS = 100_000
-SEEN = "article_id bigint"
 COUNTS = "term string, n bigint, n_words bigint"
 
 
-def _append(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Write a batch's rows by day: small days share a task, and one with a large share is split."""
-    (rows.hint("rebalance", "run_date").write.mode("overwrite").partitionBy("run_date")
-     .parquet(f"{path}/batch_id={batch_id}"))
-
-
 def process_articles(batch: DataFrame, batch_id: int, dest: str, rules: DataFrame) -> None:
     """Add the batch's new articles to the counts and rank the days they touch again."""
     spark = batch.sparkSession
-    eligible = (with_publication(batch.filter(locale_condition()))
-                .filter(F.col("published_ts").isNotNull()))
-    flagged = matches_any_topic(eligible.withColumn("words", search_words("title", "description")), rules)
-    arrived = materialize(flagged.withColumn("content", F.when(F.col("matched"), F.col("content")))
-                          .select(*batch.columns, "run_date", "matched"), work_path(spark, "collect_stream_batch"))
-    days = arrived.select("run_date").distinct()
 
-    def stored(name: str, schema: str, touched: DataFrame) -> DataFrame:
-        """What all batches wrote for the touched days."""
+    def stored(name: str, schema: str, days: DataFrame) -> DataFrame:
+        """What all batches wrote for some days."""
         table = read_table_or_empty(spark, f"{dest}/{name}", f"{schema}, run_date date, batch_id bigint")
-        return only_partitions(table, "run_date", touched).join(
-            broadcast_if_bounded(touched, MAX_BROADCAST_DAYS), "run_date", "left_semi")
+        return only_partitions(table, "run_date", days).join(
+            broadcast_if_bounded(days, MAX_BROADCAST_DAYS), "run_date", "left_semi")
 
-    earlier = stored("seen", SEEN, days).filter(F.col("batch_id") != batch_id)
-    fresh = materialize(arrived.join(earlier, ["run_date", "article_id"], "left_anti"),
-                        work_path(spark, "collect_stream_new"))
-    _append(day_counts(eligible_articles(fresh.drop("run_date", "matched"), check_content=False), rules),
-            f"{dest}/counts", batch_id)
-    _append(fresh.filter("matched").drop("matched"), f"{dest}/matching", batch_id)
-    _append(fresh.select("article_id", "run_date").distinct(), f"{dest}/seen", batch_id)
+    eligible = (with_publication(batch.filter(locale_condition()))
+                .filter(F.col("published_ts").isNotNull()))
+    earlier = stored("seen", "article_id bigint", eligible.select("run_date").distinct()).filter(
+        F.col("batch_id") != batch_id)
+    flagged = matches_any_topic(eligible.withColumn("words", search_words("title", "description")), rules)
+    fresh = materialize(flagged.withColumn("content", F.when(F.col("matched"), F.col("content")))
+                        .join(earlier, ["run_date", "article_id"], "left_anti")
+                        .select(*batch.columns, "run_date", "matched"), work_path(spark, "collect_stream_new"))
+    day_counts(eligible_articles(fresh.drop("run_date", "matched"), check_content=False), rules) \
+        .write.mode("overwrite").parquet(f"{dest}/counts/batch_id={batch_id}")
+    slim = [F.when(F.col("matched"), F.col(c)).alias(c) for c in batch.columns if c != "article_id"]
+    # Rebalanced by day: small days share a task, and one with a large share of the batch is split.
+    (fresh.select("article_id", *slim, "run_date").hint("rebalance", "run_date")
+     .write.mode("overwrite").partitionBy("run_date").parquet(f"{dest}/seen/batch_id={batch_id}"))
 
     touched = fresh.select("run_date").distinct()
     checkpoint_root(spark)
     stats = added_statistics(stored("counts", COUNTS, touched)).checkpoint()
-    matching = stored("matching", SCHEMAS["news_articles"], touched).drop("run_date", "batch_id")
+    matching = stored("seen", SCHEMAS["news_articles"], touched).filter("title is not null").drop("run_date", "batch_id")
     staged = collect_news_frame(matching, rules, check_content=False, stats=stats).select(
         *[f.name for f in STAGED_SCHEMA])
     # Every touched day's partition is rewritten; a day left without rows

@@ -191,8 +191,8 @@ def test_late_article_changes_its_day_without_rereading_the_others(spark, sf_sma
     collect.process_articles(articles.join(late.select("article_id"), "article_id", "left_anti").select(articles.columns),
                              0, dest, rules)
     # What the first batch kept of other articles is their id, and copies that come again don't count.
-    assert spark.read.parquet(dest + "/seen").columns == ["article_id", "batch_id", "run_date"]
-    assert spark.read.parquet(dest + "/matching").count() < spark.read.parquet(dest + "/seen").count()
+    others = spark.read.parquet(dest + "/seen").filter("title is null").drop("article_id", "batch_id", "run_date")
+    assert others.count() > 0 and all(value is None for row in others.distinct().collect() for value in row)
     collect.process_articles(late.union(articles.filter("article_id % 3 = 0")), 1, dest, rules)
     collect.process_articles(late.union(articles.filter("article_id % 3 = 0")), 1, dest, rules)  # repeated
     assert _same(collect.read_staged(spark, dest), collection.collect_news(spark, sf_small)) > 0
