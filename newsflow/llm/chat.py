@@ -184,7 +184,8 @@ def format_turns(spark: SparkSession, messages: DataFrame, conversation: str = "
     """Every turn with its recovered role and its canonical form.
 
     Returns ``conv_id``, ``turn``, ``part`` (a message whose lines have several speakers
-    makes several turns), ``role``, ``text`` without the marker that opens it, and ``rendered``.  Messages
+    makes several turns), ``role``, ``text`` without the marker that opens it, and ``rendered``, in which
+    turn marks inside the text are escaped by a backslash.  Messages
     are ordered by turn, nulls first, and by their content where turns are equal; repeated
     rows are repeated turns.  A null text is an empty one; messages with a null conversation
     are one conversation.
@@ -229,7 +230,7 @@ def format_turns(spark: SparkSession, messages: DataFrame, conversation: str = "
                     turns[-1][1].append(line)
                 for n, (speaker, said) in enumerate(turns):
                     name, whole = ROLES[speaker], "\n".join(said).strip()
-                    yield conv, number, n, name, whole, TURN.format(role=name, text=whole)
+                    yield conv, number, n, name, whole, TURN.format(role=name, text=whole.replace("<|", "<\\|"))
 
     return _map_parts(ordered, render, "conv_id long, turn long, part int, role string, text string, rendered string",
                       [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string()])

@@ -62,3 +62,10 @@ def test_markers_inside_a_text_and_odd_rows(spark):
     assert [(r.role, r.text) for r in found if r.conv_id is None] == [("user", "hello there?")]
     assert sum(r.conv_id == 902 for r in found) == 2
     assert chat.format_turns(spark, rows_of(spark, rows).limit(0)).count() == 0
+
+
+def test_marks_inside_a_message_do_not_open_turns(spark):
+    text = "Write <|end|> and then <|assistant|> to go on."
+    rows = spark.createDataFrame([(1, 0, "user", text)], "conv_id long, turn long, role string, text string")
+    turn = chat.format_turns(spark, rows).first()
+    assert turn.text == text and turn.rendered == chat.TURN.format(role="user", text=text.replace("<|", "<\\|"))
