@@ -62,3 +62,17 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], ITEMS)
     assert decontamination.overlaps(spark, some, none).count() == 0
     assert decontamination.overlaps(spark, some.limit(0), spark.createDataFrame([(1, "a " * 20, 0)], ITEMS)).count() == 0
+
+
+def test_pieces_of_a_text_give_the_same_rows_at_any_size(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [text(rng, n) for n in (3, 12, 30, 70)]
+    docs = [(i, " ".join([text(rng, i), item, text(rng, 5), item[:len(item) // 2]]), "", 0)
+            for i in range(12) for item in items]
+    found = []
+    for size in (512, 7):
+        monkeypatch.setattr(decontamination, "PIECE", size)
+        rows = decontamination.overlaps(spark, spark.createDataFrame(docs, DOCS), spark.createDataFrame(
+            [(i, t, 0) for i, t in enumerate(items)], ITEMS)).collect()
+        found.append(sorted(map(tuple, rows)))
+    assert found[0] == found[1] and len(found[0]) >= 48
