@@ -64,6 +64,16 @@ def test_empty_tables(spark):
     assert decontamination.overlaps(spark, some.limit(0), spark.createDataFrame([(1, "a " * 20, 0)], ITEMS)).count() == 0
 
 
+def test_memory_does_not_grow_with_the_hits_of_a_long_text(spark):
+    rng = random.Random(6)
+    items = [text(rng, 40) for _ in range(60)]
+    docs = [(1, " ".join([text(rng, 400_000), *items, text(rng, 1000)]), "", 0)]
+    rows = decontamination.overlaps(spark, spark.createDataFrame(docs, DOCS), spark.createDataFrame(
+        [(i, t, 0) for i, t in enumerate(items)], ITEMS)).collect()
+    assert {(r.item_id, r.matched_words, r.doc_position) for r in rows} == {
+        (i, 40, 400_000 + 40 * i) for i in range(60)}
+
+
 def test_pieces_of_a_text_give_the_same_rows_at_any_size(spark, monkeypatch):
     rng = random.Random(8)
     items = [text(rng, n) for n in (3, 12, 30, 70)]
