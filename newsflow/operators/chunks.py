@@ -115,13 +115,12 @@ def bpe_token_count(df: DataFrame, text: str, tokenizer, out: str = "n_tokens")
     """Subword length of ``text`` including the tokenizer's boundary tokens.
 
     An iterator pandas UDF: Arrow batches go to the worker, which encodes a
-    whole batch at once with the tokenizer loaded once per worker.
+    few texts at once with the tokenizer loaded once per worker.
     """
     @F.pandas_udf("int")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for s in batches:
-            ids = tokenizer.encode_batch(["" if t is None else t for t in s.tolist()])
-            yield pd.Series([len(x) + tokenizer.n_special for x in ids], dtype="int32")
+            yield pd.Series([len(ids) + tokenizer.n_special for ids in tokenizer.encode_each(s)], dtype="int32")
 
     ship_package(df.sparkSession)
     return df.withColumn(out, F.when(F.col(text).isNotNull(), count(F.col(text))))
@@ -148,10 +147,8 @@ def bpe_token_chunks(df: DataFrame, text: str, tokenizer, key_cols: list[str],
 
     def run(batches):
         for pdf in batches:
-            texts = pdf[text].tolist()
-            ids = tokenizer.encode_batch(["" if t is None else t for t in texts])
             rows = []
-            for r, (t, seq) in enumerate(zip(texts, ids)):
+            for r, (t, seq) in enumerate(zip(pdf[text], tokenizer.encode_each(pdf[text]))):
                 key = [pdf[c].iat[r] for c in key_cols]
                 total = len(seq) + tokenizer.n_special
                 if total <= window:

@@ -108,6 +108,21 @@ def test_bpe_windows_count_boundary_tokens(spark):
     assert long[0].chunk_text.split()[0] == "inflation"
 
 
+@pytest.mark.skipif(default_bpe_path() is None, reason="no offline BPE vocabulary")
+def test_bpe_encodes_few_texts_at_once():
+    sizes = []
+
+    class Recording(BpeTokenizer):
+        def encode_batch(self, texts):
+            sizes.append(sum(len(t or "") for t in texts))
+            return super().encode_batch(texts)
+
+    tok = Recording()
+    texts = ["rates " * 5000, None, "", "Fed holds"] * 40
+    assert list(tok.encode_each(texts)) == BpeTokenizer().encode_batch(texts)
+    assert sum(sizes) == sum(len(t or "") for t in texts) and max(sizes) < 300_000
+
+
 def test_jvm_token_patterns_equal_the_explicit_classes(spark):
     from pyspark.sql import functions as F
     from newsflow.functions import text as X
