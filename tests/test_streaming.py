@@ -8,6 +8,7 @@ import json
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import Row
 
 from newsflow.functions.summarizers import ConstantSummarizer
 from newsflow.plans import agents as agent_plans
@@ -206,3 +207,46 @@ def test_agent_stream_keeps_late_first_deliveries(spark, scratch):
         agents.process_events(spark.createDataFrame([row], schema), batch, scratch + "/out")
     rows = agents.read_agent_events(spark, scratch + "/out").collect()
     assert sorted(r.event_id for r in rows) == [2, 20, 21]
+
+
+class _State:
+    """A value or map state in memory."""
+
+    def __init__(self):
+        self.value, self.rows = None, {}
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def updateValue(self, key, value):
+        self.rows[key] = value
+
+    def iterator(self):
+        return iter(list(self.rows.items()))
+
+    def clear(self):
+        self.rows.clear()
+
+
+class _Handle:
+    def getValueState(self, *_):
+        return _State()
+
+    getMapState = getValueState
+
+
+def test_puts_of_a_key_are_settled_row_by_row():
+    def put(time, chunk, text):
+        values = {"source_key": "2026-01-01/t/a.json", "put_time": time, "status": "ok", **dict.fromkeys(enrich.WINDOW)}
+        return Row(**{**values, "chunk_no": chunk, "chunk_text": text})
+
+    processor = enrich.PutProcessor(ConstantSummarizer("short"), 300)
+    processor.init(_Handle())
+    rows = [put(1, 1, "old"), put(2, 1, "new"), put(2, 2, "more"), put(1, 2, "old"), put(2, 1, "new")]
+    found = list(processor.handleInputRows(("2026-01-01/t/a.json",), iter(rows), None))
+    assert [(r.put_time, r.chunk_no, r.chunk_text, r.status, r.summary) for r in found] == [
+        (2, 1, "new", "ok", "short"), (2, 2, "more", "ok", "short")]
+    assert not list(processor.handleInputRows(("2026-01-01/t/a.json",), iter(rows[:1]), None))
