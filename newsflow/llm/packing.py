@@ -14,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -60,31 +61,38 @@ class Encoder:
         self.characters = 0
 
     def _ids(self, text: str) -> np.ndarray:
+        # The fast form leaves out where in the text each token lies.
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind)
 
     def _learn(self, pieces: list[str]) -> None:
         # A piece from white space to a word keeps its ids between others of this form.
         joined = [p for p in pieces if p[0] in " \n" and not p[-1].isspace()]
-        ids = self._ids("".join(joined))
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(p.encode()) for p in joined])) + 1
-        packed, width, start = ids.tobytes(), self.kind.itemsize, 0
-        for piece, end in zip(joined, (ends * width).tolist()):
+        text = "".join(joined)
+        sizes = map(len, joined if text.isascii() else map(str.encode, joined))
+        ids = self._ids(text)
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(np.fromiter(sizes, np.int64, len(joined)))) + 1
+        packed, start = ids.tobytes(), 0
+        for piece, end in zip(joined, (ends * self.kind.itemsize).tolist()):
             self.held[piece] = packed[start:end]
             start = end
-        for piece in pieces:
-            if piece not in self.held:
+        if len(joined) < len(pieces):
+            for piece in set(pieces).difference(joined):
                 self.held[piece] = self._ids(piece).tobytes()
         self.characters += sum(map(len, pieces))
 
     def encode(self, text: str) -> bytes:
         if self.characters > HELD_CHARACTERS:
-            self.held.clear()
-            self.characters = 0
+            # Common pieces are met early, so the first half is worth more than the rest.
+            self.held = dict(islice(self.held.items(), len(self.held) // 2))
+            self.characters = sum(map(len, self.held))
         pieces = PIECES.findall(text)
-        new = set(pieces).difference(self.held)
-        if new:
-            self._learn(list(new))
-        return b"".join(map(self.held.__getitem__, pieces))
+        found = list(map(self.held.get, pieces))
+        if None in found:
+            new = [i for i, ids in enumerate(found) if ids is None]
+            self._learn(list({pieces[i] for i in new}))
+            for i in new:
+                found[i] = self.held[pieces[i]]
+        return b"".join(found)
 
 
 @lru_cache(maxsize=2)

@@ -64,3 +64,16 @@ def test_empty_table_and_null_id(spark):
     assert packing.pack(spark, empty, packing.read_tokenizer()).count() == 0
     null_id = spark.createDataFrame([(None, "a", 1, "")] * 2, SCHEMA)
     assert packing.pack(spark, null_id, packing.read_tokenizer()).count() == 2
+
+
+def test_common_pieces_stay_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "HELD_CHARACTERS", 2000)
+    encoder = packing.Encoder(packing.read_tokenizer())
+    common = " the of and"
+    encoder.encode(common)
+    for i in range(2000):
+        text = f"w{i} é{i}"
+        ids = np.frombuffer(encoder.encode(text), encoder.kind).tolist()
+        assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert {" the", " of", " and"} <= encoder.held.keys()
+    assert encoder.characters <= 2100 and len(encoder.held) < 1000
