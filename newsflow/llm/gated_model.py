@@ -16,12 +16,31 @@ NONE = -1e9
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    return 1 / (1 + np.exp(np.minimum(-x, 80)))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _log_chosen(logits: np.ndarray, wanted: np.ndarray, slopes: bool) -> np.ndarray:
+    """Log-softmax of every column at its ``wanted`` row.  ``logits`` are overwritten; with
+    ``slopes``, by the gradient of the negative log-likelihood."""
+    every = np.arange(len(wanted))
+    logits -= logits.max(axis=0)
+    found = logits[wanted, every]
+    np.exp(logits, out=logits)
+    total = logits.sum(axis=0)
+    if slopes:
+        logits /= total
+        logits[wanted, every] -= 1
+    return found - np.log(total)
+
+
+def _sum_rows(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """A table of ``size`` rows, each the sum of the ``rows`` with its place."""
+    table = np.zeros((size, rows.shape[1]), rows.dtype)
+    order = np.argsort(places, kind="stable")
+    placed = places[order]
+    starts = np.flatnonzero(np.diff(placed, prepend=-1))
+    table[placed[starts]] = np.add.reduceat(rows[order], starts, axis=0)
+    return table
 
 
 class GatedModel:
@@ -49,14 +68,16 @@ class GatedModel:
     def read(self, state: np.ndarray, codes: np.ndarray, kept: list | None = None) -> np.ndarray:
         """States after each column of ``codes``, from the ``state`` before.  An end of text
         forgets what came before it."""
-        table, back, n = self.weights["in"], self.weights["back"], self.hidden
+        back, n = self.weights["back"], self.hidden
+        given, goes_on = self.weights["in"].take(codes.T, axis=0), (codes.T != 0)[..., None].astype(state.dtype)
         states = np.empty((codes.shape[1], *state.shape), state.dtype)
         for t in range(codes.shape[1]):
-            state = state * (codes[:, t] != 0)[:, None]
-            given, own = table[codes[:, t]], state @ back
-            gates = _sigmoid(given[:, :2 * n] + own[:, :2 * n])
+            state = state * goes_on[t]
+            own = state @ back
+            gates = _sigmoid(given[t, :, :2 * n] + own[:, :2 * n])
             hold, use = gates[:, :n], gates[:, n:]
-            new = np.tanh(given[:, 2 * n:] + use * own[:, 2 * n:])
+            # The hyperbolic tangent, which is slower by its own function.
+            new = 2 * _sigmoid(2 * (given[t, :, 2 * n:] + use * own[:, 2 * n:])) - 1
             if kept is not None:
                 kept.append((state, hold, use, new, own[:, 2 * n:]))
             state = new + hold * (state - new)
@@ -68,31 +89,32 @@ class GatedModel:
         """Natural log probability of each next token (its class only, if that is open).
         With ``gradient``, adds the gradients of the summed negative log-likelihood;
         the one for the states is under ``states``."""
-        w = self.weights
+        w, slopes = self.weights, gradient is not None
         group = np.where(codes < self.frequent, codes // MEMBERS, codes - self.frequent + self.closed)
-        every = np.arange(len(codes))
-        logs = _log_softmax(states @ w["class"] + w["class_bias"])
-        found = logs[every, group]
-        if gradient is not None:
-            off = np.exp(logs)
-            off[every, group] -= 1
-            gradient["class"], gradient["class_bias"] = states.T @ off, off.sum(0)
-            gradient["states"] = off @ w["class"].T
+        logits = w["class"].T @ states.T + w["class_bias"][:, None]
+        found = _log_chosen(logits, group, slopes)
+        if slopes:
+            gradient["class"], gradient["class_bias"] = (logits @ states).T, logits.sum(axis=1)
+            gradient["states"] = logits.T @ w["class"].T
             gradient["member"], gradient["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
+        # Tokens of one class lie side by side, so only the products go class by class.
         order = np.argsort(group, kind="stable")
         ends = np.searchsorted(group[order], np.arange(self.closed + 1))
-        for c in range(self.closed):
-            own = order[ends[c]:ends[c + 1]]
-            if not len(own):
-                continue
-            logs = _log_softmax(states[own] @ w["member"][c] + w["member_bias"][c])
-            place = codes[own] % MEMBERS
-            found[own] += logs[np.arange(len(own)), place]
-            if gradient is not None:
-                off = np.exp(logs)
-                off[np.arange(len(own)), place] -= 1
-                gradient["member"][c], gradient["member_bias"][c] = states[own].T @ off, off.sum(0)
-                gradient["states"][own] += off @ w["member"][c].T
+        order = order[:ends[-1]]
+        parts = [(c, slice(*ends[c:c + 2])) for c in range(self.closed) if ends[c] < ends[c + 1]]
+        inner = states[order]
+        logits = np.empty((MEMBERS, len(order)), logits.dtype)
+        for c, own in parts:
+            logits[:, own] = w["member"][c].T @ inner[own].T
+        logits += w["member_bias"].T[:, group[order]]
+        found[order] += _log_chosen(logits, codes[order] % MEMBERS, slopes)
+        if slopes:
+            back = np.empty_like(inner)
+            for c, own in parts:
+                off = logits[:, own]
+                gradient["member"][c], gradient["member_bias"][c] = (off @ inner[own]).T, off.sum(axis=1)
+                back[own] = off.T @ w["member"][c].T
+            gradient["states"][order] += back
         return found
 
     def gradient(self, state: np.ndarray, codes: np.ndarray) -> tuple[float, dict[str, np.ndarray], np.ndarray]:
@@ -104,21 +126,20 @@ class GatedModel:
         n, length = self.hidden, len(states)
         loss = -self.log_chance(states.reshape(-1, n), codes[:, 1:].T.ravel(), found).mean()
         wanted = found.pop("states").reshape(states.shape)
-        back = self.weights["back"]
-        back_g, given_g = np.zeros_like(back), np.empty((length, len(codes), 3 * n), np.float32)
+        # What each step's gates pass back is known before the way back begins.
+        before, hold, use, new, own = map(np.stack, zip(*kept))
+        to_new = (1 - hold) * (1 - new ** 2)
+        slopes = np.stack(((before - new) * hold * (1 - hold), to_new * own * use * (1 - use), to_new * use), axis=2)
+        own_g, total = np.empty((length, len(codes), 3 * n), slopes.dtype), np.empty_like(wanted)
+        back, goes_on = self.weights["back"].T.copy(), (codes.T != 0)[..., None].astype(state.dtype)
         state_g = np.zeros_like(state)
         for t in range(length - 1, -1, -1):
-            before, hold, use, new, own = kept[t]
-            state_g = state_g + wanted[t]
-            new_g = state_g * (1 - hold) * (1 - new ** 2)
-            hold_g = state_g * (before - new) * hold * (1 - hold)
-            use_g = new_g * own * use * (1 - use)
-            given_g[t] = np.concatenate((hold_g, use_g, new_g), axis=1)
-            own_g = np.concatenate((hold_g, use_g, new_g * use), axis=1)
-            back_g += before.T @ own_g
-            state_g = (state_g * hold + own_g @ back.T) * (codes[:, t] != 0)[:, None]
-        found["back"], found["in"] = back_g, np.zeros_like(self.weights["in"])
-        np.add.at(found["in"], codes[:, :-1].T, given_g)
+            total[t] = state_g + wanted[t]
+            own_g[t] = (total[t][:, None] * slopes[t]).reshape(len(codes), -1)
+            state_g = (total[t] * hold[t] + own_g[t] @ back) * goes_on[t]
+        found["back"] = before.reshape(-1, n).T @ own_g.reshape(-1, 3 * n)
+        own_g[:, :, 2 * n:] = total * to_new
+        found["in"] = _sum_rows(own_g.reshape(-1, 3 * n), codes[:, :-1].T.ravel(), len(self.weights["in"]))
         count = codes[:, 1:].size
         return float(loss), {k: g / count for k, g in found.items()}, states[-1]
 
@@ -140,10 +161,15 @@ class GatedModel:
                 step += 1
                 _, gradient, state = self.gradient(state, rows[:, at:at + window + 1])
                 for k, g in gradient.items():
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.weights[k] -= (rate / (1 - 0.9 ** step)) * first[k] / (
-                        np.sqrt(second[k] / (1 - 0.99 ** step)) + 1e-6)
+                    mean, spread = first[k], second[k]
+                    mean += 0.1 * (g - mean)
+                    spread += 0.01 * (g * g - spread)
+                    # In place, since new arrays of this size take longer than the sums.
+                    np.sqrt(np.divide(spread, 1 - 0.99 ** step, out=g), out=g)
+                    g += 1e-6
+                    np.divide(mean, g, out=g)
+                    g *= rate / (1 - 0.9 ** step)
+                    self.weights[k] -= g
         return total
 
     def score(self, texts: list[np.ndarray], together: int = 512, window: int = 32) -> np.ndarray:

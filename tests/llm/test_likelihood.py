@@ -35,6 +35,15 @@ def test_gradient_matches_differences():
         assert abs((up - down) / 2e-4 - gradient[name][at]) < 1e-5, name
 
 
+def test_gradient_sums_over_repeated_tokens():
+    model, rng = small_model(np.float64)
+    codes = rng.integers(0, 4, (6, 30))
+    _, whole, _ = model.gradient(np.zeros((6, 5)), codes)
+    rows = [model.gradient(np.zeros((1, 5)), row[None])[1] for row in codes]
+    for name, found in whole.items():
+        assert np.allclose(found, np.mean([r[name] for r in rows], axis=0)), name
+
+
 def test_chances_add_up_and_windows_make_no_difference():
     model, rng = small_model(np.float64)
     state = np.repeat(rng.normal(size=(1, 5)), 103, axis=0)
