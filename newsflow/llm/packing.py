@@ -26,9 +26,12 @@ from tokenizers import Tokenizer
 from newsflow.llm.common import map_arrow, materialize
 
 # White space and the word after it.  No token of byte-level BPE reaches from a word into the
-# white space behind it, so these pieces have the same ids alone as in their text.  Python
-# counts the separators U+001C to U+001F as white space, but the tokenizer does not.
-PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# white space behind it, so these pieces have the same ids alone as in their text.  Nor does one
+# reach from a letter or digit into a punctuation mark, so marks are pieces of their own and a
+# word is remembered once, whatever follows it.  Python counts the separators U+001C to U+001F
+# as white space, but the tokenizer does not.
+PIECES = re.compile(r"[^\S\x1c-\x1f]*(?:[A-Za-z0-9\xc0-\xd6\xd8-\xf6\xf8-\u024f]++(?![^\s.,;:!?])|[\S\x1c-\x1f]+)"
+                    r"|[^\S\x1c-\x1f]+")
 # Characters of pieces that a worker remembers, about 100 MB with their ids.
 HELD_CHARACTERS = 5_000_000
 

@@ -77,3 +77,11 @@ def test_common_pieces_stay_when_the_memory_is_full(monkeypatch):
         assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert {" the", " of", " and"} <= encoder.held.keys()
     assert encoder.characters <= 2100 and len(encoder.held) < 1000
+
+
+def test_punctuation_leaves_a_word_one_piece():
+    encoder = packing.Encoder(packing.read_tokenizer())
+    for text in (" word word. word, word; word: word! word?", " Größe. Größe.), a.b 3.14 it's. \"x,\" é.\x1c z._. a?!.. b",
+                 "one.<|endoftext|>.two!"):
+        assert np.frombuffer(encoder.encode(text), encoder.kind).tolist() == own_ids(text)[:-1]
+    assert [p for p in encoder.held if "word" in p] == [" word"]
