@@ -16,7 +16,10 @@ NONE = -1e9
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(np.minimum(-x, 80)))
+    found = np.negative(x)
+    np.exp(np.minimum(found, 80, out=found), out=found)
+    found += 1
+    return np.divide(1, found, out=found)
 
 
 def _log_chosen(logits: np.ndarray, wanted: np.ndarray, slopes: bool) -> np.ndarray:
@@ -36,9 +39,11 @@ def _log_chosen(logits: np.ndarray, wanted: np.ndarray, slopes: bool) -> np.ndar
 def _sum_rows(rows: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     """A table of ``size`` rows, each the sum of the ``rows`` with its place."""
     table = np.zeros((size, rows.shape[1]), rows.dtype)
+    # Small integers are sorted much faster.
+    places = places.astype(np.min_scalar_type(size))
     order = np.argsort(places, kind="stable")
     placed = places[order]
-    starts = np.flatnonzero(np.diff(placed, prepend=-1))
+    starts = np.flatnonzero(np.diff(placed.astype(np.int64), prepend=-1))
     table[placed[starts]] = np.add.reduceat(rows[order], starts, axis=0)
     return table
 
@@ -68,20 +73,27 @@ class GatedModel:
     def read(self, state: np.ndarray, codes: np.ndarray, kept: list | None = None) -> np.ndarray:
         """States after each column of ``codes``, from the ``state`` before.  An end of text
         forgets what came before it."""
-        back, n = self.weights["back"], self.hidden
-        given, goes_on = self.weights["in"].take(codes.T, axis=0), (codes.T != 0)[..., None].astype(state.dtype)
+        n, back = self.hidden, self.weights["back"].T.copy()
+        given, goes_on = self.weights["in"].take(codes.T, axis=0), (codes.T != 0).astype(state.dtype)
         states = np.empty((codes.shape[1], *state.shape), state.dtype)
+        # Texts lie side by side in here, so every gate is one piece of memory.
+        state = state.T
         for t in range(codes.shape[1]):
             state = state * goes_on[t]
-            own = state @ back
-            gates = _sigmoid(given[t, :, :2 * n] + own[:, :2 * n])
-            hold, use = gates[:, :n], gates[:, n:]
+            own, new = back @ state, given[t].T.copy()
+            new[:2 * n] += own[:2 * n]
+            gates = _sigmoid(new[:2 * n])
+            hold, use = gates[:n], gates[n:]
             # The hyperbolic tangent, which is slower by its own function.
-            new = 2 * _sigmoid(2 * (given[t, :, 2 * n:] + use * own[:, 2 * n:])) - 1
+            new = new[2 * n:] + use * own[2 * n:]
+            new *= 2
+            new = _sigmoid(new)
+            new *= 2
+            new -= 1
             if kept is not None:
-                kept.append((state, hold, use, new, own[:, 2 * n:]))
+                kept.append((state, hold, use, new, own[2 * n:]))
             state = new + hold * (state - new)
-            states[t] = state
+            states[t] = state.T
         return states
 
     def log_chance(self, states: np.ndarray, codes: np.ndarray,
@@ -91,7 +103,9 @@ class GatedModel:
         the one for the states is under ``states``."""
         w, slopes = self.weights, gradient is not None
         group = np.where(codes < self.frequent, codes // MEMBERS, codes - self.frequent + self.closed)
-        logits = w["class"].T @ states.T + w["class_bias"][:, None]
+        group = group.astype(np.min_scalar_type(len(w["class_bias"])))
+        logits = w["class"].T @ states.T
+        logits += w["class_bias"][:, None]
         found = _log_chosen(logits, group, slopes)
         if slopes:
             gradient["class"], gradient["class_bias"] = (logits @ states).T, logits.sum(axis=1)
@@ -99,14 +113,13 @@ class GatedModel:
             gradient["member"], gradient["member_bias"] = np.zeros_like(w["member"]), np.zeros_like(w["member_bias"])
         # Tokens of one class lie side by side, so only the products go class by class.
         order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(self.closed + 1))
+        ends = np.searchsorted(group[order], np.arange(self.closed + 1)).tolist()
         order = order[:ends[-1]]
         parts = [(c, slice(*ends[c:c + 2])) for c in range(self.closed) if ends[c] < ends[c + 1]]
         inner = states[order]
         logits = np.empty((MEMBERS, len(order)), logits.dtype)
         for c, own in parts:
-            logits[:, own] = w["member"][c].T @ inner[own].T
-        logits += w["member_bias"].T[:, group[order]]
+            np.add(w["member"][c].T @ inner[own].T, w["member_bias"][c][:, None], out=logits[:, own])
         found[order] += _log_chosen(logits, codes[order] % MEMBERS, slopes)
         if slopes:
             back = np.empty_like(inner)
@@ -129,17 +142,18 @@ class GatedModel:
         # What each step's gates pass back is known before the way back begins.
         before, hold, use, new, own = map(np.stack, zip(*kept))
         to_new = (1 - hold) * (1 - new ** 2)
-        slopes = np.stack(((before - new) * hold * (1 - hold), to_new * own * use * (1 - use), to_new * use), axis=2)
-        own_g, total = np.empty((length, len(codes), 3 * n), slopes.dtype), np.empty_like(wanted)
-        back, goes_on = self.weights["back"].T.copy(), (codes.T != 0)[..., None].astype(state.dtype)
-        state_g = np.zeros_like(state)
+        slopes = np.stack(((before - new) * hold * (1 - hold), to_new * own * use * (1 - use), to_new * use), axis=1)
+        own_g, total = np.empty_like(slopes), wanted.transpose(0, 2, 1).copy()
+        back, goes_on = self.weights["back"], (codes.T != 0).astype(state.dtype)
+        state_g = np.zeros_like(total[0])
         for t in range(length - 1, -1, -1):
-            total[t] = state_g + wanted[t]
-            own_g[t] = (total[t][:, None] * slopes[t]).reshape(len(codes), -1)
-            state_g = (total[t] * hold[t] + own_g[t] @ back) * goes_on[t]
-        found["back"] = before.reshape(-1, n).T @ own_g.reshape(-1, 3 * n)
-        own_g[:, :, 2 * n:] = total * to_new
-        found["in"] = _sum_rows(own_g.reshape(-1, 3 * n), codes[:, :-1].T.ravel(), len(self.weights["in"]))
+            total[t] += state_g
+            np.multiply(total[t], slopes[t], out=own_g[t])
+            state_g = (total[t] * hold[t] + back @ own_g[t].reshape(3 * n, -1)) * goes_on[t]
+        by_token = own_g.reshape(length, 3 * n, -1).transpose(0, 2, 1).reshape(-1, 3 * n)
+        found["back"] = before.transpose(1, 0, 2).reshape(n, -1) @ by_token
+        by_token[:, 2 * n:] = (total * to_new).transpose(0, 2, 1).reshape(-1, n)
+        found["in"] = _sum_rows(by_token, codes[:, :-1].T.ravel(), len(self.weights["in"]))
         count = codes[:, 1:].size
         return float(loss), {k: g / count for k, g in found.items()}, states[-1]
 
@@ -160,15 +174,21 @@ class GatedModel:
             for at in range(0, length, window):
                 step += 1
                 _, gradient, state = self.gradient(state, rows[:, at:at + window + 1])
+                # Moments are kept as plain discounted sums and scaled with the step.  In place,
+                # since new arrays of this size take longer than the sums.
+                scale = (0.01 / (1 - 0.99 ** step)) ** 0.5
+                size = rate * 0.1 / (1 - 0.9 ** step) / scale
                 for k, g in gradient.items():
                     mean, spread = first[k], second[k]
-                    mean += 0.1 * (g - mean)
-                    spread += 0.01 * (g * g - spread)
-                    # In place, since new arrays of this size take longer than the sums.
-                    np.sqrt(np.divide(spread, 1 - 0.99 ** step, out=g), out=g)
-                    g += 1e-6
+                    mean *= 0.9
+                    mean += g
+                    spread *= 0.99
+                    g *= g
+                    spread += g
+                    np.sqrt(spread, out=g)
+                    g += 1e-6 / scale
                     np.divide(mean, g, out=g)
-                    g *= rate / (1 - 0.9 ** step)
+                    g *= size
                     self.weights[k] -= g
         return total
 

@@ -7,13 +7,14 @@ travel to the workers with the recurrent model; all others are looked up by a jo
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 from copy import copy
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,33 @@ from newsflow.llm.gated_model import GatedModel
 # Words hold no white space, so this can't be one.
 END = " "
 OPEN_CLASSES = 64
-HELD_WORDS = 300_000
+# Bytes of text that a worker splits into words at once.
+TOGETHER = 4_000_000
+COUNTED_TOGETHER = 32_000_000
 # Tokens that a training task gathers before it learns from them.
 STREAM_TOKENS = 60_000
 
 
+def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All words between ASCII white space with A-Z in lower case, and the text each is from."""
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
+    words = lists.flatten()
+    # White space at either side of a text leaves an empty word there.
+    there = pc.greater(pc.binary_length(words), 0)
+    return pc.list_parent_indices(lists).filter(there).to_numpy(), words.filter(there)
+
+
 def tokens(text: str | None) -> list[bytes]:
-    """Words between ASCII white space with A-Z in lower case; the end is not included."""
-    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+    """The words of one text; the end is not included."""
+    return split_words(pa.array([text], pa.string()))[1].cast(pa.binary()).to_pylist()
+
+
+def _parts(texts: pa.Array, size: int) -> Iterator[pa.Array]:
+    """Runs of whole texts that begin within the same ``size`` bytes."""
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+    starts = np.flatnonzero(np.diff((np.cumsum(lengths) - lengths) // size, prepend=-1)).tolist()
+    for start, end in zip(starts, [*starts[1:], len(texts)]):
+        yield texts.slice(start, end - start)
 
 
 def open_class(word: bytes) -> int:
@@ -42,22 +62,11 @@ def open_class(word: bytes) -> int:
 def word_counts(spark: SparkSession, docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``word`` and ``n`` over all texts; END counts the texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-
-        def out() -> pa.RecordBatch:
-            found = pa.RecordBatch.from_arrays(
-                [pa.array(list(held), pa.binary()).cast(pa.string()), pa.array(list(held.values()), pa.int64())],
-                names=["word", "n"])
-            held.clear()
-            return found
-
         for batch in batches:
-            held[END.encode()] += len(batch)
-            for text in batch.column(0):
-                held.update(tokens(text.as_py()))
-                if len(held) > HELD_WORDS:
-                    yield out()
-        yield out()
+            for texts in _parts(batch.column(0), COUNTED_TOGETHER):
+                words, n = split_words(texts)[1].value_counts().flatten()
+                yield pa.RecordBatch.from_arrays([words, n], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([len(batch)], pa.int64())], names=["word", "n"])
 
     counted = map_arrow(docs.select(F.col(text_column).cast("string")), run, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
@@ -69,23 +78,37 @@ class Scorer:
     the summed counts of each open class, and how many tokens the model learned from."""
 
     model: GatedModel
-    place: dict[bytes, int]
+    words: pa.Array
     codes: np.ndarray
     counts: np.ndarray
     class_totals: np.ndarray
     learned_tokens: int = 0
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Places of all known words and the end (-1 if unknown here), token codes, and the
-        words to look up elsewhere."""
-        words = tokens(text)
-        get = self.place.get
-        places = np.array([*[get(w, -1) for w in words], self.place[END.encode()]], np.int64)
-        codes = self.codes[places]
-        other = np.flatnonzero(places < 0).tolist()
-        rest = [words[i] for i in other]
-        codes[other] = [self.model.frequent + open_class(w) for w in rest]
-        return places, codes, rest
+    def encode(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, pa.Array]:
+        """For each text its token codes with the end, three sums (known tokens, the logarithms
+        of their counts, and what open classes add to the score), and the words to look up
+        elsewhere."""
+        rows, words = split_words(texts)
+        found = words.dictionary_encode()
+        at = found.indices.to_numpy()
+        # Everything is looked up once for each different word.
+        places = pc.index_in(found.dictionary, self.words).fill_null(-1).to_numpy()
+        codes, unknown = self.codes[places], places < 0
+        codes[unknown] = [self.model.frequent + open_class(w) for w in
+                          found.dictionary.filter(pa.array(unknown)).cast(pa.binary()).to_numpy(zero_copy_only=False)]
+        counts = np.where(unknown, 0, self.counts[places])
+        logs, opened = np.log10(counts + 1.0), codes >= self.model.frequent
+        within = np.zeros(len(places))
+        within[opened] = logs[opened] - np.log10(self.class_totals[codes[opened] - self.model.frequent])
+        sums = np.stack([np.bincount(rows, v[at], len(texts)) for v in (counts > 0, logs, within)], axis=1)
+        sums[:, :2] += self.counts[0] > 0, np.log10(self.counts[0] + 1.0)
+        line = np.zeros(len(at) + len(texts), np.int64)
+        line[np.arange(len(at)) + rows] = codes[at]
+        ends = np.cumsum(np.bincount(rows, minlength=len(texts)) + 1)
+        elsewhere = unknown[at]
+        starts = np.append(0, np.cumsum(np.bincount(rows[elsewhere], minlength=len(texts))))
+        rest = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), words.filter(pa.array(elsewhere)))
+        return np.split(line, ends[:-1]), sums, rest
 
 
 def _commonest(counts: DataFrame, most: int) -> list[Row]:
@@ -133,12 +156,13 @@ def _train(spark: SparkSession, texts: DataFrame, scorer: Scorer, rounds: int, p
             def streams() -> Iterator[np.ndarray]:
                 held, size = [], 0
                 for batch in batches:
-                    for text in batch.column(0):
-                        held.append(shared.value.encode(text.as_py())[1])
-                        size += len(held[-1])
-                        if size >= STREAM_TOKENS:
-                            yield from [np.concatenate(held)] * passes
-                            held, size = [], 0
+                    for part in _parts(batch.column(0), TOGETHER):
+                        for codes in shared.value.encode(part)[0]:
+                            held.append(codes)
+                            size += len(codes)
+                            if size >= STREAM_TOKENS:
+                                yield from [np.concatenate(held)] * passes
+                                held, size = [], 0
                 if held:
                     yield from [np.concatenate(held)] * passes
 
@@ -182,7 +206,7 @@ def fit(spark: SparkSession, train: DataFrame, counts: DataFrame, text_column: s
     # The frequent words are in the sums too, but have classes of their own.
     for word, n in zip(words[1:frequent], numbers[1:frequent]):
         sums[open_class(word)] -= n + 1
-    scorer = Scorer(GatedModel(numbers[:frequent], sums), dict(zip(words, range(len(words)))), codes,
+    scorer = Scorer(GatedModel(numbers[:frequent], sums), pa.array(words, pa.binary()).cast(pa.string()), codes,
                     numbers, sums + 1)
     tokens_there = counts.agg(F.sum("n")).first()[0]
     if tokens_there:
@@ -206,27 +230,18 @@ def score(spark: SparkSession, docs: DataFrame, counts: DataFrame, scorer: Score
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        open_from = own.model.frequent
-        logs = np.log10(own.counts + 1.0)
-        class_logs = np.log10(own.class_totals)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts, rest, sums = [], [], np.zeros((len(batch), 3))
-            for i, text in enumerate(batch.column(1)):
-                places, codes, other = own.encode(text.as_py())
-                known = places[places >= 0]
-                opened = codes >= open_from
-                inner = places[opened & (places >= 0)]
-                sums[i] = ((own.counts[known] > 0).sum(), logs[known].sum(),
-                           logs[inner].sum() - class_logs[codes[opened] - open_from].sum())
-                texts.append(codes)
-                rest.append(other)
+            if not len(batch):
+                continue
+            codes, sums, rest = zip(*map(own.encode, _parts(batch.column(1), TOGETHER)))
+            texts, sums = [*chain(*codes)], np.concatenate(sums)
             found = own.model.score(texts) / np.log(10) + sums[:, 2]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row, row + len(batch))), batch.column(0),
                  pa.array([len(t) for t in texts], pa.int64()), pa.array(sums[:, 0].astype(np.int64)),
                  pa.array(sums[:, 1]), pa.array(found),
-                 pa.array(rest, pa.list_(pa.binary())).cast(pa.list_(pa.string()))],
+                 pa.concat_arrays(rest)],
                 names=["row", "doc_id", "n_tokens", "known", "logs", "score", "rest"])
             row += len(batch)
 

@@ -2,9 +2,11 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from newsflow.llm import likelihood
 from newsflow.llm.gated_model import GatedModel
@@ -56,6 +58,22 @@ def test_chances_add_up_and_windows_make_no_difference():
         assert abs(model.log_chance(states, text).sum() - found) < 1e-3
 
 
+def test_words_of_odd_texts():
+    rng = random.Random(2)
+    texts = [None, "", " ", *["".join(rng.choices("aB \t\n\v\f\r\x1c\x85\xa0É漢", k=rng.randint(0, 9))) for _ in range(500)]]
+    expected = [[w.translate({66: 98}) for w in re.findall("[^\x20\x09-\x0d]+", t or "")] for t in texts]
+    rows, words = likelihood.split_words(pa.array(texts))
+    assert words.to_pylist() == [w for own in expected for w in own]
+    assert rows.tolist() == [i for i, own in enumerate(expected) for _ in own]
+    known = ["a", "b", "É"]
+    scorer = likelihood.Scorer(GatedModel(np.array([9, 5]), np.ones(64)), pa.array([" ", *known]), np.array([0, 1, 2, 3]),
+                               np.array([9, 5, 3, 2]), np.ones(64))
+    codes, sums, rest = scorer.encode(pa.array(texts))
+    assert [len(c) for c in codes] == [len(own) + 1 for own in expected] and all(c[-1] == 0 for c in codes)
+    assert sums[:, 0].tolist() == [1 + sum(w in known for w in own) for own in expected]
+    assert rest.to_pylist() == [[w for w in own if w not in known] for own in expected]
+
+
 def test_scores_of_documents(spark):
     rng = random.Random(5)
     names = {0: ["ka", "ro", "mi", "lu"], 1: ["sch", "ung", "bel", "kt"]}
