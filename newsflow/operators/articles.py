@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from newsflow.functions.dates import published_ts, utc_date
 from newsflow.functions.text import search_words
 from newsflow.operators.common import distinct_copies
+from newsflow.operators.topics import keep_matching
 
 REQUIRED_FIELDS = ("title", "description", "content", "published_at")
 
@@ -72,7 +73,8 @@ BASE_COLUMNS = ("article_id", "title", "description", "published_at", "source_na
 
 
 def eligible_articles(articles: DataFrame, lang: str = "en", country: str = "us",
-                      with_content: bool = False, check_content: bool = True) -> DataFrame:
+                      with_content: bool = False, check_content: bool = True,
+                      rules: DataFrame | None = None) -> DataFrame:
     """Distinct articles that the collection job may stage, with their words.
 
     Eligible: the locale, title/description/content present and a well-formed
@@ -81,6 +83,8 @@ def eligible_articles(articles: DataFrame, lang: str = "en", country: str = "us"
     ``content`` is carried only when asked for, since the copies are removed
     by hashing whole rows.  ``check_content=False`` is for inputs already
     reduced to eligible rows, so that ranking never reads the content column.
+    With ``rules``, articles that match no topic are left out before the copies are removed,
+    so their text is never shuffled.
     """
     keep = BASE_COLUMNS + (("content",) if with_content else ())
     required = ("title", "description") + (("content",) if check_content else ()) + (
@@ -88,6 +92,9 @@ def eligible_articles(articles: DataFrame, lang: str = "en", country: str = "us"
     base = (articles.filter(locale_condition(lang, country, required))
             .select(*keep))
     dated = with_publication(base).filter(F.col("published_ts").isNotNull())
+    if rules is not None:
+        words = search_words("title", "description")
+        dated = keep_matching(dated.withColumn("words", words), rules).drop("words")
     return (distinct_copies(dated)
             .withColumn("words", search_words("title", "description"))
             .withColumn("dl", F.size("words")))

@@ -62,6 +62,29 @@ def _clauses_holding(words_col: str = "words"):
                     & (F.size(F.array_except(c, F.col(words_col))) == 0))
 
 
+def _with_rule_words(docs: DataFrame, rules: DataFrame, words_col: str) -> DataFrame:
+    """``docs`` with ``_known``: their words that some rule names.
+
+    Only these can decide whether a clause holds, and they are few, so testing every clause
+    against them is cheap.
+    """
+    terms = rules.agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_terms"))
+    return (docs.join(F.broadcast(terms), how="cross")
+            .withColumn("_known", F.array_intersect(words_col, "_terms")).drop("_terms"))
+
+
+def keep_matching(docs: DataFrame, rules: DataFrame, words_col: str = "words") -> DataFrame:
+    """Rows of ``docs`` that :func:`topic_match` can return; repeated rows stay repeated.
+
+    All rows are returned if there are too many topics to test them inside each row.
+    """
+    small = bounded_broadcast(topic_catalog(rules).select("clauses"), MAX_BROADCAST_TOPICS)
+    if small is None:
+        return docs
+    return (_with_rule_words(docs, rules, words_col)
+            .join(small, F.size(_clauses_holding("_known")) > 0, "left_semi").drop("_known"))
+
+
 def topic_match(docs: DataFrame, rules: DataFrame, words_col: str = "words") -> DataFrame:
     """Rows of ``docs`` (which carry ``words``) once per topic whose rule holds.
 
@@ -71,10 +94,10 @@ def topic_match(docs: DataFrame, rules: DataFrame, words_col: str = "words") ->
     catalog = topic_catalog(rules).select("topic", "topic_order", "clauses", "terms")
     small = bounded_broadcast(catalog, MAX_BROADCAST_TOPICS)
     if small is not None:
-        holding = F.size(_clauses_holding(words_col))
-        return (docs.join(small, holding > 0, "inner")
-                .withColumn("n_clauses", F.size(_clauses_holding(words_col)))
-                .drop("clauses"))
+        holding = F.size(_clauses_holding("_known"))
+        return (_with_rule_words(docs, rules, words_col).join(small, holding > 0, "inner")
+                .withColumn("n_clauses", holding)
+                .drop("clauses", "_known"))
     return _topic_match_by_term(docs, rules, catalog, words_col)
 
 

@@ -42,8 +42,13 @@ MAX_BROADCAST_IDS = 2_000_000
 
 def matched_eligible(articles: DataFrame, rules: DataFrame,
                      with_content: bool = False) -> DataFrame:
-    """Every (eligible article, topic) match, with words and the topic's terms."""
-    return _match(eligible_articles(articles, with_content=with_content), rules)
+    """Every (eligible article, topic) match, with words and the topic's terms.
+
+    Where ``content`` is carried, articles without a topic go before the copies are removed: a
+    second look at the words costs less than shuffling their text.
+    """
+    eligible = eligible_articles(articles, with_content=with_content, rules=rules if with_content else None)
+    return _match(eligible, rules)
 
 
 def scored_matches(articles: DataFrame, rules: DataFrame, with_content: bool = False,

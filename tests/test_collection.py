@@ -202,3 +202,23 @@ def test_thousands_of_clauses_match_as_by_definition(spark, monkeypatch):
     held = topics.clauses_held(articles, rules).collect()
     assert Counter((r.article_id, r.topic) for r in held) == want
     assert all(r.only == (want[r.article_id, r.topic] == 1) for r in held)
+
+
+def test_staging_matches_repeated_and_odd_articles(spark):
+    """Made-up articles: exact copies count once, rows that differ under one id all stay."""
+    from newsflow.operators.staging import stage_articles
+    when, seen = "2026-03-02T10:00:00Z", dt.datetime(2026, 3, 2, 12)
+    rows = [(1, "Rate CUT", "tax", "a", when), (1, "Rate CUT", "tax", "a", when), (1, "Rate CUT", "tax", "b", when),
+            (2, "Rates cut", "none", "a", when), (3, "", "", "a", when), (4, "tax", None, "a", when),
+            (5, "Tax", "x", "a", None), (6, "tax", "tax", None, when), (None, "tax", "", "a", when)]
+    articles = spark.createDataFrame(
+        [(*row, "en", "us", "outlet", seen) for row in rows],
+        "article_id long, title string, description string, content string, published_at string, lang string, "
+        "country string, source_name string, ingested_at timestamp")
+    rules = spark.createDataFrame(
+        [("money", 1, ["rate", "cut"], ""), ("money", 1, ["rate", None], ""), ("public", 2, ["tax"], ""),
+         ("public", 2, [], ""), ("public", 2, None, ""), ("other", 3, ["snow"], "")],
+        "topic string, topic_order int, terms array<string>, query string")
+    staged = stage_articles(C.matched_eligible(articles, rules, with_content=True))
+    assert Counter((r.article_id, r.topic, r.content, r.n_clauses) for r in staged.collect()) == Counter(
+        [(1, "money", "a", 1), (1, "money", "b", 1), (1, "public", "a", 1), (1, "public", "b", 1), (None, "public", "a", 1)])

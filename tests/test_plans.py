@@ -74,3 +74,9 @@ def test_date_ranges_reach_the_scan(spark, sf_small):
         text = query(spark, sf_small, "2026-03-05", "2026-03-06")._jdf.queryExecution().executedPlan().toString()
         assert "PushedFilters" in text and "GreaterThanOrEqual(published_at" in text
         assert "< 2026-03-07)" in text and ">= 2026-03-05)" in text
+
+
+def test_only_matching_articles_have_their_text_shuffled(spark, sf_small):
+    text = collection.staged_articles(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    copies_removed = text.index("Aggregate [")
+    assert "Join LeftSemi" in text[copies_removed:]
