collect_news_backfill: use the shuffled articles for statistics and ranking

Symptom: A backfill read the articles and removed their copies twice, once for the statistics of each day and once for ranking, so both parts that grow with the articles were paid twice.
Evidence: On 0.07 GB of articles, two stages read the same 44,859 rows and each wrote the same 6 MB of shuffle.
Fix: The date range bounds the number of days, so their statistics are broadcast without being counted first. They are planned together with the ranking, and Spark reuses the shuffled articles.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 346 -> 250 s, shuffle 0.19 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.22 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 714 -> 606 s, shuffle 1.03 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 11.15 -> 7.33 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 291 -> 306 s, shuffle 0.19 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.22 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -74,8 +74,16 @@ def bm25_score(words: str = "words", terms: str = "terms", dl: str = "dl") -> F.
     return F.aggregate(F.col(terms), F.lit(0.0).cast("double"), term_score)
 
 
-def relevance_score(matched: DataFrame, eligible: DataFrame, rules: DataFrame) -> DataFrame:
-    """``matched`` (eligible rows × topics with ``terms``) plus a BM25 ``score``."""
+def relevance_score(matched: DataFrame, eligible: DataFrame, rules: DataFrame,
+                    max_days: int | None = None) -> DataFrame:
+    """``matched`` (eligible rows × topics with ``terms``) plus a BM25 ``score``.
+
+    ``max_days`` is given where ``eligible`` is known to hold that many days at most.  The statistics
+    then need no count before they are broadcast, so they are planned together with the matches and
+    both use the same shuffled articles.
+    """
+    if max_days is not None and max_days <= MAX_BROADCAST_DAYS:
+        return _with_score(matched, F.broadcast(day_statistics(eligible, rules)))
     # Written out first, so that counting and broadcasting them doesn't compute them again.
     checkpoint_root(eligible.sparkSession)
     return score_matches(matched, day_statistics(eligible, rules).checkpoint())
@@ -83,7 +91,11 @@ def relevance_score(matched: DataFrame, eligible: DataFrame, rules: DataFrame) -
 
 def score_matches(matched: DataFrame, stats: DataFrame) -> DataFrame:
     """``matched`` plus a BM25 ``score`` under given day statistics."""
-    return (matched.join(broadcast_if_bounded(stats, MAX_BROADCAST_DAYS), "run_date")
+    return _with_score(matched, broadcast_if_bounded(stats, MAX_BROADCAST_DAYS))
+
+
+def _with_score(matched: DataFrame, stats: DataFrame) -> DataFrame:
+    return (matched.join(stats, "run_date")
             .withColumn("score", bm25_score())
             .drop("N", "avgdl", "df_map"))
 

@@ -295,7 +295,7 @@ def backfill_frame(articles: DataFrame, rules: DataFrame, first: dt.date,
     articles = articles.filter(published_in(first, last))
     eligible = eligible_articles(articles).filter(
         F.col("run_date").between(F.lit(first), F.lit(last)))
-    scored = _relevance(_match(eligible, rules), eligible, rules)
+    scored = _relevance(_match(eligible, rules), eligible, rules, max_days=(last - first).days + 1)
     top = top_k_per_topic_day(scored, TOP_K)
     checkpoint_root(articles.sparkSession)
     winners = keep_last_rank_per_key(stage_articles(top)).drop("words", "terms").checkpoint()

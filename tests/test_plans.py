@@ -4,6 +4,8 @@ hash aggregation."""
 
 from __future__ import annotations
 
+from newsflow.operators.relevance import relevance_score
+from newsflow.operators.topics import topic_match
 from newsflow.plans import collection, enrichment, evaluation
 
 
@@ -80,3 +82,14 @@ def test_only_matching_articles_have_their_text_shuffled(spark, sf_small):
     text = collection.staged_articles(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
     copies_removed = text.index("Aggregate [")
     assert "Join LeftSemi" in text[copies_removed:]
+
+
+def test_scores_of_known_days_read_articles_once(spark, sf_small):
+    articles, rules = (collection.read_table(spark, sf_small, name) for name in ("news_articles", "topic_rules"))
+    eligible = collection.eligible_articles(articles)
+    matched = topic_match(eligible, rules)
+    scored = relevance_score(matched, eligible, rules, max_days=100).select("article_id", "topic", "score")
+    want = relevance_score(matched, eligible, rules).select("article_id", "topic", "score")
+    assert sorted(scored.collect()) == sorted(want.collect())
+    ran = scored._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ran.count("news_articles.parquet") == 1 and "ReusedExchange" in ran
