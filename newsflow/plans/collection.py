collect_news_restartable_backfill_report: seek late articles among newer ones only

Symptom: Each run of a backfill read all articles of the range and removed their copies to find late ones, even a first run, which has no finished day that could be late.
Evidence: On 0.07 GB of articles, both runs read 44,859 rows for this, and the second shuffled 26,585 of them to find 172 on finished days.
Fix: A run without finished days skips the search. Otherwise only articles ingested after the earliest finished day was collected are looked at.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 512 -> 430 s, shuffle 0.40 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.15 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1045 -> 813 s, shuffle 2.03 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 30.15 -> 18.70 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 139 -> 139 MB; with hot keys, at 1 GB of input CPU 470 -> 400 s, shuffle 0.40 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 3.15 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -610,6 +610,22 @@ def run_collect_news(articles: DataFrame, rules: DataFrame, out_path: str,
             "accounting": accounting_frame(articles, rules, staged)}
 
 
+def late_days(articles: DataFrame, done: DataFrame, first: dt.date, last: dt.date) -> set[dt.date]:
+    """Days of ``done`` (run_date, seen_until) with eligible articles ingested after ``seen_until``.
+
+    Only articles newer than the earliest ``seen_until`` are looked at.  A day without one was
+    collected before there were any articles, so for it all of them are new.
+    """
+    since, unseen = done.agg(F.min(F.unix_micros("seen_until")), F.count_if(F.col("seen_until").isNull())).first()
+    arrived = articles.filter(published_in(first, last))
+    if not unseen:
+        arrived = arrived.filter(F.col("ingested_at") > F.timestamp_micros(F.lit(since)))
+    return {r.run_date for r in eligible_articles(arrived)
+            .join(F.broadcast(done), "run_date")
+            .filter("seen_until is null or ingested_at > seen_until")
+            .select("run_date").distinct().collect()}
+
+
 def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: str, end: str,
                  days_per_run: int = 7, max_runs: int | None = None) -> DataFrame:
     """Collect every day of ``[start, end]``, resuming after a stop.
@@ -634,11 +650,8 @@ def run_backfill(articles: DataFrame, rules: DataFrame, out_path: str, start: st
     done = (read_table_or_empty(spark, progress, "run_date date, seen_until timestamp")
             .groupBy("run_date").agg(F.max("seen_until").alias("seen_until"))).checkpoint()
     # Both lists hold days of the range at most.
-    late = {r.run_date for r in eligible_articles(articles.filter(published_in(first, last)))
-            .join(F.broadcast(done), "run_date")
-            .filter("seen_until is null or ingested_at > seen_until")
-            .select("run_date").distinct().collect()}
-    finished = {r.run_date for r in done.collect()} - late
+    recorded = {r.run_date for r in done.collect()}
+    finished = recorded - (late_days(articles, done, first, last) if recorded else set())
     seen_until = articles.agg(F.max("ingested_at")).first()[0]
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
     todo = [d for d in days if d not in finished]

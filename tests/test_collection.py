@@ -222,3 +222,31 @@ def test_staging_matches_repeated_and_odd_articles(spark):
     staged = stage_articles(C.matched_eligible(articles, rules, with_content=True))
     assert Counter((r.article_id, r.topic, r.content, r.n_clauses) for r in staged.collect()) == Counter(
         [(1, "money", "a", 1), (1, "money", "b", 1), (1, "public", "a", 1), (1, "public", "b", 1), (None, "public", "a", 1)])
+
+
+def test_late_days_are_sought_among_newer_articles(spark, sf_tiny, scratch, monkeypatch):
+    """Made-up articles; a day that was collected without any articles has no time to compare with."""
+    days = [dt.date(2026, 3, d) for d in range(2, 7)]
+    hour = lambda h: dt.datetime(2026, 3, 10, h)
+    rows = [(1, days[0], hour(1)), (2, days[0], hour(2)), (3, days[1], hour(3)), (4, days[2], None), (5, days[3], hour(9)), (5, days[3], hour(9))]
+    articles = spark.createDataFrame(
+        [(i, "t", "d", "c", f"{day}T10:00:00Z", "en", "us", "outlet", at) for i, day, at in rows],
+        "article_id long, title string, description string, content string, published_at string, lang string, "
+        "country string, source_name string, ingested_at timestamp")
+    seen = lambda *times: spark.createDataFrame(list(zip(days, times)), "run_date date, seen_until timestamp")
+    sought = []
+
+    def recorded(frame, *rest):
+        sought.append(frame)
+        return eligible(frame, *rest)
+
+    eligible = C.eligible_articles
+    monkeypatch.setattr(C, "eligible_articles", recorded)
+    found = lambda done: C.late_days(articles, done, days[0], days[-1])
+    assert found(seen(hour(2), hour(2), hour(2), hour(9))) == {days[1]}
+    assert {r.article_id for r in sought[-1].collect()} == {3, 5}
+    assert found(seen(hour(2), hour(3), None, None)) == {days[2], days[3]}
+    # A first run has no finished days, so it looks for no late articles.
+    monkeypatch.setattr(C, "late_days", None)
+    tables = [C.read_table(spark, sf_tiny, name) for name in ("news_articles", "topic_rules")]
+    C.run_backfill(*tables, scratch + "/backfill", "2026-03-02", "2026-03-03")
